@@ -1,0 +1,59 @@
+"""DuckDB SQL that states independently what each exact query returns.
+
+The SQL for a function of a data folder lies beside its module, as `<function name>.sql`. It reads the folder's
+tables by name, is written for plainness rather than speed, and may use the shared relations below.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def _read(path: str, source: str = "") -> str:
+    return (_PACKAGE / path).read_text(encoding="utf-8").replace("{source}", source)
+
+
+def shared_relations() -> dict[str, str]:
+    """The SQL of each shared relation. Each may use those before it. Their times are UTC, without a zone."""
+    return {
+        "feed_messages": _read("sources/feed_messages.sql"),
+        "archive_messages": _read("sources/archive_messages.sql"),
+        "history_rows": _read("sources/history_rows.sql"),
+        "history_records": "SELECT DISTINCT * FROM history_rows",
+        "feed_records": _read("operators/decoded_records.sql", "feed_messages"),
+        "archive_records": _read("operators/decoded_records.sql", "archive_messages"),
+        "timely_records": _read("streaming/timely_records.sql"),
+        "account_changes": _read("operators/account_changes.sql"),
+        "tower_cities": _read("operators/tower_cities.sql"),
+        "tower_positions": _read("operators/tower_positions.sql"),
+        "dashboard_rows": _read("operators/dashboard_rows.sql"),
+        "feed_tower_traffic": _read("operators/tower_traffic.sql", "feed_records"),
+        "feed_windows": _read("operators/windowed_calls.sql", "feed_records"),
+        "history_windows": _read("operators/windowed_calls.sql", "history_rows"),
+        "archive_billing": _read("operators/billing_rows.sql", "archive_records"),
+        "feed_billing": _read(
+            "operators/billing_rows.sql", "(SELECT *, date_trunc('hour', enqueuedtime) AS folder_hour FROM feed_records)"
+        ),
+        "history_billing": _read(
+            "operators/billing_rows.sql", "(SELECT *, NULL::TIMESTAMP AS folder_hour FROM history_rows)"
+        ),
+        "contact_links": _read("graph/contact_links.sql"),
+    }
+
+
+def with_shared_relations(sql: str) -> str:
+    """One self-contained statement: `sql` after the shared relations that it needs."""
+    needed: list[str] = []
+    for name, definition in reversed(shared_relations().items()):
+        if any(re.search(rf"\b{name}\b", text) for text in (sql, *needed)):
+            needed.insert(0, f"{name} AS MATERIALIZED (\n{definition}\n)")
+    return "WITH " + ",\n".join(needed) + f"\nSELECT * FROM (\n{sql}\n)" if needed else sql
+
+
+def crosscheck_sql(query: Callable) -> str | None:
+    """The SQL for a function of a session and a data folder; None for estimates and models."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
