@@ -5,41 +5,49 @@ from pyspark.sql import functions as F
 
 from celltally.functions.records import sum_or_zero
 from celltally.graph.edges import directed_edges, routing
+from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import cut_lineage
+from celltally.storage import cut_lineage, materialize
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Each number's PageRank and its edge counts. A number without outgoing edges shares its score among all."""
-    edges = cut_lineage(edges)
-    numbers = cut_lineage(
-        edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-        .groupBy("id")
+    edges = materialize(edges)
+    # Integers sort and hash several times faster than phone numbers, which all begin alike.
+    numbers = materialize(
+        edges.select(F.posexplode(F.array("src", "dst")).alias("end", "phone_number"))
+        .groupBy("phone_number")
         .agg(F.count_if(F.col("end") == 1).alias("in_contacts"), F.count_if(F.col("end") == 0).alias("out_contacts"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    ids = numbers.select("phone_number", "id")
+    numbered = lookup(lookup(edges, ids.toDF("src", "src_id"), "src"), ids.toDF("dst", "dst_id"), "dst")
+    links = cut_lineage(numbered.select("src_id", "dst_id").toDF("src", "dst"))
+    scores = _iterate(links, numbers.select("id", "out_contacts"), damping, iterations)
+    return numbers.join(scores.select("id", "score"), "id").select("phone_number", "score", "in_contacts", "out_contacts")
+
+
+def _iterate(edges: DataFrame, numbers: DataFrame, damping: float, iterations: int) -> DataFrame:
+    """Each iteration is one job, which also totals the score that is stranded at numbers without outgoing edges."""
     is_sink = F.col("out_contacts") == 0
     count, sinks = numbers.agg(F.count("*"), F.count_if(is_sink)).first()
-    ranks = numbers.withColumn("score", F.lit(1 / max(count, 1)))
-    if count:
-        stranded = sinks / count
-        with routing(edges) as send:
-            for _ in range(iterations):
-                shares = ranks.where(~is_sink).select("id", (F.col("score") / F.col("out_contacts")).alias("share"))
-                for_everyone = (1 - damping + damping * stranded) / count
-                sink_score = Observation()
-                ranks = cut_lineage(
-                    send(shares)
-                    .unionByName(numbers, allowMissingColumns=True)
-                    .groupBy("id")
-                    .agg(
-                        F.max("in_contacts").alias("in_contacts"),
-                        F.max("out_contacts").alias("out_contacts"),
-                        (for_everyone + damping * sum_or_zero("share")).alias("score"),
-                    )
-                    .observe(sink_score, sum_or_zero(F.when(is_sink, F.col("score"))).alias("total"))
-                )
-                stranded = sink_score.get["total"]
-    return ranks.select(F.col("id").alias("phone_number"), "score", "in_contacts", "out_contacts")
+    if not count:
+        return numbers.withColumn("score", F.lit(0.0))
+    ranks, stranded = numbers.withColumn("score", F.lit(1 / count)), sinks / count
+    share = (F.col("score") / F.col("out_contacts")).alias("share")
+    received, stranded_score = sum_or_zero("share"), sum_or_zero(F.when(is_sink, F.col("score"))).alias("stranded")
+    with routing(edges) as send:
+        for _ in range(iterations):
+            for_everyone, totals = (1 - damping + damping * stranded) / count, Observation()
+            ranks = cut_lineage(
+                send(ranks.where(~is_sink).select("id", share))
+                .unionByName(ranks.drop("score"), allowMissingColumns=True)
+                .groupBy("id")
+                .agg(F.max("out_contacts").alias("out_contacts"), (for_everyone + damping * received).alias("score"))
+                .observe(totals, stranded_score)
+            )
+            stranded = totals.get["stranded"]
+    return ranks
 
 
 def contact_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:

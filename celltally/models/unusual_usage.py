@@ -3,9 +3,10 @@
 A stolen phone or a hijacked SIM shows as a day with more calls, spending or strangers than its owner ever has.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltally.functions.rating import BYTES_PER_MB
 from celltally.functions.records import (
     CALL,
     SMS,
@@ -21,16 +22,19 @@ from celltally.functions.records import (
 )
 from celltally.functions.times import local_time
 from celltally.operators.copies import each_record_once
+from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import cut_lineage
+from celltally.storage import cut_lineage, materialize
 
 _NOVELTIES = ("strange_contacts", "strange_towers", "strange_devices")
 SIGNALS = (*USAGE_MEASURES, "charge", "night_records", *_NOVELTIES)
 
-# How many days of a number's own it takes to count as much as everyone else's, for its spread and for its mean.
+# Amounts have long tails. The square root of an amount in these units behaves much like a count.
+_AMOUNT_UNITS = {"call_seconds": 60, "data_bytes": BYTES_PER_MB, "charge": 0.1}
+
+# How many days of a number's own it takes to count as much as everyone else's, for its mean and for its spread.
+_MEAN_PRIOR_DAYS = 1
 _SPREAD_PRIOR_DAYS = 7
-_MEAN_PRIOR_DAYS = 0.5
-_SMALLEST_VARIANCE = 0.03
 
 
 def daily_signals(history: DataFrame) -> DataFrame:
@@ -63,54 +67,58 @@ def daily_signals(history: DataFrame) -> DataFrame:
 def score_days(history: DataFrame, threshold: float = 6.0) -> DataFrame:
     """One row per number and active day, with a `score` of how far the day exceeds the number's other days.
 
-    Each signal is compared, on a log scale, with its mean over the other days, so an odd day can't hide in its own
-    baseline. Numbers with few days borrow mean and spread from everyone. The score is the length of the vector of
-    excesses in standard deviations; `top_signal` names the largest, with its `observed` and `usual` value.
+    Each signal is taken as an overdispersed Poisson count whose mean and spread come from the other days, so an odd
+    day can't hide in its own baseline. Numbers with few days borrow both from everyone. The score is the length of
+    the vector of excesses, each in standard deviations; `top_signal` names the largest, with its `observed` and
+    `usual` value.
     """
-    days = cut_lineage(daily_signals(history))
-    per_number = days.groupBy("fromnumber").agg(
-        *(F.array(F.avg(F.log1p(name)), F.var_samp(F.log1p(name))).alias(name) for name in SIGNALS)
-    )
-    everyone = per_number.agg(*(F.array(F.avg(F.col(name)[0]), F.avg(F.col(name)[1])) for name in SIGNALS)).first()
-    number = Window.partitionBy("fromnumber")
-    others = days.select(
-        "*",
-        (F.count("*").over(number) - 1).alias("baseline_days"),
-        *((F.sum(F.log1p(name)).over(number) - F.log1p(name)).alias(f"sum_{name}") for name in SIGNALS),
-        *((F.sum(F.log1p(name) ** 2).over(number) - F.log1p(name) ** 2).alias(f"squares_{name}") for name in SIGNALS),
+    days = cut_lineage(daily_signals(history).withColumns({f"level_{name}": _level(name) for name in SIGNALS}))
+    numbers = materialize(
+        days.groupBy("fromnumber").agg(
+            F.count("*").alias("days"),
+            *(F.sum(f"level_{name}").alias(f"sum_{name}") for name in SIGNALS),
+            *(F.sum(F.col(f"level_{name}") ** 2).alias(f"squares_{name}") for name in SIGNALS),
+            *(F.try_divide(F.var_samp(f"level_{name}"), F.avg(f"level_{name}")).alias(name) for name in SIGNALS),
+        )
     )
-    excesses = [_excess(name, mean or 0.0, variance or 0.0) for name, (mean, variance) in zip(SIGNALS, everyone)]
-    score = F.sqrt(F.aggregate("excesses", F.lit(0.0), lambda total, each: total + each["deviations"] ** 2))
-    top = F.when(F.col("score") > 0, F.array_max("excesses"))
+    norms = numbers.agg(*(F.array(F.avg(F.col(f"sum_{name}") / F.col("days")), F.avg(name)) for name in SIGNALS)).first()
+    excesses = {name: _excess(name, mean or 0.0, dispersion or 1.0) for name, (mean, dispersion) in zip(SIGNALS, norms)}
+    score = F.round(F.sqrt(sum(F.col(name)["squared"] for name in SIGNALS)), 4)
     return (
-        others.withColumn("excesses", F.array(*excesses))
-        .withColumn("score", F.round(score, 4))
+        lookup(days, numbers.drop(*SIGNALS), "fromnumber")
+        .withColumns(excesses)
+        .withColumns({"score": score, "top": F.when(score > 0, F.greatest(*SIGNALS))})
         .select(
             "fromnumber",
             "usage_day",
             "records",
-            "baseline_days",
+            (F.col("days") - 1).alias("baseline_days"),
             "score",
             (F.col("score") >= threshold).alias("unusual"),
-            top["signal"].alias("top_signal"),
-            F.round(top["observed"], 4).alias("observed"),
-            F.round(top["usual"], 4).alias("usual"),
+            F.col("top.signal").alias("top_signal"),
+            F.round("top.observed", 4).alias("observed"),
+            F.round("top.usual", 4).alias("usual"),
         )
     )
 
 
-def _excess(name: str, common_mean: float, common_variance: float) -> Column:
-    days, total = F.col("baseline_days"), F.col(f"sum_{name}")
+def _level(name: str) -> Column:
+    return F.sqrt(F.col(name) / _AMOUNT_UNITS[name]) if name in _AMOUNT_UNITS else F.col(name).cast("double")
+
+
+def _excess(name: str, common_mean: float, common_dispersion: float) -> Column:
+    """How far a signal lies above its baseline, as Poisson deviance over dispersion; 0 if it doesn't."""
+    level, days = F.col(f"level_{name}"), F.col("days") - 1
+    total, squares = F.col(f"sum_{name}") - level, F.col(f"squares_{name}") - level * level
     mean = (total + _MEAN_PRIOR_DAYS * common_mean) / (days + _MEAN_PRIOR_DAYS)
-    scatter = F.col(f"squares_{name}") - 2 * mean * total + days * mean * mean
-    variance = (scatter + _SPREAD_PRIOR_DAYS * common_variance) / (days + _SPREAD_PRIOR_DAYS)
-    # The mean is itself an estimate, and the fewer days it rests on, the less a departure from it means.
-    spread = F.sqrt(F.greatest(variance, F.lit(_SMALLEST_VARIANCE)) * (1 + 1 / (days + _MEAN_PRIOR_DAYS)))
+    scatter = squares / mean - 2 * total + days * mean
+    dispersion = (scatter + _SPREAD_PRIOR_DAYS * common_dispersion) / (days + _SPREAD_PRIOR_DAYS)
+    deviance = 2 * (level * F.log(level / mean) - level + mean)
     return F.struct(
-        F.greatest((F.log1p(name) - mean) / spread, F.lit(0.0)).alias("deviations"),
+        F.when(level > mean, F.abs(deviance) / F.greatest(dispersion, F.lit(1.0))).otherwise(0.0).alias("squared"),
         F.lit(name).alias("signal"),
         F.col(name).cast("double").alias("observed"),
-        F.expm1(mean).alias("usual"),
+        (mean * mean * _AMOUNT_UNITS[name] if name in _AMOUNT_UNITS else mean).alias("usual"),
     )
 
 

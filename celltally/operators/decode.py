@@ -70,7 +70,8 @@ def _checked_value(field: StructField) -> str:
         return value
     suspect = f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false')"
     sent_as = f"schema_of_variant(try_variant_get(try_parse_json(json), '$.{field.name}'))"
-    return f"CASE WHEN {value} IS NOT NULL AND ({suspect}) AND {sent_as} != 'STRING' THEN NULL ELSE {value} END"
+    # Nested rather than joined by AND, or Spark would hoist the second parse and run it for every row.
+    return f"if({suspect}, if({sent_as} != 'STRING', NULL, {value}), {value})"
 
 
 def flatten_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -108,7 +108,7 @@ def _feed_messages(rows: DataFrame, feed: str) -> DataFrame:
     return (
         rows.where(F.col("filepath").rlike(rf"\A{_file_pattern(feed)}\z"))
         .withColumn("folder_hour", F.try_to_timestamp(_hour_folder(), F.lit("yyyy/MM/dd/HH")))
-        .withColumn("partitionid", F.split_part("filepath", F.lit("/"), F.lit(7)))
+        .withColumn("partitionid", F.substring_index(F.substring_index("filepath", "/", -3), "/", 1))
         .where(F.col("folder_hour").isNotNull())
     )
 

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.crosscheck import with_shared_relations
@@ -31,10 +33,17 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def rows_of(df: DataFrame) -> list[tuple]:
     """A frame's rows, with times in UTC and without a zone, whatever the machine's zone."""
     columns = (
-        [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column.to_pylist()]
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in df.toArrow().columns
     )
-    return list(zip(*columns))
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
+def plan_of(df: DataFrame) -> str:
+    """A frame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -46,13 +55,15 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, types and rows as a self-contained DuckDB statement."""
+def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
+    """The same column names, types and rows as a self-contained DuckDB statement. Returns the number of rows."""
     connection = connect(data_dir)
     expected = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, types)), f"got {df.dtypes}, expected {expected.columns} {types}"
-    assert_rows(df, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(df, rows)
+    return len(rows)
 
 
 def _order(row: Sequence) -> tuple:
