@@ -19,6 +19,7 @@ from celltally.sources.archive import CDR_FEED, AvroArchive
 from celltally.sources.feed import EARLIEST, LATEST, Consumer, Feed, StartPosition
 from celltally.sources.lists import read_list, read_lists
 from celltally.sources.tables import read_tables
+from celltally.storage import Storage
 from celltally.streaming import (
     allowance,
     archiver,
@@ -104,7 +105,7 @@ def _add_stream_commands(commands) -> None:
         ("plan-traffic", "keep traffic per data plan", "plans output", plan_traffic.run_plan_traffic),
         ("fraud-scores", "keep each number's fraud risk", "model output", fraud_scores.run_fraud_scores),
         ("enrich", "append records with details from all lists", "lists output", _to_store(live.run_enrichment)),
-        ("usage", "append ten-minute call, text and data summaries", "offers output", _to_store(warm.run_usage_summary)),
+        ("usage", "append ten-minute usage summaries", "offers output", _to_store(warm.run_usage_summary)),
         ("tower-load", "append each tower's sliding load", "output", _to_store(tower_load.run_sliding_load)),
         ("sms-bursts", "raise alerts on bursts of texts", "output", _to_store(sms_bursts.run_sms_bursts)),
         ("returned-calls", "pair missed and returned calls", "output", _to_store(returned_calls.run_returned_calls)),
@@ -206,7 +207,10 @@ def _run_stream(spark: SparkSession, a: Arguments, start: Callable) -> None:
 
 
 def _start_hot(spark: SparkSession, consumer: Consumer, a: Arguments):
-    receiver = HttpReceiver(os.environ[a.url_from]) if a.url_from else FolderReceiver(a.output)
+    if a.url_from:
+        receiver = HttpReceiver(os.environ[a.url_from])
+    else:
+        receiver = FolderReceiver(Storage(spark).qualified(a.output))
     return hot.run_hot(spark, consumer, a.towers, Courier(receiver, a.rows_per_request))
 
 

@@ -34,12 +34,10 @@ def shared_relations() -> dict[str, str]:
         "feed_windows": _read("operators/windowed_calls.sql", "feed_records"),
         "history_windows": _read("operators/windowed_calls.sql", "history_rows"),
         "archive_billing": _read("operators/billing_rows.sql", "archive_records"),
-        "feed_billing": _read(
-            "operators/billing_rows.sql", "(SELECT *, date_trunc('hour', enqueuedtime) AS folder_hour FROM feed_records)"
-        ),
-        "history_billing": _read(
-            "operators/billing_rows.sql", "(SELECT *, NULL::TIMESTAMP AS folder_hour FROM history_rows)"
-        ),
+        "feed_by_hour": "SELECT *, date_trunc('hour', enqueuedtime) AS folder_hour FROM feed_records",
+        "feed_billing": _read("operators/billing_rows.sql", "feed_by_hour"),
+        "history_as_one_period": "SELECT *, NULL::TIMESTAMP AS folder_hour FROM history_rows",
+        "history_billing": _read("operators/billing_rows.sql", "history_as_one_period"),
         "contact_links": _read("graph/contact_links.sql"),
     }
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.records import CALL
 from celltally.functions.times import iso_millis
 from celltally.operators.dashboard import dashboard_rows, payload_json
-from celltally.operators.decode import body_to_text, decode_records, of_type, parse_records, spread_for_decoding
+from celltally.operators.decode import body_to_text, decode_one_type, decode_records, parse_records, spread_for_decoding
 from celltally.operators.layout import with_hour_keys
 from celltally.schemas import RECORD
 from celltally.sources.tables import read_table
@@ -33,7 +33,7 @@ def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_of_one_type(spark: SparkSession, data_dir: str, billing_type: str = CALL) -> DataFrame:
     """The feed's records of exactly one billing type."""
-    return of_type(decoded_feed(spark, data_dir), billing_type)
+    return decode_one_type(read_table(spark, data_dir, "cdr_feed"), billing_type)
 
 
 def event_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:

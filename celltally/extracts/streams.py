@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.records import CALL
 from celltally.functions.times import event_window
-from celltally.operators.decode import decode_records, of_type
+from celltally.operators.decode import decode_one_type
 from celltally.operators.views import register_views
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_totals
@@ -54,7 +54,7 @@ def finished_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole network's calls per ten-minute window, for the windows that have stopped waiting for late calls."""
 
     def count_calls(messages: DataFrame) -> DataFrame:
-        calls = with_lateness(of_type(decode_records(messages, ["eventdate", "billingtype"]), CALL))
+        calls = with_lateness(decode_one_type(messages, CALL, ["eventdate"]))
         return calls.groupBy(event_window()).count().selectExpr("window.start AS window_from", "count AS calls")
 
     return appended_rows(spark, data_dir, count_calls)

@@ -22,7 +22,7 @@ _CIRCLES_PER_SALT = 2_000
 
 
 def similar_pairs(edges: DataFrame, threshold: Fraction = Fraction(1, 2), min_contacts: int = 5) -> DataFrame:
-    """All pairs of numbers with `min_contacts` or more whose circles have a Jaccard similarity of `threshold` or more."""
+    """The pairs of circles of at least `min_contacts` whose Jaccard similarity reaches `threshold`. None is missed."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
     edges = materialize(edges)

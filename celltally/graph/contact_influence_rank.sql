@@ -12,7 +12,10 @@ WITH RECURSIVE numbers AS (
            )
     FROM numbers
     LEFT JOIN (
-        SELECT dst AS id, sum(score / out_contacts) AS received FROM contact_links JOIN ranks ON ranks.id = src GROUP BY dst
+        SELECT dst AS id, sum(score / out_contacts) AS received
+        FROM contact_links
+        JOIN ranks ON ranks.id = src
+        GROUP BY dst
     ) USING (id)
     WHERE (SELECT max(step) FROM ranks) < 20
 )

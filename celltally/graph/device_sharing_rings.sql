@@ -8,8 +8,12 @@ WITH RECURSIVE uses AS (
     JOIN uses sharer USING (imei)
     JOIN uses other ON other.fromnumber = sharer.fromnumber
 ), members AS (
-    SELECT fromnumber, imei, ring FROM uses JOIN (SELECT imei, min(origin) AS ring FROM reaches GROUP BY imei) USING (imei)
+    SELECT fromnumber, imei, ring
+    FROM uses
+    JOIN (SELECT imei, min(origin) AS ring FROM reaches GROUP BY imei) USING (imei)
 ), sizes AS (
-    SELECT ring, count(DISTINCT fromnumber) AS ring_numbers, count(DISTINCT imei) AS ring_devices FROM members GROUP BY ring
+    SELECT ring, count(DISTINCT fromnumber) AS ring_numbers, count(DISTINCT imei) AS ring_devices
+    FROM members
+    GROUP BY ring
 )
 SELECT DISTINCT fromnumber, ring, ring_numbers, ring_devices FROM members JOIN sizes USING (ring) WHERE ring_numbers > 1

@@ -23,8 +23,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     ids = numbers.select("phone_number", "id")
     numbered = lookup(lookup(edges, ids.toDF("src", "src_id"), "src"), ids.toDF("dst", "dst_id"), "dst")
     links = cut_lineage(numbered.select("src_id", "dst_id").toDF("src", "dst"))
-    scores = _iterate(links, numbers.select("id", "out_contacts"), damping, iterations)
-    return numbers.join(scores.select("id", "score"), "id").select("phone_number", "score", "in_contacts", "out_contacts")
+    scores = _iterate(links, numbers.select("id", "out_contacts"), damping, iterations).select("id", "score")
+    return numbers.join(scores, "id").select("phone_number", "score", "in_contacts", "out_contacts")
 
 
 def _iterate(edges: DataFrame, numbers: DataFrame, damping: float, iterations: int) -> DataFrame:

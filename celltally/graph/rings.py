@@ -23,14 +23,16 @@ def connect_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         lifted = with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = materialize(with_lowest_neighbour(lifted, "high").select(moved, "lowest").toDF("high", "low").distinct())
+        flattened = with_lowest_neighbour(lifted, "high").select(moved, "lowest").toDF("high", "low")
+        edges = materialize(flattened.distinct())
     return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a lower one has any other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("bent")).where("bent").isEmpty()
+    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def find_rings(history: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def recommend_sites(
     A site's score is its popularity, weighted by the number's interest in its category. Sites therefore stand on
     shelves in order of popularity: one shelf per category and one for all. A number that has visited n sites of a
     shelf finds its best new ones among the first n + `per_number`, so scoring those is exact, and the work grows
-    with the visits instead of with numbers times sites.
+    with the visits instead of with numbers times sites. No shelf is longer than the list of websites.
     """
     early = F.col("eventdate") < F.lit(cutoff)
     records = history.where(is_type(DATA) & has_time() & non_empty("fromnumber"))

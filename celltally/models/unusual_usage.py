@@ -81,7 +81,7 @@ def score_days(history: DataFrame, threshold: float = 6.0) -> DataFrame:
             *(F.try_divide(F.var_samp(f"level_{name}"), F.avg(f"level_{name}")).alias(name) for name in SIGNALS),
         )
     )
-    norms = numbers.agg(*(F.array(F.avg(F.col(f"sum_{name}") / F.col("days")), F.avg(name)) for name in SIGNALS)).first()
+    norms = numbers.selectExpr(*(f"array(avg(sum_{name} / days), avg({name}))" for name in SIGNALS)).first()
     excesses = {name: _excess(name, mean or 0.0, dispersion or 1.0) for name, (mean, dispersion) in zip(SIGNALS, norms)}
     score = F.round(F.sqrt(sum(F.col(name)["squared"] for name in SIGNALS)), 4)
     return (

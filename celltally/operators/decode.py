@@ -12,20 +12,13 @@ from pyspark.sql.types import StructField, StructType
 
 from celltally.functions.records import is_type
 from celltally.operators.skew import MIB, estimated_bytes
-from celltally.schemas import RECORD, TEXT
+from celltally.schemas import RECORD, TEXT, TIME
 
-# The ways in which towers write a time, besides whole epoch seconds. The last one is UTC.
-_TIME_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX",
-    "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]X",
-    "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS][XXX]",
-)
-
-JSON_OPTIONS = {
-    "timestampFormat": "".join(f"[{pattern}]" for pattern in _TIME_FORMATS),
-    "enableDateTimeParsingFallback": "false",
-    "allowNonNumericNumbers": "false",
-}
+# The ways in which towers write a time, besides whole epoch seconds: ISO with a zone, or with a space for UTC.
+_CLOCK = r"\d\d:\d\d:\d\d(\.\d+)?"
+_TIME_TEXT = rf"^\d{{4}}-\d\d-\d\d(T{_CLOCK}(Z|[+-]\d\d(:?\d\d)?)| {_CLOCK})$"
+_TIME_WITHOUT_SECONDS = r"yyyy-MM-dd\'T\'HH:mmXXX"
+_EPOCH_SECONDS = r"^-?\d{1,12}$"
 
 _SMALLEST_FILE_SPLIT = 4 * MIB
 _BYTES_PER_DECODER = MIB // 4
@@ -57,21 +50,38 @@ def body_to_text(messages: DataFrame) -> DataFrame:
 
 def parse_records(texts: DataFrame, schema: StructType = RECORD) -> DataFrame:
     """Replace the `json` text by a `record` struct."""
-    # Behind a generator each body is parsed once. Otherwise every filter on a field would parse it again.
-    parsed = texts.withColumn("record", F.explode_outer(F.array(F.from_json("json", schema, JSON_OPTIONS))))
-    fields = ", ".join(f"{_checked_value(field)} AS `{field.name}`" for field in schema)
-    return parsed.withColumn("record", F.expr(f"struct({fields})")).drop("json")
+    as_sent = StructType([StructField(field.name, TEXT) if field.dataType == TIME else field for field in schema])
+    checked = ", ".join(f"{_checked_value(field)} AS `{field.name}`" for field in schema)
+    return (
+        texts.withColumn("sent", computed_once(F.from_json("json", as_sent, {"allowNonNumericNumbers": "false"})))
+        .withColumn("record", computed_once(F.expr(f"struct({checked})")))
+        .drop("json", "sent")
+    )
+
+
+def computed_once(value: Column) -> Column:
+    """The value, behind a generator. Otherwise Spark copies its expression into every filter that mentions it."""
+    return F.explode_outer(F.array(value))
 
 
 def _checked_value(field: StructField) -> str:
-    """Spark reads a boolean, array or object in a text field as its JSON. Look again at the rare texts like that."""
-    value = f"record.`{field.name}`"
-    if field.dataType != TEXT:
-        return value
-    suspect = f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false')"
-    sent_as = f"schema_of_variant(try_variant_get(try_parse_json(json), '$.{field.name}'))"
-    # Nested rather than joined by AND, or Spark would hoist the second parse and run it for every row.
-    return f"if({suspect}, if({sent_as} != 'STRING', NULL, {value}), {value})"
+    """SQL that nulls what Spark's reader would be too lenient about.
+
+    It reads "2019" or "12:00" as a time, and a boolean, array or object as text. The rare values whose text leaves
+    their JSON type open get a second look. That is nested, not joined by AND, or Spark would take it on every row.
+    """
+    value = f"sent.`{field.name}`"
+    unquoted = f"schema_of_variant(try_variant_get(try_parse_json(json), '$.{field.name}')) != 'STRING'"
+    if field.dataType == TIME:
+        return f"""CASE
+            WHEN {value} RLIKE r'{_TIME_TEXT}' THEN try_cast({value} AS TIMESTAMP)
+            WHEN {value} RLIKE r'{_EPOCH_SECONDS}' THEN if({unquoted}, timestamp_seconds(bigint({value})), NULL)
+            ELSE try_to_timestamp({value}, '{_TIME_WITHOUT_SECONDS}')
+        END"""
+    if field.dataType == TEXT:
+        like_json = f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false')"
+        return f"if({like_json}, if({unquoted}, NULL, {value}), {value})"
+    return value
 
 
 def flatten_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,3 +102,17 @@ def decode_records(messages: DataFrame, fields: Sequence[str] | None = None, kee
 def of_type(records: DataFrame, *kinds: str) -> DataFrame:
     """The records whose billing type is exactly one of `kinds`."""
     return records.where(is_type(*kinds))
+
+
+def decode_one_type(
+    messages: DataFrame, kind: str, fields: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records of exactly one billing type; see `decode_records`.
+
+    Parsing is most of a job's work, so bodies that can't be of that type are skipped unparsed: those that neither
+    spell it out nor contain an escape that could hide it.
+    """
+    text = F.col("body").cast("string")
+    candidates = messages.where(text.contains(f'"{kind}"') | text.contains("\\"))
+    needed = fields and list(dict.fromkeys([*map(str.lower, fields), "billingtype"]))
+    return of_type(decode_records(candidates, needed, keep), kind)

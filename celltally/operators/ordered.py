@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from celltally.functions.records import as_column, or_zero
+from celltally.functions.records import as_column
 from celltally.functions.times import time_slot
 from celltally.operators.skew import flag_busy
-from celltally.storage import cut_lineage
+from celltally.storage import materialize
 
 SLICE_SECONDS = 60
 SLICE_NUMBERS = 65_536
@@ -35,6 +35,15 @@ def previous(value: Column | str) -> Carry:
     return Carry(as_column(value), F.max_by, lambda column, window: F.lag(column).over(window))
 
 
+def latest(value: Column | str) -> Carry:
+    """The value on the nearest earlier row that has one."""
+    return Carry(
+        as_column(value),
+        lambda column, position: F.max_by(column, F.when(column.isNotNull(), position)),
+        lambda column, window: F.last(column, ignorenulls=True).over(_all_earlier(window)),
+    )
+
+
 def sum_before(value: Column | str) -> Carry:
     """The sum over all earlier rows; null on a key's first row."""
     return _running(F.sum, value)
@@ -49,10 +58,14 @@ def _running(aggregate: Callable[[Column], Column], value: Column | str) -> Carr
     return Carry(
         as_column(value),
         lambda column, _: aggregate(column),
-        lambda column, window: aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        lambda column, window: aggregate(column).over(_all_earlier(window)),
     )
 
 
+def _all_earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def time_slices(time: Column | str) -> Column:
     """Slices for rows ordered by a time. Rows without one come first."""
     return F.coalesce(time_slot(time, SLICE_SECONDS), F.lit(_BEFORE_ALL_TIME))
@@ -68,27 +81,28 @@ def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices:
 
     `slices` must not be null, and must never decrease along `order`.
     """
-    rows = (
-        flag_busy(df, keys, "_slice")
-        .withColumn("_slice", F.when(F.col("_slice"), slices))
-        .withColumns({name: carry.value for name, carry in carries.items()})
-    )
 
     def from_earlier(window: WindowSpec) -> dict[str, Column]:
         return {name: carry.of_earlier(F.col(name), window) for name, carry in carries.items()}
 
+    rows = (
+        flag_busy(df, keys, "_busy")
+        .withColumns({"_slice": F.when(F.col("_busy"), slices), "_own": F.lit(True)})
+        .withColumns({name: carry.value for name, carry in carries.items()})
+    )
     inherited = (
         rows.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
+        .groupBy("_slice", *keys)
         .agg(*(carry.of_slice(F.col(name), F.struct(*order)).alias(name) for name, carry in carries.items()))
-        .withColumns(from_earlier(Window.partitionBy(*keys).orderBy("_slice")))
+        .withColumns({**from_earlier(Window.partitionBy(*keys).orderBy("_slice")), "_own": F.lit(False)})
     )
+    # Spark sorts on a column's first eight bytes where it can, and phone numbers share theirs. A hash doesn't.
+    within_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy("_own", *order)
     return (
-        rows.withColumn("_own", F.lit(True))
-        .unionByName(inherited.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-        .withColumns(from_earlier(Window.partitionBy(*keys, "_slice").orderBy("_own", *order)))
+        rows.unionByName(inherited, allowMissingColumns=True)
+        .withColumns(from_earlier(within_slice))
         .where("_own")
-        .drop("_own", "_slice")
+        .drop("_busy", "_own", "_slice")
     )
 
 
@@ -99,27 +113,19 @@ def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     following run) and rows. A null value ends a run, but its own run is neither numbered nor returned.
     """
     time = order[0]
-    walked = look_back(
-        df,
-        [key],
-        order,
-        time_slices(time),
-        before=previous(F.struct(F.col(value).alias("value"), F.col(time).alias("time"))),
-        position=sum_before(F.lit(1)),
-    )
-    opening = F.struct(
-        F.col(value).alias("value"),
-        F.col("before.value").alias("previous_value"),
-        F.col(time).alias("time"),
-        or_zero("position").alias("position"),
-    )
-    changes = walked.where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col(value))).select(
-        key, or_zero("position").alias("position"), F.col("before.time").alias("last_time"), opening.alias("opens")
+    carries = {"previous_value": previous(value), "last_time": previous(time), "position": sum_before(F.lit(1))}
+    walked = look_back(df, [key], order, time_slices(time), **carries).fillna(0, ["position"])
+    changed = (F.col("position") == 0) | ~F.col("previous_value").eqNullSafe(F.col(value))
+    opens = F.when(changed, F.struct(F.col(value).alias("value"), F.col(time).alias("time"), *carries))
+    # Of the rows that open no run, only how far they reach is kept.
+    openings = materialize(
+        walked.groupBy(key, opens.alias("opens")).agg(F.count("*").alias("rows"), F.max(time).alias("latest"))
     )
-    ends = df.groupBy(key).agg(F.count("*").alias("position"), F.max(time).alias("last_time"))
+    starts = openings.where(F.col("opens").isNotNull()).select(key, "opens", "opens.position", "opens.last_time")
+    ends = openings.groupBy(key).agg(F.sum("rows").alias("position"), F.max("latest").alias("last_time"))
     # Every boundary closes the run that the boundary before it opened.
     boundaries = look_back(
-        cut_lineage(changes.unionByName(ends, allowMissingColumns=True)),
+        starts.unionByName(ends, allowMissingColumns=True),
         [key],
         ["position"],
         number_slices("position"),

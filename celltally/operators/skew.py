@@ -11,7 +11,8 @@ MIB = 1024 * 1024
 
 BROADCAST_LIMIT_SETTING = "spark.celltally.broadcastLimitBytes"
 BROADCAST_LIMIT = 32 * MIB
-SALTS = 32
+MAX_SALTS = 32
+SALTED_TABLE_LIMIT = 8192 * MIB
 
 MAX_BUSY_KEYS = 10_000
 MIN_BUSY_ROWS = 1_000
@@ -26,28 +27,32 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join `facts`, batch or streaming, to a static `table` without sending a hot key to one task.
 
     A table within the broadcast limit is broadcast. A larger one is shuffled, and adaptive execution splits the
-    skewed partitions. Streams can't count on that, so their rows are salted and the table is repeated per salt.
+    skewed partitions. Stateful streams run without it, so streams are also salted, and the table repeated per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup is driven by its facts and can't be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    conf = facts.sparkSession.conf
-    if estimated_bytes(table) <= int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))):
+    conf, size = facts.sparkSession.conf, estimated_bytes(table)
+    if size <= int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))):
         return facts.join(F.broadcast(table), keys, how)
-    if not facts.isStreaming and conf.get("spark.sql.adaptive.enabled") == "true":
-        return facts.join(table, keys, how)
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    if facts.isStreaming or conf.get("spark.sql.adaptive.enabled") != "true":
+        salts = max(1, min(MAX_SALTS, SALTED_TABLE_LIMIT // max(size, 1)))
+        # The salt comes from the row's content, so a retried task sends each row to the same place.
+        of_facts = F.pmod(F.hash(*facts.columns), F.lit(salts))
+        of_table = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    else:
+        # A join is only split if both sides come straight from a shuffle, and a table that was just grouped by the
+        # key would skip its own. One more key makes Spark shuffle it.
+        of_facts = of_table = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    facts, table = facts.withColumn("_salt", of_facts), table.withColumn("_salt", of_table)
+    return facts.join(table, ["_salt", *keys], how).drop("_salt")
 
 
 def lookup_groups(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach each group's totals to its rows. Unlike in a lookup, a null key is a group like any other."""
     group = F.struct(*keys)
-    return lookup(rows.withColumn("_group", group), totals.withColumn("_group", group).drop(*keys), "_group").drop(
-        "_group"
-    )
+    by_group = totals.withColumn("_group", group).drop(*keys)
+    return lookup(rows.withColumn("_group", group), by_group, "_group").drop("_group")
 
 
 def busy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,20 +9,26 @@ from celltally.operators.views import register_views
 from celltally.sources.archive import Archive, stored_archive
 from celltally.sources.tables import read_tables
 
-# The lists repeat keys, so each is reduced to one row per key before it meets the records.
+# The lists repeat keys, so each is reduced to one row per key before it meets the records. The subscriber list can
+# be too large to broadcast, so it meets totals per number, in which a gateway is no larger than anyone else.
 DATA_USE_BY_CITY_AND_CATEGORY = """
-SELECT t.city, w.category,
-       count(*) AS records,
-       count(o.uri) AS offer_records,
-       count(DISTINCT s.subscribernumber) AS listed_subscribers,
-       sum(r.bytes) / 1024 AS mb
-FROM records r
-LEFT JOIN (SELECT towerid, min(city) AS city FROM towers GROUP BY towerid) t ON r.towerid = t.towerid
-LEFT JOIN (SELECT uri, min(category) AS category FROM websites GROUP BY uri) w ON r.uri = w.uri
-LEFT JOIN (SELECT DISTINCT uri FROM offers) o ON r.uri = o.uri
-LEFT JOIN (SELECT DISTINCT subscribernumber FROM subscribers) s ON r.fromnumber = s.subscribernumber
-WHERE r.billingtype = 'data'
-GROUP BY t.city, w.category
+WITH per_number AS (
+    SELECT t.city, w.category, r.fromnumber, count(*) AS records, count(o.uri) AS offer_records, sum(r.bytes) AS bytes
+    FROM records r
+    LEFT JOIN (SELECT towerid, min(city) AS city FROM towers GROUP BY towerid) t ON r.towerid = t.towerid
+    LEFT JOIN (SELECT uri, min(category) AS category FROM websites GROUP BY uri) w ON r.uri = w.uri
+    LEFT JOIN (SELECT DISTINCT uri FROM offers) o ON r.uri = o.uri
+    WHERE r.billingtype = 'data'
+    GROUP BY t.city, w.category, r.fromnumber
+)
+SELECT city, category,
+       sum(records) AS records,
+       sum(offer_records) AS offer_records,
+       count(subscribernumber) AS listed_subscribers,
+       sum(bytes) / 1024 AS mb
+FROM per_number
+LEFT JOIN (SELECT DISTINCT subscribernumber FROM subscribers) ON fromnumber = subscribernumber
+GROUP BY city, category
 """
 
 BILLED_DATA_BY_OFFER = """

@@ -3,7 +3,9 @@ WITH archived AS (
 ), newer AS (
     SELECT DISTINCT ON (partitionid, sequencenumber) *, true AS live
     FROM feed_records f
-    WHERE coalesce(sequencenumber > (SELECT max(sequencenumber) FROM archived a WHERE a.partitionid = f.partitionid), true)
+    WHERE coalesce(
+        sequencenumber > (SELECT max(sequencenumber) FROM archived a WHERE a.partitionid = f.partitionid), true
+    )
 )
 SELECT fromnumber, billingtype,
        count(*) FILTER (NOT live) AS archived_records,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.records import BILLABLE, has_time, is_type, known_caller, positive, sum_or_zero
 from celltally.operators.accounts import plan_timeline
 from celltally.operators.copies import each_record_once
-from celltally.operators.ordered import look_back, max_before, time_slices
+from celltally.operators.ordered import latest, look_back, time_slices
 from celltally.sources.tables import read_tables
 
 
@@ -20,13 +20,12 @@ def with_plan_at_the_time(records: DataFrame, subscribers: DataFrame, changes: D
         F.col("subscribernumber").alias("fromnumber"),
         F.col("since").alias("eventdate"),
         F.lit(False).alias("is_record"),
-        F.struct("since", "account.dataplan").alias("setting"),
+        F.struct("account.dataplan").alias("setting"),
     )
     timeline = records.withColumn("is_record", F.lit(True)).unionByName(settings, allowMissingColumns=True)
-    walked = look_back(
-        timeline, ["fromnumber"], ["eventdate", "is_record"], time_slices("eventdate"), latest=max_before("setting")
-    )
-    return walked.where("is_record").select(*records.columns, "latest.dataplan")
+    order = ["eventdate", "is_record"]
+    walked = look_back(timeline, ["fromnumber"], order, time_slices("eventdate"), then=latest("setting"))
+    return walked.where("is_record").select(*records.columns, "then.dataplan")
 
 
 def daily_plan_usage(history: DataFrame, subscribers: DataFrame, changes: DataFrame) -> DataFrame:

@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from celltally.functions.records import CALL, sum_or_zero
 from celltally.functions.times import hour_start
-from celltally.operators.decode import decode_records, of_type
+from celltally.operators.decode import decode_one_type
 from celltally.operators.enrich import add_listings, repeated_subscribers
 from celltally.operators.skew import lookup
 from celltally.sources.archive import stored_archive
 from celltally.sources.tables import read_tables
 
-_FIELDS = ("billingtype", "fromnumber", "duration")
-
 
 def call_disagreements(feed: DataFrame, archived: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The hours and numbers whose call seconds differ, among the hours that both feed and archive cover.
 
     The warm side puts a call in the hour it happened, the cold side in the hour it was archived.
     """
-    warm = of_type(decode_records(feed, [*_FIELDS, "eventdate"]), CALL).select(
+    warm = decode_one_type(feed, CALL, ["fromnumber", "duration", "eventdate"]).select(
         hour_start("eventdate").alias("hour_start"), "fromnumber", F.col("duration").alias("warm")
     )
-    cold = of_type(decode_records(archived, _FIELDS, keep=["folder_hour"]), CALL).select(
+    cold = decode_one_type(archived, CALL, ["fromnumber", "duration"], keep=["folder_hour"]).select(
         F.col("folder_hour").alias("hour_start"), "fromnumber", F.col("duration").alias("cold")
     )
     differing = (

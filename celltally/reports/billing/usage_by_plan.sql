@@ -1,7 +1,8 @@
 WITH planned AS (
     SELECT h.*,
            CASE
-               WHEN c.changeid IS NULL THEN (SELECT min(dataplan) FROM subscribers WHERE subscribernumber = h.fromnumber)
+               WHEN c.changeid IS NULL
+                   THEN (SELECT min(dataplan) FROM subscribers WHERE subscribernumber = h.fromnumber)
                WHEN c.changetype != 'delete' THEN c.dataplan
            END AS dataplan
     FROM history_records h

@@ -13,7 +13,8 @@ WITH sightings AS (
     GROUP BY fromnumber, place, towerid, city
     QUALIFY row_number() OVER (PARTITION BY fromnumber, place ORDER BY count(*) DESC, towerid) = 1
 )
-SELECT h.city AS home_city, w.city AS work_city, count(*) AS users, count(*) FILTER (h.towerid = w.towerid) AS same_tower
+SELECT h.city AS home_city, w.city AS work_city, count(*) AS users,
+       count(*) FILTER (h.towerid = w.towerid) AS same_tower
 FROM usual h
 JOIN usual w USING (fromnumber)
 WHERE h.place = 'home' AND w.place = 'work'

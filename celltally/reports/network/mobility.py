@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import has_time, has_tower, non_empty
-from celltally.functions.times import LOCAL_OFFSET, local_time
+from celltally.functions.times import LOCAL_OFFSET, MICROS, local_time
 from celltally.operators.copies import each_record_once
 from celltally.operators.enrich import tower_cities
 from celltally.operators.ordered import look_back, previous, time_slices
@@ -20,24 +20,25 @@ def _sightings(history: DataFrame) -> DataFrame:
     return each_record_once(located, "fromnumber", "eventdate", "towerid")
 
 
-def moves_between_towers(history: DataFrame, max_gap: timedelta = timedelta(seconds=600)) -> DataFrame:
-    """How often a number's next record, within `max_gap`, is at another tower. Each tower's shares add up to 1."""
-    steps = look_back(
-        _sightings(history),
-        ["fromnumber"],
-        ["eventdate", "recordid"],
-        time_slices("eventdate"),
-        from_tower=previous("towerid"),
-        left_at=previous("eventdate"),
-    )
-    moved = (F.col("from_tower") != F.col("towerid")) & (F.col("eventdate") <= F.col("left_at") + F.lit(max_gap))
+def steps_between_towers(history: DataFrame) -> DataFrame:
+    """Each record once, with its number's `previous_recordid` and `previous_towerid`, and the `gap_seconds` since."""
+    carries = {f"previous_{name}": previous(name) for name in ("recordid", "towerid", "eventdate")}
+    order = ["eventdate", "recordid"]
+    steps = look_back(_sightings(history), ["fromnumber"], order, time_slices("eventdate"), **carries)
+    return steps.withColumn("gap_seconds", (F.unix_micros("eventdate") - F.unix_micros("previous_eventdate")) / MICROS)
+
+
+def moves_between_towers(history: DataFrame, max_gap_seconds: float = 600) -> DataFrame:
+    """How often a number's next record is at another tower, soon after. Each tower's shares add up to 1."""
+    moved = (F.col("towerid") != F.col("previous_towerid")) & (F.col("gap_seconds") <= max_gap_seconds)
     pairs = cut_lineage(
-        steps.where(moved)
-        .groupBy("from_tower", F.col("towerid").alias("to_tower"))
+        steps_between_towers(history)
+        .where(moved)
+        .groupBy(F.col("previous_towerid").alias("from_tower"), F.col("towerid").alias("to_tower"))
         .agg(F.count("*").alias("moves"), F.count_distinct("fromnumber").alias("users"))
     )
     leaving = pairs.groupBy("from_tower").agg(F.sum("moves").alias("leaving"))
-    return lookup(pairs, leaving, "from_tower").select(*pairs.columns, (F.col("moves") / F.col("leaving")).alias("share"))
+    return lookup(pairs, leaving, "from_tower").selectExpr(*pairs.columns, "moves / leaving AS share")
 
 
 def commuting_between_cities(history: DataFrame, towers: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:

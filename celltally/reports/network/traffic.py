@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.functions.records import call_seconds, data_bytes, has_time, has_tower, known_caller, positive, sum_or_zero
+from celltally.functions.records import (
+    call_seconds,
+    data_bytes,
+    has_time,
+    has_tower,
+    known_caller,
+    positive,
+    sum_or_zero,
+)
 from celltally.functions.times import hour_start
 from celltally.operators.copies import each_record_once
 from celltally.operators.enrich import tower_cities, tower_positions
@@ -34,10 +42,14 @@ def roll_up_traffic(history: DataFrame, towers: DataFrame) -> DataFrame:
         .when(F.grouping("towerid") == 1, "city")
         .otherwise("tower")
     )
+    # A rollup of no rows has no total either, so it also gets a row that counts for nothing.
+    nothing = history.sparkSession.range(1).toDF("records")
     return (
         lookup(per_user, tower_cities(towers), "towerid")
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("event_day", "city", "towerid")
         .agg(grain.alias("grain"), F.sum("records").alias("records"), F.count_distinct("user").alias("users"), *volumes)
+        .where("records > 0 OR grain = 'all'")
         .select("grain", "event_day", "city", "towerid", "records", "users", "call_seconds", "data_bytes")
     )
 

@@ -14,23 +14,27 @@ from celltally.storage import cut_lineage
 
 
 def missing_sequences(feed: DataFrame) -> DataFrame:
-    """The runs of sequence numbers that each partition skips, with the enqueue times to replay between."""
-    neighbours = look_back(
-        each_message_once(feed, "enqueuedtime"),
-        ["partitionid"],
-        ["sequencenumber"],
-        number_slices("sequencenumber"),
-        before=previous("sequencenumber"),
-        enqueued_before=previous("enqueuedtime"),
+    """The runs of sequence numbers that each partition skips, with the enqueue times to replay between.
+
+    Every message covers the joint below and the joint above its number. Only the few joints that are covered from
+    one side alone border on a gap, so only those are sorted.
+    """
+    both_sides = "stack(2, sequencenumber, NULL, enqueuedtime, try_add(sequencenumber, 1), enqueuedtime, NULL)"
+    open_joints = cut_lineage(
+        feed.selectExpr("partitionid", f"{both_sides} AS (joint, below, above)")
+        .groupBy("partitionid", "joint")
+        .agg(F.max("below").alias("below"), F.max("above").alias("above"))
+        .where("joint IS NOT NULL AND (below IS NULL OR above IS NULL)")
     )
-    first, last = F.col("before") + 1, F.col("sequencenumber") - 1
-    return neighbours.where(first < F.col("sequencenumber")).select(
+    carries = {"first_missing": previous("joint"), "enqueued_before": previous("below")}
+    gaps = look_back(open_joints, ["partitionid"], ["joint"], number_slices("joint"), **carries)
+    return gaps.where(F.col("enqueued_before").isNotNull()).select(
         "partitionid",
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        (last - first + 1).alias("missing"),
+        "first_missing",
+        (F.col("joint") - 1).alias("last_missing"),
+        (F.col("joint") - F.col("first_missing")).alias("missing"),
         "enqueued_before",
-        F.col("enqueuedtime").alias("enqueued_after"),
+        F.col("above").alias("enqueued_after"),
     )
 
 

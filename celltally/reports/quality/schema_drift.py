@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.operators.copies import each_message_once
-from celltally.operators.decode import body_to_text, spread_for_decoding
+from celltally.operators.decode import body_to_text, computed_once, spread_for_decoding
 from celltally.schemas import RECORD
 from celltally.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def observed_fields(feed: DataFrame) -> DataFrame:
     Bodies come in few shapes, so messages are counted per shape, and only the shapes are taken apart.
     """
     bodies = body_to_text(spread_for_decoding(feed))
-    objects = bodies.withColumn("entries", F.explode_outer(F.array(_marked_entries(F.col("json")))))
+    objects = bodies.withColumn("entries", computed_once(_marked_entries(F.col("json"))))
     shapes = (
         each_message_once(
             objects,

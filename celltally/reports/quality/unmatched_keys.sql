@@ -9,8 +9,11 @@ WITH listed AS (
     FROM history_records
 )
 SELECT list_name, missing_key, count(*) AS records, min(eventdate) AS first_seen, max(eventdate) AS last_seen,
-       EXISTS (FROM listed l WHERE l.list_name = m.list_name AND lower(trim(listed_key, ' ')) = lower(trim(missing_key, ' ')))
-           AS near_match
+       EXISTS (
+           FROM listed l
+           WHERE l.list_name = m.list_name AND lower(trim(listed_key, ' ')) = lower(trim(missing_key, ' '))
+       ) AS near_match
 FROM mentioned m
-WHERE missing_key IS NOT NULL AND NOT EXISTS (FROM listed l WHERE l.list_name = m.list_name AND listed_key = missing_key)
+WHERE missing_key IS NOT NULL
+  AND NOT EXISTS (FROM listed l WHERE l.list_name = m.list_name AND listed_key = missing_key)
 GROUP BY list_name, missing_key

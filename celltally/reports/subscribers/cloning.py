@@ -4,38 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.geo import distance_km
-from celltally.functions.records import CALL, has_time, has_tower, is_type, non_empty
-from celltally.functions.times import HOUR_SECONDS, MICROS
+from celltally.functions.records import CALL, has_time, is_type, non_empty
+from celltally.functions.times import HOUR_SECONDS
 from celltally.operators.copies import each_record_once
 from celltally.operators.enrich import tower_positions
-from celltally.operators.ordered import look_back, max_before, previous, time_slices
+from celltally.operators.ordered import look_back, max_before, time_slices
 from celltally.operators.skew import lookup
+from celltally.reports.network.mobility import steps_between_towers
 from celltally.sources.tables import read_table, read_tables
 
 
 def impossible_hops(history: DataFrame, towers: DataFrame, min_km: float = 50, max_kmh: float = 900) -> DataFrame:
     """The records that lie more than `min_km` from the number's record before, too soon to get there at `max_kmh`."""
-    located = history.where(has_time() & has_tower() & non_empty("fromnumber"))
-    records = each_record_once(located, "fromnumber", "eventdate", "towerid")
-    hops = look_back(
-        lookup(records, tower_positions(towers), "towerid", "inner"),
-        ["fromnumber"],
-        ["eventdate", "recordid"],
-        time_slices("eventdate"),
-        before=previous(F.struct("recordid", "eventdate", "towerid", "position")),
-    )
-    distance = distance_km(F.col("before.position"), F.col("position"))
-    gap = (F.unix_micros("eventdate") - F.unix_micros("before.eventdate")) / MICROS
-    moved = F.col("towerid") != F.col("before.towerid")
-    return hops.where(moved & (distance > min_km) & (distance * HOUR_SECONDS > max_kmh * gap)).select(
+    positions = tower_positions(towers)
+    located = lookup(history, positions, "towerid", "left_semi")
+    moves = steps_between_towers(located).where("towerid != previous_towerid")
+    hops = lookup(lookup(moves, positions, "towerid"), positions.toDF("previous_towerid", "origin"), "previous_towerid")
+    distance = distance_km(F.col("origin"), F.col("position"))
+    return hops.where((distance > min_km) & (distance * HOUR_SECONDS > max_kmh * F.col("gap_seconds"))).select(
         "recordid",
         "fromnumber",
         "eventdate",
         "towerid",
-        F.col("before.recordid").alias("previous_recordid"),
-        F.col("before.towerid").alias("previous_towerid"),
+        "previous_recordid",
+        "previous_towerid",
         distance.alias("distance_km"),
-        gap.alias("gap_seconds"),
+        "gap_seconds",
     )
 
 

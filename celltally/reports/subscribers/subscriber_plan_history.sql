@@ -9,7 +9,8 @@ WITH states AS (
     WINDOW in_time AS (PARTITION BY subscribernumber ORDER BY valid_from NULLS FIRST)
     QUALIFY is_open IS DISTINCT FROM lag(is_open) OVER in_time OR dataplan IS DISTINCT FROM lag(dataplan) OVER in_time
 ), periods AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY subscribernumber ORDER BY valid_from NULLS FIRST) AS valid_to FROM turns
+    SELECT *, lead(valid_from) OVER (PARTITION BY subscribernumber ORDER BY valid_from NULLS FIRST) AS valid_to
+    FROM turns
 )
 SELECT subscribernumber,
        (row_number() OVER (PARTITION BY subscribernumber ORDER BY valid_from NULLS FIRST))::INTEGER AS period_no,

@@ -7,7 +7,8 @@ WITH activity AS (
     SELECT *, unnest([0, 1, 2, 3]) AS weeks_later
     FROM (SELECT fromnumber, min(active_week) AS cohort_week FROM activity GROUP BY fromnumber)
 )
-SELECT cohort_week, weeks_later, count(*) AS cohort_size, count(active_week) AS active, active / cohort_size AS retention
+SELECT cohort_week, weeks_later, count(*) AS cohort_size, count(active_week) AS active,
+       active / cohort_size AS retention
 FROM followed f
 LEFT JOIN activity a ON a.fromnumber = f.fromnumber AND active_week = cohort_week + 7 * weeks_later
 WHERE cohort_week + 7 * weeks_later < '2019-01-28'

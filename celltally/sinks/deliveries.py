@@ -9,16 +9,29 @@ from celltally.schemas import no_rows
 from celltally.storage import Storage
 
 
+def discard(rows: DataFrame) -> None:
+    """Pass over a delivery that is stored already. A stream saves its state only when its output is consumed."""
+    rows.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class DeliveryLog:
-    """A Parquet table with one partition per delivery, so a replayed delivery takes the place of its first try."""
+    """A Parquet table with one partition per delivery. A partition appears whole and is never changed."""
 
     spark: SparkSession
     path: str
 
     def append(self, rows: DataFrame, delivery: int) -> None:
-        """Store the rows of one delivery."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/delivery={delivery}")
+        """Store the rows of one delivery, unless an earlier try at it already has."""
+        storage, target = Storage(self.spark), f"{self.path}/delivery={delivery}"
+        if storage.exists(f"{self.path}/delivery={delivery + 1}"):
+            raise ValueError(f"{self.path} is past delivery {delivery}: it belongs to another checkpoint")
+        if storage.exists(target):
+            discard(rows)
+            return
+        with storage.staging(self.path) as draft:
+            rows.write.parquet(draft)
+            storage.publish(draft, target)
 
     def read(self) -> DataFrame:
         """The rows of all deliveries so far."""
@@ -26,7 +39,7 @@ class DeliveryLog:
 
     def create_view(self, name: str, schema: StructType) -> None:
         """Name the table in SQL. The view lists the files anew for every query, so it is never stale."""
-        if not Storage(self.spark).glob(self.path):
+        if not Storage(self.spark).glob(f"{self.path}/delivery=*"):
             self.append(no_rows(self.spark, schema), -1)
         files = self.path.replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * EXCEPT (delivery) FROM parquet.`{files}`")

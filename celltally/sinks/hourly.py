@@ -44,7 +44,7 @@ def publish_hours(summary: DataFrame, folder: str, hours: Sequence[datetime]) ->
         by_hour.write.option("maxRecordsPerFile", 0).partitionBy("file_hour").parquet(staging)
         for hour, path in zip(hours, paths):
             drafts = f"{staging}/file_hour={hour:%Y%m%d%H}"
-            if not storage.glob(drafts):
+            if not storage.exists(drafts):
                 no_rows(spark, HOURLY_SUMMARY).write.parquet(drafts)
             (draft,) = storage.glob(f"{drafts}/part-*.parquet")
             storage.publish(draft.path, path)

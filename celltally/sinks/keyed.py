@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltally.schemas import no_rows
+from celltally.sinks.deliveries import discard
 from celltally.storage import Storage
 
 # Superseded files stay for this many further rewrites, so that queries already reading them can finish.
@@ -31,7 +32,7 @@ class KeyedTable:
         self._superseded: deque[list[str]] = deque()
 
     def version(self) -> int | None:
-        """The number of the last write; null before the first."""
+        """The number of the last write; None before the first."""
         return self._current()["version"]
 
     def has_applied(self, version: int) -> bool:
@@ -76,8 +77,7 @@ class KeyedTable:
         if version is None:
             version = (current["version"] or 0) + 1
         elif self.has_applied(version):
-            # A stateful stream saves its state only when its output is consumed.
-            rows.write.format("noop").mode("append").save()
+            discard(rows)
             return
         folder = self._storage.new_folder(self._path, f"version-{version:010d}")
         stamped = rows.withColumn("_version", F.lit(version).cast("long"))

@@ -29,7 +29,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first write."""
-        if not Storage(configure(self.spark)).glob(self.path):
+        if not Storage(configure(self.spark)).exists(self.path):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
@@ -86,6 +86,6 @@ class PartitionedTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, files in before.items():
             # Spark leaves a partition as it was when the new result has no row for it.
-            if files and storage.glob(files[0].path):
+            if files and storage.exists(files[0].path):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")

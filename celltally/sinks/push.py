@@ -19,6 +19,6 @@ def push_rows(rows: DataFrame, courier: Courier) -> DataStreamWriter:
 
 def received_payloads(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
     """Every `payload` that a folder receiver has accepted."""
-    if not Storage(spark).glob(receiver.folder):
+    if not Storage(spark).exists(receiver.folder):
         return no_rows(spark, layout(payload=TEXT))
     return spark.read.text(receiver.folder).toDF("payload")

@@ -61,13 +61,13 @@ class HttpReceiver:
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps payloads as lines of text in a shared folder, given as an absolute path or a URI."""
+    """Keeps payloads as lines of text in a folder: a URI, or an absolute path that every executor has mounted."""
 
     folder: str
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
-        system, folder = fs.FileSystem.from_uri(self.folder)
+        system, folder = fs.FileSystem.from_uri(self.folder.removeprefix("file:"))
         system.create_dir(folder)
         name = f"{uuid.uuid4().hex}.jsonl"
         # Hidden until closed, so a lost executor never leaves half a line where readers look.

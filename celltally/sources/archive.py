@@ -48,19 +48,23 @@ class AvroArchive:
     feed: str = CDR_FEED
 
     def hours(self, among: Sequence[datetime] | None = None) -> list[datetime]:
-        matches = map(re.compile(_file_pattern(self.feed) + "$").search, self.read(among).inputFiles())
-        return _hours_named(match[0][:_HOUR_FOLDER_LENGTH] for match in matches if match)
+        storage, pattern = Storage(self.spark), re.compile(_file_pattern(self.feed) + "$")
+        filled = (path for path in self._feed_folders(among) if any(map(pattern.search, storage.walk(path))))
+        return _hours_named(path.removesuffix(f"/{self.feed}")[-_HOUR_FOLDER_LENGTH:] for path in filled)
 
     def read(self, hours: Sequence[datetime] | None = None) -> DataFrame:
-        storage = Storage(configure(self.spark))
-        wanted = ["*/*/*/*"] if hours is None else sorted({hour.strftime(HOUR_FOLDER) for hour in hours})
-        folders = [found.path for hour in wanted for found in storage.glob(f"{self.root}/{hour}/{self.feed}")]
+        folders = self._feed_folders(hours)
         if not folders:
             return _feed_messages(no_rows(self.spark, TABLES["cdr_capture"]), self.feed)
         rows = read_avro_messages(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.avro")
         relative_path = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS)
         return _feed_messages(rows.withColumn("filepath", relative_path), self.feed)
 
+    def _feed_folders(self, hours: Sequence[datetime] | None) -> list[str]:
+        storage = Storage(configure(self.spark))
+        wanted = ["[0-9]*/*/*/*"] if hours is None else sorted({hour.strftime(HOUR_FOLDER) for hour in hours})
+        return [found.path for hour in wanted for found in storage.glob(f"{self.root}/{hour}/{self.feed}")]
+
 
 @dataclass(frozen=True)
 class TableArchive:

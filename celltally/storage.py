@@ -27,6 +27,23 @@ class Storage:
         self._conf = self._context._jsc.hadoopConfiguration()
         self._own_folders: set[str] = set()
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelt out, so that it means the same outside Spark."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def walk(self, folder: str) -> Iterator[str]:
+        """The paths of the files under a folder, listed only as far as they are asked for."""
+        system, location = self._locate(folder)
+        files = system.listFiles(location, True)
+        while files.hasNext():
+            yield files.next().getPath().toString()
+
     def glob(self, pattern: str) -> list[FileInfo]:
         """The files and folders that match a glob, in path order."""
         system, location = self._locate(pattern)
@@ -56,7 +73,7 @@ class Storage:
         self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a finished file its final name, superseding an earlier edition."""
+        """Give a finished file or folder its final name. A file supersedes an earlier edition."""
         system, source = self._locate(draft)
         target = self._hadoop.Path(path)
         system.mkdirs(target.getParent())
@@ -114,7 +131,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared root, for the outputs and checkpoints of a one-off run."""
-    return Storage(spark).new_folder(shared_root(spark), purpose)
+    storage = Storage(spark)
+    return storage.new_folder(storage.qualified(shared_root(spark)), purpose)
 
 
 @contextmanager
@@ -132,9 +150,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `df` as Parquet and read it back. Unlike a checkpoint, the result has a true size estimate."""
+def materialize(df: DataFrame, under: str | None = None) -> DataFrame:
+    """Write `df` to a new folder, by default under the shared root, and read it back.
+
+    Unlike a checkpoint, the result has a true size estimate and can be read column by column.
+    """
     spark = df.sparkSession
-    folder = folder or work_folder(spark, "table")
+    folder = Storage(spark).new_folder(under or shared_root(spark), "table")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import DATA, is_type, non_empty, or_zero
+from celltally.functions.records import DATA, non_empty, or_zero
+from celltally.operators.decode import decode_one_type
 from celltally.operators.ordered import look_back, sum_before, time_slices
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
@@ -50,8 +51,8 @@ def run_allowance_alerts(
     if allowance <= 0:
         raise ValueError(f"the allowance must be positive, not {allowance}")
     alerts, totals = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/daily-use")
-    records = consumer.records(spark, ["billingtype", "fromnumber", "bytes"], keep=["enqueuedtime"])
-    arrivals = records.where(is_type(DATA) & non_empty("fromnumber") & (F.col("bytes") > 0)).select(
+    records = decode_one_type(consumer.messages(spark), DATA, ["fromnumber", "bytes"], keep=["enqueuedtime"])
+    arrivals = records.where(non_empty("fromnumber") & (F.col("bytes") > 0)).select(
         "fromnumber", F.to_date("enqueuedtime").alias("usage_day"), "enqueuedtime", F.col("bytes").cast("long")
     )
 

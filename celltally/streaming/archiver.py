@@ -35,7 +35,7 @@ def archive_delivery(messages: DataFrame, root: str, name: str, feed: str = CDR_
         rows.hint("rebalance", "folder").write.format(AVRO).partitionBy("folder").save(staging)
         for draft in storage.glob(f"{staging}/folder=*"):
             target = f"{root}/{unquote(draft.path.rpartition('/folder=')[2])}/{name}"
-            if not storage.glob(target):
+            if not storage.exists(target):
                 storage.publish(draft.path, target)
 
 

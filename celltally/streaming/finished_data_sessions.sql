@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, eventdate > lag(eventdate) OVER (PARTITION BY fromnumber ORDER BY eventdate) + INTERVAL 600 SECOND AS starts
+    SELECT *,
+           eventdate > lag(eventdate) OVER (PARTITION BY fromnumber ORDER BY eventdate) + INTERVAL 600 SECOND AS starts
     FROM timely_records
     WHERE billingtype = 'data' AND fromnumber != ''
 ), numbered AS (

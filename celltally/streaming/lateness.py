@@ -1,11 +1,8 @@
 """How long jobs wait for late records."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from celltally.functions.times import LATENESS_SECONDS, is_timely
-from celltally.operators.decode import decode_records
 
 
 def with_lateness(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -13,13 +10,10 @@ def with_lateness(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFr
     return records.withWatermark("eventdate", f"{seconds} seconds")
 
 
-def timely_records(
-    messages: DataFrame, fields: Sequence[str], wanted: Column, seconds: int = LATENESS_SECONDS
-) -> DataFrame:
-    """`eventdate` and `fields` of the `wanted` records that reached the broker within `seconds`, watermarked.
+def timely_records(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """The records whose `enqueuedtime` is within `seconds` after their event time, watermarked. Filter first.
 
     The broker's clock vouches for these records. A tower whose clock jumps ahead can't close everyone's windows,
     and no timely record can be behind the watermark, so results don't depend on how deliveries are cut.
     """
-    records = decode_records(messages, ["eventdate", *fields], keep=["enqueuedtime"])
-    return with_lateness(records.where(wanted & is_timely(seconds)).select("eventdate", *fields), seconds)
+    return with_lateness(records.where(is_timely(seconds)).drop("enqueuedtime"), seconds)

@@ -11,6 +11,7 @@ from celltally.sinks.live import live_rows, live_totals
 from celltally.sources.feed import Consumer, replay
 from celltally.sources.lists import ListSource, load_list, read_lists
 from celltally.sources.tables import read_table
+from celltally.storage import materialize
 
 
 def run_tower_traffic(
@@ -31,7 +32,10 @@ def run_event_view(
 
 def run_enrichment(spark: SparkSession, consumer: Consumer, lists_folder: str, store: DocumentStore) -> StreamingQuery:
     """Store every record with its tower, subscriber, website and offer details, as it arrives."""
-    enriched = enrich(consumer.records(spark), read_lists(spark, lists_folder))
+    lists = read_lists(spark, lists_folder)
+    # Every delivery reads the lists again, so the one that grows is turned from JSON into Parquet first.
+    subscribers = materialize(lists.subscribers, under=consumer.checkpoint)
+    enriched = enrich(consumer.records(spark), lists._replace(subscribers=subscribers))
     return consumer.run(store.append(enriched.toDF(*(name.lower() for name in enriched.columns))))
 
 

@@ -20,9 +20,8 @@ def first_copies(messages: DataFrame) -> DataFrame:
     before the shuffle, so a tower stuck resending one record costs nothing. Its state is the start time of the
     first and last delivery with the record, and is dropped once no timely copy can come any more.
     """
-    fields = [name for name in STORED_RECORD.names if name != "eventdate"]
     return (
-        timely_records(messages, fields, F.lit(True))
+        timely_records(decode_records(messages, keep=["enqueuedtime"]))
         .withColumn("delivery", F.current_timestamp())
         .groupBy(*STORED_RECORD.names)
         .agg((F.min("delivery") == F.max("delivery")).alias("is_new"))

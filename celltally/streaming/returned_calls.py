@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import CALL, has_two_parties, is_type
+from celltally.functions.records import CALL, has_two_parties
 from celltally.functions.times import time_slot
+from celltally.operators.decode import decode_one_type
 from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer
 from celltally.streaming.lateness import timely_records
@@ -20,11 +21,11 @@ def match_returns(messages: DataFrame, within_seconds: int = RETURN_SECONDS) ->
     The time slot is part of the join key. Two busy numbers are thereby spread over tasks, and a call is compared
     only with calls near it in time. The time bounds let Spark forget calls that can no longer be matched.
     """
+    calls = decode_one_type(messages, CALL, ["eventdate", "fromnumber", "tonumber", "duration"], keep=["enqueuedtime"])
 
     def distinct_calls(outcome: Column) -> DataFrame:
-        fields = ["billingtype", "fromnumber", "tonumber", "duration"]
-        calls = timely_records(messages, fields, is_type(CALL) & has_two_parties() & outcome)
-        return calls.select("fromnumber", "tonumber", "eventdate").dropDuplicates()
+        timely = timely_records(calls.where(has_two_parties() & outcome))
+        return timely.select("fromnumber", "tonumber", "eventdate").dropDuplicates()
 
     own_slot = time_slot("missed_at", within_seconds)
     missed = (

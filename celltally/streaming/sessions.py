@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import DATA, is_type, non_empty, or_zero, positive
+from celltally.functions.records import DATA, non_empty, or_zero, positive
 from celltally.functions.times import LATENESS_SECONDS, is_timely, time_slot
+from celltally.operators.decode import decode_one_type
 from celltally.operators.skew import lookup
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
@@ -27,8 +28,9 @@ def run_sessions(
 ) -> StreamingQuery:
     """Append each session to the table at `path` once no timely record can extend it, and then forget it."""
     finished, unfinished = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/open-sessions")
-    records = consumer.records(spark, ["eventdate", "billingtype", "fromnumber", "uri", "bytes"], ["enqueuedtime"])
-    arrivals = records.where(is_type(DATA) & non_empty("fromnumber") & is_timely()).select(
+    fields = ["eventdate", "fromnumber", "uri", "bytes"]
+    records = decode_one_type(consumer.messages(spark), DATA, fields, keep=["enqueuedtime"])
+    arrivals = records.where(non_empty("fromnumber") & is_timely()).select(
         "fromnumber",
         time_slot("eventdate", gap_seconds).alias("slot"),
         "uri",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import SMS, is_type, non_empty
+from celltally.functions.records import SMS, non_empty
 from celltally.functions.times import event_window
+from celltally.operators.decode import decode_one_type
 from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer
 from celltally.streaming.lateness import timely_records
@@ -20,9 +21,9 @@ def find_bursts(messages: DataFrame, min_recipients: int = MIN_RECIPIENTS) -> Da
     The state is kept per sender and recipient and only then counted per sender. A gateway's recipients are
     thereby spread over all tasks instead of piling up in one set.
     """
-    wanted = is_type(SMS) & non_empty("fromnumber") & non_empty("tonumber")
+    texts = decode_one_type(messages, SMS, ["eventdate", "fromnumber", "tonumber"], keep=["enqueuedtime"])
     return (
-        timely_records(messages, ["billingtype", "fromnumber", "tonumber"], wanted)
+        timely_records(texts.where(non_empty("fromnumber") & non_empty("tonumber")))
         .groupBy(event_window(), "fromnumber", "tonumber")
         .agg(F.count("*").alias("texts"))
         .groupBy("window", "fromnumber")

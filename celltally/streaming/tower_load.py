@@ -6,20 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celltally.functions.records import non_empty, positive, sum_or_zero
 from celltally.functions.times import WINDOW_SECONDS, event_window
+from celltally.operators.decode import decode_records
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
 from celltally.streaming.lateness import timely_records
 from celltally.streaming.replays import appended_rows
 
-# 2^13 registers: at most 8 KiB per tower and hour, for a standard error of about 1.1%.
-_SKETCH_BITS = 13
+# The 2^12 smallest hashes: at most 32 KiB per tower and hour, for a standard error of about 1.6%.
+_SKETCH_BITS = 12
 
 
 def sliding_load(messages: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = 60) -> DataFrame:
     """Timely events and bytes per tower over overlapping windows."""
     return (
-        timely_records(messages, ["towerid", "bytes"], F.lit(True))
+        timely_records(decode_records(messages, ["eventdate", "towerid", "bytes"], keep=["enqueuedtime"]))
         .groupBy("towerid", event_window(window_seconds, slide_seconds))
         .agg(F.count("*").alias("event_count"), sum_or_zero(positive("bytes")).alias("total_bytes"))
         .select("towerid", F.col("window.start").alias("window_from"), "event_count", "total_bytes")
@@ -36,7 +37,8 @@ def run_tower_callers(
 ) -> StreamingQuery:
     """Keep an estimate of the distinct numbers per tower and enqueue hour queryable as `view`.
 
-    An hour's sketch is dropped a day later, which leaves a lagging broker partition time to catch up.
+    A theta sketch depends only on which numbers it has seen, not on their order or repeats. An hour's sketch is
+    dropped a day later, which leaves a lagging broker partition time to catch up.
     """
     estimates = (
         consumer.records(spark, ["towerid", "fromnumber"], keep=["enqueuedtime"])
@@ -45,7 +47,7 @@ def run_tower_callers(
         .groupBy("towerid", F.window("enqueuedtime", "1 hour"))
         .agg(
             F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("fromnumber", _SKETCH_BITS)).alias("callers"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("fromnumber", _SKETCH_BITS)).alias("callers"),
         )
         .select("towerid", F.col("window.start").alias("hour_start"), "event_count", "callers")
     )

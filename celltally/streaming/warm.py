@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import BILLABLE, CALL, is_type
+from celltally.functions.records import BILLABLE, CALL
 from celltally.functions.times import LATENESS_SECONDS, event_window, iso_millis
-from celltally.operators.decode import of_type
+from celltally.operators.decode import decode_one_type, decode_records, of_type
 from celltally.operators.enrich import repeated_subscribers
 from celltally.operators.summaries import (
+    BILLING_FIELDS,
     CALL_FIELDS,
     CALL_WINDOW_KEYS,
     call_documents,
@@ -47,10 +48,10 @@ def run_warm(
     dated far ahead finishes every window before it; `max_clock_lead` ignores calls dated further than that after
     their enqueue time, and is advisable wherever tower clocks can't be trusted.
     """
-    records = consumer.records(spark, CALL_FIELDS, keep=["enqueuedtime"])
+    records = decode_one_type(consumer.messages(spark), CALL, CALL_FIELDS, keep=["enqueuedtime"])
     if max_clock_lead is not None:
         records = records.where(F.col("eventdate") <= F.col("enqueuedtime") + F.lit(max_clock_lead))
-    windows = finalized_calls(records, _repeated_numbers(spark, subscribers))
+    windows = finalized_calls(records, _repeated_numbers(spark, consumer, subscribers))
     return consumer.run(store.append(windows if keep_keys else call_documents(windows)))
 
 
@@ -66,7 +67,8 @@ def run_open_windows(
 
     Calls count however late they are, unless `lateness_seconds` bounds how long a window's state is kept.
     """
-    records, repeated = consumer.records(spark, CALL_FIELDS), _repeated_numbers(spark, subscribers)
+    records = decode_one_type(consumer.messages(spark), CALL, CALL_FIELDS)
+    repeated = _repeated_numbers(spark, consumer, subscribers)
     if lateness_seconds is None:
         windows = windowed_calls(records, repeated)
     else:
@@ -82,8 +84,8 @@ def run_open_windows(
 
 def windowed_usage(messages: DataFrame, offers: DataFrame) -> DataFrame:
     """Calls, texts and priced data per window and subscriber, from timely records."""
-    fields = ["billingtype", "fromnumber", "tonumber", "duration", "bytes", "uri"]
-    totals = usage_totals(timely_records(messages, fields, is_type(*BILLABLE)), event_window())
+    billable = of_type(decode_records(messages, BILLING_FIELDS, keep=["enqueuedtime"]), *BILLABLE)
+    totals = usage_totals(timely_records(billable), event_window())
     return price_usage(totals.withColumn("listings", F.lit(1)), offers, keep=["window"]).select(
         F.col("window.start").alias("window_from"),
         "billingtype",
@@ -106,9 +108,9 @@ def run_usage_summary(
     return consumer.run(store.append(windowed_usage(consumer.messages(spark), load_list(spark, offers, OFFERS))))
 
 
-def _repeated_numbers(spark: SparkSession, subscribers: ListSource) -> DataFrame:
+def _repeated_numbers(spark: SparkSession, consumer: Consumer, subscribers: ListSource) -> DataFrame:
     """Reduced once at launch; otherwise every delivery would read and group the whole subscriber list again."""
-    return materialize(repeated_subscribers(load_list(spark, subscribers, SUBSCRIBERS)))
+    return materialize(repeated_subscribers(load_list(spark, subscribers, SUBSCRIBERS)), under=consumer.checkpoint)
 
 
 def finished_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
@@ -95,13 +95,15 @@ def file_stamps(folder: Path) -> dict[str, int]:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """A session setting that is otherwise unset, for the length of the block."""
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that are otherwise unset, for the length of the block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in values:
+            spark.conf.unset(key)
 
 
 class FeedFolder:

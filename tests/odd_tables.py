@@ -16,6 +16,7 @@ NAN, INFINITY, MAX_INT = float("nan"), float("inf"), 2**31 - 1
 GATEWAY = "+9992000000100"
 NUMBERS = [f"+999{network}0000{line}" for network in (21, 34) for line in range(7)]
 ODD_NUMBERS = [None, "", f"{NUMBERS[0]} ", "111", "+9", "ü", "\U0001f4de", "￮"]
+LISTED = [GATEWAY, *NUMBERS, " 111", "", None]
 TOWERS = ["T1", "T1", "T2", "T3", "T4", "T5", "t1", "unlisted", "", None]
 SITES = ["a.example", "a.example", "b.example", "c.example", "d.example", "A.EXAMPLE", 'q"\\\n é', "{x}", "", None]
 PLANS = ["basic", "plus", "", None]
@@ -35,14 +36,16 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             {"caseid": case, "subscribernumber": _number(dice), "fraud": dice.choice([True, False, False, False, None])}
             for case in range(25)
         ],
-        subscribers=_rows(
-            dice, 20, subscribernumber=[GATEWAY, *NUMBERS, " 111", "", None], subscribername=["Ann", "Éa", None],
-            dataplan=PLANS,
-        ),
+        subscribers=_rows(dice, 20, subscribernumber=LISTED, subscribername=["Ann", "Éa", None], dataplan=PLANS),
         towers=_rows(
-            dice, 14, towerid=["T1", "T2", "T3", "T4", "T5", "", None], name=["North", "north", "South ", None],
-            address=['2 "Bay" St\\\n', None], city=["Ōra", "Zed", "ash", None],
-            longitude=[-137.76999, -41.0, 0.0005, 179.5, 180.0, 200.0, None], latitude=[-45.5, -45.25, 12.0, -137.0, None],
+            dice,
+            14,
+            towerid=["T1", "T2", "T3", "T4", "T5", "", None],
+            name=["North", "north", "South ", None],
+            address=['2 "Bay" St\\\n', None],
+            city=["Ōra", "Zed", "ash", None],
+            longitude=[-137.76999, -41.0, 0.0005, 179.5, 180.0, 200.0, None],
+            latitude=[-45.5, -45.25, 12.0, -137.0, None],
         ),
         websites=_rows(dice, 12, uri=SITES, sitename=["One", "one", None], category=["news", "video", "", None]),
         offers=_rows(

@@ -30,11 +30,12 @@ def test_from_the_feed_to_daily_totals(spark, feed, tmp_path, capsys):
     assert_rows(KeyedTable(spark, f"{tmp_path}/live").read(), [(None, 2, "North")])
     assert_rows(spark.read.json(f"{tmp_path}/warm").select("callduration"), [(60,)])
 
-    archive = f"--archive {tmp_path}/archive"
-    run(f"cold {archive} {subscribers} --offers {tmp_path}/offers.json --hour 2019-02-01T01:00Z --output {tmp_path}/files")
+    archive, offers = f"--archive {tmp_path}/archive", f"--offers {tmp_path}/offers.json"
+    run(f"cold {archive} {subscribers} {offers} --hour 2019-02-01T01:00Z --output {tmp_path}/files")
     run(f"warehouse --published {tmp_path}/files --output {tmp_path}/warehouse")
     run(f"daily --hourly {tmp_path}/warehouse --output {tmp_path}/daily")
-    assert_rows(spark.read.parquet(f"{tmp_path}/daily").select("billing_day", "call_duration"), [(date(2019, 2, 1), 65)])
+    daily = spark.read.parquet(f"{tmp_path}/daily")
+    assert_rows(daily.select("billing_day", "call_duration"), [(date(2019, 2, 1), 65)])
 
     run(f"sql {archive} --lists {tmp_path} 'SELECT Name, count(*) FROM records JOIN towers USING (towerId) GROUP BY 1'")
     assert "|North|       2|" in capsys.readouterr().out

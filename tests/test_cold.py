@@ -35,7 +35,8 @@ def test_an_hour_is_published_as_one_file_that_a_rerun_replaces(spark, tmp_path)
     paths = write_list(tmp_path / "subscribers.json", []), write_list(tmp_path / "offers.json", [])
 
     def run(instant):
-        return run_cold(spark, str(root), instant, *paths, str(output)).select("Day", "Hour", "EventDate", "CallDuration")
+        rows = run_cold(spark, str(root), instant, *paths, str(output))
+        return rows.select("Day", "Hour", "EventDate", "CallDuration")
 
     write_avro(spark, root, "2019/02/01/05/mobile/cdr/0/00/00.avro", [record("00:10:00", duration=1)])
     write_avro(spark, root, "2019/02/01/06/mobile/cdr/0/00/00.avro", [None])

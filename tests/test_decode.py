@@ -2,7 +2,7 @@
 
 import pytest
 
-from celltally.operators.decode import decode_records
+from celltally.operators.decode import decode_one_type, decode_records
 from celltally.reports.quality.schema_drift import observed_fields
 from tests.builders import at, body, frame, message, record
 from tests.compare import assert_rows, rows_of
@@ -40,6 +40,7 @@ def test_an_unreadable_body_gives_one_record_of_nulls(spark):
                 ("2019-02-01T13:00:02+13:00", at("00:00:02")),
                 ("2019-02-01T13:00:02+1300", at("00:00:02")),
                 ("2019-02-01T00:00:02.1234569Z", at("00:00:02.123456")),
+                ("2019-02-01T00:05Z", at("00:05:00")),
                 ("2019-02-01 00:00:02", at("00:00:02")),
                 (1548979202, at("00:00:02")),
                 *((text, None) for text in ("not set", "", "2019", "12:00:00", "1548979202", "2019-02-30T00:00:00Z")),
@@ -56,6 +57,18 @@ def test_keys_match_by_exact_case(spark):
     assert decoded(spark, [{"TowerID": "T1", "towerid": "T2", "port": 1}], ["towerid", "port"]) == [(None, 1)]
 
 
+def test_skipping_other_billing_types_unparsed_loses_no_record(spark):
+    bodies = [
+        b'{"billingType": "call", "port": 1}',
+        b'{"billingType": "\\u0063all", "port": 2}',
+        b'{"billingType": "sms", "uri": "call", "port": 3}',
+        b'{"billingType": "call ", "port": 4}',
+        None,
+    ]
+    calls = decode_one_type(frame(spark, "cdr_feed", map(message, bodies)), "call", ["port"])
+    assert_rows(calls, [(1, "call"), (2, "call")])
+
+
 def test_drift_report_tells_types_apart_by_how_they_are_written(spark):
     text = b'{"a":1.0,"b":1e2,"c":' + b"9" * 60 + b',"d":"7","d":"8","e":"\\"t","f":{"g":1},"uri":null,"":[]}'
     escapes = b'{"long":"' + b"\\n" * 50_000 + b'"}'

@@ -64,16 +64,18 @@ def test_the_latest_change_decides_whenever_it_is_delivered(spark, tmp_path, ord
         return {**row, "changetype": kind, "dataplan": plan}
 
     deliveries = [
-        [change(9, "A", "01:00", "upsert", "old"), change(2, "B", "01:00", "upsert", "x"), change(5, "N", "01:00", "delete")],
-        [change(1, "A", "02:00", "delete"), change(3, "B", "01:00", "upsert"), change(4, "N", "03:00", "upsert", "new")],
+        [(9, "A", "01:00", "upsert", "old"), (2, "B", "01:00", "upsert", "x"), (5, "N", "01:00", "delete")],
+        [(1, "A", "02:00", "delete"), (3, "B", "01:00", "upsert"), (4, "N", "03:00", "upsert", "new")],
     ]
-    listed = [("A", "Al", "a"), ("B", "Bo", "b"), ("C", "Ann", None), ("C", None, "c"), ("C", "Cy", "c"), (None, "X", "x")]
+    columns = ("subscribernumber", "subscribername", "dataplan")
+    listed = [("A", "Al", "a"), ("B", "Bo", "b"), ("C", "Ann", None), ("C", None, "c"), ("C", "Cy", "c"), (None, "X")]
     accounts = SubscriberList(spark, str(tmp_path))
     for delivery in order:
-        columns = ("subscribernumber", "subscribername", "dataplan")
         accounts.start_from(frame(spark, "subscribers", (dict(zip(columns, row)) for row in listed)))
-        accounts.merge(frame(spark, "subscriber_changes", [*deliveries[delivery], change(7, None, "01:00", "upsert")]))
-    assert_rows(accounts.read(), [("B", None, None, at("01:00")), ("C", "Cy", "c", None), ("N", None, "new", at("03:00"))])
+        changes = [*deliveries[delivery], (7, None, "01:00", "upsert")]
+        accounts.merge(frame(spark, "subscriber_changes", (change(*row) for row in changes)))
+    expected = [("B", None, None, at("01:00")), ("C", "Cy", "c", None), ("N", None, "new", at("03:00"))]
+    assert_rows(accounts.read(), expected)
 
 
 def test_erasure_leaves_no_trace_and_loses_nothing_else(spark, tmp_path, monkeypatch):

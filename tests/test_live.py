@@ -10,7 +10,7 @@ from celltally.sinks.documents import DocumentStore
 from celltally.sinks.keyed import KeyedTable
 from celltally.streaming.live import run_enrichment, run_event_view, run_tower_traffic
 from celltally.streaming.plan_traffic import publish_plans, run_plan_traffic
-from tests.builders import frame, message, record, setting, write_list
+from tests.builders import frame, message, record, settings, write_list
 from tests.compare import assert_rows
 
 
@@ -61,7 +61,8 @@ def test_a_new_subscriber_list_counts_from_the_next_delivery(spark, feed, tmp_pa
     plans = str(tmp_path / "plans")
 
     def publish(*names):
-        publish_plans(frame(spark, "subscribers", ({"subscribernumber": "A", "dataplan": name} for name in names)), plans)
+        rows = [{"subscribernumber": "A", "dataplan": name} for name in names]
+        publish_plans(frame(spark, "subscribers", rows), plans)
 
     publish("plus", "basic")
     with running(feed, lambda consumer: run_plan_traffic(spark, consumer, plans, feed.output)) as deliver:
@@ -81,7 +82,7 @@ def test_enrichment_gives_one_row_per_combination_of_matches(spark, feed, towers
     write_list(tmp_path / "offers.json", [{"uri": "x.example", "costpermb": rate} for rate in (1, 0.5)])
     feed.deliver(data(1, uri="x.example"), message(None))
     store = DocumentStore(feed.output)
-    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
         run_enrichment(spark, feed.consumer, str(tmp_path), store).awaitTermination()
     matches = [("North", plan, "news", rate) for plan in "ab" for rate in (1.0, 0.5)]
     assert_rows(store.read(spark).select("name", "dataplan", "category", "costpermb"), [*matches, (None,) * 4])

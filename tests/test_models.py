@@ -41,20 +41,22 @@ def area_under_curve(outcomes_and_risks) -> float:
 
 
 def test_fraud_risk_ranks_held_out_fraud_first(spark, large_data_dir):
-    rows = rows_of(fraud_risk(spark, large_data_dir).where("held_out AND verdict IS NOT NULL").select("verdict", "risk"))
-    assert area_under_curve(rows) >= 0.85
+    judged = fraud_risk(spark, large_data_dir).where("held_out AND verdict IS NOT NULL")
+    assert area_under_curve(rows_of(judged.select("verdict", "risk"))) >= 0.85
 
 
 def test_live_fraud_scores_rank_held_out_fraud_first(spark, large_data_dir):
-    verdicts, rows = dict(sql_rows(large_data_dir, HELD_OUT_VERDICTS)), rows_of(live_fraud_scores(spark, large_data_dir))
+    verdicts = dict(sql_rows(large_data_dir, HELD_OUT_VERDICTS))
+    rows = rows_of(live_fraud_scores(spark, large_data_dir))
     assert area_under_curve((verdicts[number], risk) for number, _, risk in rows if number in verdicts) >= 0.75
-    counts = sql_rows(large_data_dir, "SELECT fromnumber, count(*) FROM feed_records WHERE fromnumber != '' GROUP BY ALL")
-    assert_rows([row[:2] for row in rows], counts)
+    counts = "SELECT fromnumber, count(*) FROM feed_records WHERE fromnumber != '' GROUP BY ALL"
+    assert_rows([row[:2] for row in rows], sql_rows(large_data_dir, counts))
 
 
 def test_held_out_verdicts_change_no_fraud_risk(spark, odd_dir, odd_history):
     rows = rows_of(fraud_risk(spark, odd_dir))
-    facts = """SELECT fromnumber, count(*), (SELECT bool_or(fraud) FROM fraud_cases WHERE subscribernumber = fromnumber),
+    facts = """SELECT fromnumber, count(*),
+                      (SELECT bool_or(fraud) FROM fraud_cases WHERE subscribernumber = fromnumber),
                       right(fromnumber, 1) IN ('0', '1', '2')
                FROM history_records WHERE fromnumber != '' GROUP BY fromnumber"""
     assert_rows([row[:4] for row in rows], sql_rows(odd_dir, facts))
@@ -105,7 +107,8 @@ def test_the_load_forecast_beats_last_week(spark, large_data_dir):
 
 def test_later_records_change_no_forecast(spark, odd_dir, odd_past):
     rows = rows_of(tower_load_forecast(spark, odd_dir))
-    hourly = "SELECT towerid, date_trunc('hour', eventdate), count(*) FROM history_records WHERE towerid NOT NULL GROUP BY ALL"
+    hourly = """SELECT towerid, date_trunc('hour', eventdate), count(*) FROM history_records
+                WHERE towerid IS NOT NULL GROUP BY ALL"""
     counts = Counter({(tower, hour): records for tower, hour, records in sql_rows(odd_dir, hourly)})
     week = [at("00:00", "2019-01-21") + timedelta(hours=hour) for hour in range(168)]
     facts = [
@@ -140,7 +143,8 @@ def test_as_many_segments_are_used_as_there_are_kinds_of_user(spark, kinds):
 
 def known_and_later_visits(data_dir):
     visits = """SELECT DISTINCT fromnumber, uri, eventdate < '2019-01-21' FROM history_rows
-                WHERE billingtype = 'data' AND eventdate NOT NULL AND fromnumber != '' AND uri IN (SELECT uri FROM websites)"""
+                WHERE billingtype = 'data' AND eventdate IS NOT NULL AND fromnumber != ''
+                  AND uri IN (SELECT uri FROM websites)"""
     known, later = defaultdict(set), defaultdict(set)
     for number, uri, early in sql_rows(data_dir, visits):
         (known if early else later)[number].add(uri)
@@ -152,7 +156,8 @@ def assert_valid_suggestions(rows, known, later):
     ranks = [(number, rank + 1) for number, seen in known.items() for rank in range(min(5, len(sites) - len(seen)))]
     assert_rows([row[:2] for row in rows], ranks)
     assert len({(number, uri) for number, _, uri, _ in rows}) == len(rows)
-    assert all(uri in sites and uri not in known[number] and hit == (uri in later[number]) for number, _, uri, hit in rows)
+    assert all(uri in sites and uri not in known[number] for number, _, uri, _ in rows)
+    assert all(hit == (uri in later[number]) for number, _, uri, hit in rows)
 
 
 def test_suggestions_beat_the_most_popular_sites(spark, large_data_dir):
@@ -170,7 +175,8 @@ def test_suggestions_beat_the_most_popular_sites(spark, large_data_dir):
 def test_later_visits_change_no_suggestion(spark, odd_dir, odd_past):
     rows = rows_of(site_recommendations(spark, odd_dir))
     assert_valid_suggestions(rows, *known_and_later_visits(odd_dir))
-    assert_rows(recommend_sites(odd_past, read_table(spark, odd_dir, "websites")).drop("hit"), [row[:3] for row in rows])
+    from_the_past = recommend_sites(odd_past, read_table(spark, odd_dir, "websites"))
+    assert_rows(from_the_past.drop("hit"), [row[:3] for row in rows])
 
 
 def test_stolen_phones_stand_out_and_the_steady_gateway_does_not(spark, data_dir):

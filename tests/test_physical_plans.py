@@ -8,7 +8,6 @@ from celltally.catalog import folder_queries
 from celltally.extracts.totals import billed_archive
 from celltally.reports.network.capacity import tower_busy_hour
 from celltally.reports.quality.feed_health import feed_sequence_gaps
-from celltally.reports.subscribers.cloning import overlapping_calls
 from celltally.sources.archive import stored_archive
 from tests.builders import utc
 from tests.compare import plan_of
@@ -36,8 +35,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(filepath,2019/02/01/00)" in plan_of(one_hour)
 
 
-def test_an_ordered_walk_scans_the_history_once(spark, odd_dir):
-    report = overlapping_calls(spark, odd_dir)
+@pytest.mark.parametrize(
+    "name", ["overlapping_calls", "tower_peak_concurrent_calls", "impossible_travel", "usage_by_plan"]
+)
+def test_an_ordered_walk_scans_the_history_once(spark, large_data_dir, name):
+    report = REPORTS[name](spark, large_data_dir)
     report.collect()
-    executed = plan_of(report).partition("== Initial Plan ==")[0]
-    assert executed.count("Scan parquet") == 1
+    plan = plan_of(report)
+    executed = set(re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0]))
+    of_history = re.findall(r"\((\d+)\) Scan parquet *\nOutput \[\d+\]: \[recordid", plan)
+    assert len(executed.intersection(of_history)) == 1

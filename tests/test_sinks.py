@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 from celltally.schemas import INT, TEXT, layout
 from celltally.sinks import keyed
+from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.storage import Storage
@@ -50,6 +51,15 @@ def test_a_run_clears_away_only_its_own_superseded_files(spark, tmp_path, monkey
     assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.glob("version-*")) == [1, 3, 4]
 
 
+def test_a_delivery_is_logged_once_and_a_new_checkpoint_refused(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path))
+    for delivery, value in ((0, "a"), (1, "b"), (1, "replayed")):
+        log.append(pairs(spark, f"({delivery}, '{value}')"), delivery)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        log.append(pairs(spark, "(0, 'new job')"), 0)
+    assert_rows(log.read(), [(0, "a"), (1, "b")])
+
+
 def test_storage_never_releases_a_folder_that_it_did_not_make(spark, tmp_path):
     Storage(spark).release(str(tmp_path))
     assert tmp_path.exists()

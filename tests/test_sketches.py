@@ -9,7 +9,7 @@ from celltally.reports.sketches.audience import rolling_audience, site_audience,
 from celltally.reports.sketches.destinations import estimate_heavy_hitters, heavy_destinations
 from celltally.reports.sketches.percentiles import usage_percentiles
 from celltally.streaming.tower_load import hourly_tower_callers
-from tests.builders import frame
+from tests.builders import frame, message, write_tables
 from tests.compare import rows_of, sql_rows
 
 
@@ -35,11 +35,19 @@ def test_tower_callers(spark, folder):
     assert_counts_close([(got[key][1], true[key][1]) for key in true])
 
 
+def test_repeats_and_order_change_no_caller_estimate(spark, tmp_path):
+    messages = [message({"fromNumber": str(number)}) for number in range(20_000)]
+    folders = write_tables(tmp_path / "a", cdr_feed=messages), write_tables(tmp_path / "b", cdr_feed=messages[::-1] * 2)
+    once, twice = (rows_of(hourly_tower_callers(spark, folder))[0][-1] for folder in folders)
+    assert once == twice == pytest.approx(20_000, rel=0.05)
+
+
 def test_site_audience(spark, folder):
     exact = """
         WITH visits AS (
             SELECT DISTINCT uri, eventdate::DATE AS event_day, fromnumber FROM history_rows
-            WHERE billingtype = 'data' AND eventdate IS NOT NULL AND fromnumber != '' AND uri IN (SELECT uri FROM websites)
+            WHERE billingtype = 'data' AND eventdate IS NOT NULL AND fromnumber != ''
+              AND uri IN (SELECT uri FROM websites)
         )
         SELECT uri, d.event_day, count(DISTINCT v.event_day),
                count(*) FILTER (v.event_day = d.event_day), count(DISTINCT fromnumber)
@@ -67,7 +75,8 @@ def test_a_large_audience_keeps_a_small_sketch(spark, tmp_path):
 
 def test_percentiles(spark, folder):
     exact = """SELECT towerid, billingtype, list(amount ORDER BY amount)
-               FROM (SELECT *, CASE billingtype WHEN 'call' THEN duration WHEN 'data' THEN bytes END AS amount FROM history_rows)
+               FROM (SELECT *, CASE billingtype WHEN 'call' THEN duration WHEN 'data' THEN bytes END AS amount
+                     FROM history_rows)
                WHERE amount > 0 GROUP BY ALL"""
     got, true = keyed(rows_of(usage_percentiles(spark, folder))), keyed(sql_rows(folder, exact))
     assert got.keys() == true.keys()

@@ -1,16 +1,20 @@
 """The operators for hot keys give what the plain operators give, and really do spread the work."""
 
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from celltally.operators.ordered import collapse_runs, look_back, max_before, previous, sum_before, time_slices
+from celltally.operators.ordered import collapse_runs, latest, look_back, max_before, previous, sum_before, time_slices
 from celltally.operators.skew import BROADCAST_LIMIT_SETTING, busy_keys, lookup
-from tests.builders import setting
+from tests.builders import settings
 from tests.compare import assert_rows, plan_of, rows_of
 
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def events(spark):
@@ -33,16 +37,17 @@ def test_busy_keys_include_null(events):
 
 
 def test_look_back_equals_a_plain_window(events):
-    carries = {"a": previous("value"), "b": sum_before("value"), "c": max_before(F.hash("id"))}
+    carries = {"a": previous("value"), "b": sum_before("value"), "c": max_before(F.hash("id")), "d": latest("value")}
     ordered = Window.partitionBy("key").orderBy("time", "id")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    plain = [F.lag("value").over(ordered), F.sum("value").over(earlier), F.max(F.hash("id")).over(earlier)]
+    running = (F.sum("value"), F.max(F.hash("id")), F.last("value", ignorenulls=True))
+    plain = [F.lag("value").over(ordered), *(aggregate.over(earlier) for aggregate in running)]
     walked = look_back(events, ["key"], ["time", "id"], time_slices("time"), **carries)
     assert_rows(walked, rows_of(events.select("*", *plain)))
 
 
 def test_look_back_spreads_a_hot_key(spark, events):
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with settings(spark, NOT_ADAPTIVE):
         walked = look_back(events.where("key = 'hot'"), ["key"], ["time", "id"], time_slices("time"), a=previous("id"))
         assert largest_share(walked.where("a IS NOT NULL")) < 0.3
 
@@ -61,15 +66,27 @@ def test_runs_equal_a_walk_through_sorted_rows(events):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, events, how):
     table = spark.range(30).selectExpr("if(id < 2, 'hot', nullif(string(id), '7')) AS key", "id AS detail")
-    with setting(spark, BROADCAST_LIMIT_SETTING, "0"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with settings(spark, NO_BROADCAST | NOT_ADAPTIVE):
         assert_rows(lookup(events, table, "key", how), rows_of(events.join(table, "key", how)))
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, events):
     table = spark.range(1000).selectExpr("if(id = 0, 'hot', string(-id)) AS key", "id AS detail")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.enabled", "false"):
-        assert "BroadcastHashJoin" in plan_of(lookup(events, table, "key"))
-        with setting(spark, BROADCAST_LIMIT_SETTING, "1000"):
-            joined = lookup(events, table, "key", "inner")
-            assert "Broadcast" not in plan_of(joined)
-            assert largest_share(joined) < 0.35
+    assert "BroadcastHashJoin" in plan_of(lookup(events, table, "key"))
+    with settings(spark, NO_BROADCAST | NOT_ADAPTIVE | {BROADCAST_LIMIT_SETTING: "1000"}):
+        joined = lookup(events, table, "key", "inner")
+        assert "Broadcast" not in plan_of(joined)
+        assert largest_share(joined) < 0.35
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_total(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 > 0, 'hot', string(id)) AS key", "md5(string(id))")
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, NO_BROADCAST | small_scale):
+        joined = lookup(rows, rows.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id())
+        tasks = Counter(row.task for row in joined.collect())
+    assert tasks.total() == 60_000
+    assert max(tasks.values()) < 15_000

@@ -69,9 +69,8 @@ def test_a_consumer_starts_where_asked_and_never_chooses_again(spark, feed, star
 
 def test_kafka_rows_and_start_positions_are_translated(spark):
     feed = Feed.kafka("broker.example:9092", "cdr")
-    rows = spark.range(1).selectExpr(
-        "binary('T1') AS key", "binary('{}') AS value", "2 AS partition", "7L AS offset", "timestamp'2019-02-01' AS timestamp"
-    )
+    rows = spark.sql("SELECT binary('T1'), binary('{}'), 2, 7L, timestamp'2019-02-01'")
+    rows = rows.toDF("key", "value", "partition", "offset", "timestamp")
     assert_rows(feed.as_messages(rows), [(7, "2", at("00:00:00"), "T1", b"{}")])
     assert feed.reader_options(None)["startingOffsets"] == "earliest"
     assert feed.reader_options(utc("00:00:00"))["startingTimestamp"] == "1548979200000"

@@ -86,7 +86,8 @@ def test_call_documents_hold_first_and_last_call_of_half_open_windows(spark, rec
         ("00:10:00.000", "00:10:00.000", "A", "B", 5),
         ("00:02:00.000", "00:02:00.000", "C", "A", 7),
     ]
-    expected = [(f"2019-02-01T{first}Z", f"2019-02-01T{last}Z", "call", *rest, *[None] * 6) for first, last, *rest in windows]
+    text, unused = "2019-02-01T{}Z".format, [None] * 6
+    expected = [(text(first), text(last), "call", *rest, *unused) for first, last, *rest in windows]
     assert_rows(documents, expected)
 
 
