@@ -52,6 +52,7 @@ _PATH_HELP = {
     "published": "folder of published hour files",
     "hourly": "hourly summary table",
     "history": "stored history table",
+    "records": "Parquet files of typed records",
     "changes": "Parquet files of subscriber changes",
     "data": "data folder, with one <table>.parquet per table",
 }
@@ -60,7 +61,10 @@ _PATH_HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from spark-submit."""
     arguments = build_parser().parse_args(argv)
-    arguments.run(build_session(f"celltally {arguments.command}"), arguments)
+    try:
+        arguments.run(build_session(f"celltally {arguments.command}"), arguments)
+    except FileNotFoundError as error:
+        raise SystemExit(f"celltally {arguments.command}: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,6 +146,7 @@ def _add_archive_commands(commands) -> None:
 def _add_table_commands(commands) -> None:
     _add_command(commands, "warehouse", "load published hour files", "published output", _run_warehouse)
     _add_command(commands, "merge-subscribers", "apply subscriber changes", "subscribers changes output", _run_merge)
+    _add_command(commands, "store-history", "add records to the stored history", "records history", _run_store_history)
     _add_command(commands, "erase", "erase closed accounts from the history", "changes history output", _run_erase)
     _add_command(commands, "publish-plans", "publish a new subscriber list", "subscribers plans", _run_publish_plans)
     _add_command(commands, "train-fraud", "train the model for fraud-scores", "data model", _run_train_fraud)
@@ -246,6 +251,10 @@ def _run_merge(spark: SparkSession, a: Arguments) -> None:
     accounts.merge(spark.read.parquet(a.changes))
 
 
+def _run_store_history(spark: SparkSession, a: Arguments) -> None:
+    erasure.store_history(spark.read.parquet(a.records), a.history)
+
+
 def _run_erase(spark: SparkSession, a: Arguments) -> None:
     _present(erasure.erase_numbers(closed_numbers(spark.read.parquet(a.changes)), a.history), a.output)
 

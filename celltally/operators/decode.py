@@ -16,7 +16,8 @@ from celltally.schemas import RECORD, TEXT, TIME
 
 # The ways in which towers write a time, besides whole epoch seconds: ISO with a zone, or with a space for UTC.
 _CLOCK = r"\d\d:\d\d:\d\d(\.\d+)?"
-_TIME_TEXT = rf"^\d{{4}}-\d\d-\d\d(T{_CLOCK}(Z|[+-]\d\d(:?\d\d)?)| {_CLOCK})$"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_TIME_TEXT = rf"^\d{{4}}-\d\d-\d\d(T{_CLOCK}{_ZONE}| {_CLOCK}{_ZONE}?)$"
 _TIME_WITHOUT_SECONDS = r"yyyy-MM-dd\'T\'HH:mmXXX"
 _EPOCH_SECONDS = r"^-?\d{1,12}$"
 

@@ -18,7 +18,7 @@ SELECT * EXCLUDE (doc, texts, numbers, time_text),
        CASE
            WHEN json_type(doc, '$.eventDate') IN ('BIGINT', 'UBIGINT')
                THEN try(make_timestamp(time_text::BIGINT * 1000000))
-           WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+           WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
                THEN make_timestamp(epoch_us(try_cast(time_text AS TIMESTAMPTZ)))
            WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?')
                THEN try_cast(time_text AS TIMESTAMP)

@@ -9,7 +9,7 @@ from celltally.operators.skew import lookup, lookup_groups
 from celltally.schemas import DATE, layout
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.tables import TABLES, read_tables
-from celltally.storage import cut_lineage, materialize, work_folder
+from celltally.storage import Storage, cut_lineage, materialize, work_folder
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -28,6 +28,8 @@ def erase_numbers(numbers: DataFrame, table_path: str) -> DataFrame:
     Only days that mention one are rewritten, so erasing again touches no file. Returns an audit per day, whose
     "after" figures are counted from the rewritten table.
     """
+    if not Storage(numbers.sparkSession).exists(table_path):
+        raise FileNotFoundError(f"there is no stored history at {table_path}")
     table = history_table(numbers.sparkSession, table_path)
     table.recover()
     erased = materialize(numbers).withColumn("erased", F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import BILLABLE, has_time, is_type, sum_or_zero
-from celltally.functions.times import hour_start
+from celltally.functions.times import hour_holding, hour_start
 from celltally.operators.decode import decode_records
 from celltally.schemas import DATE, LONG, TEXT, TIME, layout
 from celltally.sinks.partitioned import PartitionedTable
@@ -44,7 +44,8 @@ def restate_usage(
     """
     table = PartitionedTable(spark, table_path, layout(_KEYS, _MEASURES), ["event_day"])
     merged_hours = set(table.recover() or ())
-    new_hours = [hour for hour in archive.hours(among=hours) if hour.isoformat() not in merged_hours]
+    offered = archive.hours() if hours is None else map(hour_holding, hours)
+    new_hours = archive.hours(among=[hour for hour in offered if hour.isoformat() not in merged_hours])
     if new_hours:
         added = cut_lineage(usage_by_event_hour(archive.read(new_hours)))
         day = F.unix_date("event_day")

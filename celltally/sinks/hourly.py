@@ -53,7 +53,10 @@ def publish_hours(summary: DataFrame, folder: str, hours: Sequence[datetime]) ->
 
 def published_hours(spark: SparkSession, folder: str) -> dict[datetime, FileInfo]:
     """The hour files in a folder, by hour."""
-    files = Storage(spark).glob(f"{folder}/{'[0-9]' * 10}_consolidated.parquet")
+    storage = Storage(spark)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"there is no folder of published hours at {folder}")
+    files = storage.glob(f"{folder}/{'[0-9]' * 10}_consolidated.parquet")
     return {datetime.strptime(file.path.rpartition("/")[2], HOUR_FILE).replace(tzinfo=UTC): file for file in files}
 
 

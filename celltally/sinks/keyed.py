@@ -3,10 +3,11 @@
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltally.operators.skew import estimated_bytes
 from celltally.schemas import no_rows
 from celltally.sinks.deliveries import discard
 from celltally.storage import Storage
@@ -19,7 +20,7 @@ class KeyedTable:
     """Upserts for one writer, at the cost of writing only the changed rows.
 
     Every write goes to a new folder and takes effect when `_current.json` names it, so a stopped write changes
-    nothing. Reading takes each key's newest row; after `max_layers` upserts they are folded into one folder.
+    nothing. Reading takes each key's newest row; at `max_layers` folders (two or more) they are folded.
     Streams pass the delivery number as `version`, which makes a replayed delivery harmless.
     """
 
@@ -47,9 +48,10 @@ class KeyedTable:
         current = self._current()
         if current["version"] is None:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
-        folders = [f"{self._path}/{layer}" for layer in current["layers"]]
-        rows = self._spark.read.schema(current["schema"]).parquet(*folders)
-        return current["version"], (rows if len(folders) == 1 else _newest(rows, current["keys"])).drop("_version")
+        rows = self._rows(current["layers"], current["schema"])
+        if len(current["layers"]) > 1:
+            rows = _newest(rows, current["keys"])
+        return current["version"], rows.drop("_version")
 
     def read(self, schema_if_new: StructType | None = None) -> DataFrame:
         """The current rows. Given a schema, a table that was never written reads as empty."""
@@ -57,16 +59,25 @@ class KeyedTable:
             return no_rows(self._spark, schema_if_new)
         return self.snapshot()[1]
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or update rows, at most one per key. Null is a key like any other."""
+    def upsert(self, rows: DataFrame, version: int | None = None, expired: Column | None = None) -> None:
+        """Insert or update rows, at most one per key. Null is a key like any other.
+
+        Keys that match `expired` will not be read again, and are dropped when their files are next folded.
+        """
         if not self._keys:
             raise ValueError("an upsert needs the table's keys")
-        layers = self._current()["layers"]
-        if len(layers) < self._max_layers:
-            self._commit(rows, version, on_top_of=layers)
-        else:
-            both = rows.withColumn("_version", F.lit(1)).unionByName(self.read().withColumn("_version", F.lit(0)))
-            self.replace(_newest(both, self._keys).drop("_version"), version)
+        current = self._current()
+        kept = layers = current["layers"]
+        if len(layers) >= self._max_layers:
+            # The oldest folder is rewritten only once the changes outweigh it, so a large table seldom is.
+            oldest, changes = (self._rows(part, current["schema"]) for part in (layers[:1], layers[1:]))
+            kept = layers[:1] if estimated_bytes(oldest) > estimated_bytes(changes) else []
+            folded = changes if kept else changes.union(oldest)
+            stacked = rows.withColumn("_version", F.lit(current["version"] + 1)).unionByName(folded)
+            rows = _newest(stacked, self._keys).drop("_version")
+            if expired is not None:
+                rows = rows.where(~expired.eqNullSafe(True))
+        self._commit(rows, version, on_top_of=kept)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the table's whole content."""
@@ -96,9 +107,15 @@ class KeyedTable:
             for layer in self._superseded.popleft():
                 self._storage.release(f"{self._path}/{layer}")
 
+    def _rows(self, layers: list[str], schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{layer}" for layer in layers))
+
     def _current(self) -> dict:
         return self._storage.read_json(f"{self._path}/_current.json", {"version": None, "layers": []})
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "_version").alias("_row")).select("_row.*")
+    """Each key's newest row. The keys stay outside the struct, so that filters on them reach the files."""
+    values = F.struct(*rows.drop(*keys).columns)
+    newest = rows.groupBy(*keys).agg(F.max_by(values, "_version").alias("_values"))
+    return newest.select(*keys, "_values.*").select(*rows.columns)

@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltally.functions.times import hour_holding
 from celltally.schemas import ARCHIVED_MESSAGE, no_rows
 from celltally.session import configure
 from celltally.sources.tables import TABLES, read_table
@@ -57,12 +58,16 @@ class AvroArchive:
         if not folders:
             return _feed_messages(no_rows(self.spark, TABLES["cdr_capture"]), self.feed)
         rows = read_avro_messages(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.avro")
-        relative_path = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS)
+        in_uri = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS)
+        unescaped = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+        relative_path = F.when(F.col("_metadata.file_path").contains("%"), unescaped).otherwise(in_uri)
         return _feed_messages(rows.withColumn("filepath", relative_path), self.feed)
 
     def _feed_folders(self, hours: Sequence[datetime] | None) -> list[str]:
         storage = Storage(configure(self.spark))
-        wanted = ["[0-9]*/*/*/*"] if hours is None else sorted({hour.strftime(HOUR_FOLDER) for hour in hours})
+        if not storage.exists(self.root):
+            raise FileNotFoundError(f"there is no archive at {self.root}")
+        wanted = ["[0-9]*/*/*/*"] if hours is None else _folders_of(hours)
         return [found.path for hour in wanted for found in storage.glob(f"{self.root}/{hour}/{self.feed}")]
 
 
@@ -95,7 +100,7 @@ def in_hours(hours: Sequence[datetime] | None) -> Column:
     """Whether a `filepath` lies in the folder of one of these hours; None stands for all."""
     if not hours:
         return F.lit(hours is None)
-    folders = sorted(hour.strftime(HOUR_FOLDER) for hour in hours)
+    folders = _folders_of(hours)
     # Paths sort by time, and a range of them reaches the scan.
     return F.col("filepath").between(folders[0], folders[-1] + "~") & _hour_folder().isin(folders)
 
@@ -117,6 +122,10 @@ def _feed_messages(rows: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def _folders_of(hours: Iterable[datetime]) -> list[str]:
+    return sorted({hour_holding(hour).strftime(HOUR_FOLDER) for hour in hours})
+
+
 def _hours_named(folders: Iterable[str]) -> list[datetime]:
     hours = []
     for folder in set(folders):

@@ -1,5 +1,6 @@
 """The live feed of messages, and the consumers that read it."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -89,13 +90,12 @@ class Consumer:
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The stream of this consumer's messages."""
-        storage, path = Storage(spark), f"{self.checkpoint}/start.json"
-        saved = storage.read_json(path)
-        if saved is None:
-            since = self._first_enqueue_time()
-            saved = {"since": since and since.isoformat()}
-            storage.write_json(path, saved)
-        return self.feed.read(spark, saved["since"] and parse_instant(saved["since"]))
+        since = self._first_launch(spark)["since"]
+        return self.feed.read(spark, since and parse_instant(since))
+
+    def identity(self, spark: SparkSession) -> str:
+        """A name that lasts exactly as long as the checkpoint, and so as its delivery numbers."""
+        return self._first_launch(spark)["identity"]
 
     def records(self, spark: SparkSession, fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The stream of decoded records; see `decode_records`."""
@@ -106,6 +106,13 @@ class Consumer:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{self.checkpoint}/{output}").trigger(**trigger).start()
 
+    def _first_launch(self, spark: SparkSession) -> dict:
+        storage, path = Storage(spark), f"{self.checkpoint}/start.json"
+        if not storage.exists(path):
+            since = self._first_enqueue_time()
+            storage.write_json(path, {"since": since and since.isoformat(), "identity": secrets.token_hex(6)})
+        return storage.read_json(path)
+
     def _first_enqueue_time(self) -> datetime | None:
         launch = parse_instant(self.launched_at or datetime.now(UTC))
         if self.start == EARLIEST:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celltally.functions.records import DATA, non_empty, or_zero
 from celltally.operators.decode import decode_one_type
 from celltally.operators.ordered import look_back, sum_before, time_slices
+from celltally.operators.skew import lookup
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
 from celltally.sources.feed import Consumer, replay
@@ -45,12 +46,12 @@ def run_allowance_alerts(
 ) -> StreamingQuery:
     """Append each alert to the table at `path` with the delivery that causes it. Days go by enqueue time.
 
-    The totals of the last two days are kept in a table beside the checkpoint, and saved after the alerts, so a
-    delivery that is tried again finds the same totals and raises the same alerts.
+    The daily totals are kept in a table beside the checkpoint. A delivery updates those of its own numbers, after
+    storing its alerts, so if it is tried again it finds the same totals and raises the same alerts.
     """
     if allowance <= 0:
         raise ValueError(f"the allowance must be positive, not {allowance}")
-    alerts, totals = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/daily-use")
+    alerts, totals = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/daily-use", _ACCOUNT_DAY)
     records = decode_one_type(consumer.messages(spark), DATA, ["fromnumber", "bytes"], keep=["enqueuedtime"])
     arrivals = records.where(non_empty("fromnumber") & (F.col("bytes") > 0)).select(
         "fromnumber", F.to_date("enqueuedtime").alias("usage_day"), "enqueuedtime", F.col("bytes").cast("long")
@@ -59,11 +60,13 @@ def run_allowance_alerts(
     def advance(arrived: DataFrame, delivery: int) -> None:
         if totals.has_applied(delivery):
             return
-        known = arrived.unionByName(totals.read(arrived.schema), allowMissingColumns=True)
-        with cached(known.groupBy(*_ACCOUNT_DAY, "enqueuedtime").agg(F.sum("bytes").alias("bytes"))) as use:
-            alerts.append(level_crossings(use, allowance, percents), delivery)
-            recent = use.where(F.col("usage_day") >= use.agg(F.date_sub(F.max("usage_day"), 1)).scalar())
-            totals.replace(recent.groupBy(*_ACCOUNT_DAY).agg(F.sum("bytes").alias("bytes")), delivery)
+        with cached(arrived.groupBy(*_ACCOUNT_DAY, "enqueuedtime").agg(F.sum("bytes").alias("bytes"))) as new:
+            earlier = lookup(totals.read(new.schema), new.select(*_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "left_semi")
+            long_past = F.col("usage_day") < new.agg(F.date_sub(F.min("usage_day"), 1)).scalar()
+            with cached(new.unionByName(earlier, allowMissingColumns=True)) as use:
+                alerts.append(level_crossings(use, allowance, percents), delivery)
+                used = use.groupBy(*_ACCOUNT_DAY).agg(F.sum("bytes").alias("bytes"))
+                totals.upsert(used, delivery, expired=long_past)
 
     return consumer.run(arrivals.writeStream.foreachBatch(advance))
 

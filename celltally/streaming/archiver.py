@@ -1,6 +1,5 @@
 """Archive the raw feed as Avro files in the hour folders that billing reads."""
 
-import hashlib
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,11 @@ def archive_delivery(messages: DataFrame, root: str, name: str, feed: str = CDR_
     the same delivery and is kept, so nothing is lost or repeated. This needs a file system with atomic renames.
     """
     storage = Storage(messages.sparkSession)
+    # Spark would take other names for hidden folders, or they would lead out of the archive.
+    usable = F.col("partitionid").rlike("^[^._/:][^/:]*$")
+    partition = F.when(usable, F.col("partitionid")).otherwise(F.raise_error("a partition id can't name a folder"))
     rows = messages.select(
-        F.concat_ws("/", hour_path("enqueuedtime"), F.lit(feed), F.url_encode("partitionid")).alias("folder"),
+        F.concat_ws("/", hour_path("enqueuedtime"), F.lit(feed), partition).alias("folder"),
         "sequencenumber",
         F.date_format("enqueuedtime", ENQUEUE_TIME_FORMAT).alias("enqueuedtimeutc"),
         "enqueuedtime",
@@ -42,7 +44,7 @@ def archive_delivery(messages: DataFrame, root: str, name: str, feed: str = CDR_
 def run_archiver(spark: SparkSession, consumer: Consumer, root: str, feed: str = CDR_FEED) -> StreamingQuery:
     """Archive every message with its body untouched."""
     # Delivery numbers start again with every checkpoint, so folder names say whose they are.
-    owner = hashlib.sha256(consumer.checkpoint.encode()).hexdigest()[:8]
+    owner = consumer.identity(spark)
 
     def store(messages: DataFrame, delivery: int) -> None:
         archive_delivery(messages, root, f"{owner}-{delivery:010d}", feed)

@@ -1,8 +1,8 @@
 """Group each subscriber's data records into sessions, and emit each session when it has ended.
 
 A session reports its exact number of distinct sites. In a session window that would be one set per session, and a
-gateway's session never ends. Open sessions are therefore kept as a table with one row per number, time slot and
-site, which any number of tasks can share.
+gateway's session never ends. Open sessions are therefore kept as a table with one row per session and site,
+which any number of tasks can share.
 """
 
 from datetime import timedelta
@@ -62,27 +62,28 @@ def _totals() -> list[Column]:
 
 
 def _place_in_sessions(visits: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add each visit's `session` number, and whether that session has `ended`.
+    """Move each visit to its session's first `slot`, and add whether that session has `ended`.
 
-    A slot is no longer than the gap, so it never holds two sessions. The windows run over one row per slot.
+    A slot is no longer than the gap, so two sessions never start in one. The windows run over one row per slot.
     """
     gap = F.lit(timedelta(seconds=gap_seconds))
     settled = visits.agg(F.max("last_event")).scalar() - F.lit(timedelta(seconds=LATENESS_SECONDS))
     in_order = Window.partitionBy("fromnumber").orderBy("slot")
+    active_until = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     slots = (
         visits.groupBy("fromnumber", "slot")
         .agg(*_totals())
-        .withColumn("starts", F.col("first_event") > F.lag("last_event").over(in_order) + gap)
-        .withColumn("session", F.count_if("starts").over(in_order))
-        .withColumn("session_end", F.max("last_event").over(Window.partitionBy("fromnumber", "session")))
-        .select("fromnumber", "slot", "session", (F.col("session_end") + gap <= settled).alias("ended"))
+        .withColumn("starts", F.coalesce(F.col("first_event") > active_until + gap, F.lit(True)))
+        .withColumn("first_slot", F.max(F.when(F.col("starts"), F.col("slot"))).over(in_order))
+        .withColumn("session_end", F.max("last_event").over(Window.partitionBy("fromnumber", "first_slot")))
+        .select("fromnumber", "slot", "first_slot", (F.col("session_end") + gap <= settled).alias("ended"))
     )
-    return lookup(visits, slots, ["fromnumber", "slot"])
+    return lookup(visits, slots, ["fromnumber", "slot"]).withColumn("slot", F.col("first_slot"))
 
 
 def _describe(visits: DataFrame) -> DataFrame:
     return (
-        visits.groupBy("fromnumber", "session")
+        visits.groupBy("fromnumber", "slot")
         .agg(*_totals(), F.count_distinct("uri").alias("sites"))
         .select("fromnumber", "first_event", "last_event", "records", "sites", "total_bytes")
     )

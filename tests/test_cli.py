@@ -54,6 +54,12 @@ def test_start_positions(option, start):
     assert build_parser().parse_args(f"archive --feed f --checkpoint c --output o {option}".split()).start == start
 
 
+def test_a_mistyped_input_folder_is_an_error_not_an_empty_run(spark, tmp_path):
+    for command in ("load-records --archive", "warehouse --published"):
+        with pytest.raises(SystemExit, match="there is no .*typo"):
+            run(f"{command} {tmp_path}/typo --output {tmp_path}/output")
+
+
 def test_an_hour_without_a_zone_is_refused_before_anything_starts():
     with pytest.raises(SystemExit):
         run("cold --archive a --subscribers s --offers o --output p --hour 2019-02-01T00:00:00")

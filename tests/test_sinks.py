@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from celltally.schemas import INT, TEXT, layout
 from celltally.sinks import keyed
@@ -14,17 +15,32 @@ def pairs(spark, values: str):
     return spark.sql(f"SELECT int(key) AS key, string(value) AS value FROM VALUES {values} AS given (key, value)")
 
 
+def folders(table: KeyedTable) -> set[str]:
+    return {path.rpartition("/")[0] for path in table.read().inputFiles()}
+
+
 def test_upserts_keep_one_row_per_key_through_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
     table.upsert(pairs(spark, "(1, 'a'), (NULL, 'a'), (2, 'a')"))
     table.upsert(pairs(spark, "(1, NULL), (NULL, 'b')"))
-    assert_rows(table.read(), [(1, None), (None, "b"), (2, "a")])
-    table.upsert(pairs(spark, "(2, 'c'), (3, 'c')"))
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+    table.upsert(pairs(spark, "(7, 'b'), (8, 'b'), (9, 'b')"))
+    assert_rows(table.read(), [(1, None), (None, "b"), (2, "a"), (7, "b"), (8, "b"), (9, "b")])
+    table.upsert(pairs(spark, "(2, 'c'), (3, 'c')"), expired=F.col("key") >= 7)
+    assert len(folders(table)) == 1
     table.upsert(pairs(spark, "(3, 'd')"))
     assert_rows(KeyedTable(spark, str(tmp_path)).read(), [(1, None), (None, "b"), (2, "c"), (3, "d")])
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
+    table.upsert(spark.range(10_000).selectExpr("int(id) AS key", "'old' AS value"))
+    first = folders(table)
+    for key in range(3):
+        table.upsert(pairs(spark, f"({key}, 'new')"))
+    assert first < folders(table) and len(folders(table)) == 2
+    assert_rows(table.read().groupBy("value").count(), [("old", 9997), ("new", 3)])
+
+
 def test_a_replayed_version_is_ignored_and_an_older_one_refused(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, "(1, 'first')"), version=5)

@@ -3,6 +3,7 @@ from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
 from celltally import storage
 from celltally.extracts.messages import event_time_texts
@@ -10,6 +11,7 @@ from celltally.schemas import OFFERS, SUBSCRIBERS, TOWERS
 from celltally.sources.archive import AvroArchive
 from celltally.sources.feed import EARLIEST, LATEST, Feed
 from celltally.sources.lists import read_list
+from celltally.streaming.archiver import run_archiver
 from celltally.streaming.consumption import run_consumption
 from tests.builders import at, message, record, utc, write_avro, write_list, write_tables
 from tests.compare import assert_rows
@@ -54,6 +56,16 @@ def test_the_archive_is_only_the_feeds_finished_files_in_real_hours(spark, tmp_p
     assert archive.read([utc("05:00:00")]).count() == 0
 
 
+def test_odd_partition_ids_survive_archiving_and_dangerous_ones_stop_it(spark, feed):
+    names = ["01", "a b+c%20", "é=1"]
+    feed.deliver(*(message(b"", partitionid=name) for name in names))
+    run_archiver(spark, feed.consumer, feed.output).awaitTermination()
+    assert_rows(AvroArchive(spark, feed.output).read().select("partitionid"), [(name,) for name in names])
+    feed.deliver(message(b"", partitionid=".."))
+    with pytest.raises(StreamingQueryException, match="can't name a folder"):
+        run_archiver(spark, feed.consumer, feed.output).awaitTermination()
+
+
 @pytest.mark.parametrize(
     ("start", "first"), [(EARLIEST, 0), ("2019-02-01T13:30:00+13:00", 1), (timedelta(seconds=600), 3), (LATEST, 4)]
 )
