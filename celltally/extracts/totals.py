@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.rating import uri_cost, volume
-from celltally.functions.records import CALL, DATA, SMS
+from celltally.functions.records import DATA
 from celltally.functions.times import event_window
 from celltally.operators.decode import of_type
 from celltally.operators.enrich import repeated_subscribers, with_offers
-from celltally.operators.summaries import call_documents, subscriber_summary, tower_traffic, windowed_calls
+from celltally.operators.summaries import (
+    call_documents,
+    call_summary,
+    data_summary,
+    sms_summary,
+    subscriber_summary,
+    tower_traffic,
+    windowed_calls,
+)
 from celltally.plans.cold import bill_hours
 from celltally.sources.archive import stored_archive
 from celltally.sources.tables import read_table, read_tables
@@ -26,17 +34,17 @@ def billed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each subscriber talked to each number."""
-    return of_type(billed_history(spark, data_dir), CALL)
+    return call_summary(*read_tables(spark, data_dir, "cdr_history", "subscribers"))
 
 
 def billed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many texts each subscriber sent to each number."""
-    return of_type(billed_history(spark, data_dir), SMS)
+    return sms_summary(*read_tables(spark, data_dir, "cdr_history", "subscribers"))
 
 
 def billed_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's volume and price per site and offer."""
-    return of_type(billed_history(spark, data_dir), DATA)
+    return data_summary(*read_tables(spark, data_dir, "cdr_history", "subscribers", "offers"))
 
 
 def volume_per_number(spark: SparkSession, data_dir: str) -> DataFrame:

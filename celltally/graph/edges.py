@@ -10,6 +10,8 @@ from celltally.functions.records import CALL, SMS, has_two_parties, is_type
 from celltally.operators.skew import busy_keys
 from celltally.storage import cached
 
+_EDGES_WORTH_A_TASK = 25_000
+
 
 def _links(history: DataFrame) -> DataFrame:
     return history.where(is_type(CALL, SMS) & has_two_parties()).select("fromnumber", "tonumber").toDF("src", "dst")
@@ -49,7 +51,8 @@ def routing(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The edges, which should be checkpointed, are shuffled once and cached; each sending moves only the numbers'
     rows. The edges of a hub are dealt out among all tasks, and its row is copied to each of them.
     """
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, 2 + edges.count() // _EDGES_WORTH_A_TASK)
     hubs = [hub for (hub,) in busy_keys(edges, ["src"]).collect()]
     shards = F.when(F.col("src").isin(hubs), tasks).otherwise(1)
     dealt = edges.withColumn("shard", F.pmod(F.hash("dst"), shards)).repartition(tasks, "src", "shard")

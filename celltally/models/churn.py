@@ -56,7 +56,7 @@ def score_churn(history: DataFrame, cutoff: datetime = LEARNING_CUTOFF) -> DataF
     """The risk that each number active in the two weeks before `cutoff` makes no record in the week after.
 
     The model learns from the same question asked one week earlier, so no record from the cut-off on affects a
-    risk. Those records only fill `churned`, the outcome to judge it by.
+    risk. Those records only fill `churned`, the outcome to measure it by.
     """
     activity, features = cut_lineage(_activity(history, cutoff)), _features()
     model = RiskModel.fit(activity.where(F.col("days_back") == HORIZON_DAYS), features, "churned")

@@ -62,7 +62,7 @@ def history_features() -> dict[str, Column]:
     }
 
 
-def judged_behaviour(history: DataFrame, cases: DataFrame) -> DataFrame:
+def labelled_behaviour(history: DataFrame, cases: DataFrame) -> DataFrame:
     """Each number's counters, its `verdict` (fraud if any case says so; null without one) and `held_out`."""
     verdicts = cases.groupBy(F.col("subscribernumber").alias("fromnumber")).agg(F.bool_or("fraud").alias("verdict"))
     numbers = lookup(behaviour(each_record_once(history, *BEHAVIOUR_FIELDS)), verdicts, "fromnumber")
@@ -70,13 +70,13 @@ def judged_behaviour(history: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def learn_fraud(numbers: DataFrame, features: dict[str, Column]) -> RiskModel:
-    """Fit a model to the numbers from `judged_behaviour` that have a verdict and aren't held out."""
+    """Fit a model to the numbers from `labelled_behaviour` that have a verdict and aren't held out."""
     return RiskModel.fit(numbers.where(F.col("verdict").isNotNull() & ~F.col("held_out")), features, "verdict")
 
 
 def score_fraud(history: DataFrame, cases: DataFrame) -> DataFrame:
     """Every active number's fraud risk, beside its verdict."""
-    numbers, features = judged_behaviour(history, cases), history_features()
+    numbers, features = labelled_behaviour(history, cases), history_features()
     risk = learn_fraud(numbers, features).risk(features)
     return numbers.select("fromnumber", "records", "verdict", "held_out", risk.alias("risk"))
 

@@ -22,7 +22,7 @@ def forecast_week(history: DataFrame, cutoff: datetime = LEARNING_CUTOFF, weeks:
 
     A tower's weekly volume is shared out by the network's weekly rhythm, and then corrected by how the tower
     departs from that rhythm at this time of day, on weekdays or at weekends. Most towers are too quiet for their own
-    rhythm to be trusted, so the correction is pulled towards none. `actual` and `last_week` are for judging it.
+    rhythm to be trusted, so the correction is pulled towards none. `actual` and `last_week` show its accuracy.
     """
     week, records = F.floor(F.col("hour") / WEEK_HOURS), F.col("records")
     counts = cut_lineage(

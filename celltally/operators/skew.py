@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
 
+# Sizes are Spark's estimates, which for Parquet are compressed bytes.
 BROADCAST_LIMIT_SETTING = "spark.celltally.broadcastLimitBytes"
 BROADCAST_LIMIT = 32 * MIB
+
+# A table is repeated for fewer salts where its copies would add up to more than the limit.
 MAX_SALTS = 32
 SALTED_TABLE_LIMIT = 8192 * MIB
 

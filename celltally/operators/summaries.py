@@ -17,7 +17,7 @@ from celltally.operators.decode import of_type
 from celltally.operators.enrich import add_listings, repeated_subscribers, with_towers
 from celltally.operators.layout import to_layout
 from celltally.operators.skew import lookup
-from celltally.schemas import CALL_DOCUMENT
+from celltally.schemas import CALL_DOCUMENT, OFFERS, no_rows
 
 BILLING_FIELDS = ("eventdate", "billingtype", "fromnumber", "tonumber", "duration", "bytes", "uri")
 CALL_FIELDS = ("eventdate", "billingtype", "towerid", "fromnumber", "tonumber", "duration")
@@ -80,6 +80,21 @@ def subscriber_summary(
     return price_usage(totals, offers, periods, unit)
 
 
+def call_summary(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The call rows of the billing summary: first call and total duration per caller and callee."""
+    return subscriber_summary(of_type(records, CALL), subscribers, no_rows(records.sparkSession, OFFERS))
+
+
+def sms_summary(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The text rows of the billing summary. Texts without a time aren't counted, so a count can be 0."""
+    return subscriber_summary(of_type(records, SMS), subscribers, no_rows(records.sparkSession, OFFERS))
+
+
+def data_summary(records: DataFrame, subscribers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The data rows of the billing summary: volume and price per subscriber, site and offer."""
+    return subscriber_summary(of_type(records, DATA), subscribers, offers)
+
+
 def windowed_calls(records: DataFrame, repeated: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """First call, last call and total duration per window, tower, caller and callee.
 

@@ -98,8 +98,8 @@ class KeyedTable:
             f"{self._path}/_current.json",
             {"version": version, "keys": self._keys, "layers": layers, "schema": stamped.schema.toDDL()},
         )
-        if not on_top_of:
-            self._retire(current["layers"])
+        if superseded := current["layers"][len(on_top_of) :]:
+            self._retire(superseded)
 
     def _retire(self, layers: list[str]) -> None:
         self._superseded.append(layers)

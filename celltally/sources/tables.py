@@ -21,7 +21,7 @@ TABLES = {
 }
 
 # The span that calendar reports and models look at unless told otherwise: four weeks from a Monday. Models learn
-# from the first three and are judged on the last. Event times outside the span are clock errors.
+# from the first three and are measured on the last. Event times outside the span are clock errors.
 HISTORY_START = datetime(2018, 12, 31, tzinfo=UTC)
 HISTORY_WEEKS = 4
 LEARNING_CUTOFF = datetime(2019, 1, 21, tzinfo=UTC)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.models.fraud import BEHAVIOUR_FIELDS, behaviour, habit_features, judged_behaviour, learn_fraud
+from celltally.models.fraud import BEHAVIOUR_FIELDS, behaviour, habit_features, labelled_behaviour, learn_fraud
 from celltally.models.risk import RiskModel
 from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
@@ -12,7 +12,7 @@ from celltally.sources.tables import read_tables
 
 def train_live_model(history: DataFrame, cases: DataFrame, model_path: str) -> None:
     """Save a model that goes by habits alone, since the feed shows a number for hours rather than weeks."""
-    learn_fraud(judged_behaviour(history, cases), habit_features()).save(history.sparkSession, model_path)
+    learn_fraud(labelled_behaviour(history, cases), habit_features()).save(history.sparkSession, model_path)
 
 
 def run_fraud_scores(

@@ -113,14 +113,19 @@ def _repeated_numbers(spark: SparkSession, consumer: Consumer, subscribers: List
     return materialize(repeated_subscribers(load_list(spark, subscribers, SUBSCRIBERS)), under=consumer.checkpoint)
 
 
-def finished_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def finished_call_windows(spark: SparkSession, data_dir: str, max_clock_lead: timedelta | None = None) -> DataFrame:
     """The finished call windows of a stored feed, with their keys."""
     consumer, output = replay(spark, data_dir, "call-windows")
-    store = DocumentStore(output)
-    run_warm(spark, consumer, read_table(spark, data_dir, "subscribers"), store, keep_keys=True).awaitTermination()
+    subscribers, store = read_table(spark, data_dir, "subscribers"), DocumentStore(output)
+    run_warm(spark, consumer, subscribers, store, keep_keys=True, max_clock_lead=max_clock_lead).awaitTermination()
     return store.read(spark)
 
 
+def guarded_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished call windows without calls dated over a minute ahead, which would close windows too early."""
+    return finished_call_windows(spark, data_dir, max_clock_lead=timedelta(minutes=1))
+
+
 def open_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All call windows of a stored feed, the newest too."""
     consumer, output = replay(spark, data_dir, "open-windows")

@@ -1,7 +1,7 @@
 """A small data folder in which the unusual is usual. Everything in it, the corrupted bodies too, is made up.
 
 Values come from short lists, so nulls, repeats, ties and exact boundaries are frequent. One number makes about a
-third of the records, enough for it to be treated as a busy key.
+third of the records, enough for it to be treated as a busy key, and texts in bursts early in every hour.
 """
 
 import json
@@ -148,6 +148,8 @@ def _body(dice: random.Random, enqueued: datetime) -> bytes | None:
         int((happened - datetime(1970, 1, 1)).total_seconds()),
     ]
     fields = {**_fields(dice), "eventDate": dice.choice(spellings * 5 + [None, "not set", "2019-02-01", "12:00:00"])}
+    if enqueued.minute < 25 and dice.random() < 0.3:
+        fields.update(billingType="sms", fromNumber=dice.choice([GATEWAY, GATEWAY, NUMBERS[0]]))
     if dice.random() < 0.15:
         key = dice.choice([*fields, "TowerID", "radio", "a/b.c", ""])
         fields[key] = dice.choice(["7", 1.5, True, "true", [1], {"bytes": 4}, 7 if key == "eventDate" else 3 * 10**9])

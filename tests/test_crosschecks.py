@@ -1,10 +1,13 @@
 """Every exact query against its independent statement in DuckDB SQL."""
 
+import json
+
 import pytest
 
 from celltally.catalog import folder_queries
 from celltally.crosscheck import crosscheck_sql
-from tests.compare import assert_matches_sql
+from celltally.extracts.messages import dashboard_fields, dashboard_payloads
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 EXACT_QUERIES = {name: query for name, query in folder_queries().items() if crosscheck_sql(query)}
 MAIN_JOBS = ["pushed_dashboard_rows", "finished_call_windows", "hourly_billing_files", "running_tower_traffic"]
@@ -20,3 +23,8 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
 def test_matches_sql_on_realistic_rows(spark, data_dir, name):
     query = EXACT_QUERIES[name]
     assert assert_matches_sql(query(spark, data_dir), data_dir, crosscheck_sql(query)) > 0
+
+
+def test_payloads_read_back_as_the_dashboards_rows(spark, odd_dir):
+    payloads = (json.loads(text) for (text,) in rows_of(dashboard_payloads(spark, odd_dir)))
+    assert_rows(dashboard_fields(spark, odd_dir), [tuple(row.values()) for (row,) in payloads])

@@ -1,28 +1,40 @@
 """Graph analyses on shapes that the cross-checks' random rows don't reach: long chains, big hubs, planted groups."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from celltally.graph.circles import similar_pairs
 from celltally.graph.communities import calling_communities, propagate_labels
-from celltally.graph.edges import both_ways
+from celltally.graph.edges import both_ways, routing
 from celltally.graph.fraud_distance import nearest_sources
 from celltally.graph.influence import page_rank
 from celltally.graph.rings import find_rings
 from celltally.graph.triangles import count_triangles
 from tests.builders import frame, stored
-from tests.compare import assert_rows, rows_of, sql_rows
+from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 
 
 def edges(spark, pairs):
     return spark.createDataFrame(pa.table(list(zip(*pairs)), names=["src", "dst"]))
 
 
+def test_sending_splits_a_hub_and_leaves_the_edges_in_place(spark):
+    star = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS src", "id + 1 AS dst")
+    with routing(star) as send:
+        received = send(spark.range(1).selectExpr("id", "'hello' AS greeting"))
+        tasks = Counter(row.task for row in received.withColumn("task", F.spark_partition_id()).collect())
+        assert not re.search(r"Exchange \(\d+\)\n.*(Filter.*\n.*)?InMemoryTableScan", plan_of(received))
+    assert tasks.total() == 100_000
+    assert max(tasks.values()) < 40_000
+
+
 def test_page_rank_with_a_hub_equals_a_plain_loop(spark):
     pairs = [("hub", f"n{i}") for i in range(1500)] + [(f"n{i}", f"n{i // 2}") for i in range(1, 900)] + [("n1", "hub")]
     outgoing, incoming = Counter(src for src, _ in pairs), Counter(dst for _, dst in pairs)

@@ -41,8 +41,8 @@ def area_under_curve(outcomes_and_risks) -> float:
 
 
 def test_fraud_risk_ranks_held_out_fraud_first(spark, large_data_dir):
-    judged = fraud_risk(spark, large_data_dir).where("held_out AND verdict IS NOT NULL")
-    assert area_under_curve(rows_of(judged.select("verdict", "risk"))) >= 0.85
+    held_out = fraud_risk(spark, large_data_dir).where("held_out AND verdict IS NOT NULL")
+    assert area_under_curve(rows_of(held_out.select("verdict", "risk"))) >= 0.85
 
 
 def test_live_fraud_scores_rank_held_out_fraud_first(spark, large_data_dir):

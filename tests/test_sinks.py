@@ -31,13 +31,14 @@ def test_upserts_keep_one_row_per_key_through_folding(spark, tmp_path):
     assert_rows(KeyedTable(spark, str(tmp_path)).read(), [(1, None), (None, "b"), (2, "c"), (3, "d")])
 
 
-def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_GRACE_REWRITES", 0)
     table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
     table.upsert(spark.range(10_000).selectExpr("int(id) AS key", "'old' AS value"))
     first = folders(table)
     for key in range(3):
         table.upsert(pairs(spark, f"({key}, 'new')"))
-    assert first < folders(table) and len(folders(table)) == 2
+    assert first < folders(table) and len(folders(table)) == len(list(tmp_path.glob("version-*"))) == 2
     assert_rows(table.read().groupBy("value").count(), [("old", 9997), ("new", 3)])
 
 
@@ -76,6 +77,15 @@ def test_a_delivery_is_logged_once_and_a_new_checkpoint_refused(spark, tmp_path)
     assert_rows(log.read(), [(0, "a"), (1, "b")])
 
 
+def test_documents_are_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", tmp_path.as_uri())
+    storage, path = Storage(spark), "viewfs://tests/data/new/state.json"
+    for edition in (1, 2):
+        storage.write_json(path, {"edition": edition})
+    assert storage.read_json(path) == {"edition": 2}
+    assert list(storage.walk("viewfs://tests/data/new")) == [path]
+
+
 def test_storage_never_releases_a_folder_that_it_did_not_make(spark, tmp_path):
     Storage(spark).release(str(tmp_path))
     assert tmp_path.exists()
