@@ -30,7 +30,7 @@ def test_sending_splits_a_hub_and_leaves_the_edges_in_place(spark):
     with routing(star) as send:
         received = send(spark.range(1).selectExpr("id", "'hello' AS greeting"))
         tasks = Counter(row.task for row in received.withColumn("task", F.spark_partition_id()).collect())
-        assert not re.search(r"Exchange \(\d+\)\n.*(Filter.*\n.*)?InMemoryTableScan", plan_of(received))
+        assert re.search(r"SortMergeJoin.*\n.*Filter.*\n.*InMemoryTableScan", plan_of(received))
     assert tasks.total() == 100_000
     assert max(tasks.values()) < 40_000
 
