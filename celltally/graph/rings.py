@@ -4,35 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import has_device, non_empty, sum_or_zero
+from celltally.graph.components import connect_components
 from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import materialize
-
-
-def connect_components(edges: DataFrame) -> DataFrame:
-    """Turn edges from a `high` to a `low` node into one edge from each node to its component's smallest node.
-
-    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond").
-    They about halve every path, so a long chain takes few iterations, and they never add edges.
-    """
-
-    def with_lowest_neighbour(pairs: DataFrame, of: str) -> DataFrame:
-        return lookup(pairs, pairs.groupBy("high").agg(F.min("low")).toDF(of, "lowest"), of)
-
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        lifted = with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
-        moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        flattened = with_lowest_neighbour(lifted, "high").select(moved, "lowest").toDF("high", "low")
-        edges = materialize(flattened.distinct())
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that points to a lower one has any other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+from celltally.storage import WorkTables, materialize
 
 
 def find_rings(history: DataFrame) -> DataFrame:
@@ -41,18 +16,19 @@ def find_rings(history: DataFrame) -> DataFrame:
     Every user of a device is tied to that device's smallest number, not to each other user.
     """
     identified = history.where(non_empty("fromnumber") & has_device())
-    uses = materialize(identified.select("fromnumber", "imei").distinct())
-    devices = uses.groupBy("imei").agg(F.min("fromnumber").alias("owner"), F.count("*").alias("users"))
-    ties = lookup(uses, devices.where(F.col("users") > 1), "imei", "inner").where("fromnumber != owner")
-    stars = connect_components(ties.select("fromnumber", "owner").toDF("high", "low"))
-    members = stars.union(stars.select("low", "low").distinct()).toDF("fromnumber", "ring")
-    owned = devices.groupBy(F.col("owner").alias("fromnumber")).agg(F.count("*").alias("devices"))
-    sizes = (
-        lookup(members, owned, "fromnumber")
-        .groupBy("ring")
-        .agg(F.count("*").alias("ring_numbers"), sum_or_zero("devices").alias("ring_devices"))
-    )
-    return lookup(members, sizes, "ring").select("fromnumber", "ring", "ring_numbers", "ring_devices")
+    with WorkTables(history.sparkSession) as work:
+        uses = work.write(identified.select("fromnumber", "imei").distinct())
+        devices = uses.groupBy("imei").agg(F.min("fromnumber").alias("owner"), F.count("*").alias("users"))
+        ties = lookup(uses, devices.where(F.col("users") > 1), "imei", "inner").where("fromnumber != owner")
+        stars = connect_components(ties.select("fromnumber", "owner").toDF("high", "low"), work)
+        members = stars.union(stars.select("low", "low").distinct()).toDF("fromnumber", "ring")
+        owned = devices.groupBy(F.col("owner").alias("fromnumber")).agg(F.count("*").alias("devices"))
+        sizes = (
+            lookup(members, owned, "fromnumber")
+            .groupBy("ring")
+            .agg(F.count("*").alias("ring_numbers"), sum_or_zero("devices").alias("ring_devices"))
+        )
+        return materialize(lookup(members, sizes, "ring").select("fromnumber", "ring", "ring_numbers", "ring_devices"))
 
 
 def device_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:

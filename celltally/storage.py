@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,28 +50,34 @@ class Storage:
         found = system.globStatus(location) or []
         return sorted(FileInfo(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
 
-    def read_json(self, path: str, default: Any = None) -> Any:
-        """The document at `path`, or `default` if there is none."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         system, location = self._locate(path)
-        if not system.exists(location):
-            return default
         stream = system.open(location)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, path: str, document: Any) -> None:
-        """Save a document so that readers see the old or the new one, never a part of it."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Save a small file so that readers see the old or the new one, never a part of it."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)
 
+    def read_json(self, path: str, default: Any = None) -> Any:
+        """The document at `path`, or `default` if there is none."""
+        return json.loads(self.read_bytes(path)) if self.exists(path) else default
+
+    def write_json(self, path: str, document: Any) -> None:
+        """Save a document, as `write_bytes` does."""
+        self.write_bytes(path, json.dumps(document).encode())
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name. A file supersedes an earlier edition."""
         system, source = self._locate(draft)
@@ -153,9 +159,45 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, under: str | None = None) -> DataFrame:
     """Write `df` to a new folder, by default under the shared root, and read it back.
 
-    Unlike a checkpoint, the result has a true size estimate and can be read column by column.
+    Unlike a checkpoint, the result has a true size estimate and can be read column by column. The folder stays, so
+    this is for results; the steps on the way belong in `WorkTables`.
     """
     spark = df.sparkSession
-    folder = Storage(spark).new_folder(under or shared_root(spark), "table")
+    return _written(df, Storage(spark).new_folder(under or shared_root(spark), "table"))
+
+
+class WorkTables:
+    """The intermediate tables of one job, under the shared root. Leaving the block removes them."""
+
+    def __init__(self, spark: SparkSession):
+        self._storage, self._root = Storage(spark), shared_root(spark)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """`materialize` for as long as the block lasts."""
+        folder = self._storage.new_folder(self._root, "work")
+        table = _written(df, folder)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, successor: DataFrame) -> DataFrame:
+        """Write the next edition of a table, which may be computed from it, and remove the old one."""
+        written = self.write(successor)
+        self.release(table)
+        return written
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that came from `write` before the block ends."""
+        for table in tables:
+            self._storage.release(self._folders.pop(table))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
