@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.crosscheck import with_shared_relations
-from celltally.sources.tables import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
@@ -19,9 +18,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a data folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -46,6 +44,17 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run a frame, planned without adaptive execution, and count the rows that it writes to shuffles."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows as often, in any order. Doubles may differ by the order in which they were added up."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
