@@ -17,9 +17,12 @@ from celltally.schemas import RECORD, TEXT, TIME
 # The ways in which towers write a time, besides whole epoch seconds: ISO with a zone, or with a space for UTC.
 _CLOCK = r"\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-_TIME_TEXT = rf"^\d{{4}}-\d\d-\d\d(T{_CLOCK}{_ZONE}| {_CLOCK}{_ZONE}?)$"
+_TIME_TEXT = rf"^\d{{4}}-\d\d-\d\d(T{_CLOCK}{_ZONE}| {_CLOCK}{_ZONE}?)\z"
 _TIME_WITHOUT_SECONDS = r"yyyy-MM-dd\'T\'HH:mmXXX"
-_EPOCH_SECONDS = r"^-?\d{1,12}$"
+_EPOCH_SECONDS = r"^-?\d{1,12}\z"
+
+# Everything up to the next number outside a JSON string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 _SMALLEST_FILE_SPLIT = 4 * MIB
 _BYTES_PER_DECODER = MIB // 4
@@ -68,8 +71,9 @@ def computed_once(value: Column) -> Column:
 def _checked_value(field: StructField) -> str:
     """SQL that nulls what Spark's reader would be too lenient about.
 
-    It reads "2019" or "12:00" as a time, and a boolean, array or object as text. The rare values whose text leaves
-    their JSON type open get a second look. That is nested, not joined by AND, or Spark would take it on every row.
+    It reads "2019" or "12:00" as a time and a boolean, array or object as text, and it respells numbers like 1.50.
+    The rare values whose text leaves their JSON type open get a second look. That is nested, not joined by AND, or
+    Spark would take it on every row.
     """
     value = f"sent.`{field.name}`"
     unquoted = f"schema_of_variant(try_variant_get(try_parse_json(json), '$.{field.name}')) != 'STRING'"
@@ -81,7 +85,13 @@ def _checked_value(field: StructField) -> str:
         END"""
     if field.dataType == TEXT:
         like_json = f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false')"
-        return f"if({like_json}, if({unquoted}, NULL, {value}), {value})"
+        like_number = f"contains({value}, '.') AND {value} < ':' OR {value} IN ('0', '\"Infinity\"', '\"-Infinity\"')"
+        as_written = f"""get_json_object(regexp_replace(json, r'{_UP_TO_NUMBER}', '$1"$2"'), '$.{field.name}')"""
+        return f"""CASE
+            WHEN {like_json} THEN if({unquoted}, NULL, {value})
+            WHEN {like_number} THEN {as_written}
+            ELSE {value}
+        END"""
     return value
 
 

@@ -43,6 +43,7 @@ def test_an_unreadable_body_gives_one_record_of_nulls(spark):
                 ("2019-02-01T00:05Z", at("00:05:00")),
                 ("2019-02-01 00:00:02", at("00:00:02")),
                 (1548979202, at("00:00:02")),
+                *((f"{text}\n", None) for text in ("2019-02-01T00:00:02Z", "2019-02-01 00:00:02", "2019-02-01T00:05Z")),
                 *((text, None) for text in ("not set", "", "2019", "12:00:00", "1548979202", "2019-02-30T00:00:00Z")),
             ],
         ),
@@ -53,6 +54,13 @@ def test_a_field_is_read_or_nulled_on_its_own(spark, field, readings):
     assert decoded(spark, bodies, [field, "port"]) == [(read, 80) for _, read in readings]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.0", "1.50", "1e3", "-0", "0", "-2.5E-10", "1e999", "9" * 40]
+    decoys = '"radio": {"imei": 7.70}, "note": "\\"imei\\": 8.80 ' + "\\n" * 30_000 + '"'
+    bodies = [f'{{{decoys}, "imei" : {value}, "port": 80}}'.encode() for value in (*numbers, '"1.50"')]
+    assert decoded(spark, bodies, ["imei", "port"]) == [(text, 80) for text in (*numbers, "1.50")]
+
+
 def test_keys_match_by_exact_case(spark):
     assert decoded(spark, [{"TowerID": "T1", "towerid": "T2", "port": 1}], ["towerid", "port"]) == [(None, 1)]
 
