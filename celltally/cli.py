@@ -8,9 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.catalog import folder_queries
-from celltally.functions.times import hour_holding, parse_instant
+from celltally.functions.times import LATENESS_SECONDS, hour_holding, parse_instant
 from celltally.operators.accounts import closed_numbers
 from celltally.plans import analyst, cold, daily, erasure, record_table, restatement, subscriber_list, warehouse
+from celltally.plans.star_schema import StarSchema
 from celltally.schemas import OFFERS, SUBSCRIBERS
 from celltally.session import build_session
 from celltally.sinks.documents import DocumentStore
@@ -25,7 +26,9 @@ from celltally.streaming import (
     archiver,
     fraud_scores,
     hot,
+    lagging,
     live,
+    live_sql,
     plan_traffic,
     profiles,
     quarantine,
@@ -88,10 +91,22 @@ def _add_stream_commands(commands) -> None:
     receiver.add_argument("--url-from", metavar="VARIABLE", help="environment variable that holds the dashboard's URL")
     receiver.add_argument("--output", help="folder that receives the payloads instead")
     command.add_argument("--rows-per-request", type=int, default=1)
+    command.set_defaults(interval="1 second")
 
-    command = add("warm", "append finished ten-minute call summaries", "subscribers output", _start_warm)
+    command = _add_store_options(add("warm", "append finished ten-minute call summaries", "subscribers", _start_warm))
     command.add_argument("--keep-keys", action="store_true", help="store each summary's window and tower")
-    command.add_argument("--max-clock-lead", type=_seconds, metavar="SECONDS", help="ignore calls dated further ahead")
+    command.add_argument("--rejected", help="folder for calls dated so far ahead that they would close windows early")
+
+    command = _add_store_options(add("live-sql", "append a SQL question's finished windows", "lists", _start_live_sql))
+    command.add_argument("question", help="Spark SQL over records and the four lists")
+    command.add_argument("--lateness", type=int, default=LATENESS_SECONDS, help="seconds to wait for late records")
+
+    for name, summary, job in (
+        ("align", "relay a feed with lagging partitions in enqueue order", lagging.run_aligned_feed),
+        ("complete-counts", "count messages per tower, waiting for lagging partitions", lagging.run_complete_counts),
+    ):
+        command = add(name, summary, "output", _with_paths(job, "partitions output"))
+        command.add_argument("--partitions", nargs="+", required=True, help="the broker partitions to wait for")
 
     # These jobs take their paths in the order given here.
     for name, summary, paths, job in (
@@ -108,14 +123,19 @@ def _add_stream_commands(commands) -> None:
         ("profiles", "keep one profile per subscriber", "output", profiles.run_profiles),
         ("plan-traffic", "keep traffic per data plan", "plans output", plan_traffic.run_plan_traffic),
         ("fraud-scores", "keep each number's fraud risk", "model output", fraud_scores.run_fraud_scores),
-        ("enrich", "append records with details from all lists", "lists output", _to_store(live.run_enrichment)),
-        ("usage", "append ten-minute usage summaries", "offers output", _to_store(warm.run_usage_summary)),
-        ("tower-load", "append each tower's sliding load", "output", _to_store(tower_load.run_sliding_load)),
-        ("sms-bursts", "raise alerts on bursts of texts", "output", _to_store(sms_bursts.run_sms_bursts)),
-        ("returned-calls", "pair missed and returned calls", "output", _to_store(returned_calls.run_returned_calls)),
     ):
         add(name, summary, paths, _with_paths(job, paths))
 
+    # And these take a document store after them.
+    for name, summary, paths, job in (
+        ("enrich", "append records with details from all lists", "lists", live.run_enrichment),
+        ("usage", "append ten-minute usage summaries", "offers", warm.run_usage_summary),
+        ("tower-load", "append each tower's sliding load", "", tower_load.run_sliding_load),
+        ("sms-bursts", "raise alerts on bursts of texts", "", sms_bursts.run_sms_bursts),
+        ("returned-calls", "pair missed and returned calls", "", returned_calls.run_returned_calls),
+    ):
+        _add_store_options(add(name, summary, paths, _to_store(job, paths)))
+
 
 def _add_archive_commands(commands) -> None:
     def add(name: str, summary: str, paths: str, run: Callable) -> argparse.ArgumentParser:
@@ -145,6 +165,7 @@ def _add_archive_commands(commands) -> None:
 
 def _add_table_commands(commands) -> None:
     _add_command(commands, "warehouse", "load published hour files", "published output", _run_warehouse)
+    _add_command(commands, "star", "load hourly summaries into facts and dimensions", "hourly lists output", _run_star)
     _add_command(commands, "merge-subscribers", "apply subscriber changes", "subscribers changes output", _run_merge)
     _add_command(commands, "store-history", "add records to the stored history", "records history", _run_store_history)
     _add_command(commands, "erase", "erase closed accounts from the history", "changes history output", _run_erase)
@@ -171,14 +192,34 @@ def _add_consumer_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", help="folder in which Parquet files of messages arrive")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    source.add_argument("--feed-connector", metavar="FORMAT", help="any other streaming source that Spark knows")
+    _add_pairs(command, "--feed-option", "an option of the source")
+    _add_pairs(command, "--feed-column", "a message column and the source's name for it")
     command.add_argument("--checkpoint", required=True, help="shared folder for this job's position and state")
     command.add_argument(
         "--start", type=_start_position, default=LATEST, help="latest (default), earliest, an instant, or seconds back"
     )
-    command.add_argument("--interval", default="0 seconds", help="time between deliveries, like '1 minute'")
+    command.add_argument("--interval", default="10 seconds", help="time between deliveries; default: %(default)s")
     command.add_argument("--drain", action="store_true", help="stop after catching up")
 
 
+def _add_store_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    store = command.add_mutually_exclusive_group(required=True)
+    store.add_argument("--output", help="folder for the documents")
+    store.add_argument("--store-connector", metavar="FORMAT", help="any other streaming sink that Spark knows")
+    command.add_argument("--output-format", default="json", help="file format in the folder; default: json")
+    _add_pairs(command, "--store-option", "an option of the store")
+    return command
+
+
+def _add_pairs(command: argparse.ArgumentParser, flag: str, summary: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    command.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=summary)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
@@ -193,13 +234,19 @@ def _with_paths(job: Callable, paths: str) -> Callable:
     return lambda spark, consumer, a: job(spark, consumer, *(getattr(a, path) for path in paths.split()))
 
 
-def _to_store(job: Callable) -> Callable:
-    """The job, with a folder of JSON documents as its last argument."""
-    return lambda *given: job(*given[:-1], DocumentStore(given[-1]))
+def _to_store(job: Callable, paths: str) -> Callable:
+    return lambda spark, consumer, a: job(spark, consumer, *(getattr(a, path) for path in paths.split()), _store(a))
+
+
+def _store(a: Arguments) -> DocumentStore:
+    return DocumentStore(a.output, a.store_connector or a.output_format, dict(a.store_option))
 
 
 def _run_stream(spark: SparkSession, a: Arguments, start: Callable) -> None:
-    feed = Feed.kafka(*a.kafka) if a.kafka else Feed(a.feed)
+    if a.kafka:
+        feed = Feed.kafka(*a.kafka, **dict(a.feed_option))
+    else:
+        feed = Feed(a.feed, a.feed_connector or "parquet", dict(a.feed_option), dict(a.feed_column))
     started = start(spark, Consumer(feed, a.checkpoint, a.start, drain=a.drain, interval=a.interval), a)
     queries = started if isinstance(started, list) else [started]
     try:
@@ -220,7 +267,13 @@ def _start_hot(spark: SparkSession, consumer: Consumer, a: Arguments):
 
 
 def _start_warm(spark: SparkSession, consumer: Consumer, a: Arguments):
-    return warm.run_warm(spark, consumer, a.subscribers, DocumentStore(a.output), a.keep_keys, a.max_clock_lead)
+    if a.rejected:
+        return warm.run_guarded_warm(spark, consumer, a.subscribers, _store(a), DocumentStore(a.rejected), a.keep_keys)
+    return warm.run_warm(spark, consumer, a.subscribers, _store(a), a.keep_keys)
+
+
+def _start_live_sql(spark: SparkSession, consumer: Consumer, a: Arguments):
+    return live_sql.run_live_sql(spark, consumer, read_lists(spark, a.lists), a.question, _store(a), a.lateness)
 
 
 def _archive(spark: SparkSession, a: Arguments) -> AvroArchive:
@@ -245,6 +298,12 @@ def _run_warehouse(spark: SparkSession, a: Arguments) -> None:
         print(f"loaded {hour.isoformat()}")
 
 
+def _run_star(spark: SparkSession, a: Arguments) -> None:
+    lists = read_lists(spark, a.lists)
+    for hour in StarSchema(spark, a.output).load(a.hourly, lists.subscribers, lists.websites):
+        print(f"loaded {hour.isoformat()}")
+
+
 def _run_merge(spark: SparkSession, a: Arguments) -> None:
     accounts = subscriber_list.SubscriberList(spark, a.output)
     accounts.start_from(read_list(spark, a.subscribers, SUBSCRIBERS))

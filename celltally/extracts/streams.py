@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from celltally.functions.records import CALL
 from celltally.functions.times import event_window
 from celltally.operators.decode import decode_one_type
-from celltally.operators.views import register_views
+from celltally.operators.views import sql_over_messages
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_totals
 from celltally.sources.feed import replay
 from celltally.sources.tables import read_table
 from celltally.streaming.consumption import run_consumption
-from celltally.streaming.lateness import with_lateness
+from celltally.streaming.lateness import finished_windows
 from celltally.streaming.replays import appended_rows
 
 TRAFFIC_BY_TYPE = """
 SELECT billingtype, count(*) AS event_count, sum(duration) AS total_duration, sum(bytes) AS total_bytes
-FROM streamed_records
+FROM records
 GROUP BY billingtype
 """
 
@@ -34,10 +34,10 @@ def record_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_sql_totals(spark: SparkSession, data_dir: str, question: str = TRAFFIC_BY_TYPE) -> DataFrame:
-    """Keep a SQL aggregate over the view `streamed_records` up to date as the view `live_answer`."""
+    """Keep a SQL aggregate over the view `records` up to date as the view `live_answer`."""
     consumer, output = replay(spark, data_dir, "live-sql")
-    register_views(streamed_records=consumer.records(spark))
-    consumer.run(live_totals(spark.sql(question), "live_answer", output)).awaitTermination()
+    answer = sql_over_messages(question, consumer.messages(spark))
+    consumer.run(live_totals(answer, "live_answer", output)).awaitTermination()
     return spark.table("live_answer")
 
 
@@ -53,8 +53,10 @@ def catch_up_consumption(spark: SparkSession, data_dir: str, look_back: timedelt
 def finished_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole network's calls per ten-minute window, for the windows that have stopped waiting for late calls."""
 
-    def count_calls(messages: DataFrame) -> DataFrame:
-        calls = with_lateness(decode_one_type(messages, CALL, ["eventdate"]))
+    def count(calls: DataFrame) -> DataFrame:
         return calls.groupBy(event_window()).count().selectExpr("window.start AS window_from", "count AS calls")
 
+    def count_calls(messages: DataFrame) -> DataFrame:
+        return finished_windows(decode_one_type(messages, CALL, ["eventdate"]), count)
+
     return appended_rows(spark, data_dir, count_calls)

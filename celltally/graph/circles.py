@@ -1,8 +1,9 @@
 """Pairs of numbers that contact nearly the same people, such as a leaver back under a new number.
 
-This is an exact similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection"). With every circle ordered from its rarest contact on, two similar circles must share one of their first
-few. Popular short codes come last and so bring no pairs together. Circles stay rows throughout, whatever their size.
+With every circle ordered from its rarest contact on, two similar circles must share one of their first few (Xiao et
+al., "Efficient Similarity Joins for Near Duplicate Detection"). Circles are compared exactly wherever such a contact
+brings few of them together. Those that consist largely of popular contacts would all meet each other, so they meet
+in MinHash bands instead. Circles stay rows throughout, whatever their size.
 """
 
 from fractions import Fraction
@@ -11,36 +12,65 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import or_zero
+from celltally.graph.bands import band_keys, signatures
 from celltally.graph.edges import directed_edges
 from celltally.operators.ordered import look_back, sum_before
 from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import materialize
+from celltally.storage import WorkTables, materialize
 
-_TIE_BUCKETS = 256
+# A contact that is among the first few of more circles than this is crowded.
+MAX_CIRCLES_PER_CONTACT = 128
 _CIRCLES_PER_SALT = 2_000
 
 
 def similar_pairs(edges: DataFrame, threshold: Fraction = Fraction(1, 2), min_contacts: int = 5) -> DataFrame:
-    """The pairs of circles of at least `min_contacts` whose Jaccard similarity reaches `threshold`. None is missed."""
+    """The pairs of circles of at least `min_contacts` whose Jaccard similarity reaches `threshold`, with exact figures.
+
+    A pair can be missed only if even its rarest shared contact is crowded, and then at the rate `bands.MISS_RATE`.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
-    edges = materialize(edges)
-    candidates = _candidates(_rarest_contacts(edges, threshold, min_contacts), threshold)
-    contacts = lookup(candidates, edges.toDF("small", "dst"), "small", "inner")
-    shared = F.col("shared_contacts")
-    return (
-        lookup(contacts, edges.toDF("large", "dst"), ["large", "dst"], "left_semi")
-        .groupBy("small", "large", "both_sizes")
-        .agg(F.count("*").alias("shared_contacts"))
-        .where(_is_enough(shared, F.col("both_sizes"), threshold))
-        .select(
-            F.least("small", "large").alias("number_a"),
-            F.greatest("small", "large").alias("number_b"),
-            shared,
-            (shared / (F.col("both_sizes") - shared)).alias("similarity"),
+    with WorkTables(edges.sparkSession) as work:
+        edges = work.write(edges)
+        candidates = _plausible(comparisons(edges, threshold, min_contacts, work), threshold)
+        contacts = lookup(candidates, edges.toDF("small", "dst"), "small", "inner")
+        shared = F.col("shared_contacts")
+        return materialize(
+            lookup(contacts, edges.toDF("large", "dst"), ["large", "dst"], "left_semi")
+            .groupBy("small", "large", "both_sizes")
+            .agg(F.count("*").alias("shared_contacts"))
+            .where(_is_enough(shared, F.col("both_sizes"), threshold))
+            .select(
+                F.least("small", "large").alias("number_a"),
+                F.greatest("small", "large").alias("number_b"),
+                shared,
+                (shared / (F.col("both_sizes") - shared)).alias("similarity"),
+            )
         )
-    )
+
+
+def comparisons(edges: DataFrame, threshold: Fraction, min_contacts: int, work: WorkTables) -> DataFrame:
+    """Every meeting of a smaller circle `a` with a larger circle `b`, at a rare contact or in a band."""
+    prefixes = _rarest_contacts(edges, threshold, min_contacts, work)
+    crowded = work.write(prefixes.groupBy("dst").count().where(F.col("count") > MAX_CIRCLES_PER_CONTACT))
+    rare = lookup(prefixes, crowded, "dst", "left_anti")
+    meetings = rare.toDF("dst", "a").join(rare.toDF("dst", "b"), "dst").select("a", "b")
+    if not crowded.isEmpty():
+        whole = F.col("circle").withField("remaining", F.col("circle.size")).alias("circle")
+        circles = work.write(lookup(prefixes, crowded, "dst", "left_semi").select("circle.src", whole).distinct())
+        signed = work.write(signatures(lookup(edges, circles, "src", "left_semi")).join(circles, "src").drop("src"))
+        meetings = meetings.union(_meetings_in_bands(band_keys(signed, float(threshold)), work))
+    return meetings.where("a < b")
+
+
+def _meetings_in_bands(keyed: DataFrame, work: WorkTables) -> DataFrame:
+    """Many equal circles share every key, so the few large buckets are spread over tasks."""
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / _CIRCLES_PER_SALT).cast("int").alias("salts"))
+    salted = lookup(keyed, work.write(sizes.where("salts > 1")), "key").fillna(1, ["salts"])
+    once = salted.select("key", F.pmod(F.hash("circle.src"), "salts"), "circle").toDF("key", "salt", "a")
+    repeated = salted.select("key", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)), "circle")
+    return once.join(repeated.toDF("key", "salt", "b"), ["key", "salt"]).select("a", "b")
 
 
 def _is_enough(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
@@ -48,7 +78,7 @@ def _is_enough(shared: Column, both_sizes: Column, threshold: Fraction) -> Colum
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _rarest_contacts(edges: DataFrame, threshold: Fraction, min_contacts: int) -> DataFrame:
+def _rarest_contacts(edges: DataFrame, threshold: Fraction, min_contacts: int, work: WorkTables) -> DataFrame:
     """The contacts that could be the rarest one that a circle shares with a similar circle.
 
     `remaining` counts the circle's contacts from this one on, and `bits` has one of 64 bits set for each contact.
@@ -58,31 +88,22 @@ def _rarest_contacts(edges: DataFrame, threshold: Fraction, min_contacts: int) -
     )
     popularity = edges.groupBy("dst").agg(F.count("*").alias("popularity"))
     sized = lookup(edges, circles.where(F.col("size") >= min_contacts), "src", "inner")
-    rarity = F.col("popularity") * _TIE_BUCKETS + F.pmod(F.xxhash64("dst"), F.lit(_TIE_BUCKETS))
-    members = materialize(lookup(sized, popularity, "dst").withColumn("rarity", rarity))
-    ranked = look_back(members, ["src"], ["rarity", "dst"], F.col("rarity"), rarer=sum_before(F.lit(1)))
+    members = work.write(lookup(sized, popularity, "dst"))
+    ranked = look_back(members, ["src"], ["popularity", "dst"], rarer=sum_before(F.lit(1)))
     remaining = F.col("size") - or_zero("rarer")
     useful = (F.col("popularity") > 1) & _is_enough(remaining, F.col("size") + remaining, threshold)
-    salts = F.ceil(F.col("popularity") / _CIRCLES_PER_SALT).cast("int")
     circle = F.struct("size", "src", remaining.alias("remaining"), "bits")
-    return materialize(ranked.where(useful).select("dst", salts.alias("salts"), circle.alias("circle")))
+    return work.write(ranked.where(useful).select("dst", circle.alias("circle")))
 
 
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _plausible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a `small` and a `large` circle that their sizes, positions and bits don't rule out."""
-    smaller = prefixes.where(_is_enough(F.col("circle.remaining"), 2 * F.col("circle.size"), threshold)).select(
-        "dst", F.pmod(F.hash("circle.src"), "salts").alias("salt"), F.col("circle").alias("a")
-    )
-    larger = prefixes.select(
-        "dst", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.col("circle").alias("b")
-    )
     both_sizes = F.col("a.size") + F.col("b.size")
     # Every bit that only one circle has stands for at least one contact that isn't shared.
     most_by_bits = F.floor((both_sizes - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2)
     most_shared = F.least("a.remaining", "b.remaining", most_by_bits)
     return (
-        smaller.join(larger, ["dst", "salt"])
-        .where((F.col("a") < F.col("b")) & _is_enough(most_shared, both_sizes, threshold))
+        meetings.where(_is_enough(most_shared, both_sizes, threshold))
         .select(F.col("a.src").alias("small"), F.col("b.src").alias("large"), both_sizes.alias("both_sizes"))
         .distinct()
     )

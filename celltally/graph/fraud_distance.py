@@ -1,35 +1,70 @@
 """How many mutual contacts away each number is from confirmed fraud."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import non_empty
-from celltally.graph.edges import mutual_edges, routing
+from celltally.graph.edges import mutual_edges
+from celltally.operators.skew import lookup
 from celltally.sources.tables import read_tables
-from celltally.storage import cut_lineage
+from celltally.storage import WorkTables, materialize, work_folder
+
+# A contact graph is mostly settled within this many hops. What is left then are thin tails.
+_SINGLE_HOPS = 3
+_ALWAYS_AFFORDABLE_PATHS = 1_000_000
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`hops` and nearest `source` (the smallest on ties) of every `id` that symmetric edges join to a source.
 
-    A breadth-first search from all sources at once, for as long as it finds new numbers. A neighbour of one level
-    can only lie on that level, the one before or the next, so the search never looks at older levels.
+    A breadth-first search from all sources at once, for as long as it finds new numbers. Each round drops the paths
+    into settled numbers. Whenever the rest can be joined with themselves for no more than the graph's own size, the
+    rounds' reach doubles, so a chain takes a number of rounds that is logarithmic in its length.
     """
+    spark = edges.sparkSession
+    settled = work_folder(spark, "distances")
     seeds = sources.toDF("id").distinct()
-    levels = [cut_lineage(seeds.select("id", F.lit(0).alias("hops"), F.col("id").alias("source")))]
-    with routing(cut_lineage(edges)) as send:
-        while not levels[-1].isEmpty():
-            hops = len(levels)
-            reached = send(levels[-1]).withColumn("hops", F.lit(hops))
-            nearest = (
-                reduce(DataFrame.unionByName, levels[-2:], reached)
-                .groupBy("id")
-                .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            )
-            levels.append(cut_lineage(nearest.where(F.col("hops") == hops)))
-    return reduce(DataFrame.unionByName, levels)
+    reached = materialize(seeds.select("id", F.lit(0).alias("hops"), F.col("id").alias("source")), settled)
+    with WorkTables(spark) as work:
+        paths = work.write(_unsettled(edges.withColumn("length", F.lit(1)), reached, 0))
+        budget, radius, stride = max(paths.count(), _ALWAYS_AFFORDABLE_PATHS), 0, 1
+        for finished_rounds in count():
+            frontier = reached.where(F.col("hops") == radius).withColumnRenamed("id", "src")
+            if frontier.isEmpty():
+                break
+            while finished_rounds >= _SINGLE_HOPS and _can_double(paths, stride, budget):
+                paths, stride = work.replace(paths, _doubled(paths, stride)), 2 * stride
+            nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "source")).alias("nearest")
+            arrivals = lookup(paths, frontier, "src", "inner").groupBy(F.col("dst").alias("id")).agg(nearest)
+            reached, radius = materialize(arrivals.select("id", "nearest.*"), settled), radius + stride
+            paths = work.replace(paths, _unsettled(lookup(paths, frontier, "src", "left_anti"), reached, radius))
+    return spark.read.schema(reached.schema).parquet(f"{settled}/*")
+
+
+def _unsettled(paths: DataFrame, reached: DataFrame, radius: int) -> DataFrame:
+    """The paths that neither end at a reached number nor start at one behind the frontier."""
+    onward = lookup(paths, reached.select(F.col("id").alias("dst")), "dst", "left_anti")
+    if radius <= _SINGLE_HOPS:
+        return onward
+    return lookup(onward, reached.where(F.col("hops") < radius).select(F.col("id").alias("src")), "src", "left_anti")
+
+
+def _can_double(paths: DataFrame, stride: int, budget: int) -> bool:
+    """Whether `_doubled` would join any paths, and no more than the budget."""
+    ends = F.array(F.when(F.col("length") == stride, F.col("dst")), "src")
+    at_numbers = paths.select(F.posexplode(ends).alias("leaves", "id")).groupBy("id")
+    joins = at_numbers.agg((F.sum("leaves") * F.sum(1 - F.col("leaves"))).alias("joins"))
+    return 0 < (joins.agg(F.sum("joins")).first()[0] or 0) <= budget
+
+
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """From the shortest paths of up to `stride` hops, those of up to twice as many."""
+    longest = paths.where(F.col("length") == stride).select("src", F.col("dst").alias("via"))
+    joined = lookup(longest, paths.withColumnRenamed("src", "via"), "via", "inner").where("src != dst")
+    longer = joined.select("src", "dst", (F.col("length") + stride).alias("length"))
+    return paths.unionByName(longer).groupBy("src", "dst").agg(F.min("length").alias("length"))
 
 
 def fraud_contact_distance(spark: SparkSession, data_dir: str) -> DataFrame:

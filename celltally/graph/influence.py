@@ -7,14 +7,18 @@ from celltally.functions.records import sum_or_zero
 from celltally.graph.edges import directed_edges, routing
 from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import cut_lineage, materialize
+from celltally.storage import WorkTables, cut_lineage, materialize
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Each number's PageRank and its edge counts. A number without outgoing edges shares its score among all."""
-    edges = materialize(edges)
+    with WorkTables(edges.sparkSession) as work:
+        return materialize(_rank(work.write(edges), damping, iterations, work))
+
+
+def _rank(edges: DataFrame, damping: float, iterations: int, work: WorkTables) -> DataFrame:
     # Integers sort and hash several times faster than phone numbers, which all begin alike.
-    numbers = materialize(
+    numbers = work.write(
         edges.select(F.posexplode(F.array("src", "dst")).alias("end", "phone_number"))
         .groupBy("phone_number")
         .agg(F.count_if(F.col("end") == 1).alias("in_contacts"), F.count_if(F.col("end") == 0).alias("out_contacts"))

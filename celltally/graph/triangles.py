@@ -7,7 +7,7 @@ from celltally.functions.records import or_zero
 from celltally.graph.edges import both_ways, contact_pairs
 from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table
-from celltally.storage import materialize
+from celltally.storage import WorkTables, materialize
 
 
 def count_triangles(pairs: DataFrame) -> DataFrame:
@@ -16,11 +16,15 @@ def count_triangles(pairs: DataFrame) -> DataFrame:
     Every edge is kept only by its end with fewer contacts. No number then keeps more than the square root of twice
     the edges, and a gateway keeps next to none. Each triangle is found once, by intersecting two such lists.
     """
-    pairs = materialize(pairs.select("src", "dst"))
+    with WorkTables(pairs.sparkSession) as work:
+        return materialize(_count(work.write(pairs.select("src", "dst")), work))
+
+
+def _count(pairs: DataFrame, work: WorkTables) -> DataFrame:
     degrees = both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("contacts"))
     sized = lookup(lookup(pairs, degrees.toDF("src", "src_size"), "src"), degrees.toDF("dst", "dst_size"), "dst")
     forward = F.col("src_size") <= F.col("dst_size")
-    kept = materialize(
+    kept = work.write(
         sized.groupBy(F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("first")).agg(
             F.collect_list(F.when(forward, F.col("dst")).otherwise(F.col("src"))).alias("of_first")
         )

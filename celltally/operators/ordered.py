@@ -1,9 +1,10 @@
 """Walk each key's rows in order without ever sorting a busy key in one task.
 
 A plain window by subscriber would put all of a gateway's records in one task. Here the rows of busy keys are cut
-into consecutive slices. Each slice is reduced to one summary row, a small window over those summaries works out
-what every slice inherits from the ones before it, and that row is put at the head of the slice. One window per
-key and slice then gives the same answer as a window per key.
+into consecutive slices of about equal size, at bounds drawn from a sample, so a burst or a stuck clock is cut like
+any other stretch. Each slice is reduced to one summary row, a small window over those summaries works out what every
+slice inherits from the ones before it, and that row is put at the head of the slice. One window per key and slice
+then gives the same answer as a window per key.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltally.functions.records import as_column
-from celltally.functions.times import time_slot
-from celltally.operators.skew import flag_busy
+from celltally.operators.decode import computed_once
 from celltally.storage import materialize
 
-SLICE_SECONDS = 60
-SLICE_NUMBERS = 65_536
-_BEFORE_ALL_TIME = -(2**62)
+# The sample takes so many rows per shuffle partition, but never more than one row in `_LEAST_SPACING`.
+_SAMPLES_PER_PARTITION = 32
+_SAMPLES_PER_SLICE = 4
+_LEAST_SPACING = 16
+MAX_SLICES = 65_536
 
 
 class Carry(NamedTuple):
@@ -66,46 +68,59 @@ def _all_earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def time_slices(time: Column | str) -> Column:
-    """Slices for rows ordered by a time. Rows without one come first."""
-    return F.coalesce(time_slot(time, SLICE_SECONDS), F.lit(_BEFORE_ALL_TIME))
+def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], **carries: Carry) -> DataFrame:
+    """Add one column per carry, computed over the earlier rows of the same key.
 
-
-def number_slices(number: Column | str) -> Column:
-    """Slices for rows ordered by a whole number that few of them share."""
-    return F.floor(as_column(number) / SLICE_NUMBERS)
-
-
-def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **carries: Carry) -> DataFrame:
-    """Add one column per carry, computed over the earlier rows of the same key. Null keys form a group.
-
-    `slices` must not be null, and must never decrease along `order`.
+    Null keys form a group. Rows that tie in `order` are ordered by a hash of all their columns.
     """
 
     def from_earlier(window: WindowSpec) -> dict[str, Column]:
         return {name: carry.of_earlier(F.col(name), window) for name, carry in carries.items()}
 
-    rows = (
-        flag_busy(df, keys, "_busy")
-        .withColumns({"_slice": F.when(F.col("_busy"), slices), "_own": F.lit(True)})
-        .withColumns({name: carry.value for name, carry in carries.items()})
+    # Behind a generator, the sample's filter stays out of the scan, and all three uses share one reading of `df`.
+    tagged, position = df.withColumn("_tie", computed_once(F.xxhash64(*df.columns))), F.struct(*order, "_tie")
+    rows = _sliced(tagged, keys, position).withColumns(
+        {"_own": F.lit(True), **{name: carry.value for name, carry in carries.items()}}
     )
     inherited = (
-        rows.where(F.col("_slice").isNotNull())
+        rows.where("_busy")
         .groupBy("_slice", *keys)
-        .agg(*(carry.of_slice(F.col(name), F.struct(*order)).alias(name) for name, carry in carries.items()))
+        .agg(*(carry.of_slice(F.col(name), position).alias(name) for name, carry in carries.items()))
         .withColumns({**from_earlier(Window.partitionBy(*keys).orderBy("_slice")), "_own": F.lit(False)})
     )
     # Spark sorts on a column's first eight bytes where it can, and phone numbers share theirs. A hash doesn't.
-    within_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy("_own", *order)
+    within_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy("_own", *order, "_tie")
     return (
         rows.unionByName(inherited, allowMissingColumns=True)
         .withColumns(from_earlier(within_slice))
         .where("_own")
-        .drop("_busy", "_own", "_slice")
+        .drop("_busy", "_own", "_slice", "_tie")
     )
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """Add whether a row's key is `_busy`, and its `_slice`: how many of the key's bounds its position has reached."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SAMPLES_PER_PARTITION // _SAMPLES_PER_SLICE, MAX_SLICES)
+    drawn = rows.where(F.col("_tie") % _LEAST_SPACING == 0).select(*keys, position.alias("_position")).distinct()
+    spacing = drawn.agg(F.ceil((F.count("_position") + 1) / (slices * _SAMPLES_PER_SLICE))).scalar()
+    sample = drawn.where(F.col("_position._tie") % (spacing * _LEAST_SPACING) == 0)
+    in_order = F.sort_array(F.collect_list("_position"))
+    every_few = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    group = F.struct(*keys).alias("_group")
+    bounds = sample.groupBy(group).agg(every_few.alias("_bounds")).where(F.size("_bounds") > 0)
+
+    # All keys together have about `slices` bounds, at any scale.
+    sliced = rows.select("*", group).join(F.broadcast(bounds), "_group", "left").drop("_group")
+    sliced = sliced.withColumns({"_busy": F.isnotnull("_bounds"), "_slice": F.lit(0)})
+    # A binary search, written out so that it is compiled and the bounds aren't copied into every row.
+    for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+        further = F.col("_slice") + step
+        reached = F.get("_bounds", further - 1) <= position
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return sliced.drop("_bounds")
+
+
 def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """One row per longest run of a key's consecutive rows with the same value. `order` starts with a time.
 
@@ -114,7 +129,7 @@ def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     """
     time = order[0]
     carries = {"previous_value": previous(value), "last_time": previous(time), "position": sum_before(F.lit(1))}
-    walked = look_back(df, [key], order, time_slices(time), **carries).fillna(0, ["position"])
+    walked = look_back(df, [key], order, **carries).fillna(0, ["position"])
     changed = (F.col("position") == 0) | ~F.col("previous_value").eqNullSafe(F.col(value))
     opens = F.when(changed, F.struct(F.col(value).alias("value"), F.col(time).alias("time"), *carries))
     # Of the rows that open no run, only how far they reach is kept.
@@ -128,7 +143,6 @@ def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str) ->
         starts.unionByName(ends, allowMissingColumns=True),
         [key],
         ["position"],
-        number_slices("position"),
         run=previous("opens"),
         run_no=sum_before(F.col("opens.value").isNotNull().cast("int")),
     )

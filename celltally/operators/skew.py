@@ -1,21 +1,21 @@
 """Size checks and joins for data in which one key can hold a third of all rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
 
-# Sizes are Spark's estimates, which for Parquet are compressed bytes.
+# Sizes are Spark's estimates, which for Parquet are compressed bytes. Millions of short rows can hide in a few
+# megabytes, so all but the smallest tables have their rows counted too.
 BROADCAST_LIMIT_SETTING = "spark.celltally.broadcastLimitBytes"
 BROADCAST_LIMIT = 32 * MIB
+BROADCAST_ROWS = 1_000_000
+_UNCOUNTED_BYTES = 2 * MIB
 
-# A table is repeated for fewer salts where its copies would add up to more than the limit.
-MAX_SALTS = 32
-SALTED_TABLE_LIMIT = 8192 * MIB
+SALTS = 32
+MAX_PUSHED_KEYS = 1_000
 
 MAX_BUSY_KEYS = 10_000
 MIN_BUSY_ROWS = 1_000
@@ -26,31 +26,59 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a batch frame is small enough, in bytes and in rows, to be sent to every executor."""
+    size = estimated_bytes(table)
+    if size > int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))):
+        return False
+    return size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts`, batch or streaming, to a static `table` without sending a hot key to one task.
 
-    A table within the broadcast limit is broadcast. A larger one is shuffled, and adaptive execution splits the
-    skewed partitions. Stateful streams run without it, so streams are also salted, and the table repeated per salt.
+    A table that `fits_broadcast` is broadcast. A larger one is shuffled, and adaptive execution splits the skewed
+    partitions. Where that is off, as in the deliveries of stateful streams, the facts' busy keys are salted and only
+    their rows of the table are repeated.
+
+    A streaming plan can't know its busy keys and salts them all. That is for lists that don't grow; join a growing
+    one delivery by delivery, after `rows_for_keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup is driven by its facts and can't be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    conf, size = facts.sparkSession.conf, estimated_bytes(table)
-    if size <= int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT))):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if facts.isStreaming or conf.get("spark.sql.adaptive.enabled") != "true":
-        salts = max(1, min(MAX_SALTS, SALTED_TABLE_LIMIT // max(size, 1)))
-        # The salt comes from the row's content, so a retried task sends each row to the same place.
-        of_facts = F.pmod(F.hash(*facts.columns), F.lit(salts))
-        of_table = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    else:
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    if not facts.isStreaming and facts.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         # A join is only split if both sides come straight from a shuffle, and a table that was just grouped by the
         # key would skip its own. One more key makes Spark shuffle it.
-        of_facts = of_table = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+        of_facts = of_table = key_hash
+    else:
+        salts = F.lit(SALTS)
+        if not facts.isStreaming:
+            busy = [value for (value,) in busy_keys(facts, keys).select(key_hash).collect()]
+            salts = F.when(key_hash.isin(busy), salts).otherwise(1)
+        # The salt comes from the row's content, so a retried task sends each row to the same place.
+        of_facts, of_table = F.pmod(F.hash(*facts.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     facts, table = facts.withColumn("_salt", of_facts), table.withColumn("_salt", of_table)
     return facts.join(table, ["_salt", *keys], how).drop("_salt")
 
 
+def rows_for_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large table down, during its scan, to the rows that match the one column of `keys`.
+
+    A few keys become a filter, with which a sorted table is mostly skipped, and more are broadcast. With too many for
+    that, the table stays whole, since shuffling it is then no longer out of proportion.
+    """
+    (key,) = keys.columns
+    distinct = keys.dropna().distinct()
+    few = [value for (value,) in distinct.take(MAX_PUSHED_KEYS + 1)]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin(few))
+    return table.join(F.broadcast(distinct), key, "left_semi") if distinct.count() <= BROADCAST_ROWS else table
+
+
 def lookup_groups(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach each group's totals to its rows. Unlike in a lookup, a null key is a group like any other."""
     group = F.struct(*keys)
@@ -63,11 +91,3 @@ def busy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     fair_share = sizes.agg(F.sum("_rows") / MAX_BUSY_KEYS).scalar()
     return sizes.where((F.col("_rows") > MIN_BUSY_ROWS) & (F.col("_rows") > fair_share)).select(*keys)
-
-
-def flag_busy(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that is true on the rows of `busy_keys`, a null key included, and null on the others."""
-    aliases = [f"_busy_{key}" for key in keys]
-    busy = busy_keys(df, keys).toDF(*aliases).withColumn(flag, F.lit(True))
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)))
-    return df.join(F.broadcast(busy), same_key, "left").drop(*aliases)

@@ -1,9 +1,40 @@
 """SQL access to frames."""
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
+from celltally.operators.decode import decode_records
+from celltally.schemas import RECORD, layout
+
 
 def register_views(**frames: DataFrame) -> None:
     """Make batch or streaming frames queryable in their session's SQL, each under its keyword."""
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
+
+
+def sql_over_messages(
+    question: str,
+    messages: DataFrame,
+    keep: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda records: records,
+    needs: Sequence[str] = (),
+) -> DataFrame:
+    """Answer a query over the view `records`, parsing only the fields that it uses.
+
+    The view is `finish` of the decoded messages, with the envelope columns in `keep`; `needs` names the fields that
+    `finish` reads. Spark can't prune columns through the decoder. So the query is first planned over an empty table
+    of the same columns, whose scan shows what is read. Afterwards the view has all fields, for further questions.
+    """
+    spark = messages.sparkSession
+    register_views(records=finish(spark.read.schema(layout(messages.select(*keep).schema, RECORD)).parquet()))
+    (plan,) = spark.sql(f"EXPLAIN FORMATTED {question}").first()
+    scanned = " ".join(re.findall("ReadSchema: .*", plan))
+    used = [name for name in RECORD.names if name in needs or f"{name}:" in scanned]
+    # A question that can't be planned gets the whole view, so that its error speaks of the question.
+    register_views(records=finish(decode_records(messages, (used or RECORD.names[:1]) if scanned else None, keep)))
+    answer = spark.sql(question)
+    register_views(records=finish(decode_records(messages, keep=keep)))
+    return answer

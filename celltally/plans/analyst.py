@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.operators.decode import decode_records
 from celltally.operators.enrich import Lists
-from celltally.operators.summaries import subscriber_summary
-from celltally.operators.views import register_views
+from celltally.operators.summaries import BILLING_FIELDS, subscriber_summary
+from celltally.operators.views import register_views, sql_over_messages
 from celltally.sources.archive import Archive, stored_archive
 from celltally.sources.tables import read_tables
 
@@ -45,10 +45,11 @@ def ask(spark: SparkSession, archive: Archive, lists: Lists, question: str) -> D
 
     The first two carry the `folder_hour` of their messages. The views stay in the session for further questions.
     """
-    records = decode_records(archive.read(), keep=["folder_hour"])
-    summary = subscriber_summary(records, lists.subscribers, lists.offers, periods=["folder_hour"])
-    register_views(records=records, billing_summary=summary, **lists._asdict())
-    return spark.sql(question)
+    messages = archive.read()
+    billable = decode_records(messages, BILLING_FIELDS, keep=["folder_hour"])
+    summary = subscriber_summary(billable, lists.subscribers, lists.offers, periods=["folder_hour"])
+    register_views(billing_summary=summary, **lists._asdict())
+    return sql_over_messages(question, messages, keep=["folder_hour"])
 
 
 def site_category_usage(spark: SparkSession, data_dir: str, question: str = DATA_USE_BY_CITY_AND_CATEGORY) -> DataFrame:

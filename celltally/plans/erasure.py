@@ -9,7 +9,7 @@ from celltally.operators.skew import lookup, lookup_groups
 from celltally.schemas import DATE, layout
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.tables import TABLES, read_tables
-from celltally.storage import Storage, cut_lineage, materialize, work_folder
+from celltally.storage import Storage, WorkTables, cut_lineage, work_folder
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -32,7 +32,22 @@ def erase_numbers(numbers: DataFrame, table_path: str) -> DataFrame:
         raise FileNotFoundError(f"there is no stored history at {table_path}")
     table = history_table(numbers.sparkSession, table_path)
     table.recover()
-    erased = materialize(numbers).withColumn("erased", F.lit(True))
+    with WorkTables(numbers.sparkSession) as work:
+        before = _erase(work.write(numbers), table)
+    after = table.read().groupBy("event_day").agg(F.count("*").alias("rows"), F.count("tonumber").alias("numbers"))
+    return lookup_groups(before, after, ["event_day"]).select(
+        "event_day",
+        "rows_before",
+        (F.col("rows_before") - or_zero("rows")).alias("rows_deleted"),
+        or_zero("rows").alias("rows_after"),
+        "numbers_blanked",
+        or_zero("numbers").alias("numbers_left"),
+    )
+
+
+def _erase(numbers: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Rewrite the affected days, and return each day's counts from before."""
+    erased = numbers.withColumn("erased", F.lit(True))
     marked = lookup(table.read(), erased.toDF("fromnumber", "delete"), "fromnumber")
     marked = lookup(marked, erased.toDF("tonumber", "blank"), "tonumber").fillna(False, ["delete", "blank"])
     before = cut_lineage(
@@ -48,15 +63,7 @@ def erase_numbers(numbers: DataFrame, table_path: str) -> DataFrame:
         kept = marked.where((day.isin(days) | (day.isNull() & F.lit(None in days))) & ~F.col("delete"))
         blanked = kept.withColumn("tonumber", F.when(~F.col("blank"), F.col("tonumber")))
         table.rewrite(blanked, [[name] for name in days])
-    after = table.read().groupBy("event_day").agg(F.count("*").alias("rows"), F.count("tonumber").alias("numbers"))
-    return lookup_groups(before, after, ["event_day"]).select(
-        "event_day",
-        "rows_before",
-        (F.col("rows_before") - or_zero("rows")).alias("rows_deleted"),
-        or_zero("rows").alias("rows_after"),
-        "numbers_blanked",
-        or_zero("numbers").alias("numbers_left"),
-    )
+    return before
 
 
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from celltally.operators.decode import decode_records
 from celltally.schemas import DATE, LONG, STORED_RECORD, TEXT, TIME, layout
 from celltally.sinks.partitioned import PartitionedTable
-from celltally.sources.archive import ENQUEUE_TIME_FORMAT, Archive, in_hours, stored_archive
-from celltally.storage import work_folder
+from celltally.sources.archive import ENQUEUE_TIME_FORMAT, Archive, stored_archive
+from celltally.sources.ledger import take_new_files
+from celltally.storage import cached, work_folder
 
 RECORD_TABLE = layout(layout(filepath=TEXT, sequencenumber=LONG, enqueuedtime=TIME, event_day=DATE), STORED_RECORD)
 _MESSAGE_ID = ["filepath", "sequencenumber"]
@@ -21,17 +22,27 @@ def load_records(
 ) -> DataFrame:
     """Add the messages of these hours, or of all, that the table doesn't hold yet, and return the table.
 
-    What is new is decided message by message, so a load that stopped halfway is completed by the next one.
+    Files that were loaded before and haven't grown are skipped. The others' messages are checked against the days
+    that they fall on, so a load that stopped halfway is completed by the next one.
     """
     table = PartitionedTable(spark, table_path, RECORD_TABLE, ["event_day"])
-    stored = table.read().where(in_hours(hours)).select(*_MESSAGE_ID)
-    new = archive.read(hours).join(stored, _MESSAGE_ID, "left_anti")
-    records = decode_records(new, keep=[*_MESSAGE_ID, "enqueuedtimeutc"]).distinct()
-    enqueued = F.try_to_timestamp("enqueuedtimeutc", F.lit(ENQUEUE_TIME_FORMAT))
-    table.append(records.withColumns({"enqueuedtime": enqueued, "event_day": F.to_date("eventdate")}))
+    if intake := take_new_files(archive, hours, table_path, table.recover() or [], ["filepath", "size"]):
+        enqueued = F.try_to_timestamp("enqueuedtimeutc", F.lit(ENQUEUE_TIME_FORMAT))
+        decoded = decode_records(intake.messages, keep=[*_MESSAGE_ID, "enqueuedtimeutc"])
+        records = decoded.withColumns({"enqueuedtime": enqueued, "event_day": F.to_date("eventdate")})
+        with cached(records.select(*RECORD_TABLE.names).distinct()) as new:
+            days = new.groupBy(F.col("event_day").cast("string")).agg(F.min("filepath"), F.max("filepath")).collect()
+            same_files = F.col("filepath").between(*_span([path for _, *paths in days for path in paths]))
+            stored = table.read([[day] for day, *_ in days]).where(same_files).select(*_MESSAGE_ID)
+            table.append(new if stored.isEmpty() else new.join(stored, _MESSAGE_ID, "left_anti"))
+        table.save_progress(intake.ledger)
     return table.read()
 
 
+def _span(paths: Sequence[str]) -> tuple[str, str]:
+    return min(paths, default=""), max(paths, default="")
+
+
 def archived_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a data folder's whole archive into a new table."""
     return load_records(spark, stored_archive(spark, data_dir), work_folder(spark, "records"))

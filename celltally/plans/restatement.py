@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.records import BILLABLE, has_time, is_type, sum_or_zero
-from celltally.functions.times import hour_holding, hour_start
+from celltally.functions.times import hour_start
 from celltally.operators.decode import decode_records
 from celltally.schemas import DATE, LONG, TEXT, TIME, layout
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.archive import Archive
+from celltally.sources.ledger import take_new_files
 from celltally.storage import cut_lineage
 
 _KEYS = layout(event_day=DATE, event_hour=TIME, fromnumber=TEXT, billingtype=TEXT)
@@ -38,22 +39,19 @@ def usage_by_event_hour(messages: DataFrame) -> DataFrame:
 def restate_usage(
     spark: SparkSession, archive: Archive, table_path: str, hours: Sequence[datetime] | None = None
 ) -> DataFrame:
-    """Merge these archive hours, or all, into the totals, skipping hours merged before. Returns the totals.
+    """Merge the files of these archive hours, or of all, into the totals, each file once. Returns the totals.
 
-    Only the event days that the new records touch are read and rewritten. Offer an hour once it is complete.
+    An hour can be offered while it is still being archived, and again later. Only the event days that the new
+    records touch are read and rewritten.
     """
     table = PartitionedTable(spark, table_path, layout(_KEYS, _MEASURES), ["event_day"])
-    merged_hours = set(table.recover() or ())
-    offered = archive.hours() if hours is None else map(hour_holding, hours)
-    new_hours = archive.hours(among=[hour for hour in offered if hour.isoformat() not in merged_hours])
-    if new_hours:
-        added = cut_lineage(usage_by_event_hour(archive.read(new_hours)))
-        day = F.unix_date("event_day")
-        days = [number for (number,) in added.select(day).distinct().collect()]
+    if intake := take_new_files(archive, hours, table_path, table.recover() or []):
+        added = cut_lineage(usage_by_event_hour(intake.messages))
+        days = added.select(F.col("event_day").cast("string")).distinct().collect()
         totals = (
-            added.unionByName(table.read().where(day.isin(days)))
+            added.unionByName(table.read(days))
             .groupBy(*_KEYS.names)
             .agg(*(F.sum(name).alias(name) for name in _MEASURES.names))
         )
-        table.rewrite(totals, progress=sorted(merged_hours | {hour.isoformat() for hour in new_hours}))
+        table.rewrite(totals, progress=intake.ledger)
     return table.read().drop("event_day")

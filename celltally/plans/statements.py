@@ -1,5 +1,8 @@
 """Monthly statements. Unlike the hourly summary, they bill every record exactly once."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +44,23 @@ def monthly_statements(history: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
 
 
-def write_statements(history: DataFrame, subscribers: DataFrame, table_path: str) -> DataFrame:
-    """Replace the months that `history` covers in a table partitioned by month, and return the table."""
+def write_statements(
+    history: DataFrame, subscribers: DataFrame, table_path: str, months: Sequence[date] | None = None
+) -> DataFrame:
+    """Write statements to a table partitioned by month, and return the table.
+
+    The `months`, each named by any of its days, are replaced whole, so `history` must hold all their records. Other
+    months are left as they are. Only a table without statements can be filled without naming months.
+    """
     statements = monthly_statements(history, subscribers)
     table = PartitionedTable(history.sparkSession, table_path, statements.schema, ["month_start"])
-    table.replace(statements)
+    if months is not None:
+        starts = [month.replace(day=1) for month in months]
+        table.replace(statements.where(F.col("month_start").isin(starts)), [[start] for start in starts])
+    elif table.read().isEmpty():
+        table.replace(statements)
+    else:
+        raise ValueError(f"{table_path} already holds statements; name the months to write")
     return table.read()
 
 

@@ -33,10 +33,11 @@ def load_warehouse(
 
 
 def control_totals(summaries: DataFrame) -> DataFrame:
-    """Rows, call seconds, texts and data volume per hour and billing type, to check a load against its source."""
+    """Rows, call seconds, texts, data volume and data charges per hour and billing type, to check a load by."""
     return summaries.groupBy(*HOUR_STAMP.names, "BillingType").agg(
         F.count("*").alias("summary_rows"),
         F.sum("CallDuration").alias("call_duration"),
         F.sum("SMSCount").alias("sms_count"),
         F.sum("MB").alias("mb"),
+        F.sum("URICost").alias("uri_cost"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.records import BILLABLE, has_time, is_type, known_caller, positive, sum_or_zero
 from celltally.operators.accounts import plan_timeline
 from celltally.operators.copies import each_record_once
-from celltally.operators.ordered import latest, look_back, time_slices
+from celltally.operators.ordered import latest, look_back
 from celltally.sources.tables import read_tables
 
 
@@ -24,7 +24,7 @@ def with_plan_at_the_time(records: DataFrame, subscribers: DataFrame, changes: D
     )
     timeline = records.withColumn("is_record", F.lit(True)).unionByName(settings, allowMissingColumns=True)
     order = ["eventdate", "is_record"]
-    walked = look_back(timeline, ["fromnumber"], order, time_slices("eventdate"), then=latest("setting"))
+    walked = look_back(timeline, ["fromnumber"], order, then=latest("setting"))
     return walked.where("is_record").select(*records.columns, "then.dataplan")
 
 

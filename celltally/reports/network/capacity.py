@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from celltally.functions.records import CALL, has_time, has_tower, is_type, or_zero
 from celltally.functions.times import DAY_SECONDS, HOUR_SECONDS, MICROS, steps_since, within
 from celltally.operators.copies import each_record_once
-from celltally.operators.ordered import look_back, sum_before, time_slices
+from celltally.operators.ordered import look_back, sum_before
 from celltally.sources.tables import HISTORY_START, HISTORY_WEEKS, read_table
 
 
@@ -57,7 +57,7 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     )
     running = or_zero("before") + F.col("change")
     return (
-        look_back(changes, ["towerid"], ["instant"], time_slices("instant"), before=sum_before("change"))
+        look_back(changes, ["towerid"], ["instant"], before=sum_before("change"))
         .where(F.col("starts") > 0)
         .groupBy("towerid")
         .agg(

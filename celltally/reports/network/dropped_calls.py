@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from celltally.functions.records import CALL, has_time, has_two_parties, is_type
 from celltally.functions.times import MICROS
 from celltally.operators.copies import each_record_once
-from celltally.operators.ordered import look_back, previous, time_slices
+from celltally.operators.ordered import look_back, previous
 from celltally.sources.tables import read_table
 
 
@@ -22,9 +22,7 @@ def redial_rates(history: DataFrame, within_seconds: int = 60) -> DataFrame:
     )
     # Walking backwards in time, the row before a call is the pair's next call.
     backwards = calls.withColumns({"age": -F.unix_micros("eventdate"), "tie": F.bitwise_not("recordid")})
-    walked = look_back(
-        backwards, ["fromnumber", "tonumber"], ["age", "tie"], -time_slices("eventdate"), next_age=previous("age")
-    )
+    walked = look_back(backwards, ["fromnumber", "tonumber"], ["age", "tie"], next_age=previous("age"))
     pause = F.col("age") - F.col("next_age") - F.col("duration").cast("long") * MICROS
     redialled = F.count_if(pause.between(0, within_seconds * MICROS))
     return (

@@ -9,7 +9,7 @@ from celltally.functions.records import has_time, has_tower, non_empty
 from celltally.functions.times import LOCAL_OFFSET, MICROS, local_time
 from celltally.operators.copies import each_record_once
 from celltally.operators.enrich import tower_cities
-from celltally.operators.ordered import look_back, previous, time_slices
+from celltally.operators.ordered import look_back, previous
 from celltally.operators.skew import lookup
 from celltally.sources.tables import read_table, read_tables
 from celltally.storage import cut_lineage
@@ -24,7 +24,7 @@ def steps_between_towers(history: DataFrame) -> DataFrame:
     """Each record once, with its number's `previous_recordid` and `previous_towerid`, and the `gap_seconds` since."""
     carries = {f"previous_{name}": previous(name) for name in ("recordid", "towerid", "eventdate")}
     order = ["eventdate", "recordid"]
-    steps = look_back(_sightings(history), ["fromnumber"], order, time_slices("eventdate"), **carries)
+    steps = look_back(_sightings(history), ["fromnumber"], order, **carries)
     return steps.withColumn("gap_seconds", (F.unix_micros("eventdate") - F.unix_micros("previous_eventdate")) / MICROS)
 
 

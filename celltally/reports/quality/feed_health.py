@@ -7,7 +7,7 @@ from celltally.functions.records import has_time, or_zero, sum_or_zero
 from celltally.functions.times import LATENESS_SECONDS
 from celltally.operators.copies import each_message_once
 from celltally.operators.decode import decode_records
-from celltally.operators.ordered import look_back, number_slices, previous, sum_before
+from celltally.operators.ordered import look_back, previous, sum_before
 from celltally.operators.skew import lookup_groups
 from celltally.sources.tables import read_table
 from celltally.storage import cut_lineage
@@ -27,7 +27,7 @@ def missing_sequences(feed: DataFrame) -> DataFrame:
         .where("joint IS NOT NULL AND (below IS NULL OR above IS NULL)")
     )
     carries = {"first_missing": previous("joint"), "enqueued_before": previous("below")}
-    gaps = look_back(open_joints, ["partitionid"], ["joint"], number_slices("joint"), **carries)
+    gaps = look_back(open_joints, ["partitionid"], ["joint"], **carries)
     return gaps.where(F.col("enqueued_before").isNotNull()).select(
         "partitionid",
         "first_missing",
@@ -47,7 +47,7 @@ def arrival_lags(feed: DataFrame, allowance_seconds: int = LATENESS_SECONDS) ->
     lag_ms = (F.unix_millis("enqueuedtime") - F.unix_millis("eventdate")).alias("lag")
     lags = each_message_once(records.where(has_time()), "towerid", lag_ms)
     histogram = cut_lineage(lags.groupBy("towerid", "lag").agg(F.count("*").alias("messages")))
-    counted = look_back(histogram, ["towerid"], ["lag"], number_slices("lag"), faster=sum_before("messages"))
+    counted = look_back(histogram, ["towerid"], ["lag"], faster=sum_before("messages"))
     totals = histogram.groupBy("towerid").agg(F.sum("messages").alias("total"))
     lag, messages = F.col("lag"), F.col("messages")
 

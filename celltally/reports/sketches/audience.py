@@ -8,7 +8,7 @@ from celltally.operators.skew import lookup
 from celltally.schemas import BINARY, DATE, TEXT, layout
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.tables import read_tables
-from celltally.storage import work_folder
+from celltally.storage import cut_lineage, work_folder
 
 # 2^13 registers: at most 8 KiB per site and day, for a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -16,14 +16,21 @@ _DAILY_SKETCH = layout(uri=TEXT, event_day=DATE, visitors=BINARY)
 
 
 def store_daily_sketches(history: DataFrame, websites: DataFrame, table_path: str) -> DataFrame:
-    """Replace the days that `history` covers in a table of one HyperLogLog per site and day. Returns the table."""
+    """Add `history` to a table of one HyperLogLog per site and day, and return the table.
+
+    New sketches are merged into the stored ones, so late records can follow, and records offered twice count once.
+    """
     visits = history.where(is_type(DATA) & has_time() & non_empty("fromnumber"))
     table = PartitionedTable(history.sparkSession, table_path, _DAILY_SKETCH, ["event_day"])
-    table.replace(
+    table.recover()
+    added = cut_lineage(
         lookup(visits, websites.select("uri"), "uri", "left_semi")
         .groupBy("uri", F.to_date("eventdate").alias("event_day"))
         .agg(F.hll_sketch_agg("fromnumber", _SKETCH_BITS).alias("visitors"))
     )
+    stored = table.read(added.select(F.col("event_day").cast("string")).distinct().collect())
+    merged = added.unionByName(stored).groupBy("uri", "event_day").agg(F.hll_union_agg("visitors").alias("visitors"))
+    table.rewrite(merged)
     return table.read()
 
 

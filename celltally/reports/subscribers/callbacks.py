@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.records import CALL, has_time, has_two_parties, is_finite, is_type, sum_or_zero
 from celltally.operators.copies import each_record_once
-from celltally.operators.ordered import latest, look_back, time_slices
+from celltally.operators.ordered import latest, look_back
 from celltally.sources.tables import read_table
 
 
@@ -26,9 +26,7 @@ def callbacks_won(history: DataFrame, within: timedelta = timedelta(hours=1)) ->
         F.when(is_finite("cost"), F.col("cost")).alias("cost"),
     )
     missed, time = F.col("missed"), F.col("eventdate")
-    walked = look_back(
-        calls, ["caller", "target"], ["eventdate", "missed"], time_slices(time), rung_at=latest(F.when(missed, time))
-    )
+    walked = look_back(calls, ["caller", "target"], ["eventdate", "missed"], rung_at=latest(F.when(missed, time)))
     called_back = ~missed & (time <= F.col("rung_at") + F.lit(within))
     return (
         walked.where(missed | called_back)

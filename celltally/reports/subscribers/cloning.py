@@ -8,7 +8,7 @@ from celltally.functions.records import CALL, has_time, is_type, non_empty
 from celltally.functions.times import HOUR_SECONDS
 from celltally.operators.copies import each_record_once
 from celltally.operators.enrich import tower_positions
-from celltally.operators.ordered import look_back, max_before, time_slices
+from celltally.operators.ordered import look_back, max_before
 from celltally.operators.skew import lookup
 from celltally.reports.network.mobility import steps_between_towers
 from celltally.sources.tables import read_table, read_tables
@@ -42,13 +42,7 @@ def simultaneous_calls(history: DataFrame) -> DataFrame:
     calls = each_record_once(answered, "fromnumber", F.unix_seconds("eventdate").alias("start"), "duration")
     start, busy_until = F.col("start"), F.col("busy_until")
     end = start + F.col("duration")
-    walked = look_back(
-        calls,
-        ["fromnumber"],
-        ["start", "recordid"],
-        time_slices(F.timestamp_seconds(start)),
-        busy_until=max_before(end),
-    )
+    walked = look_back(calls, ["fromnumber"], ["start", "recordid"], busy_until=max_before(end))
     return (
         walked.groupBy("fromnumber")
         .agg(

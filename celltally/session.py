@@ -7,6 +7,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     # Split a skewed join even where that costs a shuffle: one number can hold a third of all records.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Likewise, merge that number's records into sessions before they are shuffled to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # State per subscriber outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

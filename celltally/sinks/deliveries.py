@@ -3,9 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from celltally.schemas import no_rows
 from celltally.storage import Storage
 
 
@@ -16,12 +14,13 @@ def discard(rows: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class DeliveryLog:
-    """A Parquet table with one partition per delivery. A partition appears whole and is never changed."""
+    """A table with one partition per delivery. A partition appears whole and is never changed."""
 
     spark: SparkSession
     path: str
+    format: str = "parquet"
 
-    def append(self, rows: DataFrame, delivery: int) -> None:
+    def append(self, rows: DataFrame, delivery: int, **options: str) -> None:
         """Store the rows of one delivery, unless an earlier try at it already has."""
         storage, target = Storage(self.spark), f"{self.path}/delivery={delivery}"
         if storage.exists(f"{self.path}/delivery={delivery + 1}"):
@@ -30,16 +29,9 @@ class DeliveryLog:
             discard(rows)
             return
         with storage.staging(self.path) as draft:
-            rows.write.parquet(draft)
+            rows.write.save(draft, self.format, **options)
             storage.publish(draft, target)
 
     def read(self) -> DataFrame:
         """The rows of all deliveries so far."""
-        return self.spark.read.parquet(self.path).drop("delivery")
-
-    def create_view(self, name: str, schema: StructType) -> None:
-        """Name the table in SQL. The view lists the files anew for every query, so it is never stale."""
-        if not Storage(self.spark).glob(f"{self.path}/delivery=*"):
-            self.append(no_rows(self.spark, schema), -1)
-        files = self.path.replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * EXCEPT (delivery) FROM parquet.`{files}`")
+        return self.spark.read.load(self.path, self.format).drop("delivery")

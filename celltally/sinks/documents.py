@@ -5,7 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from celltally.sinks.deliveries import DeliveryLog
 from celltally.storage import Storage
 
 # Spark's defaults would leave out null fields and cut times to milliseconds.
@@ -26,16 +28,26 @@ class DocumentStore:
     def append(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream once."""
         writer = rows.writeStream.outputMode("append").format(self.format).options(**self._options())
+        self.declare(rows.sparkSession, rows.schema)
+        return writer if self.path is None else writer.option("path", self.path)
+
+    def append_delivery(self, rows: DataFrame, delivery: int) -> None:
+        """Add rows from `foreachBatch`, instead of with `append`. A connector may be sent a delivery twice."""
         if self.path is None:
-            return writer
-        Storage(rows.sparkSession).write_json(f"{self.path}/_schema.json", rows.schema.toDDL())
-        return writer.option("path", self.path)
+            rows.write.save(format=self.format, mode="append", **self._options())
+        else:
+            DeliveryLog(rows.sparkSession, self.path, self.format).append(rows, delivery, **self._options())
+
+    def declare(self, spark: SparkSession, schema: StructType) -> None:
+        """Note in a folder what its documents look like, so that it can be read exactly, and before the first."""
+        if self.path is not None:
+            Storage(spark).write_json(f"{self.path}/_schema.json", schema.toDDL())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The documents stored so far, with the types they were written with."""
         reader = spark.read.format(self.format).options(**self._options())
         saved = self.path and Storage(spark).read_json(f"{self.path}/_schema.json")
-        return (reader.schema(saved) if saved else reader).load(self.path)
+        return (reader.schema(saved) if saved else reader).load(self.path).drop("delivery")
 
     def _options(self) -> dict[str, str]:
         return {**(_JSON_OPTIONS if self.format == "json" else {}), **self.options}

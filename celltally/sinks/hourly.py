@@ -24,6 +24,17 @@ def hour_partition(hour: datetime) -> Partition:
     return hour.year, hour.month, hour.day, hour.hour
 
 
+def hour_editions(spark: SparkSession, path: str) -> dict[datetime, str]:
+    """The hours of an hourly table, each with the name of its first file, which every write of the hour changes."""
+    storage, editions = Storage(spark), {}
+    if not storage.exists(path):
+        raise FileNotFoundError(f"there is no hourly table at {path}")
+    for file in storage.glob(f"{path}/Year=*/Month=*/Day=*/Hour=*/*.parquet"):
+        *folders, name = file.path.split("/")[-5:]
+        editions.setdefault(datetime(*(int(folder.partition("=")[2]) for folder in folders), tzinfo=UTC), name)
+    return editions
+
+
 def write_hours(summary: DataFrame, path: str, hours: Sequence[datetime]) -> None:
     """Replace these hours of an hourly table, in parallel, even where the new summary is empty."""
     hourly_table(summary.sparkSession, path).replace(summary, map(hour_partition, hours))
@@ -38,7 +49,9 @@ def publish_hours(summary: DataFrame, folder: str, hours: Sequence[datetime]) ->
     spark = summary.sparkSession
     storage = Storage(spark)
     file_hour = F.format_string("%04d%02d%02d%02d", *HOUR_STAMP.names)
-    by_hour = summary.withColumn("file_hour", file_hour).repartition(max(len(hours), 1), "file_hour")
+    # By position rather than by hash, which would give some tasks several hours and others none.
+    task = F.array_position(F.lit(["", *(f"{hour:%Y%m%d%H}" for hour in hours)]), F.col("file_hour")).cast("int")
+    by_hour = summary.withColumn("file_hour", file_hour).repartitionById(max(len(hours), 1), task)
     paths = [f"{folder}/{hour.strftime(HOUR_FILE)}" for hour in hours]
     with storage.staging(folder) as staging:
         by_hour.write.option("maxRecordsPerFile", 0).partitionBy("file_hour").parquet(staging)

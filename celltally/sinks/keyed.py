@@ -2,18 +2,21 @@
 
 from collections import deque
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from celltally.operators.skew import estimated_bytes
+from celltally.operators.skew import MIB, estimated_bytes
 from celltally.schemas import no_rows
 from celltally.sinks.deliveries import discard
 from celltally.storage import Storage
 
 # Superseded files stay for this many further rewrites, so that queries already reading them can finish.
 _GRACE_REWRITES = 20
+# Appended rows are gathered into folders of at least this size, which are then left alone.
+FULL_FOLDER_BYTES = 256 * MIB
 
 
 class KeyedTable:
@@ -36,6 +39,10 @@ class KeyedTable:
         """The number of the last write; None before the first."""
         return self._current()["version"]
 
+    def note(self) -> Any:
+        """The JSON value that was saved together with the last write, if any."""
+        return self._current().get("note")
+
     def has_applied(self, version: int) -> bool:
         """Whether a delivery has been written already. Only the last one can rightly come again."""
         last = self.version()
@@ -49,7 +56,7 @@ class KeyedTable:
         if current["version"] is None:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         rows = self._rows(current["layers"], current["schema"])
-        if len(current["layers"]) > 1:
+        if current["keys"] and len(current["layers"]) > 1:
             rows = _newest(rows, current["keys"])
         return current["version"], rows.drop("_version")
 
@@ -59,11 +66,8 @@ class KeyedTable:
             return no_rows(self._spark, schema_if_new)
         return self.snapshot()[1]
 
-    def upsert(self, rows: DataFrame, version: int | None = None, expired: Column | None = None) -> None:
-        """Insert or update rows, at most one per key. Null is a key like any other.
-
-        Keys that match `expired` will not be read again, and are dropped when their files are next folded.
-        """
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or update rows, at most one per key. Null is a key like any other."""
         if not self._keys:
             raise ValueError("an upsert needs the table's keys")
         current = self._current()
@@ -75,15 +79,27 @@ class KeyedTable:
             folded = changes if kept else changes.union(oldest)
             stacked = rows.withColumn("_version", F.lit(current["version"] + 1)).unionByName(folded)
             rows = _newest(stacked, self._keys).drop("_version")
-            if expired is not None:
-                rows = rows.where(~expired.eqNullSafe(True))
         self._commit(rows, version, on_top_of=kept)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows to a table without keys. Small folders are merged, so their number follows the data's size."""
+        current = self._current()
+        layers, full = current["layers"], current.get("note") or 0
+        if len(layers) - full >= self._max_layers:
+            while full < len(layers) and self._is_full(layers[full], current["schema"]):
+                full += 1
+            if small := layers[full:]:
+                rows, layers = rows.unionByName(self._rows(small, current["schema"]).drop("_version")), layers[:full]
+        self._commit(rows, version, on_top_of=layers, note=full)
+
+    def replace(self, rows: DataFrame, version: int | None = None, note: Any = None) -> None:
         """Make `rows` the table's whole content."""
-        self._commit(rows, version, on_top_of=[])
+        self._commit(rows, version, on_top_of=[], note=note)
+
+    def _is_full(self, layer: str, schema: str) -> bool:
+        return estimated_bytes(self._rows([layer], schema)) >= FULL_FOLDER_BYTES
 
-    def _commit(self, rows: DataFrame, version: int | None, on_top_of: list[str]) -> None:
+    def _commit(self, rows: DataFrame, version: int | None, on_top_of: list[str], note: Any = None) -> None:
         current = self._current()
         if version is None:
             version = (current["version"] or 0) + 1
@@ -96,7 +112,7 @@ class KeyedTable:
         layers = [*on_top_of, folder.rpartition("/")[2]]
         self._storage.write_json(
             f"{self._path}/_current.json",
-            {"version": version, "keys": self._keys, "layers": layers, "schema": stamped.schema.toDDL()},
+            {"version": version, "keys": self._keys, "layers": layers, "schema": stamped.schema.toDDL(), "note": note},
         )
         if superseded := current["layers"][len(on_top_of) :]:
             self._retire(superseded)

@@ -4,20 +4,18 @@ The rows live in shared files rather than in Spark's memory sink, so they can be
 and be read from other applications too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
 
 
 def live_rows(stream: DataFrame, view: str, path: str) -> DataStreamWriter:
-    """Show every row that a stream has emitted so far as `view`."""
-    log = DeliveryLog(stream.sparkSession, path)
-    log.create_view(view, stream.schema)
-    return stream.writeStream.outputMode("append").foreachBatch(log.append)
+    """Show every row that a stream has emitted so far as `view`. Small deliveries are compacted as they pile up."""
+    table = KeyedTable(stream.sparkSession, path)
+    return _shown(stream, view, table, table.append).outputMode("append")
 
 
 def live_totals(stream: DataFrame, view: str, path: str, keys: Sequence[str] = ()) -> DataStreamWriter:
@@ -27,11 +25,14 @@ def live_totals(stream: DataFrame, view: str, path: str, keys: Sequence[str] = (
     small ones.
     """
     table = KeyedTable(stream.sparkSession, path, keys)
-    write = table.upsert if keys else table.replace
+    write, mode = (table.upsert, "update") if keys else (table.replace, "complete")
+    return _shown(stream, view, table, write).outputMode(mode)
 
+
+def _shown(stream: DataFrame, view: str, table: KeyedTable, write: Callable) -> DataStreamWriter:
     def store(rows: DataFrame, delivery: int) -> None:
         write(rows, delivery)
         table.read().createOrReplaceTempView(view)
 
     table.read(stream.schema).createOrReplaceTempView(view)
-    return stream.writeStream.outputMode("update" if keys else "complete").foreachBatch(store)
+    return stream.writeStream.foreachBatch(store)

@@ -27,11 +27,13 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The table's rows; none before the first write."""
-        if not Storage(configure(self.spark)).exists(self.path):
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table's rows, none before the first write; or those of some partitions, without listing the others."""
+        folders = [self.path] if partitions is None else [f"{self.path}/{self._folder(each)}" for each in partitions]
+        if not (folders := list(filter(Storage(configure(self.spark)).exists, folders))):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

@@ -28,6 +28,7 @@ HOUR_FOLDER = "%Y/%m/%d/%H"
 ENQUEUE_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
 _HOUR_FOLDER_LENGTH = len("YYYY/MM/DD/HH")
 _PATH_SEGMENTS = 9
+_AVRO_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.avro"}
 
 
 class Archive(Protocol):
@@ -39,6 +40,9 @@ class Archive(Protocol):
     def read(self, hours: Sequence[datetime] | None = None) -> DataFrame:
         """The messages of these hours, or of all, with their `filepath`, `folder_hour` and `partitionid`."""
 
+    def files(self, hours: Sequence[datetime] | None = None) -> DataFrame:
+        """The `filepath`, `folder_hour` and `size` of the files of these hours, or of all. No body is read."""
+
 
 @dataclass(frozen=True)
 class AvroArchive:
@@ -57,7 +61,13 @@ class AvroArchive:
         folders = self._feed_folders(hours)
         if not folders:
             return _feed_messages(no_rows(self.spark, TABLES["cdr_capture"]), self.feed)
-        rows = read_avro_messages(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.avro")
+        return self._located(read_avro_messages(self.spark, folders, **_AVRO_FILES))
+
+    def files(self, hours: Sequence[datetime] | None = None) -> DataFrame:
+        listed = self.spark.read.format("binaryFile").options(**_AVRO_FILES).load(self._feed_folders(hours))
+        return self._located(listed).select("filepath", "folder_hour", F.col("length").alias("size"))
+
+    def _located(self, rows: DataFrame) -> DataFrame:
         in_uri = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS)
         unescaped = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
         relative_path = F.when(F.col("_metadata.file_path").contains("%"), unescaped).otherwise(in_uri)
@@ -67,8 +77,9 @@ class AvroArchive:
         storage = Storage(configure(self.spark))
         if not storage.exists(self.root):
             raise FileNotFoundError(f"there is no archive at {self.root}")
-        wanted = ["[0-9]*/*/*/*"] if hours is None else _folders_of(hours)
-        return [found.path for hour in wanted for found in storage.glob(f"{self.root}/{hour}/{self.feed}")]
+        if hours is None:
+            return [found.path for found in storage.glob(f"{self.root}/[0-9]*/*/*/*/{self.feed}")]
+        return list(filter(storage.exists, (f"{self.root}/{hour}/{self.feed}" for hour in _folders_of(hours))))
 
 
 @dataclass(frozen=True)
@@ -85,6 +96,9 @@ class TableArchive:
     def read(self, hours: Sequence[datetime] | None = None) -> DataFrame:
         return _feed_messages(self.rows.where(in_hours(hours)), self.feed)
 
+    def files(self, hours: Sequence[datetime] | None = None) -> DataFrame:
+        return self.read(hours).groupBy("filepath", "folder_hour").agg(F.count("*").alias("size"))
+
 
 def stored_archive(spark: SparkSession, data_dir: str) -> TableArchive:
     """The archive that a data folder keeps as its `cdr_capture` table."""

@@ -67,7 +67,8 @@ class Feed:
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """The stream of messages enqueued at or after `since`, or of all."""
         reader = configure(spark).readStream.format(self.format).options(**self.reader_options(since))
-        messages = self.as_messages(reader.schema(MESSAGE).load(self.path) if self.path else reader.load())
+        from_files = self.path or "path" in self.options
+        messages = self.as_messages((reader.schema(MESSAGE) if from_files else reader).load(self.path))
         if since is not None:
             messages = messages.where(F.col("enqueuedtime") >= F.lit(since))
         return messages.repartition(self.decoders) if self.decoders else messages
@@ -78,7 +79,7 @@ class Consumer:
     """One job's own position in a feed, kept in its `checkpoint` folder.
 
     The start position counts on the first launch only. With `drain` the job stops once it has caught up;
-    otherwise it takes deliveries back to back, or every `interval`.
+    otherwise it takes a delivery every `interval`.
     """
 
     feed: Feed
@@ -86,7 +87,7 @@ class Consumer:
     start: StartPosition = LATEST
     launched_at: datetime | str | None = None
     drain: bool = False
-    interval: str = "0 seconds"
+    interval: str = "1 second"
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The stream of this consumer's messages."""

@@ -1,12 +1,18 @@
 """The lookup lists, which are kept by hand as multi-line JSON: one array of objects per file."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from celltally.operators.enrich import Lists
 from celltally.operators.layout import to_layout
+from celltally.schemas import TEXT
 from celltally.session import configure
 from celltally.sources.tables import TABLES
+from celltally.storage import Storage, materialize
 
 # The path of a list's JSON, or a list that is loaded already.
 ListSource = str | DataFrame
@@ -16,13 +22,28 @@ def read_list(spark: SparkSession, path: str, schema: StructType | None = None)
     """Every row of a JSON file, or of a folder of them. One task reads one file, so split a long list.
 
     With a schema, keys match in any case and values are read as text before they are typed, so a phone number
-    written without quotes stays a number's text. Without one, the columns are inferred. A file that isn't valid
-    JSON fails the job, since billing with half a list would go unnoticed.
+    written without quotes stays a number's text. Without one, the columns are inferred.
+
+    Billing with half a list would go unnoticed. So the job fails on a file that isn't valid JSON, on a list with rows
+    but without the schema's first column, its key, and on a value that doesn't have its column's type.
     """
     reader = configure(spark).read.options(multiLine=True, mode="FAILFAST")
     if schema is None:
         return reader.json(path)
-    return to_layout(reader.option("primitivesAsString", True).json(path), schema)
+    rows = reader.option("primitivesAsString", True).json(path)
+    found = {field.name.lower(): field.dataType for field in rows.schema}
+    if schema.names[0].lower() not in found and not rows.isEmpty():
+        raise ValueError(f"the list at {path} has no {schema.names[0]}, only {rows.columns}")
+    present = [field for field in schema if field.name.lower() in found]
+    if nested := [field.name for field in present if found[field.name.lower()] != TEXT]:
+        raise ValueError(f"the list at {path} has arrays or objects for {nested}")
+    return to_layout(rows, schema, {field.name: _typed(field, path) for field in present if field.dataType != TEXT})
+
+
+def _typed(field: StructField, path: str) -> Column:
+    text = F.col(field.name)
+    complaint = F.concat(F.lit(f"the list at {path} has a {field.name} that isn't a number: "), text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint)))
 
 
 def load_list(spark: SparkSession, source: ListSource, schema: StructType) -> DataFrame:
@@ -30,6 +51,26 @@ def load_list(spark: SparkSession, source: ListSource, schema: StructType) -> Da
     return read_list(spark, source, schema) if isinstance(source, str) else source
 
 
+def prepared_list(
+    spark: SparkSession, source: ListSource, schema: StructType, prepare: Callable[[DataFrame], DataFrame], under: str
+) -> DataFrame:
+    """A list in the form that a stream needs, as Parquet, so that deliveries don't prepare it again and again.
+
+    A later launch finds the table again for as long as the list's files are unchanged.
+    """
+    if not isinstance(source, str):
+        return materialize(prepare(source), under)
+    storage = Storage(spark)
+    edition = sha256(repr(storage.glob(source) + storage.glob(f"{source}/*")).encode()).hexdigest()[:16]
+    if storage.exists(folder := f"{under}/list-{edition}"):
+        return spark.read.parquet(folder)
+    rows = prepare(read_list(spark, source, schema))
+    with storage.staging(under) as draft:
+        rows.write.parquet(draft)
+        storage.publish(draft, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def read_lists(spark: SparkSession, folder: str) -> Lists:
     """`towers.json`, `subscribers.json`, `websites.json` and `offers.json` from one folder."""
     return Lists(*(read_list(spark, f"{folder}/{name}.json", TABLES[name]) for name in Lists._fields))

@@ -12,6 +12,7 @@ TABLES = {
     "cdr_feed": schemas.MESSAGE,
     "cdr_capture": layout(schemas.ARCHIVED_MESSAGE, filepath=TEXT),
     "cdr_history": layout(layout(recordid=LONG), schemas.STORED_RECORD),
+    "cdr_recent": layout(layout(recordid=LONG), schemas.STORED_RECORD),
     "subscribers": schemas.SUBSCRIBERS,
     "subscriber_changes": schemas.SUBSCRIBER_CHANGES,
     "fraud_cases": schemas.FRAUD_CASES,

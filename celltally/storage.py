@@ -1,6 +1,8 @@
 """Work folders and small metadata operations on whatever file system Spark reads and writes."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -123,13 +125,14 @@ class Storage:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share: `spark.checkpoint.dir`, or a temporary one on a single machine."""
+    """The folder that all executors share: `spark.checkpoint.dir`, or in local mode one that lasts until exit."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="celltally-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.functions.records import DATA, non_empty, or_zero
 from celltally.operators.decode import decode_one_type
-from celltally.operators.ordered import look_back, sum_before, time_slices
+from celltally.operators.ordered import look_back, sum_before
 from celltally.operators.skew import lookup
 from celltally.sinks.deliveries import DeliveryLog
-from celltally.sinks.keyed import KeyedTable
 from celltally.sources.feed import Consumer, replay
 from celltally.storage import cached
+from celltally.streaming.lateness import with_retention
 
 DAILY_ALLOWANCE_BYTES = 204_800
 ALERT_PERCENTS = (50, 80, 100)
@@ -29,7 +29,7 @@ def level_crossings(use: DataFrame, allowance: int, percents: Sequence[int]) ->
     """
     before, level = or_zero("before"), F.col("level_percent") * F.lit(allowance).cast("long")
     return (
-        look_back(use, _ACCOUNT_DAY, ["enqueuedtime"], time_slices("enqueuedtime"), before=sum_before("bytes"))
+        look_back(use, _ACCOUNT_DAY, ["enqueuedtime"], before=sum_before("bytes"))
         .where(F.col("enqueuedtime").isNotNull())
         .withColumn("level_percent", F.explode(F.lit(list(percents))))
         .where((before * 100 < level) & ((before + F.col("bytes")) * 100 >= level))
@@ -43,32 +43,47 @@ def run_allowance_alerts(
     path: str,
     allowance: int = DAILY_ALLOWANCE_BYTES,
     percents: Sequence[int] = ALERT_PERCENTS,
+    retention_days: int | None = None,
 ) -> StreamingQuery:
     """Append each alert to the table at `path` with the delivery that causes it. Days go by enqueue time.
 
-    The daily totals are kept in a table beside the checkpoint. A delivery updates those of its own numbers, after
-    storing its alerts, so if it is tried again it finds the same totals and raises the same alerts.
+    The daily totals are Spark's state. Each delivery yields its own records and the totals that they changed, and
+    only the records of numbers that crossed a level are put in order. Totals are kept for good, so no lagging
+    partition can repeat an alert. With `retention_days`, older days are forgotten and raise no more alerts.
     """
     if allowance <= 0:
         raise ValueError(f"the allowance must be positive, not {allowance}")
-    alerts, totals = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/daily-use", _ACCOUNT_DAY)
+    alerts = DeliveryLog(spark, path)
     records = decode_one_type(consumer.messages(spark), DATA, ["fromnumber", "bytes"], keep=["enqueuedtime"])
     arrivals = records.where(non_empty("fromnumber") & (F.col("bytes") > 0)).select(
-        "fromnumber", F.to_date("enqueuedtime").alias("usage_day"), "enqueuedtime", F.col("bytes").cast("long")
+        "fromnumber", F.to_date("enqueuedtime").alias("usage_day"), "enqueuedtime", "bytes"
     )
+    totals = (
+        with_retention(arrivals, retention_days)
+        .groupBy("fromnumber", F.window("enqueuedtime", "1 day"))
+        .agg(F.sum("bytes").alias("total"))
+        .select("fromnumber", F.to_date("window.start").alias("usage_day"), "total")
+    )
+
+    def is_crossed(percent: Column) -> Column:
+        level = percent.cast("long") * allowance
+        return (F.col("bytes") * 100 < level) & (F.col("total") * 100 >= level)
 
-    def advance(arrived: DataFrame, delivery: int) -> None:
-        if totals.has_applied(delivery):
-            return
-        with cached(arrived.groupBy(*_ACCOUNT_DAY, "enqueuedtime").agg(F.sum("bytes").alias("bytes"))) as new:
-            earlier = lookup(totals.read(new.schema), new.select(*_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "left_semi")
-            long_past = F.col("usage_day") < new.agg(F.date_sub(F.min("usage_day"), 1)).scalar()
-            with cached(new.unionByName(earlier, allowMissingColumns=True)) as use:
+    def advance(rows: DataFrame, delivery: int) -> None:
+        with cached(rows):
+            earlier = (
+                rows.groupBy(*_ACCOUNT_DAY)
+                .agg(F.max("total").alias("total"), (F.max("total") - F.sum("bytes")).alias("bytes"))
+                .where(F.exists(F.lit(list(percents)), is_crossed))
+                .drop("total")
+            )
+            new = rows.where("total IS NULL").groupBy(*_ACCOUNT_DAY, "enqueuedtime").agg(F.sum("bytes").alias("bytes"))
+            crossing = lookup(new, earlier.select(*_ACCOUNT_DAY), _ACCOUNT_DAY, "left_semi")
+            with cached(crossing.unionByName(earlier, allowMissingColumns=True)) as use:
                 alerts.append(level_crossings(use, allowance, percents), delivery)
-                used = use.groupBy(*_ACCOUNT_DAY).agg(F.sum("bytes").alias("bytes"))
-                totals.upsert(used, delivery, expired=long_past)
 
-    return consumer.run(arrivals.writeStream.foreachBatch(advance))
+    both = arrivals.unionByName(totals, allowMissingColumns=True)
+    return consumer.run(both.writeStream.outputMode("update").foreachBatch(advance))
 
 
 def allowance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
 """How long jobs wait for late records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from celltally.functions.times import LATENESS_SECONDS, is_timely
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from celltally.functions.times import LATENESS_SECONDS, MICROS, is_timely
+
+# Whole days, so that windows keep their bounds, and more than any decoded time lies before 1970.
+_EPOCH_SHIFT_SECONDS = 1_000_000_080_000
 
 
 def with_lateness(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -10,10 +16,32 @@ def with_lateness(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFr
     return records.withWatermark("eventdate", f"{seconds} seconds")
 
 
+def with_retention(records: DataFrame, days: int | None) -> DataFrame:
+    """Let state go that is so many days older than the latest enqueue time; None keeps it for good."""
+    return records if days is None else records.withWatermark("enqueuedtime", f"{days} days")
+
+
+def finished_windows(
+    records: DataFrame, total: Callable[[DataFrame], DataFrame], seconds: int = LATENESS_SECONDS
+) -> DataFrame:
+    """`total`, an aggregation over event windows, `with_lateness` for records whose clocks may say anything.
+
+    Spark's first watermark is the start of 1970, so it would drop earlier records as late from the outset. All times
+    are therefore moved far ahead on the way in, and the result's time columns are moved back.
+    """
+
+    def moved(time: str, direction: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + direction * _EPOCH_SHIFT_SECONDS * MICROS)
+
+    totals = total(with_lateness(records.withColumn("eventdate", moved("eventdate", 1)), seconds))
+    return totals.withColumns({name: moved(name, -1) for name, kind in totals.dtypes if kind == "timestamp"})
+
+
 def timely_records(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The records whose `enqueuedtime` is within `seconds` after their event time, watermarked. Filter first.
 
-    The broker's clock vouches for these records. A tower whose clock jumps ahead can't close everyone's windows,
-    and no timely record can be behind the watermark, so results don't depend on how deliveries are cut.
+    The broker's clock vouches for these records, so a tower whose clock jumps ahead can't close everyone's windows.
+    In a feed that arrives in enqueue order none of them is ever behind the watermark, however deliveries are cut.
+    Where broker partitions lag one another they can be; let such jobs read the feed of `lagging.run_aligned_feed`.
     """
     return with_lateness(records.where(is_timely(seconds)).drop("enqueuedtime"), seconds)

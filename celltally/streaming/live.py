@@ -1,17 +1,19 @@
 """Look into the live feed: record by record, and as running totals per tower."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.operators.enrich import enrich, with_towers
+from celltally.operators.enrich import Lists, enrich, with_towers
+from celltally.operators.skew import fits_broadcast, rows_for_keys
 from celltally.operators.summaries import tower_traffic
-from celltally.schemas import TOWERS
+from celltally.schemas import SUBSCRIBERS, TOWERS
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_rows, live_totals
 from celltally.sources.feed import Consumer, replay
-from celltally.sources.lists import ListSource, load_list, read_lists
-from celltally.sources.tables import read_table
-from celltally.storage import materialize
+from celltally.sources.lists import ListSource, load_list, prepared_list, read_list
+from celltally.sources.tables import TABLES, read_table
+from celltally.storage import cached
 
 
 def run_tower_traffic(
@@ -31,12 +33,35 @@ def run_event_view(
 
 
 def run_enrichment(spark: SparkSession, consumer: Consumer, lists_folder: str, store: DocumentStore) -> StreamingQuery:
-    """Store every record with its tower, subscriber, website and offer details, as it arrives."""
-    lists = read_lists(spark, lists_folder)
-    # Every delivery reads the lists again, so the one that grows is turned from JSON into Parquet first.
-    subscribers = materialize(lists.subscribers, under=consumer.checkpoint)
-    enriched = enrich(consumer.records(spark), lists._replace(subscribers=subscribers))
-    return consumer.run(store.append(enriched.toDF(*(name.lower() for name in enriched.columns))))
+    """Store every record with its tower, subscriber, website and offer details, as it arrives.
+
+    A subscriber list too large to broadcast is cut down to each delivery's numbers before it is shuffled.
+    """
+
+    def by_number(subscribers: DataFrame) -> DataFrame:
+        return subscribers.sortWithinPartitions("subscribernumber")
+
+    everyone = prepared_list(spark, f"{lists_folder}/subscribers.json", SUBSCRIBERS, by_number, consumer.checkpoint)
+    towers, websites, offers = (
+        read_list(spark, f"{lists_folder}/{name}.json", TABLES[name]) for name in ("towers", "websites", "offers")
+    )
+    is_short = fits_broadcast(everyone)
+
+    def with_details(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+        enriched = enrich(records, Lists(towers, subscribers, websites, offers))
+        return enriched.toDF(*(name.lower() for name in enriched.columns))
+
+    def advance(records: DataFrame, delivery: int) -> None:
+        if is_short:
+            store.append_delivery(with_details(records, everyone), delivery)
+            return
+        with cached(records):
+            callers = rows_for_keys(everyone, records.select(F.col("fromnumber").alias("subscribernumber")))
+            store.append_delivery(with_details(records, callers), delivery)
+
+    stream = consumer.records(spark)
+    store.declare(spark, with_details(stream, everyone).schema)
+    return consumer.run(stream.writeStream.foreachBatch(advance))
 
 
 def running_tower_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.operators.enrich import smallest_listed
-from celltally.operators.skew import lookup
+from celltally.operators.skew import lookup, rows_for_keys
 from celltally.sinks.keyed import KeyedTable
 from celltally.sources.feed import Consumer
+from celltally.storage import cached
 
 
 def publish_plans(subscribers: DataFrame, path: str) -> int:
@@ -15,14 +16,15 @@ def publish_plans(subscribers: DataFrame, path: str) -> int:
     table = KeyedTable(subscribers.sparkSession, path)
     version = (table.version() or 0) + 1
     plans = smallest_listed(subscribers, "subscribernumber", "dataplan")
-    table.replace(plans.toDF("fromnumber", "dataplan"), version)
+    table.replace(plans.toDF("fromnumber", "dataplan").orderBy("fromnumber"), version)
     return version
 
 
 def run_plan_traffic(spark: SparkSession, consumer: Consumer, plans_path: str, totals_path: str) -> StreamingQuery:
     """Keep events and bytes per list version and data plan in the table at `totals_path`.
 
-    Each delivery is counted under the one version that is current when it starts, and is never restated.
+    Each delivery is counted under the one version that is current when it starts, and is never restated. Only
+    the plans of its own numbers leave the scan of the list.
     """
     published, totals = KeyedTable(spark, plans_path), KeyedTable(spark, totals_path)
 
@@ -33,14 +35,15 @@ def run_plan_traffic(spark: SparkSession, consumer: Consumer, plans_path: str, t
         by_number = records.groupBy("fromnumber").agg(
             F.count("*").alias("event_count"), F.sum("bytes").alias("total_bytes")
         )
-        added = lookup(by_number, plans, "fromnumber").select(
-            F.lit(version).alias("list_version"), "dataplan", "event_count", "total_bytes"
-        )
-        summed = (
-            added.unionByName(totals.read(added.schema))
-            .groupBy("list_version", "dataplan")
-            .agg(F.sum("event_count").alias("event_count"), F.sum("total_bytes").alias("total_bytes"))
-        )
-        totals.replace(summed, delivery)
+        with cached(by_number):
+            added = lookup(by_number, rows_for_keys(plans, by_number.select("fromnumber")), "fromnumber").select(
+                F.lit(version).alias("list_version"), "dataplan", "event_count", "total_bytes"
+            )
+            summed = (
+                added.unionByName(totals.read(added.schema))
+                .groupBy("list_version", "dataplan")
+                .agg(F.sum("event_count").alias("event_count"), F.sum("total_bytes").alias("total_bytes"))
+            )
+            totals.replace(summed, delivery)
 
     return consumer.run(consumer.records(spark, ["fromnumber", "bytes"]).writeStream.foreachBatch(advance))

@@ -10,49 +10,49 @@ from celltally.schemas import MESSAGE, STORED_RECORD
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer, replay
+from celltally.storage import cached
 from celltally.streaming.lateness import timely_records
 
+_ENVELOPE = [name for name in MESSAGE.names if name != "body"]
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """For update mode: each distinct timely record, in the delivery that first brings it.
 
-    Spark's streaming deduplication shuffles every copy of a record to one task. An aggregate folds the copies
-    before the shuffle, so a tower stuck resending one record costs nothing. Its state is the start time of the
-    first and last delivery with the record, and is dropped once no timely copy can come any more.
+def run_drop_resends(spark: SparkSession, consumer: Consumer, records_path: str, aside_path: str) -> StreamingQuery:
+    """Append each distinct timely record to one table, with the delivery that first brings it.
+
+    Every other message is a copy or is set aside, with its body and a `reason`: `untimely` if it is too late, dated
+    ahead or without a time, and `lagging` if its partition is so far behind that its earlier copies are forgotten.
+
+    Spark's streaming deduplication shuffles every copy of a record to one task. Here the state is a count, so copies
+    are folded before the shuffle. A record is new if all its copies so far came in the delivery at hand.
     """
-    return (
-        timely_records(decode_records(messages, keep=["enqueuedtime"]))
-        .withColumn("delivery", F.current_timestamp())
-        .groupBy(*STORED_RECORD.names)
-        .agg((F.min("delivery") == F.max("delivery")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def untimely_messages(messages: DataFrame) -> DataFrame:
-    """The messages that can't be checked for copies: too late, dated ahead, or without a time. Bodies are kept."""
-    envelope = [name for name in MESSAGE.names if name != "body"]
-    dated = decode_records(messages.withColumn("raw", F.col("body")), ["eventdate"], keep=[*envelope, "raw"])
-    untimely = dated.where(~is_timely()).select(*envelope, "raw", F.col("raw").alias("body"))
-    return decode_records(untimely, keep=[*envelope, "raw"]).withColumnRenamed("raw", "body")
-
-
-def run_drop_resends(
-    spark: SparkSession, consumer: Consumer, records_path: str, untimely_path: str
-) -> list[StreamingQuery]:
-    """Start the two queries that append first copies to one table and set untimely records aside in another."""
     messages = consumer.messages(spark)
-    passed = first_copies(messages).writeStream.outputMode("update")
-    return [
-        consumer.run(passed.foreachBatch(DeliveryLog(spark, records_path).append), "records"),
-        consumer.run(DocumentStore(untimely_path, "parquet").append(untimely_messages(messages)), "untimely"),
-    ]
+    with_bodies = decode_records(messages.withColumn("raw", F.col("body")), keep=[*_ENVELOPE, "raw"])
+    reason = F.when(is_timely(), "lagging").otherwise("untimely")
+    arrivals = with_bodies.withColumnRenamed("raw", "body").withColumn("reason", reason)
+    timely = timely_records(decode_records(messages, keep=["enqueuedtime"]))
+    counts = timely.groupBy(*STORED_RECORD.names).agg(F.count("*").alias("copies"))
+    passed, aside = DeliveryLog(spark, records_path), DocumentStore(aside_path, "parquet")
+    aside.declare(spark, arrivals.schema)
+
+    def advance(rows: DataFrame, delivery: int) -> None:
+        is_message = F.col("copies").isNull()
+        tallies = (
+            rows.where(~is_message | is_timely())
+            .groupBy(*STORED_RECORD.names)
+            .agg(F.count_if(is_message).alias("delivered"), F.max("copies").alias("so_far"))
+        )
+        with cached(rows), cached(tallies):
+            passed.append(tallies.where("delivered = so_far").select(*STORED_RECORD.names), delivery)
+            forgotten = tallies.where("so_far IS NULL").agg(F.max("eventdate")).scalar()
+            unchecked = rows.where(is_message & (~is_timely() | (F.col("eventdate") <= forgotten)))
+            aside.append_delivery(unchecked.drop("copies"), delivery)
+
+    both = arrivals.unionByName(counts, allowMissingColumns=True)
+    return consumer.run(both.writeStream.outputMode("update").foreachBatch(advance))
 
 
 def distinct_timely_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a stored feed that are passed on."""
     consumer, output = replay(spark, data_dir, "resends")
-    for query in run_drop_resends(spark, consumer, f"{output}/records", f"{output}/untimely"):
-        query.awaitTermination()
+    run_drop_resends(spark, consumer, f"{output}/records", f"{output}/aside").awaitTermination()
     return DeliveryLog(spark, f"{output}/records").read()

@@ -1,15 +1,18 @@
 """Match missed calls with the calls that return them, as both stream in."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.functions.records import CALL, has_two_parties
-from celltally.functions.times import time_slot
+from celltally.functions.times import is_timely, time_slot
 from celltally.operators.decode import decode_one_type
 from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer
-from celltally.streaming.lateness import timely_records
+from celltally.streaming.lateness import with_lateness
 from celltally.streaming.replays import appended_rows
 
 RETURN_SECONDS = 600
@@ -21,20 +24,14 @@ def match_returns(messages: DataFrame, within_seconds: int = RETURN_SECONDS) ->
     The time slot is part of the join key. Two busy numbers are thereby spread over tasks, and a call is compared
     only with calls near it in time. The time bounds let Spark forget calls that can no longer be matched.
     """
-    calls = decode_one_type(messages, CALL, ["eventdate", "fromnumber", "tonumber", "duration"], keep=["enqueuedtime"])
-
-    def distinct_calls(outcome: Column) -> DataFrame:
-        timely = timely_records(calls.where(has_two_parties() & outcome))
-        return timely.select("fromnumber", "tonumber", "eventdate").dropDuplicates()
-
     own_slot = time_slot("missed_at", within_seconds)
     missed = (
-        distinct_calls(F.col("duration") == 0)
+        _distinct_calls(messages, F.col("duration") == 0, "-?0")
         .toDF("caller", "callee", "missed_at")
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
     )
     answered = (
-        distinct_calls(F.col("duration") > 0)
+        _distinct_calls(messages, F.col("duration") > 0, "[1-9]")
         .toDF("callee", "caller", "returned_at")
         .withColumn("slot", time_slot("returned_at", within_seconds))
     )
@@ -45,6 +42,23 @@ def match_returns(messages: DataFrame, within_seconds: int = RETURN_SECONDS) ->
     )
 
 
+def _distinct_calls(messages: DataFrame, outcome: Column, duration_begins: str) -> DataFrame:
+    """The distinct timely calls with an outcome.
+
+    Only bodies whose duration could have it are parsed, so the two sides of the join don't both parse every call.
+    Copies are folded batch by batch first; Spark's deduplication would shuffle all copies of a call to one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    likely = messages.where(F.col("body").cast("string").rlike(rf"""duration["']\s*:\s*{duration_begins}|\\u00[67]"""))
+    calls = decode_one_type(likely, CALL, ["eventdate", "fromnumber", "tonumber", "duration"], keep=["enqueuedtime"])
+    timely = calls.where(has_two_parties() & outcome & is_timely()).select("fromnumber", "tonumber", "eventdate")
+    return with_lateness(timely.mapInArrow(fold, timely.schema)).dropDuplicates()
+
+
 def run_returned_calls(spark: SparkSession, consumer: Consumer, store: DocumentStore) -> StreamingQuery:
     """Append each pair as soon as both of its calls have arrived."""
     return consumer.run(store.append(match_returns(consumer.messages(spark))))

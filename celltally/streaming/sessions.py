@@ -1,92 +1,81 @@
 """Group each subscriber's data records into sessions, and emit each session when it has ended.
 
-A session reports its exact number of distinct sites. In a session window that would be one set per session, and a
-gateway's session never ends. Open sessions are therefore kept as a table with one row per session and site,
-which any number of tasks can share.
+Open sessions are Spark's state, so a delivery touches only those of its own numbers. A session reports its exact
+number of distinct sites, and a gateway's session has no end to them. The state therefore holds a sketch of bounded
+size, which is exact up to `2 ** SKETCH_BITS` sites. Visits are also appended to a log, which is read only to count
+the sites of the rare session that ends with more.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celltally.functions.records import DATA, non_empty, or_zero, positive
-from celltally.functions.times import LATENESS_SECONDS, is_timely, time_slot
+from celltally.functions.records import DATA, non_empty, positive, sum_or_zero
+from celltally.functions.times import LATENESS_SECONDS, is_timely
 from celltally.operators.decode import decode_one_type
-from celltally.operators.skew import lookup
+from celltally.operators.skew import lookup, rows_for_keys
 from celltally.sinks.deliveries import DeliveryLog
-from celltally.sinks.keyed import KeyedTable
 from celltally.sources.feed import Consumer, replay
 from celltally.storage import cached
 
 SESSION_GAP_SECONDS = 600
+SKETCH_BITS = 12
+
+# Watermarks count milliseconds. On a clock that runs a thousand times faster, they tell microseconds apart.
+_STRETCH = 1000
 
 
 def run_sessions(
     spark: SparkSession, consumer: Consumer, path: str, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
     """Append each session to the table at `path` once no timely record can extend it, and then forget it."""
-    finished, unfinished = DeliveryLog(spark, path), KeyedTable(spark, f"{consumer.checkpoint}/open-sessions")
+    finished, visit_log = DeliveryLog(spark, path), DeliveryLog(spark, f"{consumer.checkpoint}/visits")
     fields = ["eventdate", "fromnumber", "uri", "bytes"]
     records = decode_one_type(consumer.messages(spark), DATA, fields, keep=["enqueuedtime"])
-    arrivals = records.where(non_empty("fromnumber") & is_timely()).select(
-        "fromnumber",
-        time_slot("eventdate", gap_seconds).alias("slot"),
-        "uri",
-        F.col("eventdate").alias("first_event"),
-        F.col("eventdate").alias("last_event"),
-        F.lit(1).cast("long").alias("records"),
-        or_zero(positive("bytes")).cast("long").alias("total_bytes"),
-    )
-
-    def advance(arrived: DataFrame, delivery: int) -> None:
-        if unfinished.has_applied(delivery):
-            return
-        known = arrived.unionByName(unfinished.read(arrived.schema))
-        with cached(known.groupBy("fromnumber", "slot", "uri").agg(*_totals())) as visits:
-            with cached(_place_in_sessions(visits, gap_seconds)) as placed:
-                finished.append(_describe(placed.where("ended")), delivery)
-                unfinished.replace(placed.where("NOT ended").select(*arrived.columns), delivery)
+    counted = records.where(non_empty("fromnumber") & is_timely())
+    sessions = _ended_sessions(counted, gap_seconds)
+    visits = counted.where(F.col("uri").isNotNull()).select("fromnumber", "eventdate", "uri")
 
-    return consumer.run(arrivals.writeStream.foreachBatch(advance))
+    def advance(rows: DataFrame, delivery: int) -> None:
+        with cached(rows):
+            visited = rows.where("uri IS NOT NULL").select(visits.columns)
+            visit_log.append(visited.sortWithinPartitions("fromnumber"), delivery)
+            finished.append(_with_exact_sites(rows.where("uri IS NULL").select(sessions.columns), visit_log), delivery)
 
+    both = sessions.unionByName(visits, allowMissingColumns=True)
+    return consumer.run(both.writeStream.outputMode("append").foreachBatch(advance))
 
-def _totals() -> list[Column]:
-    return [
-        F.min("first_event").alias("first_event"),
-        F.max("last_event").alias("last_event"),
-        F.sum("records").alias("records"),
-        F.sum("total_bytes").alias("total_bytes"),
-    ]
 
-
-def _place_in_sessions(visits: DataFrame, gap_seconds: int) -> DataFrame:
-    """Move each visit to its session's first `slot`, and add whether that session has `ended`.
-
-    A slot is no longer than the gap, so two sessions never start in one. The windows run over one row per slot.
-    """
-    gap = F.lit(timedelta(seconds=gap_seconds))
-    settled = visits.agg(F.max("last_event")).scalar() - F.lit(timedelta(seconds=LATENESS_SECONDS))
-    in_order = Window.partitionBy("fromnumber").orderBy("slot")
-    active_until = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slots = (
-        visits.groupBy("fromnumber", "slot")
-        .agg(*_totals())
-        .withColumn("starts", F.coalesce(F.col("first_event") > active_until + gap, F.lit(True)))
-        .withColumn("first_slot", F.max(F.when(F.col("starts"), F.col("slot"))).over(in_order))
-        .withColumn("session_end", F.max("last_event").over(Window.partitionBy("fromnumber", "first_slot")))
-        .select("fromnumber", "slot", "first_slot", (F.col("session_end") + gap <= settled).alias("ended"))
+def _ended_sessions(records: DataFrame, gap_seconds: int) -> DataFrame:
+    # The prefix is there because the sketch skips empty text.
+    sites = F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("/"), "uri"), SKETCH_BITS))
+    return (
+        records.withColumn("clock", F.timestamp_micros(F.unix_micros("eventdate") * _STRETCH))
+        .withWatermark("clock", f"{LATENESS_SECONDS * _STRETCH} seconds")
+        .groupBy("fromnumber", F.session_window("clock", f"{gap_seconds * _STRETCH} seconds"))
+        .agg(
+            F.min("eventdate").alias("first_event"),
+            F.max("eventdate").alias("last_event"),
+            F.count("*").alias("records"),
+            sites.alias("sites"),
+            sum_or_zero(positive("bytes")).alias("total_bytes"),
+        )
+        .drop("session_window")
     )
-    return lookup(visits, slots, ["fromnumber", "slot"]).withColumn("slot", F.col("first_slot"))
 
 
-def _describe(visits: DataFrame) -> DataFrame:
-    return (
-        visits.groupBy("fromnumber", "slot")
-        .agg(*_totals(), F.count_distinct("uri").alias("sites"))
-        .select("fromnumber", "first_event", "last_event", "records", "sites", "total_bytes")
+def _with_exact_sites(sessions: DataFrame, visit_log: DeliveryLog) -> DataFrame:
+    estimated = F.col("sites") >= 2**SKETCH_BITS
+    large = sessions.where(estimated).drop("sites")
+    if large.isEmpty():
+        return sessions
+    visits = lookup(rows_for_keys(visit_log.read(), large.select("fromnumber")), large, "fromnumber", "inner")
+    recounted = (
+        visits.where(F.col("eventdate").between(F.col("first_event"), F.col("last_event")))
+        .groupBy(*large.columns)
+        .agg(F.count_distinct("uri").alias("sites"))
     )
+    return sessions.where(~estimated).unionByName(recounted)
 
 
 def finished_data_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from celltally.operators.decode import decode_records
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
-from celltally.streaming.lateness import timely_records
+from celltally.streaming.lateness import timely_records, with_retention
 from celltally.streaming.replays import appended_rows
 
 # The 2^12 smallest hashes: at most 32 KiB per tower and hour, for a standard error of about 1.6%.
@@ -33,17 +33,16 @@ def run_sliding_load(spark: SparkSession, consumer: Consumer, store: DocumentSto
 
 
 def run_tower_callers(
-    spark: SparkSession, consumer: Consumer, path: str, view: str = "tower_callers"
+    spark: SparkSession, consumer: Consumer, path: str, view: str = "tower_callers", retention_days: int | None = None
 ) -> StreamingQuery:
     """Keep an estimate of the distinct numbers per tower and enqueue hour queryable as `view`.
 
-    A theta sketch depends only on which numbers it has seen, not on their order or repeats. An hour's sketch is
-    dropped a day later, which leaves a lagging broker partition time to catch up.
+    A theta sketch depends only on which numbers it has seen, not on their order or repeats. Messages count however
+    far their partition lags, unless `retention_days` lets older hours' sketches go; such messages are then ignored.
     """
+    records = consumer.records(spark, ["towerid", "fromnumber"], keep=["enqueuedtime"])
     estimates = (
-        consumer.records(spark, ["towerid", "fromnumber"], keep=["enqueuedtime"])
-        .where(non_empty("fromnumber"))
-        .withWatermark("enqueuedtime", "1 day")
+        with_retention(records.where(non_empty("fromnumber")), retention_days)
         .groupBy("towerid", F.window("enqueuedtime", "1 hour"))
         .agg(
             F.count("*").alias("event_count"),

@@ -23,35 +23,56 @@ from celltally.schemas import OFFERS, SUBSCRIBERS
 from celltally.sinks.documents import DocumentStore
 from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
-from celltally.sources.lists import ListSource, load_list
+from celltally.sources.lists import ListSource, load_list, prepared_list
 from celltally.sources.tables import read_table
-from celltally.storage import materialize
-from celltally.streaming.lateness import timely_records, with_lateness
+from celltally.streaming.lateness import finished_windows, timely_records
 
 
 def finalized_calls(records: DataFrame, repeated: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Windowed calls that close once the latest call is `lateness_seconds` past their end; later calls are dropped."""
-    return windowed_calls(with_lateness(of_type(records, CALL), lateness_seconds), repeated)
+    return finished_windows(of_type(records, CALL), lambda calls: windowed_calls(calls, repeated), lateness_seconds)
 
 
 def run_warm(
+    spark: SparkSession, consumer: Consumer, subscribers: ListSource, store: DocumentStore, keep_keys: bool = False
+) -> StreamingQuery:
+    """Append each finished window of calls to a document store, once, across restarts.
+
+    `keep_keys` stores the window and tower with typed times, instead of the shared document layout. A single call
+    dated far ahead finishes every window before it, so use `run_guarded_warm` wherever tower clocks can't be trusted.
+    """
+    calls = decode_one_type(consumer.messages(spark), CALL, CALL_FIELDS)
+    return _run_summary(consumer, calls, subscribers, store, keep_keys)
+
+
+def run_guarded_warm(
     spark: SparkSession,
     consumer: Consumer,
     subscribers: ListSource,
     store: DocumentStore,
+    dated_ahead: DocumentStore,
     keep_keys: bool = False,
-    max_clock_lead: timedelta | None = None,
-) -> StreamingQuery:
-    """Append each finished window of calls to a document store, once, across restarts.
+    max_clock_lead: timedelta = timedelta(seconds=LATENESS_SECONDS),
+) -> list[StreamingQuery]:
+    """`run_warm`, with calls dated `max_clock_lead` or more after their enqueue time set aside in a second store.
 
-    `keep_keys` stores the window and tower with typed times, instead of the shared document layout. A single call
-    dated far ahead finishes every window before it; `max_clock_lead` ignores calls dated further than that after
-    their enqueue time, and is advisable wherever tower clocks can't be trusted.
+    A call that leads by less than the wait for late calls can't finish a window that is still running, so by default
+    clocks that are merely fast lose nothing.
     """
-    records = decode_one_type(consumer.messages(spark), CALL, CALL_FIELDS, keep=["enqueuedtime"])
-    if max_clock_lead is not None:
-        records = records.where(F.col("eventdate") <= F.col("enqueuedtime") + F.lit(max_clock_lead))
-    windows = finalized_calls(records, _repeated_numbers(spark, consumer, subscribers))
+    messages = consumer.messages(spark)
+    ahead = F.col("eventdate") >= F.col("enqueuedtime") + F.lit(max_clock_lead)
+    counted = decode_one_type(messages, CALL, CALL_FIELDS, keep=["enqueuedtime"]).where(~ahead)
+    aside = decode_one_type(messages, CALL, keep=["partitionid", "sequencenumber", "enqueuedtime"]).where(ahead)
+    return [
+        _run_summary(consumer, counted, subscribers, store, keep_keys),
+        consumer.run(dated_ahead.append(aside), "dated-ahead"),
+    ]
+
+
+def _run_summary(
+    consumer: Consumer, calls: DataFrame, subscribers: ListSource, store: DocumentStore, keep_keys: bool
+) -> StreamingQuery:
+    windows = finalized_calls(calls, _repeated_numbers(calls.sparkSession, consumer, subscribers))
     return consumer.run(store.append(windows if keep_keys else call_documents(windows)))
 
 
@@ -109,21 +130,25 @@ def run_usage_summary(
 
 
 def _repeated_numbers(spark: SparkSession, consumer: Consumer, subscribers: ListSource) -> DataFrame:
-    """Reduced once at launch; otherwise every delivery would read and group the whole subscriber list again."""
-    return materialize(repeated_subscribers(load_list(spark, subscribers, SUBSCRIBERS)), under=consumer.checkpoint)
+    return prepared_list(spark, subscribers, SUBSCRIBERS, repeated_subscribers, consumer.checkpoint)
 
 
-def finished_call_windows(spark: SparkSession, data_dir: str, max_clock_lead: timedelta | None = None) -> DataFrame:
+def finished_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished call windows of a stored feed, with their keys."""
     consumer, output = replay(spark, data_dir, "call-windows")
     subscribers, store = read_table(spark, data_dir, "subscribers"), DocumentStore(output)
-    run_warm(spark, consumer, subscribers, store, keep_keys=True, max_clock_lead=max_clock_lead).awaitTermination()
+    run_warm(spark, consumer, subscribers, store, keep_keys=True).awaitTermination()
     return store.read(spark)
 
 
 def guarded_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished call windows without calls dated over a minute ahead, which would close windows too early."""
-    return finished_call_windows(spark, data_dir, max_clock_lead=timedelta(minutes=1))
+    """The finished call windows of a stored feed, with calls that would close windows too early set aside."""
+    consumer, output = replay(spark, data_dir, "guarded-windows")
+    store, aside = DocumentStore(f"{output}/windows"), DocumentStore(f"{output}/dated-ahead")
+    subscribers = read_table(spark, data_dir, "subscribers")
+    for query in run_guarded_warm(spark, consumer, subscribers, store, aside, keep_keys=True):
+        query.awaitTermination()
+    return store.read(spark)
 
 
 def open_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:

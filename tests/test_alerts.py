@@ -2,8 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
+from celltally.streaming import sessions
 from celltally.streaming.allowance import run_allowance_alerts
 from celltally.streaming.sessions import run_sessions
 from celltally.streaming.silence import run_tower_silence
@@ -38,8 +42,29 @@ def test_a_late_record_joins_two_sessions_and_an_ended_session_is_forgotten(spar
     almost = data("00:35:00.000499", caller="B")
     assert_rows(sessions_after(data("00:10", enqueued="00:16", uri="a", bytes=2), almost), [])
     assert_rows(sessions_after(data("00:35:00.0005", caller="B")), [("A", at("00:00"), at("00:15:00.0005"), 3, 2, 3)])
-    still_open = KeyedTable(spark, f"{feed.consumer.checkpoint}/open-sessions").read()
-    assert_rows(still_open.select("fromnumber"), [("B",)])
+    assert sessions_after(data("00:36", caller="B")).count() == 1
+
+
+def test_a_session_with_more_sites_than_its_sketch_holds_is_still_counted_exactly(spark, feed, monkeypatch):
+    monkeypatch.setattr(sessions, "SKETCH_BITS", 5)
+    visits = [("00:00", range(500)), ("00:05", range(300, 777)), ("01:00", range(31)), ("02:00", range(90))]
+    for delivery in (visits[:1], [*visits[1:], ("05:00", [0])]):
+        feed.deliver(*(data(clock, uri="x" * site) for clock, sites in delivery for site in sites))
+        run_sessions(spark, feed.consumer, feed.output).awaitTermination()
+    assert_rows(DeliveryLog(spark, feed.output).read().select("records", "sites"), [(977, 777), (31, 31), (90, 90)])
+
+
+@pytest.mark.parametrize("job", [run_sessions, run_allowance_alerts])
+def test_a_small_delivery_touches_little_of_a_large_state(spark, feed, tmp_path, job):
+    def state_rows_written(numbers):
+        feed.deliver(*(data("00:00", caller=f"n{number}", uri="x", bytes=1) for number in range(numbers)))
+        query = job(spark, feed.consumer, feed.output)
+        query.awaitTermination()
+        return sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators)
+
+    assert state_rows_written(20_000) == 20_000
+    assert state_rows_written(10) == 10
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("checkpoint/**/*.parquet")) <= 20_010
 
 
 def test_a_silence_is_reported_while_it_lasts_and_completed_on_return(spark, feed):

@@ -41,6 +41,22 @@ def test_from_the_feed_to_daily_totals(spark, feed, tmp_path, capsys):
     assert "|North|       2|" in capsys.readouterr().out
 
 
+def test_any_connector_can_be_the_feed_and_the_store(spark, feed, tmp_path):
+    for name in ("subscribers", "websites", "offers"):
+        write_list(tmp_path / f"{name}.json", [])
+    write_list(tmp_path / "towers.json", [{"towerId": "T1", "Name": "North"}])
+    feed.deliver(message(record("00:01:00", duration=60)), message(record("00:03:00", duration=5)))
+    question = """SELECT Name, sum(duration) AS duration FROM records JOIN towers USING (towerId)
+                  GROUP BY Name, window(eventdate, '1 minute')"""
+    for job, expected in ((f'live-sql "{question}" --lateness 60', [60]), ("enrich", [60, 5])):
+        folder = tmp_path / job.split()[0]
+        source = f"--feed-connector parquet --feed-option path={tmp_path}/feed --start earliest --drain"
+        store = f"--store-connector orc --store-option path={folder}/store"
+        run(f"{job} {source} {store} --lists {tmp_path} --checkpoint {folder}/checkpoint")
+        stored = spark.read.orc(f"{folder}/store").select("name", "duration")
+        assert_rows(stored, [("North", seconds) for seconds in expected])
+
+
 def test_a_report_is_written_where_asked(spark, odd_dir, tmp_path):
     run(f"query weekly_retention --data {odd_dir} --output {tmp_path}/report")
     assert "retention" in spark.read.parquet(f"{tmp_path}/report").columns

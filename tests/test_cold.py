@@ -7,13 +7,14 @@ import pytest
 
 from celltally.plans.cold import backfill, bill_hours, rerun_hour, run_cold
 from celltally.plans.daily import roll_up_days
+from celltally.plans.star_schema import NUMBER, StarSchema
 from celltally.plans.warehouse import control_totals, load_warehouse
 from celltally.schemas import HOURLY_SUMMARY
 from celltally.sinks.hourly import hourly_table, publish_hours
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.archive import TableArchive
 from tests.builders import archived, at, file_stamps, frame, record, utc, write_avro, write_list
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +96,33 @@ def test_rolling_a_day_up_again_replaces_it(spark, lists, tmp_path):
     roll_up_days(spark, hourly, daily, [day])
     backfill(calls_by_hour(spark, {23: 2}), *lists, hourly)
     assert_rows(roll_up_days(spark, hourly, daily, [day]), [(day, "A", 2, 3, 0, 0.0, 0.0)])
+
+
+def test_the_star_keeps_its_keys_through_stopped_repeated_and_restated_loads(spark, lists, tmp_path, monkeypatch):
+    hourly, star = str(tmp_path / "hourly"), StarSchema(spark, str(tmp_path / "star"))
+    names = frame(spark, "subscribers", [{"subscribernumber": "A", "subscribername": name} for name in ("al", "Zoe")])
+
+    def bill_and_load(hour, *records):
+        rows = (archived(each, f"2019/02/01/{hour}/mobile/cdr/0/00/00.avro") for each in records)
+        backfill(TableArchive(frame(spark, "cdr_capture", rows)), *lists, hourly)
+        return star.load(hourly, names, frame(spark, "websites"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    bill_and_load("00", record("00:00", toNumber="B"), record("00:00", "data", None, uri=""))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(PartitionedTable, "save_progress", stop)
+        bill_and_load("01", record("01:00", caller="B", toNumber="C"))
+    first_hour = tmp_path / "star/facts/Year=2019/Month=2/Day=1/Hour=0"
+    keys, files = set(rows_of(star.members(NUMBER))), file_stamps(first_hour)
+    assert bill_and_load("01", record("01:00", caller="D", toNumber="A")) == [utc("01:00")]
+    assert star.load(hourly, names, frame(spark, "websites")) == []
+
+    members = rows_of(star.members(NUMBER))
+    assert keys < set(members) and len({key for _, key, *_ in members}) == 4
+    assert files and files == file_stamps(first_hour)
+    numbers = [("A", 1, "Zoe", 1, 1), ("B", 1, None, 0, 1), ("C", 2, None, 0, 0), ("D", 2, None, 1, 0)]
+    assert_rows(star.member_usage().drop("dimension", "member_key"), [*numbers, ("", 1, None, 1, 0)])
+    with pytest.raises(ValueError, match="doesn't find exactly one member"):
+        star.check(star.facts().fillna(-1, "site_key"))

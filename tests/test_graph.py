@@ -10,13 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from celltally.graph.circles import similar_pairs
+from celltally.graph.circles import comparisons, similar_pairs
 from celltally.graph.communities import calling_communities, propagate_labels
 from celltally.graph.edges import both_ways, routing
 from celltally.graph.fraud_distance import nearest_sources
 from celltally.graph.influence import page_rank
 from celltally.graph.rings import find_rings
 from celltally.graph.triangles import count_triangles
+from celltally.storage import WorkTables
 from tests.builders import frame, stored
 from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 
@@ -66,6 +67,38 @@ def test_the_search_follows_a_chain_to_its_end_and_breaks_ties_by_number(spark):
     assert_rows(found, [*expected, ("hermit", 0, "hermit")])
 
 
+def test_long_tails_take_few_rounds_and_equal_a_plain_search(spark):
+    dice = random.Random(3)
+    pairs = [(i, i - dice.randint(1, 3)) for i in range(3, 700)] + [(i, i + 2) for i in range(0, 690, 7)]
+    neighbours, nearest = defaultdict(set), {source: (0, source) for source in (0, 1, 500)}
+    for a, b in pairs:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    queue = sorted(nearest)
+    for number in queue:
+        for other in neighbours[number] - nearest.keys():
+            nearest[other] = (nearest[number][0] + 1, nearest[number][1])
+            queue.append(other)
+    found = nearest_sources(both_ways(edges(spark, pairs)), spark.sql("VALUES 0L, 1L, 500L"))
+    assert_rows(found, [(number, *place) for number, place in nearest.items()])
+    assert max(nearest.values())[0] > 80 and len({path.rpartition("/")[0] for path in found.inputFiles()}) < 10
+
+
+def test_circles_of_popular_contacts_are_compared_in_near_linear_numbers(spark):
+    def circles(count):
+        """Each has 12 of 300 popular contacts. Numbers from 0 to 399 are in pairs that share 8, a similarity of 1/2."""
+        dice = random.Random(count)
+        chosen = [dice.sample(range(300), 16) for _ in range(count)]
+        own = (chosen[i - 1][4:] if i < 400 and i % 2 else chosen[i][:12] for i in range(count))
+        return edges(spark, [(number, contact) for number, circle in enumerate(own) for contact in circle])
+
+    with WorkTables(spark) as work:
+        few, many = (comparisons(work.write(circles(n)), Fraction(1, 2), 5, work).count() for n in (10_000, 40_000))
+    assert many < 8 * few and many < 100 * 40_000
+    found = {row[:2] for row in rows_of(similar_pairs(circles(10_000)))}
+    assert len(found & {(number, number + 1) for number in range(0, 400, 2)}) >= 0.92 * 200
+
+
 def test_triangles_of_a_wheel(spark):
     rim = [f"n{i:04d}" for i in range(2000)]
     pairs = [*(("hub", number) for number in rim), *pairwise(rim), (rim[0], rim[-1]), ("x", "y")]

@@ -12,8 +12,8 @@ from celltally.plans.record_table import load_records
 from celltally.plans.restatement import restate_usage
 from celltally.plans.subscriber_list import SubscriberList
 from celltally.sinks.partitioned import PartitionedTable
-from celltally.sources.archive import TableArchive
-from tests.builders import archived, at, file_stamps, frame, record, stored, utc
+from celltally.sources.archive import AvroArchive, TableArchive
+from tests.builders import archived, at, file_stamps, frame, record, stored, utc, write_avro
 from tests.compare import assert_rows
 
 
@@ -57,6 +57,19 @@ def test_late_records_are_merged_once_even_after_a_crash(spark, tmp_path, monkey
     assert file_stamps(tmp_path) == files
 
 
+@pytest.mark.parametrize(("job", "total"), [(restate_usage, "total_duration"), (load_records, "duration")])
+def test_files_that_reach_a_loaded_hour_later_count_once_and_old_ones_are_not_read(spark, tmp_path, job, total):
+    root, table = tmp_path / "archive", str(tmp_path / "table")
+    paths = [f"2019/02/01/00/mobile/cdr/0/{minute}/00.avro" for minute in ("00", "30")]
+    write_avro(spark, root, paths[0], [record("00:10:00", duration=1)])
+    job(spark, AvroArchive(spark, str(root)), table)
+    # Spoilt on purpose: reading this file again would fail.
+    (root / paths[0]).write_bytes(bytes((root / paths[0]).stat().st_size))
+    write_avro(spark, root, paths[1], [record("00:40:00", duration=10)])
+    for _ in range(2):
+        assert_rows(job(spark, AvroArchive(spark, str(root)), table).groupBy().sum(total), [(11,)])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_the_latest_change_decides_whenever_it_is_delivered(spark, tmp_path, order):
     def change(changeid, number, clock, kind, plan=None):

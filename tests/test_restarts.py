@@ -83,6 +83,10 @@ def test_jobs_that_keep_tables(spark, feed, odd_dir, run_in_pieces, job, table,
     assert_matches_sql(table(spark, feed.output).read(), odd_dir, crosscheck_sql(single_pass))
 
 
+def test_ended_sessions_leave_the_state(spark, feed, run_in_pieces):
+    assert_forgets(run_in_pieces(lambda: sessions.run_sessions(spark, feed.consumer, feed.output)))
+
+
 def test_usage_summary(spark, feed, odd_dir, run_in_pieces):
     store, offers = DocumentStore(feed.output), read_table(spark, odd_dir, "offers")
     assert_forgets(run_in_pieces(lambda: warm.run_usage_summary(spark, feed.consumer, offers, store)))

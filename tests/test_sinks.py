@@ -1,13 +1,12 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from celltally.schemas import INT, TEXT, layout
 from celltally.sinks import keyed
 from celltally.sinks.deliveries import DeliveryLog
 from celltally.sinks.keyed import KeyedTable
 from celltally.sinks.partitioned import PartitionedTable
-from celltally.storage import Storage
+from celltally.storage import Storage, WorkTables
 from tests.compare import assert_rows
 
 
@@ -25,10 +24,30 @@ def test_upserts_keep_one_row_per_key_through_folding(spark, tmp_path):
     table.upsert(pairs(spark, "(1, NULL), (NULL, 'b')"))
     table.upsert(pairs(spark, "(7, 'b'), (8, 'b'), (9, 'b')"))
     assert_rows(table.read(), [(1, None), (None, "b"), (2, "a"), (7, "b"), (8, "b"), (9, "b")])
-    table.upsert(pairs(spark, "(2, 'c'), (3, 'c')"), expired=F.col("key") >= 7)
+    table.upsert(pairs(spark, "(2, 'c'), (3, 'c')"))
     assert len(folders(table)) == 1
     table.upsert(pairs(spark, "(3, 'd')"))
-    assert_rows(KeyedTable(spark, str(tmp_path)).read(), [(1, None), (None, "b"), (2, "c"), (3, "d")])
+    expected = [(1, None), (None, "b"), (2, "c"), (3, "d"), (7, "b"), (8, "b"), (9, "b")]
+    assert_rows(KeyedTable(spark, str(tmp_path)).read(), expected)
+
+
+def test_small_appends_are_compacted_across_restarts_and_full_folders_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FULL_FOLDER_BYTES", 30_000)
+    KeyedTable(spark, str(tmp_path)).append(spark.range(10_000).selectExpr("int(id) AS key", "'bulk' AS value"), 0)
+    full = folders(KeyedTable(spark, str(tmp_path)))
+    for delivery in (1, 2, 3, 3, *range(4, 13)):
+        table = KeyedTable(spark, str(tmp_path), max_layers=3)
+        table.append(pairs(spark, "(1, 'drip')"), delivery)
+        assert full < folders(table) and len(folders(table)) <= 4
+    assert_rows(table.read().groupBy("value").count(), [("bulk", 10_000), ("drip", 12)])
+
+
+def test_work_tables_go_when_their_job_ends_even_by_failing(spark):
+    with pytest.raises(InterruptedError), WorkTables(spark) as work:
+        first = work.write(spark.range(3))
+        files = first.inputFiles() + work.replace(first, first.where("id > 0")).inputFiles()
+        raise InterruptedError
+    assert files and not any(map(Storage(spark).exists, files))
 
 
 def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from celltally.operators.ordered import collapse_runs, latest, look_back, max_before, previous, sum_before, time_slices
-from celltally.operators.skew import BROADCAST_LIMIT_SETTING, busy_keys, lookup
+from celltally.operators.ordered import collapse_runs, latest, look_back, max_before, previous, sum_before
+from celltally.operators.skew import BROADCAST_LIMIT_SETTING, SALTS, busy_keys, fits_broadcast, lookup, rows_for_keys
 from tests.builders import settings
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_rows, plan_of, rows_of, shuffled_rows
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
@@ -42,16 +42,28 @@ def test_look_back_equals_a_plain_window(events):
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     running = (F.sum("value"), F.max(F.hash("id")), F.last("value", ignorenulls=True))
     plain = [F.lag("value").over(ordered), *(aggregate.over(earlier) for aggregate in running)]
-    walked = look_back(events, ["key"], ["time", "id"], time_slices("time"), **carries)
+    walked = look_back(events, ["key"], ["time", "id"], **carries)
     assert_rows(walked, rows_of(events.select("*", *plain)))
 
 
 def test_look_back_spreads_a_hot_key(spark, events):
     with settings(spark, NOT_ADAPTIVE):
-        walked = look_back(events.where("key = 'hot'"), ["key"], ["time", "id"], time_slices("time"), a=previous("id"))
+        walked = look_back(events.where("key = 'hot'"), ["key"], ["time", "id"], a=previous("id"))
         assert largest_share(walked.where("a IS NOT NULL")) < 0.3
 
 
+@pytest.mark.parametrize(("time", "order"), [("id % 7", ["time", "id"]), ("0", ["time", "id"]), ("0", ["time"])])
+def test_look_back_spreads_a_burst_and_a_stuck_clock(spark, time, order):
+    columns = ["id", "if(id % 3 = 0, -1, id % 999) AS key", f"timestamp_millis({time}) AS time"]
+    rows = spark.range(30_000).selectExpr(*columns)
+    with settings(spark, NOT_ADAPTIVE):
+        walked = look_back(rows, ["key"], order, rank=sum_before(F.lit(1))).withColumn("task", F.spark_partition_id())
+        walked = walked.fillna(0).collect()
+    assert max(Counter(row.task for row in walked if row.key == -1).values()) < 4_000
+    plain = rows.select("key", *order, F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1).collect()
+    assert_rows([(row.key, *(row[name] for name in order), row["rank"]) for row in walked], plain)
+
+
 def test_runs_equal_a_walk_through_sorted_rows(events):
     expected = []
     for key, rows in groupby(rows_of(events.orderBy("key", "time", "id")), lambda row: row[1]):
@@ -90,3 +102,22 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(spark):
         tasks = Counter(row.task for row in joined.collect())
     assert tasks.total() == 60_000
     assert max(tasks.values()) < 15_000
+
+
+def test_many_rows_in_few_bytes_are_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).write.parquet(str(tmp_path / "list"))
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "list")))
+
+
+def test_only_busy_keys_are_copied(spark, events):
+    table = spark.range(50_000).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS detail")
+    with settings(spark, NO_BROADCAST | NOT_ADAPTIVE):
+        assert shuffled_rows(lookup(events, table, "key")) < 6_000 + 50_000 + SALTS + 1_000
+
+
+@pytest.mark.parametrize("numbers", [10, 3_000])
+def test_a_small_delivery_does_not_shuffle_the_whole_list(spark, numbers):
+    delivery, table = (spark.range(rows).selectExpr("string(id) AS key") for rows in (numbers, 500_000))
+    with settings(spark, NO_BROADCAST | NOT_ADAPTIVE):
+        joined = lookup(delivery, rows_for_keys(table, delivery), "key", "inner")
+        assert joined.count() == numbers and shuffled_rows(joined) <= 4 * numbers

@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from celltally import storage
 from celltally.extracts.messages import event_time_texts
@@ -35,6 +35,15 @@ def test_an_empty_list_has_no_rows_and_a_broken_one_fails(spark, tmp_path):
         read_list(spark, str(tmp_path / "broken.json"), OFFERS).collect()
 
 
+def test_a_list_without_its_key_or_with_an_untypable_value_fails(spark, tmp_path):
+    with pytest.raises(ValueError, match="has no uri"):
+        read_list(spark, write_list(tmp_path / "url.json", [{"url": "a.example"}]), OFFERS)
+    with pytest.raises(ValueError, match="arrays or objects"):
+        read_list(spark, write_list(tmp_path / "nested.json", [{"uri": ["a.example"]}]), OFFERS)
+    with pytest.raises(PySparkException, match="isn't a number: 0,5"):
+        read_list(spark, write_list(tmp_path / "comma.json", [{"uri": "a", "costpermb": "0,5"}]), OFFERS).collect()
+
+
 def test_the_archive_is_only_the_feeds_finished_files_in_real_hours(spark, tmp_path):
     root = tmp_path / "archive"
     wanted = ["2019/02/01/00/mobile/cdr/3/15/00.avro", "2019/02/01/02/mobile/cdr/10/00/00.avro"]
@@ -54,6 +63,8 @@ def test_the_archive_is_only_the_feeds_finished_files_in_real_hours(spark, tmp_p
     )
     assert [path.endswith(wanted[1]) for path in archive.read([utc("02:00:00")]).inputFiles()] == [True]
     assert archive.read([utc("05:00:00")]).count() == 0
+    assert_rows(archive.files().select("filepath", "size"), [(path, (root / path).stat().st_size) for path in wanted])
+    assert archive.files([utc("05:00:00")]).count() == 0
 
 
 def test_odd_partition_ids_survive_archiving_and_dangerous_ones_stop_it(spark, feed):

@@ -1,15 +1,21 @@
 """Ten-minute call summaries. Every delivery is followed by a stop and a restart."""
 
 import json
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from celltally.extracts.streams import finished_call_counts
 from celltally.schemas import CALL_DOCUMENT
 from celltally.sinks.documents import DocumentStore
-from celltally.streaming.warm import run_open_windows, run_warm
-from tests.builders import at, message, record, write_list
+from celltally.streaming.warm import (
+    finished_call_windows,
+    guarded_call_windows,
+    run_guarded_warm,
+    run_open_windows,
+    run_warm,
+)
+from tests.builders import at, message, record, write_list, write_tables
 from tests.compare import assert_rows
 
 
@@ -39,15 +45,28 @@ def test_windows_wait_for_late_calls_and_are_stored_once(spark, feed, subscriber
     )
 
 
-def test_the_clock_guard_keeps_a_future_call_from_closing_windows(spark, feed, subscribers):
-    for delivery in ([call("00:01:00", 1), call("23:00:00", 50)], [call("00:02:00", 2), call("00:30:00", 0)]):
+def test_the_clock_guard_counts_fast_clocks_and_sets_aside_what_would_close_windows(spark, feed, subscribers, tmp_path):
+    store, aside = DocumentStore(feed.output), DocumentStore(str(tmp_path / "aside"))
+    next_year = message({**record(None, duration=50), "eventDate": "2020-02-01T01:00:00Z"})
+    first = [call("01:00:00", 1), call("01:09:59.999", 4), call("01:10:00", 30), next_year]
+    for delivery in (first, [call("01:02:00", 2), message(record("01:30:00"), "01:30:00")]):
         feed.deliver(*delivery)
-        store = DocumentStore(feed.output)
-        run_warm(spark, feed.consumer, subscribers, store, max_clock_lead=timedelta(minutes=5)).awaitTermination()
+        for query in run_guarded_warm(spark, feed.consumer, subscribers, store, aside):
+            query.awaitTermination()
+    assert_rows(aside.read(spark).select("duration"), [(30,), (50,)])
+    assert len(list(Path(feed.consumer.checkpoint).glob("list-*"))) == 1
     lines = [line for path in Path(feed.output).glob("part-*") for line in path.read_text().splitlines()]
     (document,) = map(json.loads, lines)
     assert list(document) == CALL_DOCUMENT.names
-    assert (document["windowend"], document["callduration"]) == ("2019-02-01T00:02:00.000Z", 3)
+    assert (document["windowend"], document["callduration"]) == ("2019-02-01T01:09:59.999Z", 7)
+
+
+def test_calls_dated_before_1970_are_not_late(spark, tmp_path):
+    times = ["1969-12-31T23:59:59Z", "1970-01-01T00:00:00+13:00", "1900-01-01T00:00:00Z", "2019-02-01T00:00:00Z"]
+    data_dir = write_tables(tmp_path, cdr_feed=[message({**record(None), "eventDate": time}) for time in times])
+    windows = [(at("23:50", "1969-12-31"),), (at("11:00", "1969-12-31"),), (at("00:00", "1900-01-01"),)]
+    for query in (finished_call_windows, guarded_call_windows, finished_call_counts):
+        assert_rows(query(spark, data_dir).select("window_from"), windows)
 
 
 @pytest.mark.parametrize(("lateness", "total"), [(None, 3), (600, 1)])
