@@ -3,6 +3,8 @@
 A stolen phone or a hijacked SIM shows as a day with more calls, spending or strangers than its owner ever has.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from celltally.functions.records import (
     sum_or_zero,
     usage_measures,
 )
-from celltally.functions.times import local_time
+from celltally.functions.times import local_time, within
 from celltally.operators.copies import each_record_once
 from celltally.operators.skew import lookup
-from celltally.sources.tables import read_table
+from celltally.sources.tables import HISTORY_START, HISTORY_WEEKS, read_table
 from celltally.storage import cut_lineage, materialize
 
 _NOVELTIES = ("strange_contacts", "strange_towers", "strange_devices")
@@ -64,14 +66,17 @@ def daily_signals(history: DataFrame) -> DataFrame:
     return volumes.join(novelties, ["fromnumber", "usage_day"], "left").fillna(0, list(_NOVELTIES))
 
 
-def score_days(history: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_days(
+    history: DataFrame, threshold: float = 6.0, start: datetime = HISTORY_START, weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """One row per number and active day, with a `score` of how far the day exceeds the number's other days.
 
     Each signal is taken as an overdispersed Poisson count whose mean and spread come from the other days, so an odd
     day can't hide in its own baseline. Numbers with few days borrow both from everyone. The score is the length of
     the vector of excesses, each in standard deviations; `top_signal` names the largest, with its `observed` and
-    `usual` value.
+    `usual` value. Records dated outside the `weeks` from `start` are clock errors, and are neither days nor baseline.
     """
+    history = history.where(within("eventdate", start, timedelta(weeks=weeks)))
     days = cut_lineage(daily_signals(history).withColumns({f"level_{name}": _level(name) for name in SIGNALS}))
     numbers = materialize(
         days.groupBy("fromnumber").agg(

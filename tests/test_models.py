@@ -15,6 +15,7 @@ from celltally.models.fraud import fraud_risk, score_fraud
 from celltally.models.load_forecast import forecast_week, tower_load_forecast
 from celltally.models.recommendations import recommend_sites, site_recommendations
 from celltally.models.segments import segment_subscribers, usage_segments
+from celltally.models.takeovers import score_takeovers, takeover_scores
 from celltally.models.unusual_usage import score_days, unusual_usage_scores
 from celltally.sources.tables import LEARNING_CUTOFF, read_table
 from celltally.streaming.fraud_scores import live_fraud_scores
@@ -198,9 +199,29 @@ def test_stolen_phones_stand_out_and_the_steady_gateway_does_not(spark, data_dir
     assert gateway not in {number for number, _ in flagged}
 
 
-def test_every_active_day_gets_a_score(spark, odd_dir):
+def test_every_active_day_but_no_clock_error_gets_a_score(spark, odd_dir):
     rows = rows_of(unusual_usage_scores(spark, odd_dir).select("fromnumber", "usage_day", "records", "score"))
     days = """SELECT fromnumber, eventdate::DATE, count(*) FROM history_records
-              WHERE fromnumber != '' AND eventdate IS NOT NULL GROUP BY ALL"""
+              WHERE fromnumber != '' AND eventdate >= '2018-12-31' AND eventdate < '2019-01-28' GROUP BY ALL"""
     assert_rows([row[:3] for row in rows], sql_rows(odd_dir, days))
     assert all(0 <= score < math.inf for *_, score in rows)
+
+
+def test_strange_values_weigh_more_for_an_owner_of_fixed_habits(spark):
+    history = [stored(at("00:00", f"2019-01-0{day}"), tonumber="B", towerid=None) for day in (1, *range(1, 10))]
+    today = [stored(at("09:00"), caller=who, tonumber=whom, towerid=None) for who in "AN" for whom in "BCCD"]
+    scores = score_takeovers(frame(spark, "cdr_history", history), frame(spark, "cdr_recent", today), threshold=2)
+
+    def score(strange, usual):
+        with_intruder, without = (mean**strange / (1 + mean) ** (strange + 1) for mean in (usual + 4, usual))
+        return round(math.log(with_intruder / without), 4)
+
+    expected = [("A", 9, 2, score(2, 1 / 10), True), ("N", 0, 3, score(3, 1), False)]
+    assert_rows(scores.select("fromnumber", "baseline_days", "strange_contacts", "score", "suspect"), expected)
+
+
+def test_suspect_days_are_mostly_those_that_owners_reported(spark, large_data_dir):
+    reported = set(sql_rows(large_data_dir, "SELECT subscribernumber, misusedon FROM takeover_reports"))
+    days = rows_of(takeover_scores(spark, large_data_dir).select("fromnumber", "usage_day", "suspect"))
+    suspects, taken = {day[:2] for day in days if day[2]}, reported & {day[:2] for day in days}
+    assert len(suspects & taken) >= 0.6 * max(len(suspects), len(taken))
