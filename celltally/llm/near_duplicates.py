@@ -4,10 +4,12 @@
    with equal sets are folded into one original.
 2. Originals enter the inverted lists of their rarest sketch values, enough of them that linked originals share a
    list. Values from boilerplate are frequent, so they rarely get a list.
-3. The first document on any of an original's lists names its family. Families are cut into cells of bounded size,
-   and each cell is compared with one other, along a tree. That connects a group of near copies in linear time.
-4. Lists that still span several components are settled exactly, by comparing the cells that meet on them. Two cells
-   of one component are never compared.
+3. The first document on any of an original's lists names its family. So does the first on its shorter lists, which
+   keeps a small group together inside a crowd. Families are cut into cells of bounded size, and each cell is compared
+   with one other, along a tree. That connects a group of near copies in linear time.
+4. Lists that still span several components are settled exactly. A document drops out if too few of its shingles occur
+   in any other component, as with those that only share a long passage. Cells of the rest are compared wherever they
+   meet on a list, but never two cells of one component.
 
 Within a comparison, the sketch of the union filters the overlaps and the full sets confirm them; see `bottom_k.Tile`.
 """
@@ -27,6 +29,8 @@ SHINGLES_PER_DOCUMENT = 512
 # A component of this many originals gets cells of its own.
 LARGE_COMPONENT = 16
 
+_LIST_LENGTHS = [*(16**power for power in range(1, 8)), 2**62]
+_SIZE_CLASS_RATIO = 1.02
 _DOCUMENT = ["doc_id", "version"]
 
 
@@ -86,29 +90,30 @@ def _originals(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(originals: DataFrame, texts: DataFrame, work: WorkTables) -> DataFrame:
-    """The originals that share an inverted list with another: their text, `listed` values and `family`.
+    """The originals that share enough sketch values with others: their text, `listed` values and `families`.
 
     Linked sketches share at least `min_overlap` values. So with values in one order for all, each sketch can leave
     out its last `min_overlap - 1`, and the first shared value is still listed for both.
     """
     retained = originals.select("doc_id", "min_overlap", F.explode("sketch").alias("value"))
-    shared = work.write(retained.groupBy("value").count().where("count > 1"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    lists = retained.groupBy("value").agg(F.count("*").alias("count"), F.min("doc_id").alias("head"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value", "head")))
     rarest = F.slice(by_rarity, 1, F.greatest(F.count("*") - F.col("min_overlap") + 1, F.lit(0)).cast("int"))
-    entries = work.write(
-        retained.join(shared, "value")
-        .groupBy("doc_id", "min_overlap")
-        .agg(rarest.alias("values"))
-        .select("doc_id", F.explode("values").alias("value"))
-    )
-    heads = entries.groupBy("value").agg(F.min("doc_id").alias("head"), F.count("*").alias("length"))
+
+    def first_on_lists_up_to(length: Column) -> Column:
+        return F.array_min(F.filter("rarest", lambda each: each["count"] <= length)["head"])
+
+    families = F.array_distinct(F.array_compact(F.transform(F.lit(_LIST_LENGTHS), first_on_lists_up_to)))
     return (
-        entries.join(work.write(heads.where("length > 1")), "value")
-        .groupBy("doc_id")
-        .agg(F.min("head").alias("family"), F.collect_list("value").alias("listed"))
+        retained.join(work.write(lists.where("count > 1")), "value")
+        .groupBy("doc_id", "min_overlap")
+        .agg(rarest.alias("rarest"))
+        .where(F.size("rarest") > 0)
+        .select("doc_id", families.alias("families"), F.col("rarest.value").alias("listed"))
         .join(originals.select(*_DOCUMENT, "n_shingles"), "doc_id")
         .join(texts, _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
+        .select("doc_id", "n_shingles", "families", "listed", "text")
     )
 
 
@@ -117,18 +122,22 @@ def _connect(candidates: DataFrame, rule: Resemblance, cell_documents: int, work
     room = F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1.0))
     cells = F.ceil(F.sum(room) / cell_documents).alias("cells")
 
-    by_family = candidates.select("doc_id", "n_shingles", "listed", F.col("family").alias("group"))
-    by_family = by_family.join(work.write(by_family.groupBy("group").agg(cells)), "group")
-    seats = _seats_along_tree(by_family).withColumn("component", F.col("doc_id"))
-    stars = connect_components(_compare(seats, candidates, rule), work)
+    members = candidates.withColumn("family", F.explode("families"))
+    members = members.join(work.write(members.groupBy("family").agg(cells)), "family")
+    stars = connect_components(_compare(_seats_along_tree(members), rule), work)
 
-    entries = work.write(_open_entries(by_family, stars, work))
-    if entries.isEmpty():
+    on_open_lists = _on_open_lists(members.where("family = array_min(families)").drop("text"), stars, work)
+    if on_open_lists is None:
+        return stars
+    texts = candidates.select("doc_id", "text")
+    unsettled = _with_possible_partner(_with_reach(on_open_lists.join(texts, "doc_id"), rule, work), work)
+    unsettled = work.write(_grouped(unsettled, stars, work))
+    meetings = work.write(_meetings(unsettled, cells))
+    if meetings.isEmpty():
         return stars
-    unsettled = entries.drop("value").distinct()
-    groups = work.write(unsettled.groupBy("group").agg(cells))
-    seats = _seats_at_meetings(unsettled, work.write(_meetings(entries, groups)))
-    return connect_components(stars.union(_compare(seats, candidates, rule)), work)
+    seats = _seats_at_meetings(unsettled.join(meetings, "group").join(texts, "doc_id"))
+    links = work.write(_compare(seats, rule))
+    return stars if links.isEmpty() else connect_components(stars.union(links), work)
 
 
 def _cell() -> Column:
@@ -136,58 +145,93 @@ def _cell() -> Column:
 
 
 def _seats_along_tree(members: DataFrame) -> DataFrame:
-    """A group's tile `n` compares cell `n` with cell `n // 2`: cell 0 meets itself, and no cell is in over three."""
+    """A family's tile `n` compares cell `n` with one half of cell `n // 2`, and tile 0 compares cell 0 with itself."""
     own, number = _cell(), F.col("number")
+    half = F.pmod(F.hash("doc_id"), F.lit(2))
+    roles = {"probing": number == own, "indexed": F.shiftright(number, 1) == own}
     return (
-        members.withColumn("number", F.explode(F.array_distinct(F.array(own, 2 * own, 2 * own + 1))))
+        members.withColumn("number", F.explode(F.array_distinct(F.array(own, 2 * own + half))))
         .where(number < F.col("cells"))
-        .select("doc_id", F.struct("group", "number"), number == own, F.shiftright(number, 1) == own)
-        .toDF("doc_id", "tile", "probing", "indexed")
+        .withColumns({"tile": F.struct("family", "number"), "component": F.col("doc_id"), **roles})
     )
 
 
-def _open_entries(by_family: DataFrame, stars: DataFrame, work: WorkTables) -> DataFrame:
-    """The entries of lists that may still hide a link, each in the `group` of its large component or of its family."""
-    sizes = stars.groupBy(F.col("low").alias("component")).count()
-    large = work.write(sizes.where(F.col("count") + 1 >= LARGE_COMPONENT))
-    connected = F.col("count").isNotNull()
-    group = F.struct(connected.alias("connected"), F.when(connected, F.col("component")).otherwise(F.col("family")))
-    members = work.write(
-        by_family.withColumnRenamed("group", "family")
-        .join(stars.toDF("doc_id", "component"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .join(large, "component", "left")
-        .withColumn("group", group)
-    )
+def _on_open_lists(families: DataFrame, stars: DataFrame, work: WorkTables) -> DataFrame | None:
+    """The members, with their `component`, of lists that may still hide a link; None if there is no such list."""
+    members = families.join(stars.toDF("doc_id", "component"), "doc_id", "left")
+    members = work.write(members.withColumn("component", F.coalesce("component", "doc_id")))
     entries = members.withColumn("value", F.explode("listed"))
     in_one_cell = (F.min("family") == F.max("family")) & (F.max("cells") == 1)
     is_open = (F.min("component") != F.max("component")) & ~in_one_cell
     open_lists = work.write(entries.groupBy("value").agg(is_open.alias("open")).where("open"))
-    return entries.select("value", "doc_id", "n_shingles", "component", "group").join(open_lists, "value", "left_semi")
+    return None if open_lists.isEmpty() else _by_member(entries.join(open_lists, "value", "left_semi"))
+
+
+def _by_member(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("doc_id").agg(
+        *(F.min(name).alias(name) for name in ("n_shingles", "family", "component")),
+        F.collect_list("value").alias("listed"),
+    )
+
+
+def _with_reach(members: DataFrame, rule: Resemblance, work: WorkTables) -> DataFrame:
+    """Add `reach`: the largest set that a member would be linked with if it held all its shingles that others hold."""
+    shingles = apply_to_column(members.sparkSession, rule.shingle_lists, "text", "array<long>")
+    members = work.write(members.withColumn("shingles", shingles).drop("text"))
+    uses = members.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    crossing = uses.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
+    shareable = uses.join(work.write(crossing.where("crosses")), "shingle", "left_semi").groupBy("doc_id").count()
+    # Rounded up, so that no rounding error can cost a link.
+    reach = F.ceil(F.col("count") * (1 + 1 / rule.similarity)) - F.col("n_shingles")
+    return work.write(members.drop("shingles").join(shareable, "doc_id").withColumn("reach", reach))
+
+
+def _with_possible_partner(members: DataFrame, work: WorkTables) -> DataFrame:
+    """Keep a member on a list only if someone there is within its reach, and reaches it in turn.
+
+    Each list is summed up by classes of size, of which there are few however long it is.
+    """
+    entries = members.withColumn("value", F.explode("listed"))
+    classes = (
+        entries.groupBy("value", F.floor(F.log(_SIZE_CLASS_RATIO, "n_shingles")))
+        .agg(F.struct(F.min("n_shingles").alias("smallest"), F.max("reach").alias("reach")).alias("size_class"))
+        .groupBy("value")
+        .agg(F.collect_list("size_class").alias("classes"))
+    )
+    suits = "exists(classes, other -> other.smallest <= reach AND n_shingles <= other.reach)"
+    return _by_member(entries.join(work.write(classes), "value").where(suits))
+
+
+def _grouped(members: DataFrame, stars: DataFrame, work: WorkTables) -> DataFrame:
+    """Add the `group` whose cells a member sits in: its component if that is large, and otherwise its family."""
+    sizes = stars.groupBy(F.col("low").alias("component")).count()
+    connected = F.col("count").isNotNull()
+    group = F.struct(connected.alias("connected"), F.when(connected, F.col("component")).otherwise(F.col("family")))
+    large = work.write(sizes.where(F.col("count") + 1 >= LARGE_COMPONENT))
+    return members.join(large, "component", "left").withColumn("group", group)
 
 
-def _meetings(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group with the `other` groups that share a list with it; and with itself, unless it is connected."""
-    present = entries.select("value", "group").distinct()
-    pairs = present.join(present.toDF("value", "other"), "value").where("group != other OR NOT group.connected")
-    pairs = pairs.select("group", "other").distinct()
-    return pairs.join(groups, "group").join(groups.toDF("other", "other_cells"), "other")
+def _meetings(members: DataFrame, cells: Column) -> DataFrame:
+    """Each group with the `other` groups that share a list with it; and with itself, unless it is one component."""
+    groups = members.groupBy("group").agg(cells, (F.min("component") != F.max("component")).alias("mixed"))
+    present = members.select(F.explode("listed").alias("value"), "group").distinct()
+    pairs = present.join(present.toDF("value", "other"), "value").select("group", "other").distinct()
+    others = groups.select("group", "cells").toDF("other", "other_cells")
+    return pairs.join(groups, "group").where("group != other OR mixed").join(others, "other")
 
 
-def _seats_at_meetings(members: DataFrame, meetings: DataFrame) -> DataFrame:
+def _seats_at_meetings(attending: DataFrame) -> DataFrame:
     """A tile for each cell of a group with each cell of the groups that it meets."""
     own = F.struct(F.col("group").alias("group"), _cell().alias("cell"))
     other = F.struct(F.col("other").alias("group"), F.col("other_cell").alias("cell"))
     return (
-        members.join(meetings, "group")
-        .repartition("doc_id", "other")
+        attending.repartition("doc_id")
         .withColumn("other_cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_cells") - 1)))
-        .select("doc_id", "component", F.sort_array(F.array(own, other)), own >= other, own <= other)
-        .toDF("doc_id", "component", "tile", "probing", "indexed")
+        .withColumns({"tile": F.sort_array(F.array(own, other)), "probing": own >= other, "indexed": own <= other})
     )
 
 
-def _compare(seats: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
+def _compare(seats: DataFrame, rule: Resemblance) -> DataFrame:
     """Edges from a `high` to a `low` component, for the components that each tile connects."""
 
     def connect_tile(rows: pa.Table) -> pa.Table:
@@ -196,5 +240,5 @@ def _compare(seats: DataFrame, candidates: DataFrame, rule: Resemblance) -> Data
         after = tile.connect(before, rows["probing"].to_numpy(), rows["indexed"].to_numpy())
         return pa.table({"high": before[before != after], "low": after[before != after]})
 
-    seated = seats.join(candidates.select("doc_id", "text", "listed"), "doc_id")
-    return seated.groupBy(F.col("tile").cast("string").alias("name")).applyInArrow(connect_tile, "high long, low long")
+    seated = seats.select(F.col("tile").cast("string"), "component", "probing", "indexed", "listed", "text")
+    return seated.groupBy("tile").applyInArrow(connect_tile, "high long, low long")

@@ -56,20 +56,36 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, percent, cell_documents):
     assert_rows(found.drop("version"), all_pairs_components(texts, percent))
 
 
-def test_a_large_group_is_connected_in_bounded_tiles_and_linear_work(spark, monkeypatch):
-    dice = random.Random(2)
-    base, tiles, compare = words(dice, 200), [], near_duplicates._compare
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of texts in each tile that gets compared."""
+    sizes, compare = [], near_duplicates._compare
 
     def counted(seats, *arguments):
-        tiles.extend(row["count"] for row in seats.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("tile").count().collect())
         return compare(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", counted)
+    return sizes
+
+
+def test_a_large_group_is_connected_in_bounded_tiles_and_linear_work(spark, tiles):
+    dice = random.Random(2)
+    base = words(dice, 200)
     docs = documents(spark, enumerate([edited(dice, base, 1) for _ in range(1200)] + [" ".join(base)] * 600))
     assert_rows(find_near_duplicates(docs, cell_documents=30).groupBy("component_id").count(), [(0, 1800)])
     assert max(tiles) < 100 and sum(tiles) < 3 * 1200
 
 
+def test_documents_that_are_mostly_one_passage_take_linear_work_too(spark, tiles):
+    dice = random.Random(6)
+    passage = prose(dice, 100)
+    texts = [f"{passage} {prose(dice, dice.randint(15, 50))}" for _ in range(1000)]
+    docs = documents(spark, enumerate(texts + [f"{text} again" for text in texts[:500]]))
+    assert find_near_duplicates(docs, cell_documents=30).where("component_id = doc_id % 1000").count() == 1500
+    assert sum(tiles) < 3 * 1500
+
+
 def test_the_sketch_estimate_keeps_distant_texts_from_the_exact_check():
     dice = random.Random(3)
     base = words(dice, 400)
@@ -80,7 +96,7 @@ def test_the_sketch_estimate_keeps_distant_texts_from_the_exact_check():
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = (prose(random.Random(seed), 50) for seed in (4, 5))
-    rows = [(2, text), (1, text.upper().replace("\u00c9", "\u00e9")), (3, other), (3, other), (None, text), (4, None), (5, "")]
+    rows = [(2, text), (1, text.replace("a", "A")), (3, other), (3, other), (None, text), (4, None), (5, "")]
     docs = documents(spark, [*rows, (6, "first version"), (6, "second version")])
     kept = drop_near_duplicates(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
