@@ -33,7 +33,7 @@ def tricky_texts(count):
 
 def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
     harmless = "a[i] < b \\ <div> |x|"
-    texts = table(spark, "text string", [(text,) for text in (*tricky_texts(3000), harmless, "<" + "\\" * 99_999 + "|")])
+    texts = table(spark, "text string", zip([*tricky_texts(3000), harmless, "<" + "\\" * 99_999 + "|"]))
     for text, escaped, restored in rows_of(texts.select("text", escape(texts.text), unescape(escape(texts.text)))):
         assert restored == text and not any(control in escaped for control in CONTROL_STRINGS)
         assert text != harmless or escaped == text
@@ -48,7 +48,8 @@ def test_parts_become_numbered_placeholders_with_their_token_counts(spark):
     ]
     answer = [{"type": "document", "uri": "c.pdf", "pages": 3}, {"type": "text", "text": "<|image_1|>"}, None]
     odd = [{"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "video", "uri": "d.mp4"}]
-    turns = [(1, 1, "assistant", answer), (1, 0, "user", question), (2, 0, "user", odd), (3, 0, "a", []), (3, 1, "b", None)]
+    turns = [(1, 1, "assistant", answer), (1, 0, "user", question), (2, 0, "user", odd)]
+    turns += [(3, 0, "a", []), (3, 1, "b", None)]
     first, second, third = format_conversations(table(spark, PART_TURNS, turns)).orderBy("conv_id").collect()
     assert first.formatted == (
         "<|turn|>user<|content|>\u00e9<\n|image_1|>\n<|image_1|>\n<|audio_2|></s>"
@@ -89,6 +90,7 @@ def test_odd_conversations_read_back_exactly(spark):
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark):
-    plan = plan_of(read_back_digests(format_conversations(with_text_parts(table(spark, TEXT_TURNS, [(1, 0, "a", "b")])))))
+    turns = with_text_parts(table(spark, TEXT_TURNS, [(1, 0, "a", "b")]))
+    plan = plan_of(read_back_digests(format_conversations(turns)))
     assert len(re.findall(r"\) Exchange", plan)) == 1 and not re.search("Python|Arrow|Pandas", plan)
     assert format_conversations(table(spark, PART_TURNS, [])).count() == 0

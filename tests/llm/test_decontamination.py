@@ -65,7 +65,8 @@ def test_a_phrase_that_every_document_has_is_not_joined_on(spark, monkeypatch):
     item = f"{common} {prose(dice, 7)}"
     rows = [(0, f"{'filler ' * 500_000}{item}"), *((i, f"{common} {i}") for i in range(1, 2000))]
     found = find_contamination(documents(spark, rows), table(spark, BENCHMARK, [(1, item)]))
-    assert_rows(found.where("n_hit > 0").select("doc_id", "n_words", "n_hit", "contaminated"), [(0, 500_013, 13, False)])
+    hit = found.where("n_hit > 0").select("doc_id", "n_words", "n_hit", "contaminated")
+    assert_rows(hit, [(0, 500_013, 13, False)])
     assert probed[0] < 20
 
 

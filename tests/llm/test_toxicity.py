@@ -87,7 +87,8 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_each_language_gets_the_middle_of_its_own_gap(spark):
     gaps = {"de": (0.105, 0.305), None: (0.605, 0.905)}
     rows = [(lang, toxic, scores[toxic]) for lang, scores in gaps.items() for toxic in (False, True)] * 10
-    scored = table(spark, "lang string, label boolean, score double", [*rows, ("rare", True, 0.9), ("rare", False, 0.1)])
+    rows += [("rare", True, 0.9), ("rare", False, 0.1)]
+    scored = table(spark, "lang string, label boolean, score double", rows)
     assert_rows(language_thresholds(scored), [("de", 0.2), (None, 0.75)])
 
 
