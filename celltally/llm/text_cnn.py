@@ -115,7 +115,7 @@ def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSett
     if labels.all() or not labels.any():
         return _untrained(np.empty(0, np.int32), np.empty(0), settings, random)
     model = _untrained(*_telling_buckets(texts, labels, settings.max_vectors), settings, random)
-    rows = np.split(model.rows_of(np.concatenate(texts)), np.cumsum([len(text) for text in texts])[:-1])
+    rows = [model.rows_of(text).astype(np.min_scalar_type(len(model.buckets))) for text in texts]
     epochs = max(settings.epochs, -(-settings.min_updates * settings.batch_size // len(texts)))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     history = [np.full_like(parameter, 1e-3) for parameter in model.parameters()]
@@ -132,15 +132,19 @@ def _telling_buckets(texts: Sequence[np.ndarray], labels: np.ndarray, limit: int
 
     Given a vector for every word, max pooling would learn each training text by one of its rare words.
     """
-    distinct = [np.unique(text) for text in texts]
-    buckets, seen = np.unique(np.concatenate(distinct), return_counts=True)
-    in_positives = np.concatenate([each for each, label in zip(distinct, labels) if label])
-    positive = np.bincount(np.searchsorted(buckets, in_positives), minlength=len(buckets))
-    expected = (len(in_positives) + 1) / (seen.sum() + 2)
+    in_positives, in_negatives = (
+        np.sort(np.concatenate([np.unique(text) for text, label in zip(texts, labels) if label == wanted]))
+        for wanted in (True, False)
+    )
+    buckets, positive = np.unique(in_positives, return_counts=True)
+    vocabulary = max(len(buckets), np.count_nonzero(np.diff(in_negatives)))
+    buckets, positive = buckets[positive > 1], positive[positive > 1]
+    seen = positive + np.searchsorted(in_negatives, buckets, "right") - np.searchsorted(in_negatives, buckets)
+    expected = (len(in_positives) + 1) / (len(in_positives) + len(in_negatives) + 2)
     share = np.clip(positive / seen, 1e-9, 1 - 1e-9)
     evidence = seen * (share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected)))
     # Chance alone gives the luckiest of all buckets about this much evidence.
-    evidence = np.where(share > expected, evidence, 0) / np.log(len(buckets) + 2)
+    evidence = np.where(share > expected, evidence, 0) / np.log(vocabulary + 2)
     chosen = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence > 0.5))]
     return buckets[chosen], (np.minimum(evidence - 0.5, 1) * (share - expected) / (1 - expected))[chosen]
 
