@@ -4,6 +4,7 @@ import argparse
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,7 +119,6 @@ def _add_stream_commands(commands) -> None:
         ("drop-resends", "pass each record on once", "output rejected", resends.run_drop_resends),
         ("tower-callers", "estimate distinct numbers per tower and hour", "output", tower_load.run_tower_callers),
         ("tower-silence", "report towers that stop sending", "output", silence.run_tower_silence),
-        ("sessions", "append finished data sessions", "output", sessions.run_sessions),
         ("allowance", "raise daily data allowance alerts", "output", allowance.run_allowance_alerts),
         ("profiles", "keep one profile per subscriber", "output", profiles.run_profiles),
         ("plan-traffic", "keep traffic per data plan", "plans output", plan_traffic.run_plan_traffic),
@@ -126,15 +126,17 @@ def _add_stream_commands(commands) -> None:
     ):
         add(name, summary, paths, _with_paths(job, paths))
 
-    # And these take a document store after them.
+    _add_store_options(add("enrich", "append records with details from all lists", "lists", _start_enrichment))
+    _add_straggler_option(add("sessions", "append finished data sessions", "output", _start_sessions))
+
+    # And these take a document store after their paths.
     for name, summary, paths, job in (
-        ("enrich", "append records with details from all lists", "lists", live.run_enrichment),
         ("usage", "append ten-minute usage summaries", "offers", warm.run_usage_summary),
         ("tower-load", "append each tower's sliding load", "", tower_load.run_sliding_load),
         ("sms-bursts", "raise alerts on bursts of texts", "", sms_bursts.run_sms_bursts),
         ("returned-calls", "pair missed and returned calls", "", returned_calls.run_returned_calls),
     ):
-        _add_store_options(add(name, summary, paths, _to_store(job, paths)))
+        _add_straggler_option(_add_store_options(add(name, summary, paths, _to_store(job, paths))))
 
 
 def _add_archive_commands(commands) -> None:
@@ -212,6 +214,11 @@ def _add_store_options(command: argparse.ArgumentParser) -> argparse.ArgumentPar
     return command
 
 
+def _add_straggler_option(command: argparse.ArgumentParser) -> None:
+    summary = "folder for the messages that arrive behind the watermark"
+    command.add_argument("--rejected", type=partial(DocumentStore, format="parquet"), help=summary)
+
+
 def _add_pairs(command: argparse.ArgumentParser, flag: str, summary: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)
@@ -235,7 +242,10 @@ def _with_paths(job: Callable, paths: str) -> Callable:
 
 
 def _to_store(job: Callable, paths: str) -> Callable:
-    return lambda spark, consumer, a: job(spark, consumer, *(getattr(a, path) for path in paths.split()), _store(a))
+    def start(spark: SparkSession, consumer: Consumer, a: Arguments):
+        return _with_paths(partial(job, store=_store(a), stragglers=a.rejected), paths)(spark, consumer, a)
+
+    return start
 
 
 def _store(a: Arguments) -> DocumentStore:
@@ -272,6 +282,14 @@ def _start_warm(spark: SparkSession, consumer: Consumer, a: Arguments):
     return warm.run_warm(spark, consumer, a.subscribers, _store(a), a.keep_keys)
 
 
+def _start_enrichment(spark: SparkSession, consumer: Consumer, a: Arguments):
+    return live.run_enrichment(spark, consumer, a.lists, _store(a))
+
+
+def _start_sessions(spark: SparkSession, consumer: Consumer, a: Arguments):
+    return sessions.run_sessions(spark, consumer, a.output, stragglers=a.rejected)
+
+
 def _start_live_sql(spark: SparkSession, consumer: Consumer, a: Arguments):
     return live_sql.run_live_sql(spark, consumer, read_lists(spark, a.lists), a.question, _store(a), a.lateness)
 

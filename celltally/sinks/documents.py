@@ -28,7 +28,7 @@ class DocumentStore:
     def append(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream once."""
         writer = rows.writeStream.outputMode("append").format(self.format).options(**self._options())
-        self.declare(rows.sparkSession, rows.schema)
+        self.declare(rows.sparkSession, rows.schema, by_delivery=False)
         return writer if self.path is None else writer.option("path", self.path)
 
     def append_delivery(self, rows: DataFrame, delivery: int) -> None:
@@ -38,10 +38,14 @@ class DocumentStore:
         else:
             DeliveryLog(rows.sparkSession, self.path, self.format).append(rows, delivery, **self._options())
 
-    def declare(self, spark: SparkSession, schema: StructType) -> None:
+    def declare(self, spark: SparkSession, schema: StructType, by_delivery: bool = True) -> None:
         """Note in a folder what its documents look like, so that it can be read exactly, and before the first."""
-        if self.path is not None:
-            Storage(spark).write_json(f"{self.path}/_schema.json", schema.toDDL())
+        if self.path is None:
+            return
+        storage = Storage(spark)
+        if storage.exists(f"{self.path}/{'_spark_metadata' if by_delivery else 'delivery=0'}"):
+            raise ValueError(f"{self.path} was filled in another layout, and readers would see only one of the two")
+        storage.write_json(f"{self.path}/_schema.json", schema.toDDL())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The documents stored so far, with the types they were written with."""

@@ -42,6 +42,7 @@ def timely_records(records: DataFrame, seconds: int = LATENESS_SECONDS) -> DataF
 
     The broker's clock vouches for these records, so a tower whose clock jumps ahead can't close everyone's windows.
     In a feed that arrives in enqueue order none of them is ever behind the watermark, however deliveries are cut.
-    Where broker partitions lag one another they can be; let such jobs read the feed of `lagging.run_aligned_feed`.
+    Where broker partitions lag one another they can be. Such jobs lose nothing on the feed that
+    `lagging.run_aligned_feed` relays, or they can set those records aside in their `stragglers` output.
     """
     return with_lateness(records.where(is_timely(seconds)).drop("enqueuedtime"), seconds)

@@ -14,6 +14,7 @@ from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer
 from celltally.streaming.lateness import with_lateness
 from celltally.streaming.replays import appended_rows
+from celltally.streaming.stragglers import append_results
 
 RETURN_SECONDS = 600
 
@@ -59,9 +60,11 @@ def _distinct_calls(messages: DataFrame, outcome: Column, duration_begins: str)
     return with_lateness(timely.mapInArrow(fold, timely.schema)).dropDuplicates()
 
 
-def run_returned_calls(spark: SparkSession, consumer: Consumer, store: DocumentStore) -> StreamingQuery:
+def run_returned_calls(
+    spark: SparkSession, consumer: Consumer, store: DocumentStore, stragglers: DocumentStore | None = None
+) -> StreamingQuery:
     """Append each pair as soon as both of its calls have arrived."""
-    return consumer.run(store.append(match_returns(consumer.messages(spark))))
+    return append_results(consumer, match_returns(consumer.messages(spark)), store, stragglers)
 
 
 def returned_call_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from celltally.functions.times import LATENESS_SECONDS, is_timely
 from celltally.operators.decode import decode_one_type
 from celltally.operators.skew import lookup, rows_for_keys
 from celltally.sinks.deliveries import DeliveryLog
+from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer, replay
 from celltally.storage import cached
+from celltally.streaming.stragglers import write_results
 
 SESSION_GAP_SECONDS = 600
 SKETCH_BITS = 12
@@ -26,7 +28,11 @@ _STRETCH = 1000
 
 
 def run_sessions(
-    spark: SparkSession, consumer: Consumer, path: str, gap_seconds: int = SESSION_GAP_SECONDS
+    spark: SparkSession,
+    consumer: Consumer,
+    path: str,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    stragglers: DocumentStore | None = None,
 ) -> StreamingQuery:
     """Append each session to the table at `path` once no timely record can extend it, and then forget it."""
     finished, visit_log = DeliveryLog(spark, path), DeliveryLog(spark, f"{consumer.checkpoint}/visits")
@@ -43,7 +49,7 @@ def run_sessions(
             finished.append(_with_exact_sites(rows.where("uri IS NULL").select(sessions.columns), visit_log), delivery)
 
     both = sessions.unionByName(visits, allowMissingColumns=True)
-    return consumer.run(both.writeStream.outputMode("append").foreachBatch(advance))
+    return write_results(consumer, both, advance, stragglers, _STRETCH)
 
 
 def _ended_sessions(records: DataFrame, gap_seconds: int) -> DataFrame:

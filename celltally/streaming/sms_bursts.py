@@ -11,6 +11,7 @@ from celltally.sinks.documents import DocumentStore
 from celltally.sources.feed import Consumer
 from celltally.streaming.lateness import timely_records
 from celltally.streaming.replays import appended_rows
+from celltally.streaming.stragglers import append_results
 
 MIN_RECIPIENTS = 5
 
@@ -34,10 +35,14 @@ def find_bursts(messages: DataFrame, min_recipients: int = MIN_RECIPIENTS) -> Da
 
 
 def run_sms_bursts(
-    spark: SparkSession, consumer: Consumer, store: DocumentStore, min_recipients: int = MIN_RECIPIENTS
+    spark: SparkSession,
+    consumer: Consumer,
+    store: DocumentStore,
+    min_recipients: int = MIN_RECIPIENTS,
+    stragglers: DocumentStore | None = None,
 ) -> StreamingQuery:
     """Append an alert for each burst once its window is finished."""
-    return consumer.run(store.append(find_bursts(consumer.messages(spark), min_recipients)))
+    return append_results(consumer, find_bursts(consumer.messages(spark), min_recipients), store, stragglers)
 
 
 def sms_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
 from celltally.streaming.lateness import timely_records, with_retention
 from celltally.streaming.replays import appended_rows
+from celltally.streaming.stragglers import append_results
 
 # The 2^12 smallest hashes: at most 32 KiB per tower and hour, for a standard error of about 1.6%.
 _SKETCH_BITS = 12
@@ -27,9 +28,11 @@ def sliding_load(messages: DataFrame, window_seconds: int = WINDOW_SECONDS, slid
     )
 
 
-def run_sliding_load(spark: SparkSession, consumer: Consumer, store: DocumentStore) -> StreamingQuery:
+def run_sliding_load(
+    spark: SparkSession, consumer: Consumer, store: DocumentStore, stragglers: DocumentStore | None = None
+) -> StreamingQuery:
     """Every minute, append each tower's load over the ten minutes that have just been finished."""
-    return consumer.run(store.append(sliding_load(consumer.messages(spark))))
+    return append_results(consumer, sliding_load(consumer.messages(spark)), store, stragglers)
 
 
 def run_tower_callers(

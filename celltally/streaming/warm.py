@@ -26,6 +26,7 @@ from celltally.sources.feed import Consumer, replay
 from celltally.sources.lists import ListSource, load_list, prepared_list
 from celltally.sources.tables import read_table
 from celltally.streaming.lateness import finished_windows, timely_records
+from celltally.streaming.stragglers import append_results
 
 
 def finalized_calls(records: DataFrame, repeated: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -123,10 +124,15 @@ def windowed_usage(messages: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def run_usage_summary(
-    spark: SparkSession, consumer: Consumer, offers: ListSource, store: DocumentStore
+    spark: SparkSession,
+    consumer: Consumer,
+    offers: ListSource,
+    store: DocumentStore,
+    stragglers: DocumentStore | None = None,
 ) -> StreamingQuery:
     """Append each finished window of calls, texts and data to a document store."""
-    return consumer.run(store.append(windowed_usage(consumer.messages(spark), load_list(spark, offers, OFFERS))))
+    windows = windowed_usage(consumer.messages(spark), load_list(spark, offers, OFFERS))
+    return append_results(consumer, windows, store, stragglers)
 
 
 def _repeated_numbers(spark: SparkSession, consumer: Consumer, subscribers: ListSource) -> DataFrame:

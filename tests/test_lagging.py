@@ -14,8 +14,11 @@ from celltally.streaming.allowance import run_allowance_alerts
 from celltally.streaming.lagging import aligned_feed, message_account, run_aligned_feed, run_complete_counts
 from celltally.streaming.resends import run_drop_resends
 from celltally.streaming.returned_calls import returned_call_pairs, run_returned_calls
-from celltally.streaming.tower_load import run_tower_callers
-from tests.builders import at, message, record
+from celltally.streaming.sessions import run_sessions
+from celltally.streaming.sms_bursts import run_sms_bursts
+from celltally.streaming.tower_load import run_sliding_load, run_tower_callers
+from celltally.streaming.warm import run_usage_summary
+from tests.builders import at, frame, message, record
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 PARTITIONS = ["0", "1", "10"]
@@ -56,6 +59,22 @@ def test_a_job_on_the_aligned_feed_loses_nothing(spark, feed, odd_dir, lagging_d
     assert assert_matches_sql(store.read(spark), odd_dir, crosscheck_sql(returned_call_pairs)) > 0
 
 
+@pytest.mark.parametrize("job", [run_usage_summary, run_sliding_load, run_sms_bursts, run_returned_calls, run_sessions])
+def test_a_message_behind_the_watermark_is_set_aside(spark, feed, tmp_path, job):
+    store, stragglers = DocumentStore(feed.output), DocumentStore(str(tmp_path / "stragglers"), "parquet")
+    outputs = {run_usage_summary: [frame(spark, "offers"), store], run_sessions: [feed.output]}.get(job, [store])
+    kinds = [("call", 0), ("call", 1), ("sms", 0), ("data", 0)]
+    for clocks in (["00:01", "01:00"], ["00:02", "00:55", "02:00"]):
+        feed.deliver(*(message(record(c, kind, toNumber="B", duration=n), c) for c in clocks for kind, n in kinds))
+        job(spark, feed.consumer, *outputs, stragglers=stragglers).awaitTermination()
+    assert_rows(stragglers.read(spark).select("eventdate", "watermark"), [(at("00:02"), at("00:50"))] * len(kinds))
+    if job is run_usage_summary:
+        texts = store.read(spark).where("billingtype = 'sms'").select("window_from", "smscount")
+        assert_rows(texts, [(at(clock), 1) for clock in ("00:00", "00:50", "01:00")])
+        with pytest.raises(ValueError, match="another layout"):
+            job(spark, feed.consumer, *outputs)
+
+
 def test_a_window_waits_for_the_slowest_partition_and_every_message_is_accounted_for(spark, feed):
     def account_after(*arrivals):
         feed.deliver(*(message(record(clock), enqueued, partitionid=name) for name, clock, enqueued in arrivals))
