@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from celltally.schemas import no_rows
 from celltally.session import configure
-from celltally.storage import Storage, shared_root
+from celltally.storage import Storage
 
 # One value per partition column.
 Partition = Sequence[int | date | str | None]
@@ -46,11 +46,11 @@ class PartitionedTable:
     def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] = (), progress: Any = None) -> None:
         """Like `replace`, for rows derived from the table itself, which a stopped write could otherwise lose.
 
-        The rows are first copied to the shared folder and noted, with the new `progress`, in the table's journal.
+        The rows are first copied to a hidden folder and noted, with the new `progress`, in the table's journal.
         From then on the rewrite counts as made: if this run stops, `recover` completes it.
         """
         storage = Storage(self.spark)
-        copy = storage.new_folder(shared_root(self.spark), "rewrite")
+        copy = storage.new_folder(f"{self.path}/_rewrites", "rows")
         rows.write.parquet(copy)
         pending = {"rows": copy, "folders": [self._folder(partition) for partition in partitions]}
         storage.write_json(self._journal, {"progress": progress, "pending": pending})
