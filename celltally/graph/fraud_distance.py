@@ -19,9 +19,9 @@ _ALWAYS_AFFORDABLE_PATHS = 1_000_000
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`hops` and nearest `source` (the smallest on ties) of every `id` that symmetric edges join to a source.
 
-    A breadth-first search from all sources at once, for as long as it finds new numbers. Each round drops the paths
+    A breadth-first search from all sources at once, for as long as it finds new numbers. Each step drops the paths
     into settled numbers. Whenever the rest can be joined with themselves for no more than the graph's own size, the
-    rounds' reach doubles, so a chain takes a number of rounds that is logarithmic in its length.
+    steps' reach doubles, so a chain takes a number of steps that is logarithmic in its length.
     """
     spark = edges.sparkSession
     settled = work_folder(spark, "distances")
@@ -30,11 +30,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     with WorkTables(spark) as work:
         paths = work.write(_unsettled(edges.withColumn("length", F.lit(1)), reached, 0))
         budget, radius, stride = max(paths.count(), _ALWAYS_AFFORDABLE_PATHS), 0, 1
-        for finished_rounds in count():
+        for steps_taken in count():
             frontier = reached.where(F.col("hops") == radius).withColumnRenamed("id", "src")
             if frontier.isEmpty():
                 break
-            while finished_rounds >= _SINGLE_HOPS and _can_double(paths, stride, budget):
+            while steps_taken >= _SINGLE_HOPS and _can_double(paths, stride, budget):
                 paths, stride = work.replace(paths, _doubled(paths, stride)), 2 * stride
             nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "source")).alias("nearest")
             arrivals = lookup(paths, frontier, "src", "inner").groupBy(F.col("dst").alias("id")).agg(nearest)

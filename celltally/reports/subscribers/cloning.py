@@ -12,11 +12,12 @@ from celltally.operators.ordered import look_back, max_before
 from celltally.operators.skew import lookup
 from celltally.reports.network.mobility import steps_between_towers
 from celltally.sources.tables import read_table, read_tables
+from celltally.storage import cut_lineage
 
 
 def impossible_hops(history: DataFrame, towers: DataFrame, min_km: float = 50, max_kmh: float = 900) -> DataFrame:
     """The records that lie more than `min_km` from the number's record before, too soon to get there at `max_kmh`."""
-    positions = tower_positions(towers)
+    positions = cut_lineage(tower_positions(towers))
     located = lookup(history, positions, "towerid", "left_semi")
     moves = steps_between_towers(located).where("towerid != previous_towerid")
     hops = lookup(lookup(moves, positions, "towerid"), positions.toDF("previous_towerid", "origin"), "previous_towerid")

@@ -67,7 +67,7 @@ def test_the_search_follows_a_chain_to_its_end_and_breaks_ties_by_number(spark):
     assert_rows(found, [*expected, ("hermit", 0, "hermit")])
 
 
-def test_long_tails_take_few_rounds_and_equal_a_plain_search(spark):
+def test_long_tails_take_few_steps_and_equal_a_plain_search(spark):
     dice = random.Random(3)
     pairs = [(i, i - dice.randint(1, 3)) for i in range(3, 700)] + [(i, i + 2) for i in range(0, 690, 7)]
     neighbours, nearest = defaultdict(set), {source: (0, source) for source in (0, 1, 500)}
