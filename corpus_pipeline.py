@@ -5,12 +5,16 @@ labelled examples or the benchmark. All but the last return documents, with thei
 rows and empty tables are handled as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.llm.decontamination import drop_contaminated
 from celltally.llm.near_duplicates import drop_near_duplicates
+from celltally.llm.packing import assemble_sequences
 from celltally.llm.queries import folder_quality_filter, folder_toxicity_filter, pack_for_training, with_checksums
 from celltally.llm.tables import read_corpus_table
+from celltally.session import build_session
 from celltally.storage import WorkTables, materialize
 
 
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.release(*previous)
             previous = [docs]
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line. Cluster settings come from spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="data folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
