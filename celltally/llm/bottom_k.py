@@ -42,10 +42,6 @@ class Resemblance:
         words = Words.of(texts, LOWER_NON_SPACE)
         return [self._shingle_set(hashes) for hashes in words.by_text(words.hashes())]
 
-    def shingle_lists(self, texts: pa.Array) -> pa.Array:
-        """`shingle_sets` as a column."""
-        return pa.array(self.shingle_sets(texts), pa.list_(pa.int64()))
-
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A SKETCH per text. `fingerprint` is a 128-bit hash of the whole set."""
         sets = self.shingle_sets(texts)

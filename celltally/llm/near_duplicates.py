@@ -14,13 +14,17 @@
 Within a comparison, the sketch of the union filters the overlaps and the full sets confirm them; see `bottom_k.Tile`.
 """
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.graph.components import connect_components
 from celltally.llm.bottom_k import SKETCH, Resemblance, Tile
-from celltally.llm.runtime import apply_to_column, workspace
+from celltally.llm.runtime import Batches, apply_to_column, map_partitions, text_slices, workspace
 from celltally.storage import WorkTables, materialize
 
 CELL_DOCUMENTS = 1024
@@ -130,7 +134,7 @@ def _connect(candidates: DataFrame, rule: Resemblance, cell_documents: int, work
     if on_open_lists is None:
         return stars
     texts = candidates.select("doc_id", "text")
-    unsettled = _with_possible_partner(_with_reach(on_open_lists.join(texts, "doc_id"), rule, work), work)
+    unsettled = _with_possible_partner(_with_reach(work.write(on_open_lists), texts, rule, work), work)
     unsettled = work.write(_grouped(unsettled, stars, work))
     meetings = work.write(_meetings(unsettled, cells))
     if meetings.isEmpty():
@@ -174,16 +178,31 @@ def _by_member(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_reach(members: DataFrame, rule: Resemblance, work: WorkTables) -> DataFrame:
-    """Add `reach`: the largest set that a member would be linked with if it held all its shingles that others hold."""
-    shingles = apply_to_column(members.sparkSession, rule.shingle_lists, "text", "array<long>")
-    members = work.write(members.withColumn("shingles", shingles).drop("text"))
-    uses = members.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    crossing = uses.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-    shareable = uses.join(work.write(crossing.where("crosses")), "shingle", "left_semi").groupBy("doc_id").count()
+def _with_reach(members: DataFrame, texts: DataFrame, rule: Resemblance, work: WorkTables) -> DataFrame:
+    """Add `reach`: the size of the largest set that a member could be linked with, in another component.
+
+    At best such a set holds all of the member's shingles but the private ones, which only its own component has.
+    """
+    summarize, returns = partial(_shingle_holders, rule=rule), "shingle long, low long, high long, holders array<long>"
+    uses = work.write(map_partitions(members.select("doc_id", "component").join(texts, "doc_id"), summarize, returns))
+    private = uses.groupBy("shingle").agg((F.min("low") == F.max("high")).alias("private")).where("private")
+    held = uses.where("low = high").join(private, "shingle", "left_semi").select(F.explode("holders").alias("doc_id"))
+    shareable = F.col("n_shingles") - F.coalesce("count", F.lit(0))
     # Rounded up, so that no rounding error can cost a link.
-    reach = F.ceil(F.col("count") * (1 + 1 / rule.similarity)) - F.col("n_shingles")
-    return work.write(members.drop("shingles").join(shareable, "doc_id").withColumn("reach", reach))
+    reach = F.ceil(shareable * (1 + 1 / rule.similarity)) - F.col("n_shingles")
+    return work.write(members.join(held.groupBy("doc_id").count(), "doc_id", "left").withColumn("reach", reach))
+
+
+def _shingle_holders(batches: Batches, rule: Resemblance) -> Batches:
+    """A batch's distinct shingles, each with the range of components that hold it, and if that is one, its holders."""
+    for batch in text_slices(batches):
+        sets = rule.shingle_sets(batch["text"])
+        owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(each) for each in sets]))
+        uses = pa.table(owners).append_column("shingle", [np.concatenate(sets)]).group_by("shingle", use_threads=False)
+        found = uses.aggregate([("component", "min"), ("component", "max"), ("doc_id", "list")])
+        low, high = found["component_min"], found["component_max"]
+        holders = pc.if_else(pc.equal(low, high), found["doc_id_list"], None)
+        yield from pa.table({"shingle": found["shingle"], "low": low, "high": high, "holders": holders}).to_batches()
 
 
 def _with_possible_partner(members: DataFrame, work: WorkTables) -> DataFrame:
