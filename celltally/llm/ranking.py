@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 2
+# Enough for hashing to spread one large group evenly, and few enough for one task to add up its slices.
+SLICES_PER_PARTITION = 4
 
 
 def with_running_total(
