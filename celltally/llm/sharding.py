@@ -1,7 +1,7 @@
 """Shards of even size that keep linked documents together, by balanced label propagation (Ugander and Backstrom).
 
-Linked documents start evenly spread. In each round they ask for the shard that holds most of their neighbours, and
-each shard admits the most useful moves up to its quota. Documents without links then fill the shards up evenly.
+Linked documents start evenly spread. In each iteration they ask for the shard that holds most of their neighbours,
+and each shard admits the most useful moves up to its quota. Documents without links then fill the shards up evenly.
 Everything runs as built-in Spark operations; only a few numbers per shard are collected.
 """
 
@@ -43,7 +43,7 @@ def links_within_groups(documents: DataFrame, group: str, work: WorkTables) -> D
 
 
 def assign_shards(
-    documents: DataFrame, links: DataFrame, shards: int = 16, tolerance: float = 0.02, max_rounds: int = 8
+    documents: DataFrame, links: DataFrame, shards: int = 16, tolerance: float = 0.02, max_iterations: int = 8
 ) -> DataFrame:
     """Each row as `document`, with its `shard` from 0 and its `slot` there, numbered from 0 without gaps.
 
@@ -59,52 +59,46 @@ def assign_shards(
         raise ValueError("there must be a shard, and some tolerance")
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     rows = documents.select(F.struct("*").alias("document"), "doc_id", size)
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    even = total / shards
+    even = _bytes(rows) / shards
     with workspace(documents.sparkSession) as work:
         pairs = links.select("doc_id", "neighbour").where("doc_id != neighbour")
         edges = work.write(pairs.union(pairs.select("neighbour", "doc_id")).distinct())
-        placed = work.write(_deal(work.write(_nodes(rows, edges, tolerance * even)), [1.0] * shards, "doc_id"))
-        loads = _totals(placed, "shard")
-        for number in range(max_rounds):
-            moves = _admitted(_worthwhile_moves(edges, placed, number, work), loads, even, tolerance, work)
+        degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+        nodes = work.write(rows.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
+        spread = _deal(nodes, [_bytes(nodes) / shards] * shards, "doc_id")
+        nodes = work.replace(nodes, spread.withColumn("refused", F.lit(False)))
+        for iteration in range(max_iterations):
+            moves = work.write(_worthwhile_moves(edges, nodes, iteration, work))
             if moves.isEmpty():
                 break
-            moved = placed.join(moves.select("doc_id", "target"), "doc_id", "left")
-            placed = work.replace(placed, moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
-            loads = _totals(placed, "shard")
-
-        known = work.write(rows.join(placed.select("doc_id", "shard"), "doc_id", "left"))
-        rooms = _rooms([loads[shard] for shard in range(shards)], total)
-        fillers = _deal(known.where("shard IS NULL").drop("shard"), rooms, "document")
-        every_row = work.write(known.where("shard IS NOT NULL").unionByName(fillers))
-        numbered = with_running_total(every_row, "slot", F.lit(1), ["document"], within=["shard"])
+            admitted = _admitted(moves, _totals(nodes, "shard"), even, tolerance, work)
+            nodes = work.replace(nodes, _after_moves(nodes, admitted))
+
+        placed = work.write(rows.join(nodes.select("doc_id", "shard"), "doc_id", "left"))
+        # Large documents go first, which leaves the small ones to even out what they leave uneven.
+        for is_next in (F.col("size") > tolerance * even, F.lit(True)):
+            placed = _filled_up(placed, F.col("shard").isNull() & is_next, shards, work)
+        numbered = with_running_total(placed, "slot", F.lit(1), ["document"], within=["shard"])
         return materialize(numbered.select("document", "shard", "slot"))
 
 
-def _nodes(rows: DataFrame, edges: DataFrame, bulky: float) -> DataFrame:
-    """The documents that are placed first: those with links, and those too large to even out the rest with."""
-    sizes = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.sum("size").alias("size"))
-    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    return sizes.join(degrees, "doc_id", "left").where(F.col("degree").isNotNull() | (F.col("size") > bulky))
-
-
-def _worthwhile_moves(edges: DataFrame, placed: DataFrame, number: int, work: WorkTables) -> DataFrame:
+def _worthwhile_moves(edges: DataFrame, placed: DataFrame, iteration: int, work: WorkTables) -> DataFrame:
     """The documents that would cut fewer links in a `target` shard, with that `gain`.
 
     Neighbours that move at once could pass each other for ever. So the gain is counted as if the neighbours with
-    fewer links had already moved: the leaves go to their hub, and the hub stays.
+    fewer links had already moved: the leaves go to their hub, and the hub stays. A document that was just refused
+    asks for nothing, so that its neighbours come to it instead.
     """
     at_home = F.col("target") == F.col("shard")
-    favourite = F.max_by("target", F.struct("count", at_home, F.xxhash64("doc_id", "target", F.lit(number))))
+    favourite = F.max_by("target", F.struct("count", at_home, F.xxhash64("doc_id", "target", F.lit(iteration))))
     wishes = work.write(
         edges.join(placed.select("doc_id", "shard").toDF("neighbour", "target"), "neighbour")
         .groupBy("doc_id", "target")
         .count()
         .join(placed, "doc_id")
-        .groupBy("doc_id", "size", "degree", "shard")
-        .agg(favourite.alias("target"))
-        .withColumn("turn", F.struct("degree", F.xxhash64("doc_id", F.lit(number)), "doc_id"))
+        .groupBy("doc_id", "size", "degree", "shard", "refused")
+        .agg(F.when(F.col("refused"), F.col("shard")).otherwise(favourite).alias("target"))
+        .withColumn("turn", F.struct("degree", F.xxhash64("doc_id", F.lit(iteration)), "doc_id"))
     )
     theirs = wishes.select("doc_id", F.struct("shard", "target", "turn")).toDF("neighbour", "their")
     by_then = F.expr("if(their.turn < turn, their.target, their.shard)")
@@ -118,43 +112,55 @@ def _worthwhile_moves(edges: DataFrame, placed: DataFrame, number: int, work: Wo
 
 
 def _admitted(moves: DataFrame, loads: Counter[int], even: float, tolerance: float, work: WorkTables) -> DataFrame:
-    """The moves that the shards' quotas admit, those with the most gain per byte first.
+    """Add whether each move is `admitted` by its target's quota. Those with the most gain per byte go first.
 
     Departures make room, so shards can trade documents even when all are full. A shard that would overflow lowers its
     quota to reach the even size. That may leave others fuller, so it repeats; quotas only fall, so it ends.
     """
-    admitted = moves = work.write(moves)
-    queue, quotas = None, {}
+    judged, queue, quotas = moves.withColumn("admitted", F.lit(True)), None, {}
     while True:
-        arriving, leaving = _totals(admitted, "target"), _totals(admitted, "shard")
+        arriving, leaving = (_totals(judged.where("admitted"), end) for end in ("target", "shard"))
         staying = {shard: loads[shard] - leaving[shard] for shard in +arriving}
         overfull = [shard for shard in staying if staying[shard] + arriving[shard] > even * (1 + tolerance)]
         if not overfull:
-            return admitted
+            return judged
         if queue is None:
             tiered = moves.withColumn("tier", F.floor(F.log2((F.col("size") + 1) / F.col("gain"))))
             queue = work.write(with_running_total(tiered, "ahead", F.col("size"), ["doc_id"], ["target"], ["tier"]))
         quotas |= {shard: even - staying[shard] for shard in overfull}
         quota = F.map_from_arrays(F.lit(list(quotas)), F.lit(list(quotas.values())))[F.col("target")]
-        admitted = queue.where(quota.isNull() | (F.col("ahead") + F.col("size") <= quota))
+        judged = queue.withColumn("admitted", quota.isNull() | (F.col("ahead") + F.col("size") <= quota))
 
 
-def _totals(rows: DataFrame, shard: str) -> Counter[int]:
-    return Counter(dict(rows.groupBy(shard).sum("size").collect()))
+def _after_moves(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    shard = F.when(F.col("admitted"), F.col("target")).otherwise(F.col("shard"))
+    decided = nodes.join(moves.select("doc_id", "target", "admitted"), "doc_id", "left")
+    return decided.withColumns({"shard": shard, "refused": F.col("admitted").eqNullSafe(False)}).select(nodes.columns)
+
 
+def _filled_up(rows: DataFrame, is_waiting: Column, shards: int, work: WorkTables) -> DataFrame:
+    """Give the waiting rows their shards, raising all the lighter shards to one level."""
+    totals = _totals(rows.where(is_waiting | F.col("shard").isNotNull()), "shard")
+    if None not in totals:
+        return rows
+    loads = [totals[shard] for shard in range(shards)]
+    level = min((totals[None] + below) / count for count, below in enumerate(accumulate(sorted(loads)), 1))
+    dealt = _deal(rows.where(is_waiting), [max(level - load, 0.0) for load in loads], "document")
+    return work.replace(rows, rows.where(~is_waiting).unionByName(dealt))
 
-def _rooms(loads: Sequence[int], total: int) -> list[float]:
-    """What each shard lacks of the one level that the remaining bytes raise the lighter shards to."""
-    remaining = total - sum(loads)
-    level = min((remaining + below) / count for count, below in enumerate(accumulate(sorted(loads)), 1))
-    return [max(level - load, 0.0) for load in loads] if remaining else [1.0] * len(loads)
+
+def _bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum("size")).first()[0] or 0
+
+
+def _totals(rows: DataFrame, shard: str) -> Counter[int | None]:
+    return Counter(dict(rows.groupBy(shard).sum("size").collect()))
 
 
-def _deal(rows: DataFrame, shares: Sequence[float], identity: str) -> DataFrame:
-    """Line the rows up by a hash, and give each `shard` a stretch of the line in proportion to its share."""
-    scale = (rows.agg(F.sum("size")).first()[0] or 0) / sum(shares)
+def _deal(rows: DataFrame, rooms: Sequence[float], identity: str) -> DataFrame:
+    """Line the rows up by a hash, and give each `shard` as long a stretch of the line as it has room for."""
     lined_up = with_running_total(rows, "before", F.col("size"), [identity])
-    shard = _interval(F.col("before") + F.col("size") / 2, [scale * end for end in accumulate(shares[:-1])])
+    shard = _interval(F.col("before") + F.col("size") / 2, list(accumulate(rooms[:-1])))
     return lined_up.withColumn("shard", shard).drop("before")
 
 

@@ -34,7 +34,7 @@ def test_copies_stay_together_unless_they_outgrow_a_shard(spark):
     for row in placed:
         homes[texts[row.doc_id]][row.shard] += row.size
     assert max(homes[hot].values()) > 0.9 * even
-    assert sum(len(homes[text]) == 1 for text in small_groups) >= 36
+    assert all(len(homes[text]) == 1 for text in small_groups)
 
 
 def test_communities_are_gathered_although_every_shard_is_full(spark):
