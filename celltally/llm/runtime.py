@@ -1,6 +1,7 @@
 """What the operators need to run Python on executors: this package, bounded batches and the shared file system."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,7 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 _PACKAGE = Path(__file__).parents[1]
 _PACKAGE_ZIP = f"{_PACKAGE.name}-executors.zip"
+_SHIPPING = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -32,15 +34,16 @@ Batches = Iterator[pa.RecordBatch]
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it was itself submitted as an archive."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_PACKAGE_ZIP) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark, 'package')}/{_PACKAGE_ZIP}"
-    Storage(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(name.endswith(_PACKAGE_ZIP) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        path = f"{work_folder(spark, 'package')}/{_PACKAGE_ZIP}"
+        Storage(spark).write_bytes(path, content.getvalue())
+        context.addPyFile(path)
 
 
 def size_slices(sizes: np.ndarray) -> Iterator[slice]:
