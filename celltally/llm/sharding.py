@@ -58,7 +58,8 @@ def assign_shards(
     if shards < 1 or tolerance <= 0:
         raise ValueError("there must be a shard, and some tolerance")
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    rows = documents.select(F.struct("*").alias("document"), "doc_id", size)
+    whole = F.struct("*")
+    rows = documents.select(whole.alias("document"), F.xxhash64(whole.cast("string")).alias("digest"), "doc_id", size)
     even = _bytes(rows) / shards
     with workspace(documents.sparkSession) as work:
         pairs = links.select("doc_id", "neighbour").where("doc_id != neighbour")
@@ -78,7 +79,7 @@ def assign_shards(
         # Large documents go first, which leaves the small ones to even out what they leave uneven.
         for is_next in (F.col("size") > tolerance * even, F.lit(True)):
             placed = _filled_up(placed, F.col("shard").isNull() & is_next, shards, work)
-        numbered = with_running_total(placed, "slot", F.lit(1), ["document"], within=["shard"])
+        numbered = with_running_total(placed, "slot", F.lit(1), ["digest"], within=["shard"])
         return materialize(numbered.select("document", "shard", "slot"))
 
 
@@ -145,7 +146,7 @@ def _filled_up(rows: DataFrame, is_waiting: Column, shards: int, work: WorkTable
         return rows
     loads = [totals[shard] for shard in range(shards)]
     level = min((totals[None] + below) / count for count, below in enumerate(accumulate(sorted(loads)), 1))
-    dealt = _deal(rows.where(is_waiting), [max(level - load, 0.0) for load in loads], "document")
+    dealt = _deal(rows.where(is_waiting), [max(level - load, 0.0) for load in loads], "digest")
     return work.replace(rows, rows.where(~is_waiting).unionByName(dealt))
 
 

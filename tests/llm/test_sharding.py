@@ -60,7 +60,7 @@ def test_odd_rows_are_all_placed_and_always_alike(spark):
 
 
 def test_odd_links_and_sizes_are_harmless(spark):
-    nodes = table(spark, SIZED, [(1, None), (2, -4), (3, 0)])
+    nodes = table(spark, SIZED, [(1, None), (2, -4), (3, 0)]).selectExpr("*", "map(1, 2) AS shard")
     links = table(spark, LINKS, [(1, 1), (1, None), (1, 99), (1, 2), (2, 1), (1, 2)])
     assert_rows(assign_shards(nodes, links, 1).select("shard", "slot"), [(0, 0), (0, 1), (0, 2)])
 
