@@ -8,8 +8,9 @@
    keeps a small group together inside a crowd. Families are cut into cells of bounded size, and each cell is compared
    with one other, along a tree. That connects a group of near copies in linear time.
 4. Lists that still span several components are settled exactly. A document drops out if too few of its shingles occur
-   in any other component, as with those that only share a long passage. Cells of the rest are compared wherever they
-   meet on a list, but never two cells of one component.
+   in any other component, as with those that only share a long passage. If many remain, they first meet their family's
+   hubs, which connects copies that resemble their source but not each other. Cells of the rest are compared wherever
+   they meet on a list, but never two cells of one component.
 
 Within a comparison, the sketch of the union filters the overlaps and the full sets confirm them; see `bottom_k.Tile`.
 """
@@ -33,6 +34,8 @@ SHINGLES_PER_DOCUMENT = 512
 # A component of this many originals gets cells of its own.
 LARGE_COMPONENT = 16
 
+_CELLS_WITHOUT_HUBS = 4
+_HUBS_PER_FAMILY = 16
 _LIST_LENGTHS = [*(16**power for power in range(1, 8)), 2**62]
 _SIZE_CLASS_RATIO = 1.02
 _DOCUMENT = ["doc_id", "version"]
@@ -130,24 +133,32 @@ def _connect(candidates: DataFrame, rule: Resemblance, cell_documents: int, work
     members = members.join(work.write(members.groupBy("family").agg(cells)), "family")
     stars = connect_components(_compare(_seats_along_tree(members), rule), work)
 
-    on_open_lists = _on_open_lists(members.where("family = array_min(families)").drop("text"), stars, work)
-    if on_open_lists is None:
-        return stars
+    listed = members.where("family = array_min(families)").drop("text")
     texts = candidates.select("doc_id", "text")
-    unsettled = _with_possible_partner(_with_reach(work.write(on_open_lists), texts, rule, work), work)
-    unsettled = work.write(_grouped(unsettled, stars, work))
-    meetings = work.write(_meetings(unsettled, cells))
-    if meetings.isEmpty():
-        return stars
-    seats = _seats_at_meetings(unsettled.join(meetings, "group").join(texts, "doc_id"))
-    links = work.write(_compare(seats, rule))
-    return stars if links.isEmpty() else connect_components(stars.union(links), work)
+    while (on_open_lists := _on_open_lists(listed, stars, work)) is not None:
+        unsettled = _with_possible_partner(_with_reach(work.write(on_open_lists), texts, rule, work), work)
+        unsettled = work.write(_grouped(unsettled, stars, work))
+        meetings = work.write(_meetings(unsettled, cells))
+        if not (most_cells := meetings.agg(F.max("cells")).first()[0]):
+            break
+        if most_cells > _CELLS_WITHOUT_HUBS:
+            links = work.write(_compare(_seats_with_hubs(unsettled, cells).join(texts, "doc_id"), rule))
+            if links.count() > cell_documents:
+                stars = connect_components(stars.union(links), work)
+                continue
+        links = work.write(_compare(_seats_at_meetings(unsettled.join(meetings, "group").join(texts, "doc_id")), rule))
+        return stars if links.isEmpty() else connect_components(stars.union(links), work)
+    return stars
 
 
 def _cell() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col("cells"))
 
 
+def _each_cell(cells: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(cells) - 1))
+
+
 def _seats_along_tree(members: DataFrame) -> DataFrame:
     """A family's tile `n` compares cell `n` with one half of cell `n // 2`, and tile 0 compares cell 0 with itself."""
     own, number = _cell(), F.col("number")
@@ -171,9 +182,9 @@ def _on_open_lists(families: DataFrame, stars: DataFrame, work: WorkTables) -> D
     return None if open_lists.isEmpty() else _by_member(entries.join(open_lists, "value", "left_semi"))
 
 
-def _by_member(entries: DataFrame) -> DataFrame:
+def _by_member(entries: DataFrame, *more: str) -> DataFrame:
     return entries.groupBy("doc_id").agg(
-        *(F.min(name).alias(name) for name in ("n_shingles", "family", "component")),
+        *(F.min(name).alias(name) for name in ("n_shingles", "family", "component", *more)),
         F.collect_list("value").alias("listed"),
     )
 
@@ -218,7 +229,7 @@ def _with_possible_partner(members: DataFrame, work: WorkTables) -> DataFrame:
         .agg(F.collect_list("size_class").alias("classes"))
     )
     suits = "exists(classes, other -> other.smallest <= reach AND n_shingles <= other.reach)"
-    return _by_member(entries.join(work.write(classes), "value").where(suits))
+    return _by_member(entries.join(work.write(classes), "value").where(suits), "reach")
 
 
 def _grouped(members: DataFrame, stars: DataFrame, work: WorkTables) -> DataFrame:
@@ -239,13 +250,26 @@ def _meetings(members: DataFrame, cells: Column) -> DataFrame:
     return pairs.join(groups, "group").where("group != other OR mixed").join(others, "other")
 
 
+def _seats_with_hubs(members: DataFrame, cells: Column) -> DataFrame:
+    """A tile for each cell of a family with the family's hubs: its members with the fewest private shingles."""
+    sized = members.join(members.groupBy("family").agg(cells), "family")
+    seat = F.struct("doc_id", "component", "listed", "family", "cells")
+    hubs = (
+        sized.groupBy("family", F.pmod(F.hash("doc_id"), F.lit(_HUBS_PER_FAMILY)))
+        .agg(F.max_by(seat, F.struct(F.col("reach") / F.col("n_shingles"), "doc_id")).alias("hub"))
+        .select("hub.*", _each_cell("hub.cells").alias("cell"), F.lit(True).alias("probing"))
+    )
+    others = sized.withColumns({"cell": _cell(), "probing": F.lit(False)}).select(hubs.columns)
+    return hubs.union(others).withColumns({"tile": F.struct("family", "cell"), "indexed": ~F.col("probing")})
+
+
 def _seats_at_meetings(attending: DataFrame) -> DataFrame:
     """A tile for each cell of a group with each cell of the groups that it meets."""
     own = F.struct(F.col("group").alias("group"), _cell().alias("cell"))
     other = F.struct(F.col("other").alias("group"), F.col("other_cell").alias("cell"))
     return (
         attending.repartition("doc_id")
-        .withColumn("other_cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_cells") - 1)))
+        .withColumn("other_cell", _each_cell("other_cells"))
         .withColumns({"tile": F.sort_array(F.array(own, other)), "probing": own >= other, "indexed": own <= other})
     )
 

@@ -77,6 +77,14 @@ def test_a_large_group_is_connected_in_bounded_tiles_and_linear_work(spark, tile
     assert max(tiles) < 100 and sum(tiles) < 3 * 1200
 
 
+def test_copies_that_resemble_only_their_source_find_it_in_linear_work(spark, tiles):
+    dice = random.Random(7)
+    base = words(dice, 300)
+    docs = documents(spark, enumerate([*(edited(dice, base, 6) for _ in range(2000)), " ".join(base)]))
+    assert_rows(find_near_duplicates(docs, cell_documents=50).groupBy("component_id").count(), [(0, 2001)])
+    assert sum(tiles) < 3 * 2001
+
+
 def test_documents_that_are_mostly_one_passage_take_linear_work_too(spark, tiles):
     dice = random.Random(6)
     passage = prose(dice, 100)
