@@ -41,7 +41,10 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, flattener: Flattener = Flattener(), trained_role: str = "assistant"
+    turns: DataFrame,
+    flattener: Flattener = Flattener(),
+    trained_role: str = "assistant",
+    section_turns: int | None = None,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `parts` into one row per conversation.
 
@@ -52,15 +55,19 @@ def format_conversations(
 
     A null turn number comes last, and ties are ordered by role and content. Repeated rows are repeated turns. Null
     roles, texts and parts are empty, and a turn without parts has one empty text. Rows without a `conv_id` are one
-    conversation. Other columns are ignored, and an empty table gives no rows. A conversation of any number of turns
-    is formatted in linear time, but it becomes one row, so it must fit in one.
+    conversation. Other columns are ignored, and an empty table gives no rows.
+
+    A conversation is formatted in linear time, but in one task, and must fit in one row. Where some are too long for
+    that, `section_turns` cuts each at the multiples of that turn number, into one row per `section`.
     """
+    keys = ["conv_id", "section"] if section_turns else ["conv_id"]
+    section = F.floor(F.col("turn") / (section_turns or 1)).alias("section")
     parts = F.transform("parts", flattener.visit).alias("parts")
-    in_turn_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "parts")
+    in_turn_order = Window.partitionBy(*keys).orderBy(F.col("turn").asc_nulls_last(), "role", "parts")
     flat = (
-        turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts)
+        turns.select("conv_id", section, "turn", F.coalesce("role", F.lit("")).alias("role"), parts)
         .withColumn("turn", F.row_number().over(in_turn_order))
-        .select("conv_id", "turn", "role", F.array_size("parts").alias("n_parts"), F.posexplode_outer("parts"))
+        .select(*keys, "turn", "role", F.array_size("parts").alias("n_parts"), F.posexplode_outer("parts"))
         .withColumn("part", F.coalesce("col", flattener.visit(content_part("text"))))
         .withColumn("pos", F.coalesce("pos", F.lit(0)))
     )
@@ -72,8 +79,8 @@ def format_conversations(
         return F.sort_array(F.collect_list(value))
 
     return (
-        _laid_out(flat, is_text)
-        .groupBy("conv_id")
+        _laid_out(flat, keys, is_text)
+        .groupBy(*keys)
         .agg(
             F.array_join(in_order(F.struct("start", "segment"))["segment"], "").alias("formatted"),
             F.max("turn").cast("long").alias("n_turns"),
@@ -84,9 +91,9 @@ def format_conversations(
     )
 
 
-def _laid_out(parts: DataFrame, is_text: Column) -> DataFrame:
+def _laid_out(parts: DataFrame, keys: list[str], is_text: Column) -> DataFrame:
     """Add each part's `body`, its `segment` with the markers around it, and the byte at which the body starts."""
-    so_far = Window.partitionBy("conv_id").orderBy("turn", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("turn", "pos").rowsBetween(Window.unboundedPreceding, 0)
     placeholder = F.format_string("<|%s_%d|>", "part.type", "number")
     opening = F.when(F.col("pos") == 0, F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))).otherwise("\n")
     closing = F.when(F.col("pos") + 1 < F.col("n_parts"), "").otherwise(END)

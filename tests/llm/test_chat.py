@@ -89,6 +89,13 @@ def test_odd_conversations_read_back_exactly(spark):
     assert_rows(read_back_digests(formatted).drop("formatted_chars"), digests)
 
 
+def test_the_sections_of_a_long_conversation_add_up_to_the_whole(spark):
+    turns = with_text_parts(table(spark, TEXT_TURNS, [(1, turn, "user", f"turn {turn}") for turn in range(250)]))
+    sections = format_conversations(turns, section_turns=100).orderBy("section").collect()
+    assert [section.n_turns for section in sections] == [100, 100, 50]
+    assert "".join(section.formatted for section in sections) == format_conversations(turns).first().formatted
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark):
     turns = with_text_parts(table(spark, TEXT_TURNS, [(1, 0, "a", "b")]))
     plan = plan_of(read_back_digests(format_conversations(turns)))
