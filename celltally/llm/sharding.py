@@ -49,7 +49,7 @@ def assign_shards(
 
     `documents` has a `doc_id` and a `size`; it is read several times and shuffled, so leave texts out of it. `links`
     has a `doc_id` and a `neighbour`. No move takes a shard more than `tolerance` above the even size, so a larger
-    group is split. Sizes end up within that tolerance plus one document, and mostly far closer.
+    group is split. No shard ends up larger than that by more than one document.
 
     A tie between shards goes to the current one, and then by a hash. Repeated links count once; loops and links with
     a null or unknown end are ignored. Linked rows that share an id move together, and rows without an id have no
@@ -77,8 +77,8 @@ def assign_shards(
 
         placed = work.write(rows.join(nodes.select("doc_id", "shard"), "doc_id", "left"))
         # Large documents go first, which leaves the small ones to even out what they leave uneven.
-        for is_next in (F.col("size") > tolerance * even, F.lit(True)):
-            placed = _filled_up(placed, F.col("shard").isNull() & is_next, shards, work)
+        for share in (tolerance**0.5, tolerance, 0):
+            placed = _filled_up(placed, F.col("shard").isNull() & (F.col("size") >= share * even), shards, work)
         numbered = with_running_total(placed, "slot", F.lit(1), ["digest"], within=["shard"])
         return materialize(numbered.select("document", "shard", "slot"))
 
