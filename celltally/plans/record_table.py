@@ -26,7 +26,7 @@ def load_records(
     that they fall on, so a load that stopped halfway is completed by the next one.
     """
     table = PartitionedTable(spark, table_path, RECORD_TABLE, ["event_day"])
-    if intake := take_new_files(archive, hours, table_path, table.recover() or [], ["filepath", "size"]):
+    if intake := take_new_files(archive, hours, table_path, table.recover() or {}, ["filepath", "size"]):
         enqueued = F.try_to_timestamp("enqueuedtimeutc", F.lit(ENQUEUE_TIME_FORMAT))
         decoded = decode_records(intake.messages, keep=[*_MESSAGE_ID, "enqueuedtimeutc"])
         records = decoded.withColumns({"enqueuedtime": enqueued, "event_day": F.to_date("eventdate")})

@@ -45,7 +45,7 @@ def restate_usage(
     records touch are read and rewritten.
     """
     table = PartitionedTable(spark, table_path, layout(_KEYS, _MEASURES), ["event_day"])
-    if intake := take_new_files(archive, hours, table_path, table.recover() or []):
+    if intake := take_new_files(archive, hours, table_path, table.recover() or {}):
         added = cut_lineage(usage_by_event_hour(intake.messages))
         days = added.select(F.col("event_day").cast("string")).distinct().collect()
         totals = (

@@ -1,29 +1,33 @@
 """Which archive files a table has taken in. Files keep reaching an hour after it ends, so hours can't tell."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltally.functions.times import hour_holding
 from celltally.operators.skew import lookup, rows_for_keys
 from celltally.sources.archive import Archive, in_hours
 from celltally.storage import Storage
 
+# By page, the first and last hour of its files, in seconds.
+Ledger = Mapping[str, Sequence[int]]
+
 
 class Intake(NamedTuple):
     """The messages of the new files, and the `ledger` that the table saves once it holds them."""
 
     messages: DataFrame
-    ledger: list[str]
+    ledger: Ledger
 
 
 def take_new_files(
     archive: Archive,
     hours: Sequence[datetime] | None,
     table_path: str,
-    ledger: Sequence[str],
+    ledger: Ledger,
     identity: Sequence[str] = ("filepath",),
 ) -> Intake | None:
     """The files of these hours, or of all, that the ledger lacks; None if there are none.
@@ -34,17 +38,22 @@ def take_new_files(
     new = archive.files(hours)
     spark, pages = new.sparkSession, f"{table_path}/_ledger"
     reader = spark.read.schema(new.schema)
-    if ledger:
-        known = reader.parquet(*(f"{pages}/{page}" for page in ledger)).where(in_hours(hours))
-        new = new.join(known, list(identity), "left_anti")
+    offered = [hour_holding(hour).timestamp() for hour in hours or ()]
+    relevant = [
+        f"{pages}/{page}"
+        for page, (first, last) in ledger.items()
+        if hours is None or any(first <= hour <= last for hour in offered)
+    ]
+    if relevant:
+        new = new.join(reader.parquet(*relevant).where(in_hours(hours)), list(identity), "left_anti")
     storage = Storage(spark)
     page = storage.new_folder(pages, "load")
     new.write.parquet(page)
     new = reader.parquet(page)
-    starts = new.select(F.unix_seconds("folder_hour")).distinct().collect()
+    starts = [start for (start,) in new.select(F.unix_seconds("folder_hour")).distinct().collect()]
     if not starts:
         storage.release(page)
         return None
-    of_hours, paths = archive.read([datetime.fromtimestamp(start, UTC) for (start,) in starts]), new.select("filepath")
+    of_hours, paths = archive.read([datetime.fromtimestamp(start, UTC) for start in starts]), new.select("filepath")
     messages = lookup(rows_for_keys(of_hours, paths), paths, "filepath", "left_semi")
-    return Intake(messages, [*ledger, page.rpartition("/")[2]])
+    return Intake(messages, {**ledger, page.rpartition("/")[2]: [min(starts), max(starts)]})
