@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from celltally.operators.dashboard import payload_json
 from celltally.schemas import TEXT, layout, no_rows
+from celltally.session import is_local
 from celltally.sinks.receivers import Courier, FolderReceiver
 from celltally.storage import Storage
 
@@ -14,6 +15,9 @@ def push_rows(rows: DataFrame, courier: Courier) -> DataStreamWriter:
 
     The JSON is built in the JVM and reaches Python in Arrow batches, so all that Python does per row is send it.
     """
+    receiver = courier.receiver
+    if isinstance(receiver, FolderReceiver) and receiver.folder.startswith("/") and not is_local(rows.sparkSession):
+        raise ValueError(f"{receiver.folder} is each executor's own disk; give a URI, with file: for a shared mount")
     return payload_json(rows).mapInArrow(courier.deliver, "delivered long").writeStream.format("noop")
 
 

@@ -61,7 +61,7 @@ class HttpReceiver:
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps payloads as lines of text in a folder: a URI, or an absolute path that every executor has mounted."""
+    """Keeps payloads as lines of text in a folder: a URI or, in local mode, an absolute path."""
 
     folder: str
 

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from celltally.sinks.deliveries import DeliveryLog
+from celltally.sinks.documents import DocumentStore
 from celltally.sinks.keyed import KeyedTable
 from celltally.streaming import sessions
 from celltally.streaming.allowance import run_allowance_alerts
+from celltally.streaming.returned_calls import run_returned_calls
 from celltally.streaming.sessions import run_sessions
 from celltally.streaming.silence import run_tower_silence
-from tests.builders import at, message, record
+from tests.builders import at, body, message, record
 from tests.compare import assert_rows
 
 
@@ -67,6 +69,17 @@ def test_a_small_delivery_touches_little_of_a_large_state(spark, feed, tmp_path,
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("checkpoint/**/*.parquet")) <= 20_010
 
 
+def test_copies_of_a_call_are_folded_before_they_reach_its_task(spark, feed):
+    missed = message(record("00:00", toNumber="B", duration=0), "00:00")
+    escaped_key = body(record("00:01", caller="B", toNumber="A", duration=5)).replace(b"duration", b"\\u0064uration")
+    feed.deliver(*[missed] * 5_000, message(escaped_key, "00:01"))
+    query = run_returned_calls(spark, feed.consumer, DocumentStore(feed.output))
+    query.awaitTermination()
+    assert_rows(DocumentStore(feed.output).read(spark), [("A", "B", at("00:00"), at("00:01"))])
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 10
+
+
 def test_a_silence_is_reported_while_it_lasts_and_completed_on_return(spark, feed):
     def silences_after(**last_heard):
         feed.deliver(*(message(None, clock, partitionkey=tower) for tower, clock in last_heard.items()))

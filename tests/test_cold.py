@@ -13,6 +13,7 @@ from celltally.schemas import HOURLY_SUMMARY
 from celltally.sinks.hourly import hourly_table, publish_hours
 from celltally.sinks.partitioned import PartitionedTable
 from celltally.sources.archive import TableArchive
+from celltally.storage import Storage
 from tests.builders import archived, at, file_stamps, frame, record, utc, write_avro, write_list
 from tests.compare import assert_rows, rows_of
 
@@ -55,6 +56,13 @@ def test_an_hour_is_published_as_one_file_that_a_rerun_replaces(spark, tmp_path)
         run("2019-02-01T07:00:00Z")
 
 
+def test_each_published_hour_has_a_task_of_its_own(spark, lists, tmp_path, monkeypatch):
+    archive, drafts = calls_by_hour(spark, dict.fromkeys(range(8), 1)), []
+    monkeypatch.setattr(Storage, "publish", lambda _, draft, path: drafts.append(draft))
+    publish_hours(bill_hours(archive, *lists), str(tmp_path), archive.hours())
+    assert len({draft.rpartition("/part-")[2][:5] for draft in drafts}) == 8
+
+
 def test_backfill_and_rerun_touch_only_their_hours(spark, lists, tmp_path):
     table, span = str(tmp_path), ("2019-02-01T00:30:00Z", "2019-02-01T02:00:00Z")
     for _ in range(2):

@@ -87,3 +87,10 @@ def test_the_job_fails_while_the_receiver_is_down_and_resumes_from_its_checkpoin
     run_hot(spark, feed.consumer, towers, Courier(receiver)).awaitTermination()
     arrived = parse_payloads(received_payloads(spark, receiver)).select("duration", "towername", "imei")
     assert_rows(arrived, [(1, "North", ""), (2, "North", ""), (None, None, "")])
+
+
+def test_a_bare_path_is_refused_on_a_cluster(spark, feed, tmp_path, monkeypatch):
+    towers = write_list(tmp_path / "towers.json", [])
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="own disk"):
+        run_hot(spark, feed.consumer, towers, Courier(FolderReceiver(feed.output)))
