@@ -1,4 +1,4 @@
-"""Read and write folders of Zstandard web archives (`.warc.zst`), one file to a task."""
+"""Read and write folders of Zstandard web archives (`.warc.zst`)."""
 
 import re
 import uuid
@@ -33,10 +33,13 @@ from celltally.llm.warc_format import (
     read_records,
     serialize_record,
 )
+from celltally.llm.warc_splits import split_archives
 
 PAGE_ID_FIELD = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_RECORD_BYTES = 1 << 30
+# Finding the cuts takes a pass of its own, so files of the customary size, one gigabyte, are left whole.
+SPLIT_BYTES = 1 << 30
 
 _RECORD = pa.schema(
     {
@@ -61,26 +64,29 @@ def read_archives(
     payloads: bool = True,
     strict: bool = True,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One row per record of the `.warc.zst` files under a folder, which are streamed and may have any size.
 
     `path` and `offset` locate the record's frame, and `fields` holds its header by lower-case name. `payload_bytes`
     and `payload_digest` (base32 SHA-1) are computed from the payload that the record itself holds; see
-    `resolve_revisits`. Without `payloads`, the `payload` column is null.
+    `resolve_revisits`. Without `payloads`, the `payload` column is null. A large file is read by several tasks, about
+    `split_bytes` each, and gives the same rows.
 
     A damaged frame, an invalid record or one over `max_record_bytes` fails the job. If not `strict`, it becomes a row
     with only its place and an `error`, and the rest of the file is still read. Empty files and folders give no rows.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True).select("path")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    stretches = split_archives(files.select("path", "length"), split_bytes, max_record_bytes)
 
     def read(batches: Batches) -> Batches:
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with open_shared(path) as file:
-                records = read_records(file, max_record_bytes)
+        for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with open_shared(path := stretch["path"]) as file:
+                records = read_records(file, max_record_bytes, stretch["start"], stretch["end"])
                 while some := _take_bytes(records, lambda record: len(record.payload or b"") + 1024):
                     yield pa.RecordBatch.from_pylist([_row(path, each, payloads, strict) for each in some], _RECORD)
 
-    return map_partitions(files.repartition(max(len(files.inputFiles()), 1)), read, from_arrow_schema(_RECORD).toDDL())
+    return map_partitions(stretches, read, from_arrow_schema(_RECORD).toDDL())
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -106,7 +112,8 @@ def write_archives(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response and the
     others revisit it; copies of that very row are responses too. A null `html` is an empty payload, a null or empty
     `url` is `about:blank`, and white space in one is percent-encoded. A null id counts as the smallest and is left
-    out of the header. Other columns are ignored.
+    out of the header. Pages of any length are written whole. Other columns are ignored, and an empty table gives
+    no records.
     """
     spark = pages.sparkSession
     folder = new_output_folder(spark, folder)

@@ -21,6 +21,7 @@ BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\r\n]*)")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _RLE_BLOCK = 1
+_CHUNK_BYTES = 64 * 1024
 
 
 class InvalidArchive(ValueError):
@@ -54,21 +55,24 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return DICTIONARY_MAGIC.to_bytes(4, "little") + len(content).to_bytes(4, "little") + content
 
 
-def read_records(file: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """The records of a file, one in memory at a time. After a damaged frame, reading resumes at the next frame."""
+def read_records(file: BinaryIO, max_record_bytes: int, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """The records of a file, from the frame at `start` up to the one at `end`, with one in memory at a time.
+
+    After a damaged frame, reading resumes at the next frame.
+    """
     try:
         decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(file))
     except (InvalidArchive, zstandard.ZstdError) as error:
-        yield Record(0, {}, None, f"unusable dictionary: {error}")
+        if start == 0:
+            yield Record(0, {}, None, f"unusable dictionary: {error}")
         return
-    while magic := file.read(4):
+    file.seek(max(start, file.tell()))
+    while (end is None or file.tell() < end) and (magic := file.read(4)):
         offset = file.tell() - len(magic)
         try:
-            if int.from_bytes(magic, "little") & ~0xF == SKIPPABLE_MAGIC:
-                file.seek(_read_number(file, 4) - 1, 1)
-                _read_exactly(file, 1)
+            if (frame := _read_frame(file, magic, max_record_bytes)) is None:
                 continue
-            content = _decompress(decompressor, _read_frame(file, magic, max_record_bytes), max_record_bytes)
+            content = _decompress(decompressor, frame, max_record_bytes)
         except (InvalidArchive, zstandard.ZstdError) as error:
             yield Record(offset, {}, None, f"damaged frame: {error}")
             _seek_frame(file, offset + 1)
@@ -79,6 +83,21 @@ def read_records(file: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
             yield Record(offset, {}, None, str(error))
 
 
+def skip_frames(file: BinaryIO, start: int, goal: int, max_record_bytes: int) -> int:
+    """Follow the frames from `start`, undecoded, to the first one at or after `goal`, or else to the file's end."""
+    file.seek(start)
+    while magic := file.read(4):
+        offset = file.tell() - len(magic)
+        try:
+            _read_frame(file, magic, max_record_bytes)
+        except (InvalidArchive, zstandard.ZstdError):
+            _seek_frame(file, offset + 1)
+            continue
+        if offset >= goal:
+            return offset
+    return file.tell()
+
+
 def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     """The fields and payload of exactly one record, after checking its header, length and digests."""
     header, found, rest = content.partition(BLANK_LINE)
@@ -140,8 +159,13 @@ def _read_dictionary(file: BinaryIO) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(content)
 
 
-def _read_frame(file: BinaryIO, magic: bytes, limit: int) -> bytes:
-    """The rest of a frame, whose end is found from its block headers (RFC 8878)."""
+def _read_frame(file: BinaryIO, magic: bytes, limit: int) -> bytes | None:
+    """The rest of a frame, whose end is found from its block headers (RFC 8878). A skippable frame gives None."""
+    if int.from_bytes(magic, "little") & ~0xF == SKIPPABLE_MAGIC:
+        # Read rather than sought past: some file systems refuse a seek beyond the end, which a damaged size asks for.
+        for left in range(_read_number(file, 4), 0, -_CHUNK_BYTES):
+            _read_exactly(file, min(left, _CHUNK_BYTES))
+        return None
     if int.from_bytes(magic, "little") != FRAME_MAGIC:
         raise InvalidArchive("no frame begins here")
     frame = bytearray(magic + _read_exactly(file, 1))
@@ -166,7 +190,7 @@ def _seek_frame(file: BinaryIO, offset: int) -> None:
     """Move to the first data frame from `offset` on, or to the file's end."""
     file.seek(offset)
     seen = b""
-    while chunk := file.read(64 * 1024):
+    while chunk := file.read(_CHUNK_BYTES):
         seen = seen[-3:] + chunk
         if (found := seen.find(FRAME_MAGIC.to_bytes(4, "little"))) >= 0:
             file.seek(found - len(seen), 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from celltally.llm.dictionaries import compressor, train_dictionary
 from celltally.llm.warc import read_archives, resolve_revisits, write_archives
 from celltally.llm.warc_format import dictionary_frame, read_records, serialize_record
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, table
 
 PAGES = "page_id long, url string, html string"
@@ -100,6 +100,38 @@ def test_a_damaged_file_fails_the_job_unless_errors_are_asked_for(spark, tmp_pat
     assert_rows(rows, [(b"hello", True), (None, False), (b"hello", True)])
 
 
+def test_a_large_file_is_spread_evenly_over_tasks(spark, tmp_path):
+    dice = random.Random(2)
+    write_archives(table(spark, PAGES, [(i, "a:b", prose(dice, 200)) for i in range(800)]).coalesce(1), str(tmp_path))
+    (archive,) = tmp_path.glob("*.warc.zst")
+    records = read_archives(spark, str(tmp_path), split_bytes=archive.stat().st_size // 8)
+    assert_rows(records.drop("fields"), rows_of(read_archives(spark, str(tmp_path)).drop("fields")))
+    per_task = [count for _, count in rows_of(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 800 and max(per_task) < 250
+
+
+def test_cuts_avoid_frames_inside_payloads_and_lose_nothing_to_damage(spark, tmp_path):
+    dice = random.Random(3)
+
+    def noise(size):
+        return frame(serialize_record(FIELDS, dice.randbytes(size)))
+
+    inner = [noise(2_000) for _ in range(40)]
+    nested = frame(serialize_record(FIELDS, b"".join(inner)))
+    # One uncompressed block, so that the inner archive's frames stand in the file as they are.
+    block = serialize_record(FIELDS, b"".join(inner))
+    stored = b"\x28\xb5\x2f\xfd\x00\x38" + (len(block) << 3 | 1).to_bytes(3, "little") + block
+    overlong = b"\x50\x2a\x4d\x18\xff\xff\xff\x7f"
+    parts = [b"junk", *inner[:9], stored, noise(500)[:-99], *inner[9:30], overlong, nested, noise(70_000), b"end"]
+    (tmp_path / "a.warc.zst").write_bytes(content := b"".join(parts))
+    (tmp_path / "b.warc.zst").write_bytes(b"\x5d\x2a\x4d\x18\xff\xff\xff\x7f" + b"".join(inner))
+    expected = [(each.offset, each.payload, each.error) for each in read_records(io.BytesIO(content), 1 << 30)]
+    assert sum(payload is not None for _, payload, _ in expected) == 33
+    records = read_archives(spark, str(tmp_path), strict=False, split_bytes=25_000)
+    unusable = (0, None, "unusable dictionary: it is too large")
+    assert_rows(records.select("offset", "payload", "error"), [*expected, unusable])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(table(spark, PAGES, []), str(tmp_path)) == 0
     assert resolve_revisits(read_archives(spark, str(tmp_path))).count() == 0
