@@ -75,11 +75,14 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """One row, with all its columns, of each group that `find_near_duplicates` finds. Rows without an id stay."""
-    kept = find_near_duplicates(documents, rule).where("kept")
+    """One row, with all its columns, of each group that `find_near_duplicates` finds.
+
+    A text is only dropped as a proven duplicate. Those that weren't compared, because they have no id or share one
+    with another text, therefore stay, once for each id.
+    """
+    duplicates = find_near_duplicates(documents, rule).where("NOT kept")
     rows = documents.select(*_identity(), F.struct("*").alias("document"))
-    survivors = rows.join(kept, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT).select("document.*")
-    return survivors.union(documents.where(F.col("doc_id").isNull()))
+    return rows.join(duplicates, _DOCUMENT, "left_anti").dropDuplicates(_DOCUMENT).select("document.*")
 
 
 def _identity() -> list[Column]:

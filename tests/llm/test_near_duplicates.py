@@ -105,10 +105,11 @@ def test_the_sketch_estimate_keeps_distant_texts_from_the_exact_check():
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = (prose(random.Random(seed), 50) for seed in (4, 5))
     rows = [(2, text), (1, text.replace("a", "A")), (3, other), (3, other), (None, text), (4, None), (5, "")]
-    docs = documents(spark, [*rows, (6, "first version"), (6, "second version")])
+    docs = documents(spark, [*rows, (None, text), (6, "first version"), (6, "second version")])
     kept = drop_near_duplicates(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
-    assert_rows(kept.select("doc_id", "version"), [(doc_id, "extra") for doc_id in (1, 3, None, 4, 5, 6)])
+    assert_rows(kept.select("doc_id", "version"), [(doc_id, "extra") for doc_id in (1, 3, None, 4, 5, 6, 6)])
+    assert_rows(kept.where("doc_id = 6").select("text"), [("first version",), ("second version",)])
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
