@@ -117,8 +117,13 @@ def create_shared(path: str) -> Iterator[pa.NativeFile]:
     folder = name.rpartition("/")[0]
     system.create_dir(folder)
     draft = f"{folder}/_{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=1024 * 1024) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1024 * 1024)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, name)
 
 
