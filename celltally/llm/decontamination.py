@@ -53,7 +53,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
 
     Texts and items of any length are read whole, and null or empty ones have no words. Repeated documents get equal
     rows, a repeated item counts once, a null `doc_id` is judged like any other, and a null `item_id` is the empty
-    text. Other columns are ignored. With an empty benchmark nothing is hit.
+    text. Other columns are ignored. With an empty benchmark nothing is hit, and no documents give no rows.
     """
     spark = documents.sparkSession
     texts = documents.select(*_identity(), "text")

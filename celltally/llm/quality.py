@@ -76,7 +76,8 @@ class QualityFilter:
 
         Texts of any length are measured whole; null and empty ones fail the base rules. A ratio equal to its cutoff
         passes. Repeated rows are judged alike. In a stratum without certified cutoffs only the base rules reject,
-        and `risk_bound` is null.
+        and `risk_bound` is null. Other columns stay inside `document`, whatever their names, and an empty table
+        gives no rows.
         """
         measured = _measured(documents, self.stratum, F.struct("*").alias("document"))
         failed = _failed_rules(self.rules)

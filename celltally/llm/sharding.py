@@ -20,7 +20,8 @@ from celltally.storage import WorkTables, materialize
 def shard_documents(documents: DataFrame, shards: int = 16, tolerance: float = 0.02) -> DataFrame:
     """`assign_shards` with equal texts as the links, and a text's UTF-8 bytes plus one as its size.
 
-    Returns `doc_id`, `size`, `text_crc32`, `shard` and `slot` for each row. A null text is an empty one.
+    Returns `doc_id`, `size`, `text_crc32`, `shard` and `slot` for each row. A null text is an empty one, and a text
+    of any length goes to one shard. Repeated rows each get a slot, and other columns are ignored.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     with workspace(documents.sparkSession) as work:
@@ -53,7 +54,7 @@ def assign_shards(
 
     A tie between shards goes to the current one, and then by a hash. Repeated links count once; loops and links with
     a null or unknown end are ignored. Linked rows that share an id move together, and rows without an id have no
-    links. A null or negative size counts as 0. An empty table gives no rows.
+    links. A null or negative size counts as 0. Other columns stay inside `document`. An empty table gives no rows.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("there must be a shard, and some tolerance")

@@ -35,6 +35,7 @@ class ToxicityFilter:
 
         The score depends on the text alone, and on all of it. A null text scores as an empty one, and repeated rows
         score alike. A score equal to the threshold is toxic. Languages without a threshold get DEFAULT_THRESHOLD.
+        Other columns stay inside `document`, whatever their names, and an empty table gives no rows.
         """
         scored = _scored(documents, self.model, F.struct("*").alias("document"))
         threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))

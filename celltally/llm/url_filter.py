@@ -86,7 +86,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: Voca
     longest rule that fits decides, and `block` wins a tie. Rules become one expression, so they suit hundreds of
     overrides rather than a blocklist. Without a rule, the vocabulary decides on the whole URL, however long.
 
-    A null URL, or one without `://`, has an empty host and path. Repeated rows are judged alike.
+    A null URL, or one without `://`, has an empty host and path. Repeated rows are judged alike. Other columns
+    stay inside `page`, whatever their names, and an empty table gives no rows.
     """
     vocabulary = vocabulary or Vocabulary()
     url = F.coalesce("url", F.lit(""))

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, from which it gets
-labelled examples or the benchmark. All but the last return documents, with their columns unchanged. Nulls, repeated
-rows and empty tables are handled as each operator's docstring says.
+labelled examples or the benchmark. All but the last return documents, with their columns unchanged, whatever their
+names. Every stage reads texts of any length whole, accepts rows without an id, and gives no rows for an empty table.
 """
 
 import argparse
@@ -19,27 +19,43 @@ from celltally.storage import WorkTables, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or their language's certified cutoffs reject."""
+    """Drop the documents that the base rules or their language's certified cutoffs reject.
+
+    Null and empty texts go, a null language is one of its own, and a ratio right at its cutoff passes. Repeated rows
+    all stay or all go.
+    """
     return folder_quality_filter(spark, sf_dir).judge(docs).where("kept").select("document.*")
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity score reaches their language's threshold."""
+    """Drop the documents whose toxicity score reaches their language's threshold.
+
+    A null text scores as an empty one, and a null language is one of its own. Repeated rows all stay or all go.
+    """
     return folder_toxicity_filter(spark, sf_dir).judge(docs).where("NOT toxic").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates: five-word shingles, a Jaccard similarity of 0.8 or more."""
+    """Keep the first of each group of near duplicates: five-word shingles, a Jaccard similarity of 0.8 or more.
+
+    Texts without words are nobody's duplicates, and nor are rows without an id. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth or more of their words inside 13-word benchmark passages."""
+    """Drop the documents with a twentieth or more of their words inside 13-word benchmark passages.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens. Returns the pieces, with their places and ids."""
+    """Pack the documents into sequences of 2048 tokens. Returns the pieces, with their places and ids.
+
+    A null or empty text is just the end id, and a long one spans several sequences. Repeated rows are all packed.
+    """
     return with_checksums(pack_for_training(docs))
 
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from corpus_pipeline import STAGES, run
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, labels, prose, table
 
 
@@ -49,3 +50,21 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus, tmp_path
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_with_no_documents_returns_none(spark, corpus, name, stage):
     assert stage(spark, documents(spark, []), corpus[0]).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("toxicity", [1, 2, 3, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_on_its_own_takes_nulls_repeats_and_long_texts(spark, corpus, name, expected):
+    dice = random.Random(1)
+    rows = [(1, None, None), (2, "", "en"), *[(3, prose(dice, 80), "en")] * 2, (None, prose(dice, 80), None)]
+    docs = documents(spark, [*rows, (4, " ".join(f"n{i}word" for i in range(100_000)), None)])
+    result = dict(STAGES)[name](spark, docs, corpus[0])
+    assert_rows((result.where("start = 0") if name == "packing" else result).select("doc_id"), list(zip(expected)))
