@@ -100,26 +100,37 @@ def windowed_calls(records: DataFrame, repeated: DataFrame, window_seconds: int
 
     `repeated` comes from `repeated_subscribers`. Calls without a time fall in no window.
     """
+    return per_listing(call_windows(records, window_seconds), repeated)
+
+
+def call_windows(records: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """`windowed_calls` with every call counted once, whatever the subscriber list says."""
     totals = (
         of_type(records, CALL)
         .groupBy(event_window(window_seconds), "towerid", "fromnumber", "tonumber")
         .agg(
             F.min("eventdate").alias("first_call"),
             F.max("eventdate").alias("last_call"),
-            F.sum("duration").alias("seconds"),
+            F.sum("duration").alias("callduration"),
         )
     )
-    return add_listings(totals, repeated).select(
+    return totals.select(
         F.col("window.start").alias("window_from"),
         "towerid",
         F.col("fromnumber").alias("subscriberid"),
         F.col("tonumber").alias("callednumber"),
         "first_call",
         "last_call",
-        (F.col("seconds") * F.col("listings")).alias("callduration"),
+        "callduration",
     )
 
 
+def per_listing(windows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Count each row's `callduration` once per listing of its `subscriberid`."""
+    listed = add_listings(windows.withColumn("fromnumber", F.col("subscriberid")), repeated)
+    return listed.withColumn("callduration", F.col("callduration") * F.col("listings")).select(windows.columns)
+
+
 def call_documents(windows: DataFrame) -> DataFrame:
     """Windowed calls in the document store's layout.
 

@@ -38,6 +38,15 @@ class DocumentStore:
         else:
             DeliveryLog(rows.sparkSession, self.path, self.format).append(rows, delivery, **self._options())
 
+    def takes_deliveries(self, spark: SparkSession, if_new: bool) -> bool:
+        """Whether to write with `append_delivery` rather than `append`. A folder keeps the way it was begun in."""
+        if self.path is None:
+            return if_new
+        storage = Storage(spark)
+        if storage.exists(f"{self.path}/_spark_metadata"):
+            return False
+        return if_new or storage.exists(f"{self.path}/delivery=0")
+
     def declare(self, spark: SparkSession, schema: StructType, by_delivery: bool = True) -> None:
         """Note in a folder what its documents look like, so that it can be read exactly, and before the first."""
         if self.path is None:

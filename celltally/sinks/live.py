@@ -5,12 +5,16 @@ and be read from other applications too.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from celltally.sinks.keyed import KeyedTable
 
+# A last step on each delivery's rows, which keeps their columns and may hold them cached while they are written.
+Finish = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
 
 def live_rows(stream: DataFrame, view: str, path: str) -> DataStreamWriter:
     """Show every row that a stream has emitted so far as `view`. Small deliveries are compacted as they pile up."""
@@ -18,7 +22,9 @@ def live_rows(stream: DataFrame, view: str, path: str) -> DataStreamWriter:
     return _shown(stream, view, table, table.append).outputMode("append")
 
 
-def live_totals(stream: DataFrame, view: str, path: str, keys: Sequence[str] = ()) -> DataStreamWriter:
+def live_totals(
+    stream: DataFrame, view: str, path: str, keys: Sequence[str] = (), finish: Finish = nullcontext
+) -> DataStreamWriter:
     """Show the current rows of a streaming aggregate as `view`.
 
     With `keys` each delivery upserts the rows that it changed. Without, it writes the complete result, which suits
@@ -26,12 +32,15 @@ def live_totals(stream: DataFrame, view: str, path: str, keys: Sequence[str] = (
     """
     table = KeyedTable(stream.sparkSession, path, keys)
     write, mode = (table.upsert, "update") if keys else (table.replace, "complete")
-    return _shown(stream, view, table, write).outputMode(mode)
+    return _shown(stream, view, table, write, finish).outputMode(mode)
 
 
-def _shown(stream: DataFrame, view: str, table: KeyedTable, write: Callable) -> DataStreamWriter:
+def _shown(
+    stream: DataFrame, view: str, table: KeyedTable, write: Callable, finish: Finish = nullcontext
+) -> DataStreamWriter:
     def store(rows: DataFrame, delivery: int) -> None:
-        write(rows, delivery)
+        with finish(rows) as finished:
+            write(finished, delivery)
         table.read().createOrReplaceTempView(view)
 
     table.read(stream.schema).createOrReplaceTempView(view)

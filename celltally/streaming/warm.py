@@ -1,6 +1,9 @@
 """The warm path: ten-minute usage summaries, shortly after each window ends."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +13,16 @@ from celltally.functions.records import BILLABLE, CALL
 from celltally.functions.times import LATENESS_SECONDS, event_window, iso_millis
 from celltally.operators.decode import decode_one_type, decode_records, of_type
 from celltally.operators.enrich import repeated_subscribers
+from celltally.operators.skew import fits_broadcast, rows_for_keys
 from celltally.operators.summaries import (
     BILLING_FIELDS,
     CALL_FIELDS,
     CALL_WINDOW_KEYS,
     call_documents,
+    call_windows,
+    per_listing,
     price_usage,
     usage_totals,
-    windowed_calls,
 )
 from celltally.schemas import OFFERS, SUBSCRIBERS
 from celltally.sinks.documents import DocumentStore
@@ -25,13 +30,24 @@ from celltally.sinks.live import live_totals
 from celltally.sources.feed import Consumer, replay
 from celltally.sources.lists import ListSource, load_list, prepared_list
 from celltally.sources.tables import read_table
+from celltally.storage import cached
 from celltally.streaming.lateness import finished_windows, timely_records
 from celltally.streaming.stragglers import append_results
 
 
-def finalized_calls(records: DataFrame, repeated: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Windowed calls that close once the latest call is `lateness_seconds` past their end; later calls are dropped."""
-    return finished_windows(of_type(records, CALL), lambda calls: windowed_calls(calls, repeated), lateness_seconds)
+def finalized_calls(records: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """`call_windows` that close once the latest call is `lateness_seconds` past their end; later calls are dropped."""
+    return finished_windows(of_type(records, CALL), call_windows, lateness_seconds)
+
+
+@contextmanager
+def delivery_per_listing(windows: DataFrame, repeated: DataFrame) -> Iterator[DataFrame]:
+    """`per_listing` for one delivery. A list too large to broadcast is first cut down to the delivery's callers."""
+    if fits_broadcast(repeated):
+        yield per_listing(windows, repeated)
+        return
+    with cached(windows):
+        yield per_listing(windows, rows_for_keys(repeated, windows.select(F.col("subscriberid").alias("fromnumber"))))
 
 
 def run_warm(
@@ -73,8 +89,20 @@ def run_guarded_warm(
 def _run_summary(
     consumer: Consumer, calls: DataFrame, subscribers: ListSource, store: DocumentStore, keep_keys: bool
 ) -> StreamingQuery:
-    windows = finalized_calls(calls, _repeated_numbers(calls.sparkSession, consumer, subscribers))
-    return consumer.run(store.append(windows if keep_keys else call_documents(windows)))
+    spark = calls.sparkSession
+    windows, repeated = finalized_calls(calls), _repeated_numbers(spark, consumer, subscribers)
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        return rows if keep_keys else call_documents(rows)
+
+    def advance(rows: DataFrame, delivery: int) -> None:
+        with delivery_per_listing(rows, repeated) as counted:
+            store.append_delivery(laid_out(counted), delivery)
+
+    if not store.takes_deliveries(spark, if_new=not fits_broadcast(repeated)):
+        return consumer.run(store.append(laid_out(per_listing(windows, repeated))))
+    store.declare(spark, laid_out(windows).schema)
+    return consumer.run(windows.writeStream.foreachBatch(advance))
 
 
 def run_open_windows(
@@ -91,17 +119,15 @@ def run_open_windows(
     """
     records = decode_one_type(consumer.messages(spark), CALL, CALL_FIELDS)
     repeated = _repeated_numbers(spark, consumer, subscribers)
-    if lateness_seconds is None:
-        windows = windowed_calls(records, repeated)
-    else:
-        windows = finalized_calls(records, repeated, lateness_seconds)
+    windows = call_windows(records) if lateness_seconds is None else finalized_calls(records, lateness_seconds)
     shown = windows.select(
         *CALL_WINDOW_KEYS,
         iso_millis("first_call").alias("windowstart"),
         iso_millis("last_call").alias("windowend"),
         "callduration",
     )
-    return consumer.run(live_totals(shown, view, path, CALL_WINDOW_KEYS))
+    finish = partial(delivery_per_listing, repeated=repeated)
+    return consumer.run(live_totals(shown, view, path, CALL_WINDOW_KEYS, finish))
 
 
 def windowed_usage(messages: DataFrame, offers: DataFrame) -> DataFrame:

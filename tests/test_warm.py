@@ -6,17 +6,21 @@ from pathlib import Path
 import pytest
 
 from celltally.extracts.streams import finished_call_counts
+from celltally.operators.skew import BROADCAST_LIMIT_SETTING
 from celltally.schemas import CALL_DOCUMENT
 from celltally.sinks.documents import DocumentStore
 from celltally.streaming.warm import (
+    delivery_per_listing,
     finished_call_windows,
     guarded_call_windows,
     run_guarded_warm,
     run_open_windows,
     run_warm,
 )
-from tests.builders import at, message, record, write_list, write_tables
-from tests.compare import assert_rows
+from tests.builders import at, message, record, settings, write_list, write_tables
+from tests.compare import assert_rows, shuffled_rows
+
+LARGE_LIST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -45,6 +49,36 @@ def test_windows_wait_for_late_calls_and_are_stored_once(spark, feed, subscriber
     )
 
 
+@pytest.mark.parametrize("launches", [(LARGE_LIST, LARGE_LIST, {}), ({}, LARGE_LIST)])
+def test_a_list_may_outgrow_broadcasting_or_shrink_between_launches(spark, feed, tmp_path, launches):
+    twice, store = write_list(tmp_path / "twice.json", [{"SubscriberNumber": "A"}] * 2), DocumentStore(feed.output)
+    for hour, values in enumerate(launches):
+        unlisted = message(record(f"0{hour}:02:00", caller=None, duration=5))
+        feed.deliver(call(f"0{hour}:01:00", 7), unlisted, call(f"0{hour + 1}:00:00", 0))
+        with settings(spark, values):
+            run_warm(spark, feed.consumer, twice, store).awaitTermination()
+        feed.forget_last_commit()
+    assert_rows(store.read(spark).select("subscriberid", "callduration"), [("A", 14), (None, 5)] * len(launches))
+
+
+def test_open_windows_count_every_listing_of_a_large_list(spark, feed, tmp_path):
+    twice = write_list(tmp_path / "twice.json", [{"SubscriberNumber": "A"}] * 2)
+    for seconds in (1, 10):
+        feed.deliver(call("00:01:00", seconds))
+        with settings(spark, LARGE_LIST):
+            run_open_windows(spark, feed.consumer, twice, feed.output).awaitTermination()
+    assert_rows(spark.sql("SELECT callduration FROM call_windows"), [(22,)])
+
+
+def test_a_few_finished_windows_do_not_shuffle_a_large_list(spark):
+    windows = spark.range(10).selectExpr("string(id) AS subscriberid", "5L AS callduration")
+    repeated = spark.range(200_000).selectExpr("string(id) AS fromnumber", "2L AS listings")
+    with settings(spark, LARGE_LIST | {"spark.sql.adaptive.enabled": "false"}):
+        with delivery_per_listing(windows, repeated) as counted:
+            assert_rows(counted.select("callduration"), [(10,)] * 10)
+            assert shuffled_rows(counted) <= 20
+
+
 def test_the_clock_guard_counts_fast_clocks_and_sets_aside_what_would_close_windows(spark, feed, subscribers, tmp_path):
     store, aside = DocumentStore(feed.output), DocumentStore(str(tmp_path / "aside"))
     next_year = message({**record(None, duration=50), "eventDate": "2020-02-01T01:00:00Z"})
