@@ -77,7 +77,7 @@ def look_back(df: DataFrame, keys: Sequence[str], order: Sequence[str], **carrie
     def from_earlier(window: WindowSpec) -> dict[str, Column]:
         return {name: carry.of_earlier(F.col(name), window) for name, carry in carries.items()}
 
-    # Behind a generator, the sample's filter stays out of the scan, and all three uses share one reading of `df`.
+    # Behind a generator, the sample's filter stays out of the scan, and all uses share one reading of `df`.
     tagged, position = df.withColumn("_tie", computed_once(F.xxhash64(*df.columns))), F.struct(*order, "_tie")
     rows = _sliced(tagged, keys, position).withColumns(
         {"_own": F.lit(True), **{name: carry.value for name, carry in carries.items()}}
@@ -102,9 +102,11 @@ def _sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame
     """Add whether a row's key is `_busy`, and its `_slice`: how many of the key's bounds its position has reached."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SAMPLES_PER_PARTITION // _SAMPLES_PER_SLICE, MAX_SLICES)
-    drawn = rows.where(F.col("_tie") % _LEAST_SPACING == 0).select(*keys, position.alias("_position")).distinct()
-    spacing = drawn.agg(F.ceil((F.count("_position") + 1) / (slices * _SAMPLES_PER_SLICE))).scalar()
-    sample = drawn.where(F.col("_position._tie") % (spacing * _LEAST_SPACING) == 0)
+    drawn = rows.where(F.col("_tie") % _LEAST_SPACING == 0).select(*keys, position.alias("_position"))
+    # An estimate sets the sample's size well enough, and spares shuffling the drawn rows just to count them.
+    different = F.approx_count_distinct("_position._tie", 0.1)
+    spacing = drawn.agg(F.ceil((different + 1) / (slices * _SAMPLES_PER_SLICE))).scalar()
+    sample = drawn.where(F.col("_position._tie") % (spacing * _LEAST_SPACING) == 0).distinct()
     in_order = F.sort_array(F.collect_list("_position"))
     every_few = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     group = F.struct(*keys).alias("_group")
