@@ -1,5 +1,9 @@
 """A convolutional text classifier over hashed words (after Kim, "Convolutional Neural Networks for Sentence
 Classification"), small enough to train in numpy and to send to every executor.
+
+Words have hash embeddings (Svenstrup et al.): a hash picks a word's vector from a shared pool, and a learned
+importance scales it. Different words thus excite different filters, even if only their stem was seen in training, so
+max pooling can tell several telling words from a single stray one.
 """
 
 from collections.abc import Sequence
@@ -19,16 +23,21 @@ _WINDOWS_AT_ONCE = 16_384
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The network's shape and training. At most `max_vectors` hash buckets get a vector, which bounds its size."""
+    """The network's shape and training. At most `max_buckets` hash buckets get an importance, which bounds its size.
+
+    Training hides a share `word_dropout` of the words behind their stems, so that a stem can stand for new words.
+    """
 
-    dimensions: int = 8
+    dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
-    max_vectors: int = 65_536
+    filters_per_width: int = 16
+    shared_vectors: int = 16
+    max_buckets: int = 65_536
     epochs: int = 4
     min_updates: int = 400
     batch_size: int = 32
     learning_rate: float = 0.05
+    word_dropout: float = 0.5
     seed: int = 0
 
 
@@ -41,14 +50,16 @@ def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 @dataclass
 class TextCnn:
-    """A word's embedding is the sum of its two buckets' vectors; each filter keeps its best match in the text.
+    """A word's embedding is its hash's vector times its own or its stem's importance, whichever is greater.
 
-    `embeddings` has a row per entry of `buckets`, and a last row of zeros for all other buckets and for padding.
-    Filters are stored at the greatest width, the narrower ones filled up with zeros.
+    `importance` has an entry for each of `buckets`, and a last one of zero for all other buckets and for padding.
+    Each filter keeps its best match in the text. Filters are stored at the greatest width, the narrower ones filled
+    up with zeros.
     """
 
     buckets: np.ndarray
-    embeddings: np.ndarray
+    importance: np.ndarray
+    vectors: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
     output: np.ndarray
@@ -57,40 +68,55 @@ class TextCnn:
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability of the positive class for each whole text."""
         words, buckets = hashed_words(texts)
-        pooled = (self._pool(self._padded(rows))[0] for rows in words.by_text(self.rows_of(buckets)))
+        pooled = (self._pool(self.condensed(rows))[0] for rows in words.by_text(self.rows_of(buckets)))
         return pa.array([self._probability(features) for features in pooled], pa.float64())
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
-        """The embedding row of each bucket."""
-        rows = pc.index_in(buckets.ravel(), pa.array(self.buckets)).fill_null(len(self.buckets))
-        return rows.to_numpy().reshape(buckets.shape)
+        """For each word, where its own importance, its stem's importance and its vector are."""
+        known = pc.index_in(buckets.ravel(), pa.array(self.buckets)).fill_null(len(self.buckets))
+        return np.column_stack([known.to_numpy().reshape(-1, 2), buckets[:, 0] % len(self.vectors)])
+
+    def condensed(self, rows: np.ndarray) -> np.ndarray:
+        """A text's rows, padded, with each run of words without importance no longer than a filter can reach.
+
+        Such words embed as zeros, so the text keeps every distinct window that it had.
+        """
+        width, unknown = self.filters.shape[1], len(self.buckets)
+        important = np.flatnonzero((rows[:, 0] != unknown) | (rows[:, 1] != unknown))
+        places = width - 1 + np.cumsum(np.minimum(np.diff(important, prepend=important[:1]), width))
+        short = np.full((places.max(initial=0) + 1 + width, 3), (unknown, unknown, 0), rows.dtype)
+        short[places] = rows[important]
+        return short
 
     def parameters(self) -> list[np.ndarray]:
         """The arrays that training changes."""
-        return [self.embeddings[:-1], self.filters, self.filter_bias, self.output, self.output_bias]
+        return [self.importance[:-1], self.vectors, self.filters, self.filter_bias, self.output, self.output_bias]
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean log loss for each of `parameters`, given the texts' embedding rows."""
-        embeddings = np.zeros_like(self.embeddings)
-        filters, filter_bias, output, output_bias = (np.zeros_like(each) for each in self.parameters()[1:])
-        for rows, label in zip(map(self._padded, texts), labels):
+        """The gradient of the mean log loss for each of `parameters`, given `condensed` texts."""
+        importance = np.zeros_like(self.importance)
+        vectors, filters, filter_bias, output, output_bias = (np.zeros_like(each) for each in self.parameters()[1:])
+        for rows, label in zip(texts, labels):
             features, positions = self._pool(rows)
             error = (self._probability(features) - label) / len(texts)
             by_filter = (error * self.output * (features > 0))[:, None, None]
             matched = rows[positions[:, None] + np.arange(self.filters.shape[1])]
+            deciding, vector = self._deciding(matched), matched[..., 2]
+            by_word = (by_filter * self.filters).astype(vectors.dtype)
             output_bias += error
             output += error * features
             filter_bias += by_filter.ravel()
             filters += by_filter * self._embed(matched)
-            np.add.at(embeddings, matched, (by_filter * self.filters)[:, :, None].astype(embeddings.dtype))
-        return [embeddings[:-1], filters * (self.filters != 0), filter_bias, output, output_bias]
+            np.add.at(vectors, vector, by_word * self.importance[deciding, None])
+            np.add.at(importance, deciding, (by_word * self.vectors[vector]).sum(axis=-1))
+        return [importance[:-1], vectors, filters * (self.filters != 0), filter_bias, output, output_bias]
 
-    def _padded(self, rows: np.ndarray) -> np.ndarray:
-        padding = np.full((self.filters.shape[1], 2), len(self.buckets), rows.dtype)
-        return np.concatenate([padding[1:], rows, padding])
+    def _deciding(self, rows: np.ndarray) -> np.ndarray:
+        own, stem = rows[..., 0], rows[..., 1]
+        return np.where(self.importance[own] > self.importance[stem], own, stem)
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[..., 0], axis=0) + self.embeddings.take(rows[..., 1], axis=0)
+        return self.importance[self._deciding(rows), None] * self.vectors.take(rows[..., 2], axis=0)
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest rectified response, and where in the text it is."""
@@ -114,23 +140,31 @@ def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSett
     random = np.random.default_rng(settings.seed)
     if labels.all() or not labels.any():
         return _untrained(np.empty(0, np.int32), np.empty(0), settings, random)
-    model = _untrained(*_telling_buckets(texts, labels, settings.max_vectors), settings, random)
-    rows = [model.rows_of(text).astype(np.min_scalar_type(len(model.buckets))) for text in texts]
+    model = _untrained(*_telling_buckets(texts, labels, settings.max_buckets), settings, random)
+    rows = [model.condensed(model.rows_of(text)) for text in texts]
     epochs = max(settings.epochs, -(-settings.min_updates * settings.batch_size // len(texts)))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     history = [np.full_like(parameter, 1e-3) for parameter in model.parameters()]
     for batch in np.array_split(order, max(len(order) // settings.batch_size, 1)):
-        gradients = model.gradients([rows[index] for index in batch], labels[batch].astype(float))
+        shown = [_behind_stems(rows[index], len(model.buckets), settings.word_dropout, random) for index in batch]
+        gradients = model.gradients(shown, labels[batch].astype(float))
         for parameter, gradient, squares in zip(model.parameters(), gradients, history):
             squares += gradient**2
             parameter -= settings.learning_rate * gradient / np.sqrt(squares)
     return model
 
 
+def _behind_stems(rows: np.ndarray, unknown: int, share: float, random: np.random.Generator) -> np.ndarray:
+    """The rows, with that share of the words made unknown among those whose stem is known."""
+    rows = rows.copy()
+    rows[(rows[:, 1] != unknown) & (random.random(len(rows)) < share), 0] = unknown
+    return rows
+
+
 def _telling_buckets(texts: Sequence[np.ndarray], labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that lean towards positive texts more than chance would explain, and how strongly, from 0 to 1.
 
-    Given a vector for every word, max pooling would learn each training text by one of its rare words.
+    Given an importance for every word, max pooling would learn each training text by one of its rare words.
     """
     in_positives, in_negatives = (
         np.sort(np.concatenate([np.unique(text) for text, label in zip(texts, labels) if label == wanted]))
@@ -150,13 +184,17 @@ def _telling_buckets(texts: Sequence[np.ndarray], labels: np.ndarray, limit: int
 
 
 def _untrained(buckets: np.ndarray, leaning: np.ndarray, settings: CnnSettings, random: np.random.Generator) -> TextCnn:
-    """Random weights, except that the first dimension starts as each bucket's leaning, and filters respond to it."""
+    """A bucket's importance starts as its leaning. Each vector and each filter starts near one axis, in turn."""
+
+    def near_axes(count: int, *inner: int) -> np.ndarray:
+        weights = random.normal(0, 0.02, (count, *inner, settings.dimensions)).astype(np.float32)
+        weights[np.arange(count), ..., np.arange(count) % settings.dimensions] += 1
+        return weights
+
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    embeddings = np.zeros((len(buckets) + 1, settings.dimensions), np.float32)
-    embeddings[:-1] = random.normal(0, 0.01, embeddings[:-1].shape)
-    embeddings[:-1, 0] = leaning
-    filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions)).astype(np.float32)
-    filters[:, :, 0] += 1 / widths[:, None]
+    filters = near_axes(len(widths), widths.max())
+    filters /= widths[:, None, None]
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
-    output = random.uniform(0, 4 / len(widths), len(widths))
-    return TextCnn(buckets, embeddings, filters, np.zeros(len(widths)), output, np.array([-4.0]))
+    importance, vectors = np.append(leaning, 0).astype(np.float32), near_axes(settings.shared_vectors)
+    output = np.full(len(widths), 1 / sum(1 / width for width in settings.widths))
+    return TextCnn(buckets, importance, vectors, filters, np.zeros(len(widths)), output, np.array([-4.0]))

@@ -7,7 +7,7 @@ import pytest
 
 from celltally.llm.queries import toxicity_scores
 from celltally.llm.tables import read_corpus_table
-from celltally.llm.text_cnn import CnnSettings, TextCnn
+from celltally.llm.text_cnn import CnnSettings, TextCnn, hashed_words, train_cnn
 from celltally.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, language_thresholds
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, table, words
@@ -31,14 +31,20 @@ def examples(spark):
     return documents(spark, rows + rows[:9] + odd), labels(spark, [*known, (1, 1, 1), (None, 1, 1), (2, 1, None)])
 
 
+def random_network(dice, width):
+    """Six buckets with an importance, seven vectors of three dimensions, and four filters."""
+    weights = (dice.normal(size=shape) / 3 for shape in ((7, 3), (4, width, 3), 4, 4, 1))
+    return TextCnn(np.arange(6), np.append(dice.normal(size=6), 0), *weights)
+
+
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
-    embeddings = np.vstack([dice.normal(size=(6, 3)), np.zeros(3)])
-    model = TextCnn(np.arange(6), embeddings, *(dice.normal(size=shape) / 3 for shape in ((4, 2, 3), 4, 4, 1)))
-    texts, classes = [dice.integers(0, 7, (length, 2)) for length in (0, 1, 9)], np.array([0.0, 1.0, 0.0])
+    model = random_network(dice, width=2)
+    texts = [model.condensed(dice.integers(0, 7, (length, 3))) for length in (0, 1, 9)]
+    classes = np.array([0.0, 1.0, 0.0])
 
     def loss():
-        scores = np.array([model._probability(model._pool(model._padded(text))[0]) for text in texts])
+        scores = np.array([model._probability(model._pool(text)[0]) for text in texts])
         return -np.mean(np.log(np.where(classes == 1, scores, 1 - scores)))
 
     for parameter, gradient in zip(model.parameters(), model.gradients(texts, classes)):
@@ -48,6 +54,36 @@ def test_gradients_equal_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
 
 
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_a_condensed_text_pools_like_the_whole_one(width):
+    dice = np.random.default_rng(width)
+    padding = np.full((width, 3), 6)
+    for length in [0, 1, 2, *dice.integers(3, 60, 100), 200_000]:
+        model, rows = random_network(dice, width), dice.integers(0, 7, (length, 3))
+        rows[dice.random(length) < 0.8, :2] = 6
+        embedded = model._embed(np.concatenate([padding, rows, padding]))
+        windows = np.lib.stride_tricks.sliding_window_view(embedded, width, axis=0)
+        responses = np.einsum("pdw,fwd->pf", windows, model.filters) + model.filter_bias
+        assert model._pool(model.condensed(rows))[0] == pytest.approx(responses.max(axis=0).clip(0))
+
+
+def test_several_telling_words_outweigh_a_stray_one():
+    dice = random.Random(2)
+    *seen, new, newer, newest = (f"grawlix{number}" for number in range(33))
+
+    def with_insults(insults):
+        return " ".join(f"{prose(dice, 8)} {insult}" for insult in [*insults, "", "", ""][:4])
+
+    toxic = [with_insults(dice.sample(seen, 3)) for _ in range(200)]
+    clean = [with_insults([insult]) for insult in [*seen * 3, *[""] * 700]]
+    split, buckets = hashed_words(pa.array(toxic + clean))
+    model = train_cnn(split.by_text(buckets), np.repeat([True, False], [len(toxic), len(clean)]))
+    stray = model.score(pa.array([with_insults([insult]) for insult in seen])).to_numpy()
+    several = model.score(pa.array([with_insults(dice.sample(seen, 4)) for _ in range(100)])).to_numpy()
+    assert stray.max() < DEFAULT_THRESHOLD <= several.min()
+    assert model.score(pa.array([with_insults([new, newer, newest])]))[0].as_py() >= DEFAULT_THRESHOLD
+
+
 def test_whole_texts_are_scored_on_their_words_alone(spark, examples):
     dice = random.Random(1)
     toxicity, rude = fit_toxicity(*examples), insulting(dice, 30)
