@@ -65,7 +65,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
         widths = [row.width for row in windows.select("width").distinct().collect()]
         prefixes = work.write(_prefixes(windows, _corpus_counts(texts, windows, widths, work), rule))
         probes = work.write(_probes(texts, prefixes, widths, rule))
-        hits = _merge(_occurrences(probes, prefixes, rule))
+        # Once written, the hits no longer dictate the join's partitioning, so Spark can split a much repeated row.
+        hits = work.write(_merge(_occurrences(probes, prefixes, rule)))
         every_row = probes.where(F.col("token").isNull()).select(_key(), "n_words")
         n_hit = F.coalesce("n_hit", F.lit(0))
         return materialize(
@@ -82,7 +83,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` doesn't call contaminated."""
-    contaminated = materialize(find_contamination(documents, benchmark, rule).where("contaminated").select(_key()))
+    found = find_contamination(documents, benchmark, rule)
+    contaminated = materialize(found.where("contaminated").select(_key()).distinct())
     rows = documents.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("document"))
     return rows.join(contaminated, "key", "left_anti").select("document.*")
 
@@ -147,7 +149,7 @@ def _probes(texts: DataFrame, prefixes: DataFrame, widths: Sequence[int], rule:
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame, rule: Contamination) -> DataFrame:
-    """The `start` and `end` of each stretch of a document in which a window occurs."""
+    """The `start` and `end` of each stretch of a document in which a window occurs, once for all its repeated rows."""
     length, start = F.size("words"), F.col("position") - F.col("offset")
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
     stretch = F.slice("context", (start - F.col("context_start") + 1).cast("int"), length)
@@ -160,7 +162,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, rule: Contamination) ->
     else:
         contained = F.size(F.filter(F.sequence(F.lit(1), length - F.col("width") + 1), in_place)) >= F.col("needed")
     verified = probes.join(prefixes, "token").where(F.when(fits, contained))
-    return verified.select(_key(), "item_id", start.alias("start"), (start + length).alias("end"))
+    return verified.select(_key(), "item_id", start.alias("start"), (start + length).alias("end")).distinct()
 
 
 def _merge(occurrences: DataFrame) -> DataFrame:

@@ -70,6 +70,21 @@ def test_a_phrase_that_every_document_has_is_not_joined_on(spark, monkeypatch):
     assert probed[0] < 20
 
 
+def test_a_much_repeated_row_is_merged_once(spark, monkeypatch):
+    merge, merged = decontamination._merge, []
+
+    def counted(occurrences):
+        merged.append(occurrences.count())
+        return merge(occurrences)
+
+    monkeypatch.setattr(decontamination, "_merge", counted)
+    item = prose(random.Random(2), 15)
+    docs = documents(spark, [(None, item)] * 3_000).repartition(4)
+    found = find_contamination(docs, table(spark, BENCHMARK, [(1, item)]))
+    assert_rows(found.groupBy("doc_id", "n_hit", "contaminated").count(), [(None, 15, True, 3_000)])
+    assert merged == [3]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, "the answer"), (1, "no leak"), (None, "The answer."), (None, None), (2, ""), (2, "")])
     benchmark = table(spark, BENCHMARK, [(1, "the answer")])
